@@ -18,6 +18,8 @@ _DECOMPOSED_SHORT_I = unicodedata.normalize("NFD", _SHORT_I)
 # The Unicode blocks with accented Latin, Greek and Cyrillic letters, and that of loose accents.
 _LETTER_BLOCKS = (range(0x00C0, 0x0250), range(0x0370, 0x0500), range(0x1E00, 0x1F00))
 _COMBINING_MARKS = range(0x0300, 0x0370)
+# Most names have no such character, and finding that out is much cheaper than translating them.
+_BEYOND_PLAIN_LETTERS = "[^ -~А-я]"
 
 
 def _accent_table() -> tuple[str, str]:
@@ -35,8 +37,10 @@ _ACCENTED, _PLAIN = _accent_table()
 
 def fold(text: Column | str) -> Column:
     """The key under which names are equal: é is e and ё is е, but й is not и; white space counts."""
-    composed = F.replace(F.lower(text), F.lit(_DECOMPOSED_SHORT_I), F.lit(_SHORT_I))
-    return F.translate(composed, _ACCENTED, _PLAIN)
+    text = F.col(text) if isinstance(text, str) else text
+    lower = F.lower(text)
+    unaccented = F.translate(F.replace(lower, F.lit(_DECOMPOSED_SHORT_I), F.lit(_SHORT_I)), _ACCENTED, _PLAIN)
+    return F.when(text.rlike(_BEYOND_PLAIN_LETTERS), unaccented).otherwise(lower)
 
 
 def fold_sql(text: str) -> str:

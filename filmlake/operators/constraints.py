@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import parse
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup, with_match
+from filmlake.operators.joins import lookup
 from filmlake.schema import Field
+from filmlake.sources.scratch import materialize
 
 
 class ConstraintError(ValueError):
@@ -80,17 +81,18 @@ def reject_duplicates(
     """
     keyed, names = _with_comparable_key(rows, key)
     order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    claims = keyed if rejected_claim else keyed.where("reason IS NULL")
-    claims = claims.select(*names, order.alias("_claim")).dropna(subset=names)
-    held = with_match(_with_comparable_key(stored, key)[0].select(names), claims, names)
+    claimants = (keyed if rejected_claim else keyed.where("reason IS NULL")).dropna(subset=[field.name for field in key])
+    # Once written, the claims have a known size: a small batch is matched without shuffling the table.
+    claims = materialize(claimants.groupBy(names).agg(F.min(order).alias("_first"), F.count("*").alias("_claims")), "claims")
+    held = lookup(_with_comparable_key(stored, key)[0].select(names), claims.select(names), names, "left_semi")
     contested = (
-        claims.unionByName(held, allowMissingColumns=True)
+        claims.where("_claims > 1")
+        .unionByName(held, allowMissingColumns=True)
         .groupBy(names)
-        .agg(F.min("_claim").alias("_first"), F.count("_claim").alias("_fed"), F.count("*").alias("_all"))
-        .where("_all > 1")
+        .agg(F.min("_first").alias("_first"), F.expr("bool_or(_claims IS NULL) AS _held"))
     )
-    taken = F.expr("_all > _fed") | (order > F.col("_first"))
-    return reject(lookup(keyed, contested, names), {"duplicate": taken}).drop(*names, "_first", "_fed", "_all")
+    taken = F.col("_held") | (order > F.col("_first"))
+    return reject(lookup(keyed, contested, names), {"duplicate": taken}).drop(*names, "_first", "_held")
 
 
 def shared_keys(rows: DataFrame, key: Sequence[Field], row_key: str) -> DataFrame:

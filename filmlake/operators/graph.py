@@ -12,30 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup, with_match
+from filmlake.operators.ordering import with_surrogate
 from filmlake.sources.scratch import materialize
 
+# One hop would leave half of a hub's neighbours behind in every step; with more they all go at once.
+_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``vertex`` of the edges ``(a, b)``, its ``component``'s smallest vertex and its ``size``.
 
     The graph is contracted until no edge is left: in every step each vertex moves to the one with
-    the lowest hash among itself and its neighbours. A fresh hash per step removes a fixed share of
-    the vertices on average, so even a long chain takes logarithmically many steps (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). An edge from a vertex to itself
-    only declares that vertex.
+    the lowest hash within a few hops. A fresh hash per step removes a fixed share of the vertices
+    on average, so even a long chain takes logarithmically many steps (after Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). An edge from a vertex to itself only
+    declares that vertex. ``edges`` is read twice.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
-    labels = edges.selectExpr("explode(array(a, b)) AS vertex").distinct().withColumn("label", F.col("vertex"))
-    edges = edges.where("a <> b")
+    labels = with_surrogate(edges.selectExpr("explode(array(a, b)) AS vertex").distinct(), "label")
+    for end in ("a", "b"):
+        numbered = lookup(edges, labels.withColumnRenamed("vertex", end), end, "inner")
+        edges = numbered.drop(end).withColumnRenamed("label", end)
     moves = []
-    while not edges.isEmpty():
-        moves.append(materialize(_lowest_neighbours(edges, seed=len(moves)), "moves"))
-        contracted = _follow(_follow(edges, "a", moves[-1]), "b", moves[-1]).where("a <> b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+    while not (edges := _simplified(edges)).isEmpty():
+        moves.append(materialize(_lowest_nearby(edges, seed=len(moves)), "moves"))
+        edges = _follow(_follow(edges, "a", moves[-1]), "b", moves[-1])
     if moves:
         # Composing from the last and smallest step backwards touches each step's rows once.
-        labels = _follow(labels, "label", reduce(lambda later, step: _follow(step, "target", later), reversed(moves)))
-    labels = materialize(labels, "labels")
+        all_moves = reduce(lambda later, step: _follow(step, "target", later), reversed(moves))
+        labels = materialize(_follow(labels, "label", all_moves), "labels")
     components = labels.groupBy("label").agg(F.min("vertex").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "label", "inner").drop("label")
 
@@ -57,11 +61,20 @@ def distances(memberships: DataFrame, sources: DataFrame, member: str, group: st
         levels.append(level)
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``vertex`` with its ``target``: the lowest-hashed among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("vertex")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*ends).alias("offer"))
-    return offers.groupBy("vertex").agg(F.min("offer")["vertex"].alias("target"))
+def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
+    return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+
+
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``vertex`` with its ``target``: the lowest-hashed vertex within ``_HOPS`` of it."""
+    arcs = edges.selectExpr("inline(array(struct(a AS vertex, b AS neighbour), struct(b AS vertex, a AS neighbour)))")
+    lowest = F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")
+    offers = arcs.selectExpr("vertex", "explode(array(vertex, neighbour)) AS target")
+    for _ in range(_HOPS - 1):
+        held = offers.groupBy(F.col("vertex").alias("neighbour")).agg(lowest)
+        offers = lookup(arcs, held, "neighbour", "inner")
+    return offers.groupBy("vertex").agg(lowest)
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

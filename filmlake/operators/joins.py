@@ -55,5 +55,13 @@ def common_members(
     return by_left.unionByName(by_right).drop("_left_size", "_right_size")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal narrow rows out to all shuffle partitions before a step that makes many rows of each.
+
+    Spark sizes tasks by the bytes that go in, which says little about such a step.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _distinct_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     return rows.select(on if isinstance(on, str) else list(on)).distinct()

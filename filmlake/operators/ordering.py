@@ -32,6 +32,11 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str =
     return stored.withColumn(name, F.expr(f"{start} + {name} % {2**_ROW_BITS}"))
 
 
+def with_surrogate(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own, in no order: a cheaper join key than text for an iteration."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place``.
 

@@ -1,21 +1,27 @@
 """Finding similar sets without comparing all that have something in common."""
 
+import math
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup
 from filmlake.operators.ordering import with_position
+from filmlake.sources.scratch import materialize
 
 # Rows of one signature that a single task matches with as many others, about.
 TILE_ROWS = 1024
 
+MISS_RATE = 0.0015
+_HASHES_PER_BAND = 4
+
 
 def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
     """The shared items of every pair of sets that may reach both thresholds.
 
-    ``members`` holds distinct ``(set_id, item)`` rows and is read more than once. The result has
+    ``members`` holds distinct ``(set_id, item)`` rows. The result has
     one row ``(set_a, set_b, size_a, size_b, item)`` per shared item, with ``set_a < set_b``. No
     qualifying pair is missed, and a pair comes with all its shared items; the caller groups them
     and applies the thresholds.
@@ -25,6 +31,7 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
     n items, the first of these has n - 1 more behind it in both. So a set's commonest items, which
     would pair it with nearly everything, never make candidates.
     """
+    members = materialize(members, "members")
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     eligible = lookup(members, sizes, "set_id", "inner")
     frequencies = eligible.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
@@ -60,7 +67,8 @@ def signature_matches(rows: DataFrame, signature: Sequence[str], key: str, tile_
     payload = [column for column in rows.columns if column not in signature]
     counts = rows.groupBy(*signature).count().where("count > 1")
     blocks = counts.select(*signature, F.ceil(F.col("count") / tile_rows).alias("_blocks"))
-    blocked = lookup(rows, blocks, signature, "inner").withColumn("_block", F.pmod(F.xxhash64(key), "_blocks"))
+    shared = materialize(lookup(rows, blocks, signature, "inner"), "signatures")
+    blocked = shared.withColumn("_block", F.pmod(F.xxhash64(key), "_blocks"))
 
     def side(own: str, other: str) -> DataFrame:
         return blocked.selectExpr(
@@ -74,16 +82,20 @@ def signature_matches(rows: DataFrame, signature: Sequence[str], key: str, tile_
     return tiles.where(f"{key}_a < {key}_b").drop("_block_a", "_block_b")
 
 
-def minhash_band(item_hashes: Column | str, band: Column, hashes: int) -> Column:
-    """A signature that two sets of Jaccard similarity s share with probability s ** ``hashes``.
+def minhash_signatures(members: DataFrame, item: str, min_jaccard: float) -> DataFrame:
+    """Several rows per set, each with a ``signature``, such that similar sets share one.
 
-    Different values of ``band`` give independent signatures.
+    The columns of ``members`` other than ``item`` identify the set. A signature is a band of
+    MinHashes. Equal sets share all; sets right at ``min_jaccard`` share none with the probability
+    ``MISS_RATE``, and more similar ones far more rarely still.
     """
-
-    def smallest(index: int) -> Column:
-        return F.array_min(F.transform(item_hashes, lambda item: F.xxhash64(item, band * hashes + index)))
-
-    return F.xxhash64(*(smallest(index) for index in range(hashes)))
+    band_hit = min_jaccard**_HASHES_PER_BAND
+    bands = math.ceil(math.log(MISS_RATE, 1 - band_hit)) if band_hit < 1 else 1
+    minima = (f"min(xxhash64({item} ^ {seed}))" for seed in range(bands * _HASHES_PER_BAND))
+    signatures = ", ".join(f"xxhash64({', '.join(islice(minima, _HASHES_PER_BAND))})" for _ in range(bands))
+    owner = [column for column in members.columns if column != item]
+    sets = members.withColumn(item, F.xxhash64(item)).groupBy(owner)
+    return sets.agg(F.expr(f"array({signatures}) AS _all")).selectExpr(*owner, "explode(_all) AS signature")
 
 
 def _at_least(floor: int, share: Column) -> Column:

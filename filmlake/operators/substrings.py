@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, spread
 
 
 def occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     # There are at most 32 widths, one per power of two.
     widths = [row.width for row in anchored.select("width").distinct().collect()]
     positions = (
-        texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        spread(texts, "text_id")
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .where("length(text) >= width")
         .selectExpr("*", "explode(sequence(1, length(text) - width + 1)) AS start")
         .selectExpr("text_id", "substr(text, start, width) AS anchor", "substr(text, start, 2 * width) AS ahead")

@@ -34,23 +34,31 @@ def fed_spellings(staging: DataFrame) -> DataFrame:
     return with_festival(staging).select(FED_NAMES).distinct().toDF(*NAMES)
 
 
-def unseen_categories(staging: DataFrame, categories: DataFrame) -> DataFrame:
-    """The fed categories that the dimension lacks, each in its smallest fed spelling."""
-    unseen = _keyed(fed_spellings(staging)).join(_first_keys(categories), _KEY, "left_anti")
-    return unseen.groupBy(_KEY).agg(F.min(F.struct(*NAMES)).alias("names")).select("names.*")
+def resolve_spellings(staging: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each fed spelling with its stored category's ``event_id``: the smallest if several, else null."""
+    first_keys = _keyed(categories).groupBy(_KEY).agg(F.min("event_id").alias("event_id"))
+    return _keyed(fed_spellings(staging)).join(first_keys, _KEY, "left")
 
 
-def stored_spellings(staging: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each fed spelling whose category is stored, with that ``event_id``; the smallest if several."""
-    return _keyed(fed_spellings(staging)).join(_first_keys(categories), _KEY).drop(*_KEY)
+def unseen_categories(spellings: DataFrame) -> DataFrame:
+    """The categories of resolved spellings that are not stored, each in its smallest spelling."""
+    unseen = spellings.where("event_id IS NULL").groupBy(_KEY)
+    return unseen.agg(F.min(F.struct(*NAMES)).alias("names")).select("names.*")
 
 
-def rekey(staging: DataFrame, categories: DataFrame) -> DataFrame:
+def with_stand_in_keys(spellings: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Resolved spellings and the dimension as if the unseen categories were stored, for a dry run."""
+    stand_in = F.to_json(F.array(*_KEY))
+    unseen = _keyed(unseen_categories(spellings)).select(stand_in, *NAMES)
+    return spellings.withColumn("event_id", F.coalesce("event_id", stand_in)), categories.select("event_id", *NAMES).union(unseen)
+
+
+def rekey(staging: DataFrame, spellings: DataFrame) -> DataFrame:
     """Put the category's key in place of the feed's festival id, so that later joins need one column.
 
     A row whose category is not stored keeps its id and is not ``matched``.
     """
-    keys = stored_spellings(staging, categories).toDF(*FED_NAMES, "category_id")
+    keys = spellings.where("event_id IS NOT NULL").select(*NAMES, "event_id").toDF(*FED_NAMES, "category_id")
     return update_from(with_festival(staging), keys, FED_NAMES, {"event_id": "category_id"})
 
 
@@ -64,7 +72,7 @@ def with_category_names(nominations: DataFrame, categories: DataFrame) -> DataFr
 def add_categories(warehouse: Warehouse, staging: DataFrame, load: str) -> DataFrame:
     """Append the unseen categories of cleaned staging; rows without a festival go to the quarantine."""
     screened = with_record(reject(unscreened(staging), {"missing event_name": F.col("event_name").isNull()}))
-    unseen = unseen_categories(staging, warehouse.read(AWARD_CATEGORIES))
+    unseen = unseen_categories(resolve_spellings(staging, warehouse.read(AWARD_CATEGORIES)))
     added, _ = run_together(
         warehouse.spark,
         lambda: insert_new(warehouse, AWARD_CATEGORIES, unseen, NAMES, load),
@@ -91,7 +99,3 @@ def insert_categories(warehouse: Warehouse, triples: DataFrame, load: str) -> Da
 
 def _keyed(triples: DataFrame) -> DataFrame:
     return triples.withColumns({key: fold(name) for key, name in zip(_KEY, NAMES)})
-
-
-def _first_keys(categories: DataFrame) -> DataFrame:
-    return _keyed(categories).groupBy(_KEY).agg(F.min("event_id").alias("event_id"))

@@ -40,36 +40,20 @@ def import_staged(warehouse: Warehouse, load: str | None = None, match_year: boo
 
 def add_nominations(warehouse: Warehouse, staging: DataFrame, load: str, match_year: bool = False) -> DataFrame:
     """Append the new nominations of cleaned staging, whose categories must be stored."""
-
-    def insert() -> DataFrame:
-        stored, details = warehouse.read(schema.NOMINATIONS), warehouse.read(schema.DETAILS)
-        rekeyed = categories.rekey(staging, warehouse.read(schema.AWARD_CATEGORIES))
-        mentioned = materialize(nominations.mentions(rekeyed), "mentions")
-        credits, persons = warehouse.read(schema.FILMOGRAPHY), warehouse.read(schema.PERSONS)
-        screened = nominations.screen_candidates(
-            nominations.film_candidates(mentioned, details, stored),
-            nominations.person_candidates(mentioned, details, credits, persons, stored, match_year),
-            stored,
-        )
-        return insert_screened(warehouse, schema.NOMINATIONS, screened, NOMINATION, load)
-
+    if (added := warehouse.written(schema.NOMINATIONS, load)) is not None:
+        return added
+    stored, credits, persons = map(warehouse.read, (schema.NOMINATIONS, schema.FILMOGRAPHY, schema.PERSONS))
+    spellings = categories.resolve_spellings(staging, warehouse.read(schema.AWARD_CATEGORIES))
     undated = reject(unscreened(categories.with_festival(staging)), {"missing year": F.col("year").isNull()})
-    added, _ = run_together(
-        warehouse.spark, insert, lambda: quarantine(warehouse, schema.AWARDS, with_record(undated), load)
+    mentioned, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(nominations.mentions(categories.rekey(staging, spellings)), "mentions"),
+        lambda: quarantine(warehouse, schema.AWARDS, with_record(undated), load),
     )
-    return added
-
-
-def trial_mentions(awards: DataFrame, stored_categories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The mentions and the categories that an import would work with, without writing a table.
-
-    A category that is not stored yet goes by a stand-in key.
-    """
-    staging = normalize(awards)
-    unseen = categories.unseen_categories(staging, stored_categories)
-    stand_ins = unseen.withColumn("event_id", F.to_json(F.array(*categories.NAMES)))
-    known = materialize(stand_ins, "categories").unionByName(stored_categories.drop("id"))
-    return materialize(nominations.mentions(categories.rekey(staging, known)), "mentions"), known
+    titles = materialize(nominations.open_titles(mentioned, warehouse.read(schema.DETAILS), stored), "titles")
+    people = nominations.person_candidates(titles, mentioned, credits, persons, match_year)
+    screened = nominations.screen_candidates(nominations.film_candidates(titles), people, stored)
+    return insert_screened(warehouse, schema.NOMINATIONS, screened, NOMINATION, load)
 
 
 def delete_nominations(warehouse: Warehouse, films: DataFrame) -> None:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import declared_spelling
 from filmlake.operators.constraints import reject, unscreened
-from filmlake.operators.joins import common_members, lookup, without_match
+from filmlake.operators.joins import common_members, lookup, with_match, without_match
 from filmlake.plans.awards.staging import award_result
 from filmlake.schema import AWARD_RESULTS, NOMINATIONS
+from filmlake.sources.scratch import materialize
 
 # A film's standing in a category and year. Once one is stored, the import adds no one to it.
 STANDING = ["film_id", "year", "award_id", "award_result"]
@@ -36,41 +37,34 @@ def not_loaded(standings: DataFrame, nominations: DataFrame) -> DataFrame:
     return without_match(standings, nominations.withColumn("award_result", F.explode(results)), STANDING)
 
 
-def film_candidates(mentioned: DataFrame, details: DataFrame, nominations: DataFrame) -> DataFrame:
-    """The new nominations whose nominee is a film itself."""
-    films = film_mentions(mentioned.where("is_primary = 'True'"), details)
-    standings = films.withColumn("award_result", award_result("is_winner")).select(STANDING)
-    return not_loaded(standings, nominations).distinct()
+def open_titles(mentioned: DataFrame, details: DataFrame, nominations: DataFrame) -> DataFrame:
+    """The mentions of known films whose standing is not stored: all that can lead to a nomination."""
+    films = film_mentions(mentioned.where("is_primary IS NOT NULL"), details)
+    standings = films.withColumn("award_result", award_result("is_winner")).select(*STANDING, "is_winner", "is_primary")
+    return not_loaded(standings, nominations)
 
 
-def credited_nominees(
+def film_candidates(titles: DataFrame) -> DataFrame:
+    """The new nominations among ``open_titles`` whose nominee is the film itself."""
+    return titles.where("is_primary = 'True'").select(STANDING).distinct()
+
+
+def person_candidates(
     titles: DataFrame, mentioned: DataFrame, filmography: DataFrame, persons: DataFrame, match_year: bool = False
 ) -> DataFrame:
-    """Pair each title with the people who are credited on it and named with the same result.
+    """The new nominations of people for their work on one of the ``open_titles``.
 
-    No column of the feed ties a person to a title, so the credits have to. Unless ``match_year``
-    is set, the person may be named in any year of the category.
+    No column of the feed ties a person to a title, so the credits have to: the nominees are those
+    of the film's crew who are named in its category with the same result. Unless ``match_year`` is
+    set, they may be named in any year.
     """
+    titles = titles.where("is_primary = 'False' AND is_winner IS NOT NULL")
     contest = ["award_id", "is_winner", *(["year"] if match_year else [])]
     named = mentioned.select(*contest, "const").dropna().distinct()
-    references = persons.selectExpr("person_id", "imdb_reference AS const").dropna()
-    crews = lookup(filmography.select("film_id", "person_id").distinct(), references, "person_id", "inner")
-    return common_members(titles, crews, ["film_id"], named, contest, "const").drop("const")
-
-
-def person_candidates(
-    mentioned: DataFrame,
-    details: DataFrame,
-    filmography: DataFrame,
-    persons: DataFrame,
-    nominations: DataFrame,
-    match_year: bool = False,
-) -> DataFrame:
-    """The new nominations of people for their work on a film."""
-    titles = film_mentions(mentioned.where("is_primary = 'False' AND is_winner IS NOT NULL"), details)
-    standings = titles.withColumn("award_result", award_result("is_winner")).select(*STANDING, "is_winner")
-    nominees = credited_nominees(not_loaded(standings, nominations), mentioned, filmography, persons, match_year)
-    return nominees.select(*STANDING, "person_id")
+    credits = with_match(filmography.select("film_id", "person_id"), titles, "film_id").distinct()
+    references = persons.where("imdb_reference IS NOT NULL").selectExpr("person_id", "imdb_reference AS const")
+    crews = materialize(lookup(credits, references, "person_id", "inner"), "crews")
+    return common_members(titles, crews, ["film_id"], named, contest, "const").select(*STANDING, "person_id")
 
 
 def screen_candidates(films: DataFrame, people: DataFrame, nominations: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from filmlake.schema import AWARD_CATEGORIES, AWARDS, NOMINATIONS
 from filmlake.session import run_together
 from filmlake.sources.awards_csv import as_delivered
 from filmlake.sources.inputs import read_input, read_inputs
+from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 
@@ -48,23 +49,27 @@ def insert_award_categories(spark: SparkSession, folder: str) -> DataFrame:
 def rekey_awards(spark: SparkSession, folder: str) -> DataFrame:
     """Write staging with the stored category keys and list its rows."""
     awards, stored = read_inputs(spark, folder, "awards", "award_categories")
-    rekeyed = categories.rekey(staging.normalize(awards), stored)
+    cleaned = staging.normalize(awards)
+    rekeyed = categories.rekey(cleaned, categories.resolve_spellings(cleaned, stored))
     written = Warehouse.trial(spark, folder).append(AWARDS, rekeyed, keep=("matched",))
     return written.select("event_id", "matched", *categories.FED_NAMES, "year", "const")
 
 
 def film_nominations(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's nominations of known films that are not loaded yet."""
-    mentioned, known = load.trial_mentions(*read_inputs(spark, folder, "awards", "award_categories"))
-    candidates = nominations.film_candidates(mentioned, *read_inputs(spark, folder, "details", "nominations"))
-    return categories.with_category_names(candidates, known)
+    mentioned, known = _dry_run(spark, folder)
+    titles = nominations.open_titles(mentioned, *read_inputs(spark, folder, "details", "nominations"))
+    return categories.with_category_names(nominations.film_candidates(titles), known)
 
 
 def person_nominations(spark: SparkSession, folder: str, match_year: bool = False) -> DataFrame:
     """The feed's nominations of credited people that are not loaded yet."""
-    mentioned, known = load.trial_mentions(*read_inputs(spark, folder, "awards", "award_categories"))
-    tables = read_inputs(spark, folder, "details", "filmography", "persons", "nominations")
-    return categories.with_category_names(nominations.person_candidates(mentioned, *tables, match_year), known)
+    details, stored, credits, persons = read_inputs(spark, folder, "details", "nominations", "filmography", "persons")
+    mentioned, known = _dry_run(spark, folder)
+    mentioned = materialize(mentioned, "mentions")
+    titles = materialize(nominations.open_titles(mentioned, details, stored), "titles")
+    people = nominations.person_candidates(titles, mentioned, credits, persons, match_year)
+    return categories.with_category_names(people, known)
 
 
 def person_nominations_same_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +102,15 @@ def restore_film_nominations(spark: SparkSession, folder: str, film_year: int =
     return _named(warehouse, load.import_awards(warehouse, batch), "id")
 
 
+def _dry_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The mentions and the categories that an import would work with, without writing a table."""
+    awards, stored = read_inputs(spark, folder, "awards", "award_categories")
+    cleaned = staging.normalize(awards)
+    spellings = materialize(categories.resolve_spellings(cleaned, stored), "spellings")
+    spellings, known = categories.with_stand_in_keys(spellings, stored)
+    return nominations.mentions(categories.rekey(cleaned, spellings)), known
+
+
 def _targets_and_delivery(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
     warehouse, batch = run_together(
         spark,

@@ -1,23 +1,19 @@
 """People and films that were entered more than once."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.constraints import shared_keys
 from filmlake.operators.graph import connected_components
-from filmlake.operators.joins import lookup
-from filmlake.operators.similarity import minhash_band, signature_matches
+from filmlake.operators.joins import lookup, spread
+from filmlake.operators.similarity import minhash_signatures, signature_matches
 from filmlake.plans.catalog.keys import redirect_references, with_reference_counts
 from filmlake.schema import PERSONS
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
-# Titles are compared only if they agree in one band of this many MinHashes. There are enough bands
-# to miss a pair right at the threshold this rarely; closer pairs are missed far more rarely still.
-_HASHES_PER_BAND = 4
-_MISS_RATE = 0.0005
+_TRIGRAM_STARTS = "sequence(1, length(title) - 2)"
+_TRIGRAM = "substr(title, start, 3)"
 
 
 def merged_persons(persons: DataFrame) -> DataFrame:
@@ -29,7 +25,7 @@ def merged_persons(persons: DataFrame) -> DataFrame:
     by_reference = shared_keys(persons, PERSONS.pick("imdb_reference"), "person_id")
     by_name = shared_keys(persons, PERSONS.natural_fields, "person_id")
     links = by_reference.union(by_name).selectExpr("row_key AS a", "first_key AS b").where("a <> b")
-    groups = connected_components(links).where("vertex <> component")
+    groups = connected_components(materialize(links, "links")).where("vertex <> component")
     return groups.selectExpr("vertex AS person_id", "component AS survivor_id", "size AS group_size")
 
 
@@ -49,33 +45,29 @@ def near_duplicate_films(films: DataFrame, min_similarity: float = 0.7, runtime_
     ``similarity`` is the exact Jaccard similarity of the titles' trigrams. Candidates come from
     MinHash bands, so equal trigrams are always found and a pair at the threshold all but always.
     """
-    title = F.lower("original_name")
-    titled = films.select("film_id", "year", F.col("runtime_min").cast("bigint").alias("runtime"), title.alias("title"))
-    titled = titled.where("length(title) >= 3").selectExpr(
-        "film_id",
-        "year",
-        "runtime",
-        "array_distinct(transform(sequence(1, length(title) - 2), start -> substr(title, start, 3))) AS trigrams",
-    )
-    band_hit = min_similarity**_HASHES_PER_BAND
-    bands = math.ceil(math.log(_MISS_RATE, 1 - band_hit)) if band_hit < 1 else 1
-    banded = titled.selectExpr("film_id", "year", "runtime", "transform(trigrams, gram -> xxhash64(gram)) AS hashes")
-    banded = banded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    signed = banded.select(
-        "film_id", "runtime", F.xxhash64("year", minhash_band("hashes", F.col("band"), _HASHES_PER_BAND)).alias("signature")
-    )
-    # A film also enters the next runtime block if it is within the slack of it.
-    width = 4 * max(runtime_slack, 1)
-    blocks = f"explode(sequence(floor(runtime / {width}), floor((runtime + {runtime_slack}) / {width}))) AS block"
-    blocked = materialize(signed, "signatures").selectExpr("*", blocks)
-    candidates = (
-        signature_matches(blocked, ["signature", "block"], "film_id")
+    titles = films.selectExpr("film_id", "year", "bigint(runtime_min) AS runtime", "lower(original_name) AS title")
+    titles = titles.where("length(title) >= 3")
+    pairs = _candidate_pairs(titles, min_similarity, runtime_slack)
+    for side in ("a", "b"):
+        trigrams = f"transform({_TRIGRAM_STARTS}, start -> {_TRIGRAM}) AS {side}"
+        named = lookup(pairs, titles.selectExpr(f"film_id AS film_{side}", "title"), f"film_{side}", "inner")
+        pairs = named.selectExpr(*pairs.columns, trigrams)
+    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    return pairs.select("film_a", "film_b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
+def _candidate_pairs(titles: DataFrame, min_similarity: float, runtime_slack: int) -> DataFrame:
+    """The films of one year and about one runtime whose titles share a MinHash signature."""
+    starts = spread(titles, "film_id").selectExpr("*", f"explode({_TRIGRAM_STARTS}) AS start")
+    trigrams = starts.selectExpr("film_id", "year", "runtime", f"{_TRIGRAM} AS trigram")
+    # A film also enters the next block of runtimes if it is within the slack of it.
+    runtime, width = F.col("runtime"), 4 * max(runtime_slack, 1)
+    blocks = F.explode(F.sequence(F.floor(runtime / width), F.floor((runtime + runtime_slack) / width)))
+    signed = minhash_signatures(trigrams, "trigram", min_similarity).withColumn("block", blocks)
+    signed = materialize(signed.selectExpr("film_id", "year", "runtime", "xxhash64(signature, block) AS signature"))
+    return (
+        signature_matches(signed, ["year", "signature"], "film_id")
         .where(F.abs(F.expr("runtime_a - runtime_b")) <= runtime_slack)
         .selectExpr("film_id_a AS film_a", "film_id_b AS film_b")
         .distinct()
     )
-    for side in ("a", "b"):
-        trigrams = titled.selectExpr(f"film_id AS film_{side}", f"trigrams AS {side}")
-        candidates = lookup(candidates, trigrams, f"film_{side}", "inner")
-    scored = candidates.selectExpr("film_a", "film_b", "size(array_intersect(a, b)) / size(array_union(a, b)) AS similarity")
-    return scored.where(F.col("similarity") >= min_similarity)

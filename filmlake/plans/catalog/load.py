@@ -3,6 +3,8 @@
 Every step writes its table under the load's name and returns what it added, together with the feed
 lines that it came from. A step that finds its table written returns the rows from then, so a
 restarted load gives the children the same keys as an unbroken one.
+
+A resent line is an exact copy. Each step drops copies from just the columns that it needs.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +15,9 @@ from filmlake.functions.text import fold
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
 from filmlake.operators.joins import lookup, without_match
 from filmlake.plans.catalog.ratings import refresh_ratings
-from filmlake.plans.inserts import distinct_lines, insert_new, insert_screened
+from filmlake.plans.inserts import insert_new, insert_screened
 from filmlake.schema import Table
 from filmlake.session import run_together
-from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 FILM_FIELDS = schema.FILMS.without("film_id", "id")
@@ -29,15 +30,14 @@ ENTRY = ["line_id", "entry_no"]
 
 def load_catalog(warehouse: Warehouse, feed: DataFrame, load: str) -> None:
     """Apply the feed to all nine catalogue tables. Branches that share no table run side by side."""
-    lines = materialize(distinct_lines(feed), "lines")
-    film_lines = lines_of(insert_films(warehouse, lines, load), lines)
+    film_lines = lines_of(insert_films(warehouse, feed, load), feed)
 
     def details_and_dependants() -> None:
         insert_details(warehouse, film_lines, load)
         run_together(
             warehouse.spark,
-            lambda: insert_collections(warehouse, lines, load),
-            lambda: refresh_ratings(warehouse, lines, load),
+            lambda: insert_collections(warehouse, feed, load),
+            lambda: refresh_ratings(warehouse, feed, load),
         )
 
     run_together(
@@ -53,23 +53,23 @@ def with_title(films: DataFrame) -> DataFrame:
     return films.withColumn("name", F.coalesce("name", "original_name"))
 
 
-def insert_films(warehouse: Warehouse, lines: DataFrame, load: str, strict: bool = False) -> DataFrame:
+def insert_films(warehouse: Warehouse, feed: DataFrame, load: str, strict: bool = False) -> DataFrame:
     """Add a film for each valid line whose original title, year and runtime are new."""
-    fed = lines.select("line_id", *(field.name for field in FILM_FIELDS))
+    fed = feed.select("line_id", *(field.name for field in FILM_FIELDS)).distinct()
     screened = reject_duplicates(
         screen(with_title(fed), FILM_FIELDS), warehouse.read(schema.FILMS), schema.FILMS.natural_fields, ["line_id"]
     )
     return insert_screened(warehouse, schema.FILMS, screened, ["line_id"], load, strict)
 
 
-def lines_of(added_films: DataFrame, lines: DataFrame) -> DataFrame:
-    """The feed lines that added a film, each with that ``film_id``."""
-    return lines.join(added_films.select("line_id", "film_id"), "line_id")
+def lines_of(added_films: DataFrame, feed: DataFrame) -> DataFrame:
+    """The feed lines that added a film, resent ones included, each with that ``film_id``."""
+    return lookup(feed, added_films.select("line_id", "film_id"), "line_id", "inner")
 
 
 def insert_details(warehouse: Warehouse, film_lines: DataFrame, load: str, strict: bool = False) -> DataFrame:
     """Add the new films' details. A film whose details are rejected stays in the catalogue."""
-    fed = film_lines.select("line_id", "film_id", *(field.name for field in DETAIL_FIELDS))
+    fed = film_lines.select("line_id", "film_id", *(field.name for field in DETAIL_FIELDS)).distinct()
     stored, key = warehouse.read(schema.DETAILS), schema.DETAILS.natural_fields
     screened = reject_duplicates(screen(fed, DETAIL_FIELDS), stored, key, ["line_id"], rejected_claim=True)
     return insert_screened(warehouse, schema.DETAILS, screened, ["line_id"], load, strict)
@@ -105,9 +105,9 @@ def insert_credits(warehouse: Warehouse, film_lines: DataFrame, added_persons: D
     return insert_screened(warehouse, schema.FILMOGRAPHY, reject_unknown(screened, person, persons), ENTRY, load)
 
 
-def insert_collections(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFrame:
+def insert_collections(warehouse: Warehouse, feed: DataFrame, load: str) -> DataFrame:
     """Add the collections that any line names, then link the films with those lines' references."""
-    entries = _keyed_names(warehouse, schema.COLLECTIONS, name_entries(lines, "collections", "imdb_reference"), load)
+    entries = _keyed_names(warehouse, schema.COLLECTIONS, name_entries(feed, "collections", "imdb_reference"), load)
     named = entries.select("collection_id", "imdb_reference").distinct()
     links = named.join(warehouse.read(schema.DETAILS), "imdb_reference").select(schema.FILMS_COLLECTIONS.columns)
     new_links = without_match(links, warehouse.read(schema.FILMS_COLLECTIONS), links.columns)
@@ -116,7 +116,8 @@ def insert_collections(warehouse: Warehouse, lines: DataFrame, load: str) -> Dat
 
 def credit_entries(film_lines: DataFrame) -> DataFrame:
     """One screened row per entry of the lines' credits."""
-    entries = film_lines.selectExpr("line_id", "film_id", "posexplode(credits) AS (index, credit)")
+    lines = film_lines.select("line_id", "film_id", "credits").distinct()
+    entries = lines.selectExpr("line_id", "film_id", "posexplode(credits) AS (index, credit)")
     return screen(entries.selectExpr("line_id", "index + 1 AS entry_no", "film_id", "credit.*"), PERSON_FIELDS)
 
 

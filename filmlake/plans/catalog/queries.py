@@ -11,7 +11,6 @@ from filmlake import schema
 from filmlake.operators.joins import lookup
 from filmlake.plans.awards.staging import unknown_titles
 from filmlake.plans.catalog import cards, duplicates, keys, load, ratings, search
-from filmlake.plans.inserts import distinct_lines
 from filmlake.sources.inputs import read_input, read_inputs
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
@@ -56,7 +55,7 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalogue feed with a stop after the films, and count each table before and after."""
     feed = read_input(spark, folder, "film_feed")
     stopped = Warehouse.trial(spark, folder, *schema.CATALOG_TABLES)
-    load.insert_films(stopped, distinct_lines(feed), _LOAD)
+    load.insert_films(stopped, feed, _LOAD)
     restarted = Warehouse(spark, stopped.location)
     load.load_catalog(restarted, feed, _LOAD)
     counts = (
@@ -70,8 +69,8 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_films(spark: SparkSession, folder: str) -> DataFrame:
     """Add the feed's new films and list them."""
-    lines = distinct_lines(read_input(spark, folder, "film_feed"))
-    added = load.insert_films(Warehouse.trial(spark, folder, schema.FILMS), lines, _LOAD)
+    feed = read_input(spark, folder, "film_feed")
+    added = load.insert_films(Warehouse.trial(spark, folder, schema.FILMS), feed, _LOAD)
     return added.select("line_id", "id", "film_id", *(field.name for field in load.FILM_FIELDS))
 
 
@@ -158,5 +157,5 @@ def _cards(spark: SparkSession, folder: str) -> DataFrame:
 def _with_new_films(spark: SparkSession, folder: str, *targets: schema.Table) -> tuple[Warehouse, DataFrame]:
     """A trial warehouse into which the feed's films are loaded, and the lines that added them."""
     warehouse = Warehouse.trial(spark, folder, *targets)
-    lines = distinct_lines(read_input(spark, folder, "film_feed"))
-    return warehouse, load.lines_of(load.insert_films(warehouse, lines, _LOAD), lines)
+    feed = read_input(spark, folder, "film_feed")
+    return warehouse, load.lines_of(load.insert_films(warehouse, feed, _LOAD), feed)

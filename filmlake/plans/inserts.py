@@ -15,11 +15,6 @@ from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """A feed without its resent lines, which are copies under the same ``line_id``."""
-    return feed.dropDuplicates(["line_id"])
-
-
 def largest_id(rows: DataFrame) -> int:
     """The largest ``id``, or 0 without rows."""
     return rows.agg(F.max("id")).first()[0] or 0

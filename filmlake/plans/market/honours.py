@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import utc_day
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, with_match
 from filmlake.plans.awards.staging import is_true
+from filmlake.sources.scratch import materialize
 
 
 def is_win() -> Column:
@@ -50,13 +51,11 @@ def gross_lift(awards: DataFrame, details: DataFrame, reports: DataFrame, days:
     announced = awards.where(is_true("is_winner")).select("const", utc_day(F.col("win_announcement_time")).alias("win_date"))
     films = details.selectExpr("imdb_reference AS const", "film_id")
     wins = announced.dropna().distinct().join(films, "const")
-    periods = wins.selectExpr(
-        "film_id",
-        "win_date",
-        f"explode(sequence(floor(unix_date(win_date) / {days}) - 1, floor(unix_date(win_date) / {days}) + 1)) AS period",
-    )
-    daily = reports.where("date IS NOT NULL").groupBy("film_id", "date").agg(F.sum("gross_profit").alias("gross"))
-    nearby = periods.join(daily.withColumn("period", F.floor(F.unix_date("date") / days)), ["film_id", "period"], "left")
+    own = F.floor(F.unix_date("win_date") / days)
+    periods = materialize(wins.select("film_id", "win_date", F.explode(F.sequence(own - 1, own + 1)).alias("period")))
+    dated = reports.where("date IS NOT NULL").withColumn("period", F.floor(F.unix_date("date") / days))
+    daily = with_match(dated, periods, ["film_id", "period"]).groupBy("film_id", "period", "date")
+    nearby = periods.join(daily.agg(F.sum("gross_profit").alias("gross")), ["film_id", "period"], "left")
     totals = nearby.groupBy("film_id", "win_date").agg(
         F.expr(f"sum(if(datediff(win_date, date) BETWEEN 1 AND {days}, gross, 0)) AS gross_before"),
         F.expr(f"sum(if(datediff(date, win_date) BETWEEN 0 AND {days - 1}, gross, 0)) AS gross_after"),

@@ -20,22 +20,23 @@ def weekly_charts(reports: DataFrame, places: int = 10) -> DataFrame:
     """
     weekly = by_market(reports).groupBy(*_WEEK, "film_id").agg(F.sum("gross_profit").alias("gross"))
     weekly = materialize(weekly, "weeks")
-    chart = top_per_group(weekly, _WEEK, [F.desc("gross"), "film_id"], places)
-    week_before = weekly.withColumn("week", F.try_add("week", F.lit(1)))
-    chart = chart.join(week_before.withColumnRenamed("gross", "previous_gross"), [*_WEEK, "film_id"], "left")
+    chart = materialize(top_per_group(weekly, _WEEK, [F.desc("gross"), "film_id"], places), "chart")
+    week_before = weekly.selectExpr("country", "year", "try_add(week, 1) AS week", "film_id", "gross AS previous_gross")
     holdovers = (
-        chart.where("previous_gross IS NOT NULL")
+        week_before.join(chart.select(*_WEEK, "film_id"), [*_WEEK, "film_id"], "left_semi")
         .groupBy(_WEEK)
-        .agg(F.collect_list(F.expr("struct(place, previous_gross, film_id AS holdover)")).alias("holdovers"))
+        .agg(F.expr("collect_list(struct(film_id, previous_gross)) AS holdovers"), F.expr("min(previous_gross) AS lowest"))
     )
-    previous_places = (
-        lookup(week_before, holdovers, _WEEK, "inner")
-        .selectExpr(*_WEEK, "film_id", "gross", "inline(holdovers)")
-        .where("gross > previous_gross OR gross = previous_gross AND film_id <= holdover")
-        .groupBy(*_WEEK, "place")
-        .agg(F.count("*").cast("int").alias("previous_place"))
+    rivals = week_before.withColumnsRenamed({"film_id": "rival", "previous_gross": "rival_gross"})
+    previous = (
+        lookup(rivals, holdovers, _WEEK, "inner")
+        .where("rival_gross >= lowest")
+        .selectExpr(*_WEEK, "rival", "rival_gross", "inline(holdovers)")
+        .where("rival_gross > previous_gross OR rival_gross = previous_gross AND rival <= film_id")
+        .groupBy(*_WEEK, "film_id")
+        .agg(F.count("*").cast("int").alias("previous_place"), F.max("previous_gross").alias("previous_gross"))
     )
-    return chart.join(previous_places, [*_WEEK, "place"], "left").select(
+    return chart.join(previous, [*_WEEK, "film_id"], "left").select(
         *_WEEK, "place", "film_id", "gross", "previous_place", "previous_gross"
     )
 

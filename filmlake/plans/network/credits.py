@@ -48,7 +48,7 @@ def circles(filmography: DataFrame) -> DataFrame:
     # Linking each person to one member of the crew connects the crew as well as all pairs would.
     anchors = filmography.groupBy("film_id").agg(F.min("person_id").alias("b"))
     links = lookup(filmography.selectExpr("film_id", "person_id AS a"), anchors, "film_id", "inner")
-    components = connected_components(links.select("a", "b").distinct())
+    components = connected_components(links.select("a", "b"))
     return components.selectExpr("vertex AS person_id", "component AS component_id", "size AS component_size")
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.constraints import reject, screen
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, with_match
 from filmlake.operators.ordering import top_per_group
-from filmlake.plans.inserts import distinct_lines, quarantine, with_record
+from filmlake.plans.inserts import quarantine, with_record
 from filmlake.plans.revenue.ingest import with_weekday
 from filmlake.schema import REVENUE_REPORTS
 from filmlake.sources.scratch import materialize
@@ -18,8 +18,10 @@ CORRECTED = ["year", "week", "date", "day_of_week", "gross_profit", "screens", "
 
 def screen_corrections(feed: DataFrame, reports: DataFrame) -> DataFrame:
     """The feed's update lines, checked, each with the ``stored`` report that it corrects."""
-    lines = screen(distinct_lines(feed.where("op = 'update'")), REVENUE_REPORTS.pick("id", *CORRECTED))
-    matched = lookup(lines, reports.selectExpr("id", "struct(*) AS stored"), "id")
+    updates = feed.where("op = 'update'")
+    lines = screen(updates.distinct(), REVENUE_REPORTS.pick("id", *CORRECTED))
+    # Narrowing the table to the named ids first lets a small feed be matched without shuffling it.
+    matched = lookup(lines, with_match(reports, updates, "id").selectExpr("id", "struct(*) AS stored"), "id")
     screened = with_record(with_weekday(reject(matched, {"unknown id": F.col("stored").isNull()})))
     return screened.select(
         "line_id", "received_at", "id", F.struct(*CORRECTED).alias("values"), "stored", "reason", "record"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import monday_week, weekday_name
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
-from filmlake.plans.inserts import distinct_lines, insert_screened
+from filmlake.operators.joins import with_match
+from filmlake.plans.inserts import insert_screened
 from filmlake.schema import FILMS, REVENUE_REPORTS
 from filmlake.sources.warehouse import Warehouse
 
@@ -33,9 +34,10 @@ def with_weekday(reports: DataFrame) -> DataFrame:
 
 
 def screen_reports(feed: DataFrame, reports: DataFrame, films: DataFrame, keep_ids: bool = True) -> DataFrame:
-    """The feed's insert lines that ``reports`` doesn't hold yet, completed and checked."""
-    loaded = reports.select("line_id").where("line_id IS NOT NULL")
-    lines = distinct_lines(feed.where("op = 'insert'")).join(loaded, "line_id", "left_anti")
+    """The feed's insert lines that ``reports`` doesn't hold yet, completed and checked. Resent ones count once."""
+    inserts = feed.where("op = 'insert'")
+    loaded = with_match(reports.select("line_id").where("line_id IS NOT NULL"), inserts, "line_id")
+    lines = inserts.distinct().join(loaded, "line_id", "left_anti")
     screened = reject_unknown(screen(with_default_period(lines), _CHECKED), REVENUE_REPORTS.field("film_id"), films)
     if keep_ids:
         screened = reject_duplicates(screened, reports, REVENUE_REPORTS.pick("id"), ["line_id"])

@@ -36,8 +36,11 @@ def superseded_reports(reports: DataFrame) -> DataFrame:
     """The reports that were entered again, each with the id of the latest version.
 
     The latest has the newest ``updated_at``, null being oldest, and among those the highest id.
+    Counting hashes first narrows the table to the few suspects, and only these are compared.
     """
-    versions = by_market(reports).selectExpr(
+    hashed = by_market(reports).withColumn("hash", F.xxhash64(*_SAME_REPORT))
+    suspects = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "suspects")
+    versions = lookup(hashed, suspects, "hash", "left_semi").selectExpr(
         *_SAME_REPORT, "struct(updated_at, id, gross_profit, gross_up_to_date) AS version"
     )
     latest = versions.groupBy(_SAME_REPORT).agg(F.max("version").alias("kept"), F.count("*").alias("versions"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.operators.joins import lookup, with_match
-from filmlake.plans.inserts import distinct_lines
 from filmlake.plans.revenue.gross import RUN, by_market
 from filmlake.plans.revenue.quality import LATE_AFTER_DAYS
 from filmlake.schema import REVENUE_REPORTS, Field, Table
@@ -34,7 +33,7 @@ TOTAL_ALERTS = Table("total_alerts", "Fed totals below that of an earlier date",
 
 def daily_arrivals(feed: DataFrame) -> DataFrame:
     """The counts of ``DAILY_ARRIVALS``, over a table or a stream."""
-    lines = distinct_lines(by_market(feed).withColumn("received_on", F.to_date("received_at")))
+    lines = by_market(feed).withColumn("received_on", F.to_date("received_at")).dropDuplicates(["line_id"])
     return lines.groupBy("received_on", "country").agg(
         F.count("*").alias("line_count"),
         F.expr("count_if(op = 'insert') AS insert_count"),
@@ -68,7 +67,7 @@ def raise_alerts(warehouse: Warehouse, batch: DataFrame, load: str) -> DataFrame
 
     That may be an old line: a late report can show that the ones after it are too low.
     """
-    lines = distinct_lines(by_market(batch.where("op = 'insert'")).select(SEEN_TOTALS.columns).dropna())
+    lines = by_market(batch.where("op = 'insert'")).select(SEEN_TOTALS.columns).dropna().distinct()
     added = warehouse.append(SEEN_TOTALS, lines.join(warehouse.read(SEEN_TOTALS), "line_id", "left_anti"), load)
     alerts = below_earlier_total(with_match(warehouse.read(SEEN_TOTALS), added, RUN))
     return warehouse.append(TOTAL_ALERTS, alerts.join(warehouse.read(TOTAL_ALERTS), "line_id", "left_anti"), load)
