@@ -4,6 +4,8 @@ A report that comes without a week gets the *Monday week* of its arrival. The mo
 a filed week as a *Sunday week*, counted from the year's first Sunday. The two are not the same.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 _CALENDAR_CYCLE = 400
 
 
+def timestamp(moment: datetime.datetime | None = None) -> Column:
+    """A moment, by default the present one, as a literal that stays the same for all steps of a job."""
+    return F.lit((moment or datetime.datetime.now()).isoformat()).cast("timestamp_ntz")
+
+
 def weekday_name(date: Column | str) -> Column:
     """The full English weekday; null without a date."""
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(date))

@@ -55,6 +55,37 @@ def rekey_awards(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("event_id", "matched", *categories.FED_NAMES, "year", "const")
 
 
+def categorized_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The import's first half: add the unseen categories, then list staging with every row re-keyed."""
+    warehouse = Warehouse.trial(spark, folder, AWARD_CATEGORIES)
+    cleaned = staging.normalize(read_input(spark, folder, "awards"))
+    categories.add_categories(warehouse, cleaned, "awards")
+    rekeyed = categories.rekey(cleaned, categories.resolve_spellings(cleaned, warehouse.read(AWARD_CATEGORIES)))
+    return warehouse.replace(AWARDS, rekeyed).select("event_id", *categories.FED_NAMES, "year", "const")
+
+
+def added_nomination_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the feed straight from its table and list the added rows as they are stored."""
+    warehouse = Warehouse.trial(spark, folder, AWARD_CATEGORIES, NOMINATIONS)
+    return load.import_awards(warehouse, read_input(spark, folder, "awards"))
+
+
+def nominations_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first hundred stored nominations."""
+    return load.preview(Warehouse.trial(spark, folder), NOMINATIONS)
+
+
+def fed_results_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How many nominees proper the feed has as winners and as nominees, by the SQL function for that."""
+    staging.register_award_result(spark)
+    return spark.sql(
+        "SELECT year, award_result, count(*) AS row_count "
+        "FROM (SELECT year, win_or_not(is_winner) AS award_result FROM {awards} WHERE is_primary ILIKE 'true') "
+        "GROUP BY year, award_result",
+        awards=read_input(spark, folder, "awards"),
+    )
+
+
 def film_nominations(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's nominations of known films that are not loaded yet."""
     mentioned, known = _dry_run(spark, folder)

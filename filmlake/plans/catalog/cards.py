@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.text import fold
 from filmlake.operators.joins import lookup
+from filmlake.schema import FILMOGRAPHY, FILMS, FILMS_GENRE, GENRES, PERSONS
 
 CARDS_VIEW = "film_general_info"
+CARD_TABLES = (FILMS, FILMOGRAPHY, PERSONS, FILMS_GENRE, GENRES)
 CARD_COLUMNS = ["film_id", "title", "original_title", "year", "country", "genres", "directors", "duration"]
 
 # The catalogue's words for a director and for minutes.

@@ -53,12 +53,16 @@ def with_title(films: DataFrame) -> DataFrame:
     return films.withColumn("name", F.coalesce("name", "original_name"))
 
 
+def screen_films(feed: DataFrame) -> DataFrame:
+    """Each line's film in its declared types, with the first rule that it breaks by itself."""
+    fed = feed.select("line_id", *(field.name for field in FILM_FIELDS)).distinct()
+    return screen(with_title(fed), FILM_FIELDS)
+
+
 def insert_films(warehouse: Warehouse, feed: DataFrame, load: str, strict: bool = False) -> DataFrame:
     """Add a film for each valid line whose original title, year and runtime are new."""
-    fed = feed.select("line_id", *(field.name for field in FILM_FIELDS)).distinct()
-    screened = reject_duplicates(
-        screen(with_title(fed), FILM_FIELDS), warehouse.read(schema.FILMS), schema.FILMS.natural_fields, ["line_id"]
-    )
+    stored = warehouse.read(schema.FILMS)
+    screened = reject_duplicates(screen_films(feed), stored, schema.FILMS.natural_fields, ["line_id"])
     return insert_screened(warehouse, schema.FILMS, screened, ["line_id"], load, strict)
 
 

@@ -45,6 +45,18 @@ def search_with_wildcards(spark: SparkSession, folder: str, texts: Sequence[str]
     return search.search_each(titles, texts, wildcards=True, match_accents=True)
 
 
+def search_from_sql(spark: SparkSession, folder: str, text: str = "dr_m%, %e") -> DataFrame:
+    """The all-field search as SQL users call it: a bound text with wildcards, accents ignored."""
+    film_general_info(spark, folder)
+    search.register_search_functions(spark)
+    return spark.sql("SELECT * FROM search_in_film_general_info(:text, wildcards => true)", args={"text": text})
+
+
+def genre_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each film's genres as one sorted list."""
+    return cards.genre_lists(*read_inputs(spark, folder, "films_genre", "genres"))
+
+
 def search_many_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest films for the award titles that the catalogue doesn't know by their reference."""
     awards, details, films = read_inputs(spark, folder, "awards", "details", "films")
@@ -67,6 +79,11 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return by_table.agg(F.max("rows_before").alias("rows_before"), F.max("rows_after").alias("rows_after"))
 
 
+def screened_film_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the catalogue feed: each line's film as it would be stored, or why it cannot be."""
+    return load.screen_films(read_input(spark, folder, "film_feed")).drop("fed")
+
+
 def load_films(spark: SparkSession, folder: str) -> DataFrame:
     """Add the feed's new films and list them."""
     feed = read_input(spark, folder, "film_feed")
@@ -151,7 +168,7 @@ def near_duplicate_films(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cards(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.film_cards(*read_inputs(spark, folder, "films", "filmography", "persons", "films_genre", "genres"))
+    return cards.film_cards(*read_inputs(spark, folder, *(table.name for table in cards.CARD_TABLES)))
 
 
 def _with_new_films(spark: SparkSession, folder: str, *targets: schema.Table) -> tuple[Warehouse, DataFrame]:

@@ -13,7 +13,7 @@ from filmlake.plans.revenue.gross import SEASONAL_VIEW
 from filmlake.plans.revenue.ingest import ingest_reports
 from filmlake.session import run_together
 from filmlake.sources.awards_csv import as_delivered
-from filmlake.sources.inputs import SCHEMAS, exported_rows, fingerprint, is_exported, read_inputs
+from filmlake.sources.inputs import EXPORTED_TABLES, SCHEMAS, exported_rows, fingerprint, is_exported, read_inputs
 from filmlake.sources.scratch import temporary_scratch
 from filmlake.sources.warehouse import Warehouse
 
@@ -27,6 +27,18 @@ def create_tables(warehouse: Warehouse, folder: str, load: str | None = None) ->
     run_together(warehouse.spark, *(partial(create, table) for table in (*schema.TABLES, schema.QUARANTINE)))
 
 
+def export_tables(warehouse: Warehouse, folder: str) -> None:
+    """Write the stored tables into a new input folder, on which any of the analyses can be run."""
+
+    def export(table: schema.Table) -> None:
+        rows = warehouse.read(table)
+        if table is schema.DETAILS:
+            rows = rows.join(warehouse.read(schema.RATINGS), "film_id", "full")
+        rows.drop(*schema.FEED_LINEAGE).write.parquet(f"{folder}/{table.name}.parquet")
+
+    run_together(warehouse.spark, *(partial(export, table) for table in EXPORTED_TABLES))
+
+
 def run_all_loads(
     spark: SparkSession, folder: str, location: str, report_year: int | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.plans.awards.staging import register_award_result
-from filmlake.plans.catalog.cards import CARDS_VIEW, film_cards
+from filmlake.plans.catalog.cards import CARD_TABLES, CARDS_VIEW, film_cards
 from filmlake.plans.catalog.search import register_search_functions
 from filmlake.plans.revenue import gross
 from filmlake.session import run_together
@@ -30,8 +30,8 @@ def publish(warehouse: Warehouse, database: str = DEFAULT_DATABASE, report_year:
     _recreate_database(spark, database, warehouse.location)
     for table in schema.TABLES:
         _create_table(warehouse, database, table)
-    names = ("films", "filmography", "persons", "films_genre", "genres")
-    film_cards(*(spark.table(f"{database}.{name}") for name in names)).createOrReplaceTempView(CARDS_VIEW)
+    cards = film_cards(*(spark.table(f"{database}.{table.name}") for table in CARD_TABLES))
+    cards.createOrReplaceTempView(CARDS_VIEW)
     gross.register_views(spark.table(f"{database}.revenue_reports"), report_year)
     register_search_functions(spark)
     register_award_result(spark)

@@ -1,9 +1,12 @@
 """The whole-database jobs, run on an input folder and a new location in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filmlake.plans.database import build, publish
-from filmlake.plans.revenue.queries import REPORT_YEAR
+from filmlake.plans.database import build, edits, publish
+from filmlake.plans.revenue.queries import REPORT_YEAR, RUN_TIME
+from filmlake.schema import FILMOGRAPHY, NOMINATIONS, RATINGS, REVENUE_REPORTS
+from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize, scratch_path
 from filmlake.sources.warehouse import Warehouse
 
@@ -23,3 +26,31 @@ def run_all_loads(spark: SparkSession, folder: str, report_year: int | None = RE
     """Build the database, load all three feeds and return the seasonal report."""
     report = build.run_all_loads(spark, folder, scratch_path(spark, "warehouse"), report_year, TRIAL_DATABASE)
     return materialize(report, "report")
+
+
+def stored_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the ratings table from the scores in the exported details, and read it back."""
+    return Warehouse.trial(spark, folder, RATINGS).read(RATINGS)
+
+
+def reloaded_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty the credits and insert their export again under all rules, which sets the orphans aside."""
+    warehouse = Warehouse.trial(spark, folder)
+    warehouse.truncate(FILMOGRAPHY)
+    edits.insert_rows(warehouse, FILMOGRAPHY, read_input(spark, folder, "filmography"), strict=False)
+    return warehouse.read(FILMOGRAPHY)
+
+
+def tidied_market_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Trim and upper-case the reports' countries, and list the reports that this changed."""
+    tidy = F.upper(F.trim("country"))
+    warehouse = Warehouse.trial(spark, folder)
+    changed = edits.update_rows(warehouse, REVENUE_REPORTS, F.col("country") != tidy, {"country": tidy}, RUN_TIME)
+    return changed.select("id", "country", "date", "day_of_week", "created_at", "updated_at")
+
+
+def nominations_without_old_losers(spark: SparkSession, folder: str, before_year: int = 2022) -> DataFrame:
+    """Delete the early years' nominations that are known not to have won, and return what is left."""
+    warehouse = Warehouse.trial(spark, folder)
+    edits.delete_rows(warehouse, NOMINATIONS, (F.col("year") < before_year) & (F.col("award_result") == "Nominee"))
+    return warehouse.read(NOMINATIONS)

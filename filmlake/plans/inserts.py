@@ -74,13 +74,18 @@ def with_record(screened: DataFrame) -> DataFrame:
     return screened.withColumn("record", F.expr("if(reason IS NULL, NULL, to_json(fed))")).drop("fed")
 
 
+def refuse_rejected(target: Table, rows: DataFrame) -> None:
+    """Raise if any row has a ``reason``."""
+    if example := rows.where("reason IS NOT NULL").select("reason", "record").first():
+        raise ConstraintError(f"{target.name}: {example.reason} in {example.record}")
+
+
 def quarantine(warehouse: Warehouse, target: Table, rows: DataFrame, load: str, strict: bool = False) -> None:
     """Set aside the rows that have a ``reason``, with their ``record``. A resent line is kept once."""
-    rejected = rows.where("reason IS NOT NULL").withColumn("target", F.lit(target.name))
     if strict:
-        if example := rejected.select("reason", "record").first():
-            raise ConstraintError(f"{target.name}: {example.reason} in {example.record}")
+        refuse_rejected(target, rows)
         return
+    rejected = rows.where("reason IS NOT NULL").withColumn("target", F.lit(target.name))
     if "line_id" in rejected.columns and warehouse.current_writes(QUARANTINE):
         known = warehouse.read(QUARANTINE).where(F.col("target") == target.name)
         rejected = without_match(rejected, known, ["line_id", "record"])

@@ -80,6 +80,13 @@ def seasonal_gross(monthly: DataFrame, report_year: int | None = None) -> DataFr
     return seasons.orderBy(F.find_in_set("season", F.lit(",".join(SEASONS))))
 
 
+def gross_by_month(monthly: DataFrame, report_year: int) -> DataFrame:
+    """The seasonal report's five years month by month."""
+    dated = monthly.where("month IS NOT NULL").withColumn("years_ago", report_year - F.col("year").cast("bigint"))
+    years = dated.groupBy("month").pivot("years_ago", list(YEAR_COLUMNS)).sum("monthly_gross")
+    return years.toDF("month", *YEAR_COLUMNS.values()).orderBy("month")
+
+
 def register_views(reports: DataFrame, report_year: int | None = None) -> None:
     """Offer SQL users the monthly view and, on top of it, the seasonal one."""
     monthly_gross(reports).createOrReplaceTempView(MONTHLY_VIEW)

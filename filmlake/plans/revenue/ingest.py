@@ -1,31 +1,35 @@
 """Adding new revenue reports from the feed."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.dates import monday_week, weekday_name
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
 from filmlake.operators.joins import with_match
 from filmlake.plans.inserts import insert_screened
-from filmlake.schema import FILMS, REVENUE_REPORTS
+from filmlake.schema import FEED_LINEAGE, FILMS, REVENUE_REPORTS
 from filmlake.sources.warehouse import Warehouse
 
 # What an ingest reports back for each added row.
 ADDED_COLUMNS = [
     "line_id",
-    *(field.name for field in REVENUE_REPORTS.without("weeks_in_theaters", "viewers", "line_id", "correction_line_id")),
+    *(field.name for field in REVENUE_REPORTS.without("weeks_in_theaters", "viewers", *FEED_LINEAGE)),
 ]
 
-_CHECKED = REVENUE_REPORTS.pick(
-    "film_id", "country", "year", "week", "days_in_theaters", "gross_profit", "screens", "gross_up_to_date"
+# The feed's text is taken at any length; what is checked is presence and the numbers.
+_CHECKED = (
+    replace(REVENUE_REPORTS.field("country"), max_length=None),
+    *REVENUE_REPORTS.pick("film_id", "year", "week", "days_in_theaters", "gross_profit", "screens", "gross_up_to_date"),
 )
 
 
-def with_default_period(lines: DataFrame) -> DataFrame:
-    """File a report that names no year or no week under that of its arrival."""
-    return lines.withColumns(
-        {"year": F.coalesce("year", F.year("received_at")), "week": F.coalesce("week", monday_week("received_at"))}
-    )
+def with_default_period(reports: DataFrame, entered_at: Column) -> DataFrame:
+    """File a report that names no year or no week under that of its entry, not that of its date."""
+    types = dict(reports.dtypes)
+    defaults = {"year": F.year(entered_at), "week": monday_week(entered_at)}
+    return reports.withColumns({name: F.coalesce(name, value.cast(types[name])) for name, value in defaults.items()})
 
 
 def with_weekday(reports: DataFrame) -> DataFrame:
@@ -33,17 +37,22 @@ def with_weekday(reports: DataFrame) -> DataFrame:
     return reports.withColumn("day_of_week", weekday_name("date"))
 
 
+def complete_lines(feed: DataFrame) -> DataFrame:
+    """The feed's insert lines, once each, with period, weekday, currency and audit stamps filled in."""
+    arrival = F.col("received_at")
+    filled = {"currency": F.lit(REVENUE_REPORTS.field("currency").default), "created_at": arrival, "updated_at": arrival}
+    lines = with_default_period(feed.where("op = 'insert'").distinct(), arrival)
+    return with_weekday(lines).withColumns(filled).select(ADDED_COLUMNS)
+
+
 def screen_reports(feed: DataFrame, reports: DataFrame, films: DataFrame, keep_ids: bool = True) -> DataFrame:
-    """The feed's insert lines that ``reports`` doesn't hold yet, completed and checked. Resent ones count once."""
-    inserts = feed.where("op = 'insert'")
-    loaded = with_match(reports.select("line_id").where("line_id IS NOT NULL"), inserts, "line_id")
-    lines = inserts.distinct().join(loaded, "line_id", "left_anti")
-    screened = reject_unknown(screen(with_default_period(lines), _CHECKED), REVENUE_REPORTS.field("film_id"), films)
+    """The completed insert lines that ``reports`` doesn't hold yet, checked."""
+    loaded = with_match(reports.select("line_id").where("line_id IS NOT NULL"), feed, "line_id")
+    lines = complete_lines(feed).join(loaded, "line_id", "left_anti")
+    screened = reject_unknown(screen(lines, _CHECKED), REVENUE_REPORTS.field("film_id"), films)
     if keep_ids:
-        screened = reject_duplicates(screened, reports, REVENUE_REPORTS.pick("id"), ["line_id"])
-    else:
-        screened = screened.drop("id")
-    return with_weekday(screened).withColumns({"created_at": F.col("received_at"), "updated_at": F.col("received_at")})
+        return reject_duplicates(screened, reports, REVENUE_REPORTS.pick("id"), ["line_id"])
+    return screened.drop("id")
 
 
 def ingest_reports(

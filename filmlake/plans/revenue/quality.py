@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.functions.dates import monday_week, week_tuesday, weekday_name
+from filmlake.functions.dates import monday_week, timestamp, week_tuesday, weekday_name
 from filmlake.operators.changes import update_where
 from filmlake.operators.joins import lookup
 from filmlake.plans.revenue.gross import by_market
@@ -19,15 +19,14 @@ LATE_AFTER_DAYS = 7
 _SAME_REPORT = ["film_id", "country", "city", "year", "week", "date"]
 
 
-def backfill_weekdays(warehouse: Warehouse, now: datetime.datetime) -> DataFrame:
+def backfill_weekdays(warehouse: Warehouse, now: datetime.datetime | None = None) -> DataFrame:
     """Give every report the weekday of its date, and return those that changed.
 
     Only these are stamped with ``now``.
     """
     reports = warehouse.read(REVENUE_REPORTS).withColumn("old_day_of_week", F.col("day_of_week"))
     wrong = ~F.col("old_day_of_week").eqNullSafe(weekday_name("date"))
-    stamp = F.lit(now.isoformat()).cast("timestamp_ntz")
-    repaired = update_where(reports, wrong, {"day_of_week": weekday_name("date"), "updated_at": stamp})
+    repaired = update_where(reports, wrong, {"day_of_week": weekday_name("date"), "updated_at": timestamp(now)})
     warehouse.replace(REVENUE_REPORTS, repaired)
     return repaired.where(wrong).select("id", "date", "old_day_of_week", "day_of_week", "created_at", "updated_at")
 

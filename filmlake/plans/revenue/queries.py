@@ -32,6 +32,37 @@ def monthly_gross_continuous(spark: SparkSession, folder: str) -> DataFrame:
     return gross.continuous_monthly_gross(read_input(spark, folder, "revenue_reports"))
 
 
+def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's reported takings and highest running total, per film and market."""
+    return gross.monthly_totals(read_input(spark, folder, "revenue_reports"))
+
+
+def totals_with_previous(spark: SparkSession, folder: str) -> DataFrame:
+    """The three figures from which each monthly gross is worked out, for tracing a surprising one."""
+    return gross.with_previous_total(monthly_totals(spark, folder))
+
+
+def film_gross(spark: SparkSession, folder: str) -> DataFrame:
+    """Each film's worldwide gross and its number of markets."""
+    return gross.film_gross(read_input(spark, folder, "revenue_reports"))
+
+
+def gross_by_month(spark: SparkSession, folder: str, report_year: int = REPORT_YEAR) -> DataFrame:
+    """Gross by month, with a column for each of five years."""
+    return gross.gross_by_month(gross.monthly_gross(read_input(spark, folder, "revenue_reports")), report_year)
+
+
+def monthly_gross_unified(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous monthly gross with each market under one name, so that no stray spelling starts a run."""
+    reports = read_input(spark, folder, "revenue_reports")
+    return gross.continuous_monthly_gross(countries.with_unified_country(reports, unify_country_names(spark, folder)))
+
+
+def completed_insert_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's new reports with all that a load would fill in, before any is checked."""
+    return ingest.complete_lines(read_input(spark, folder, "revenue_feed"))
+
+
 def ingest_revenue(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Append the feed's new reports to the revenue table and list them."""
     warehouse = Warehouse.trial(spark, folder, REVENUE_REPORTS)

@@ -6,7 +6,7 @@ apply them to whole batches, so each rule is written down once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Inclusive bounds of the stored number kinds.
 YEARS = (1901, 2155)
@@ -41,6 +41,9 @@ class Field:
     is_name: bool = False
     references: Table | None = None
 
+    def optional(self) -> Field:
+        return replace(self, required=False)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -240,7 +243,7 @@ REVENUE_REPORTS = Table(
     (
         _ID,
         _FILM,
-        Field("country", "string", "The market", required=True),
+        Field("country", "string", "The market", required=True, max_length=100),
         Field("city", "string", "Null for a whole country", max_length=100),
         Field("year", "int", "Year as filed", required=True, bounds=YEARS),
         Field("week", "int", "Week as filed", required=True, bounds=SMALL_COUNT),
@@ -262,6 +265,9 @@ REVENUE_REPORTS = Table(
     primary_key=("id",),
 )
 
+# The revenue columns by which a load knows the feed lines that it has applied.
+FEED_LINEAGE = ("line_id", "correction_line_id")
+
 AWARDS = Table(
     "awards",
     "Staging for the awards feed: one row per title, person or company in a nomination",

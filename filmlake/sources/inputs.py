@@ -45,7 +45,7 @@ EXPORTED_TABLES = (
 SCHEMAS = {
     **{table.name: table.ddl for table in EXPORTED_TABLES},
     "details": schema.ddl(schema.DETAILS.fields + schema.RATINGS.pick(*schema.SCORES)),
-    "revenue_reports": schema.ddl(schema.REVENUE_REPORTS.without("line_id", "correction_line_id")),
+    "revenue_reports": schema.ddl(schema.REVENUE_REPORTS.without(*schema.FEED_LINEAGE)),
     "revenue_feed": REVENUE_FEED,
     "film_feed": FILM_FEED,
     "awards": f"{schema.AWARDS.ddl}, notes string, delivered_on date",
