@@ -4,7 +4,6 @@ Names are compared through a folded key, not a collation. The key is a plain str
 hash-aggregated, cut into pieces, matched with ``LIKE`` and stored in Parquet.
 """
 
-import re
 import unicodedata
 from itertools import chain
 
@@ -21,6 +20,10 @@ _COMBINING_MARKS = range(0x0300, 0x0370)
 # Most names have no such character, and finding that out is much cheaper than translating them.
 _BEYOND_PLAIN_LETTERS = "[^ -~А-я]"
 
+# Spark accepts a backslash only before a wildcard or a backslash. This replacement keeps those,
+# drops one before any other character and doubles one at the end.
+_LIKE_ESCAPES = (r"(?s)(\\[%_\\])|\\(.)|(\\)", "$1$2$3$3")
+
 
 def _accent_table() -> tuple[str, str]:
     """Arguments for ``translate``: accented letters map to their base, loose accents to nothing."""
@@ -48,18 +51,17 @@ def fold_sql(text: str) -> str:
     return f"translate(replace(lower({text}), '{_DECOMPOSED_SHORT_I}', '{_SHORT_I}'), '{_ACCENTED}', '{_PLAIN}')"
 
 
-def like_anywhere(text: str) -> str:
+def like_anywhere(text: Column) -> Column:
     """A ``LIKE`` pattern that finds ``text`` anywhere, with its ``%`` and ``_`` as wildcards.
 
-    A backslash makes any next character literal and stands for itself at the end, whereas Spark
-    accepts one only before a wildcard or another backslash.
+    A backslash makes any next character literal, and stands for itself at the end.
     """
+    return F.concat(F.lit("%"), F.regexp_replace(text, *_LIKE_ESCAPES), F.lit("%"))
 
-    def literal(escape: re.Match) -> str:
-        character = escape.group(1) or "\\"
-        return "\\" + character if character in "%_\\" else character
 
-    return "%" + re.sub(r"\\(.?)", literal, text, flags=re.DOTALL) + "%"
+def like_anywhere_sql(text: str) -> str:
+    """``like_anywhere`` of the SQL expression ``text``."""
+    return "'%' || regexp_replace({}, r'{}', '{}') || '%'".format(text, *_LIKE_ESCAPES)
 
 
 def prefixed_key(prefix: str, number: Column) -> Column:

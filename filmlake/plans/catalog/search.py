@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.functions.text import fold, fold_sql, like_anywhere
+from filmlake.functions.text import fold, fold_sql, like_anywhere, like_anywhere_sql
 from filmlake.operators.constraints import any_of
 from filmlake.operators.joins import lookup
 from filmlake.operators.substrings import occurrences
@@ -70,7 +70,7 @@ def register_search_functions(spark: SparkSession) -> None:
     for name, fields in (("search_by_film_name", TITLE_FIELDS), ("search_in_film_general_info", ALL_FIELDS)):
         values = [fold_sql(f"CAST({field} AS STRING)") for field in fields]
         literally = " OR ".join(f"contains({value}, {text})" for value in values)
-        by_pattern = " OR ".join(f"{value} LIKE '%' || {text} || '%'" for value in values)
+        by_pattern = " OR ".join(f"{value} LIKE {like_anywhere_sql(text)}" for value in values)
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(search_text STRING, wildcards BOOLEAN DEFAULT false) "
             f"RETURNS TABLE RETURN SELECT * FROM {CARDS_VIEW} WHERE if(wildcards, {by_pattern}, {literally})"
@@ -82,7 +82,7 @@ def _needle(text: str | None, wildcards: bool) -> Column:
         return F.lit(None).cast("string")
     if len(text) > MAX_TEXT_LENGTH:
         raise ValueError(_TOO_LONG)
-    return F.lit(like_anywhere(text) if wildcards else text)
+    return like_anywhere(F.lit(text)) if wildcards else F.lit(text)
 
 
 def _found(values: Sequence[Column], needle: Column, wildcards: bool) -> Column:

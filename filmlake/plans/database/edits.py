@@ -74,16 +74,15 @@ def update_rows(
     matched = stored.where(condition).withColumn("old", F.struct(*table.columns)).withColumns(dict(assignments))
     keys = [table.natural_key] if set(table.natural_key) & set(assignments) else []
     screened = _checked(warehouse, table, with_surrogate(matched, _ROW), table.pick(*assignments), keys, others)
-    changed = ~F.col("old").eqNullSafe(F.struct(*table.columns))
-    updated = materialize(with_record(screened.where(changed | F.col("reason").isNotNull()).drop("old")), "updated")
-    refuse_rejected(table, updated)
+    checked = materialize(with_record(screened), "updated")
+    refuse_rejected(table, checked)
+    changed = checked.where(~F.col("old").eqNullSafe(F.struct(*table.columns))).select(table.columns)
+    if not table.primary_key:
+        warehouse.replace(table, others.union(checked.select(table.columns)), load)
+        return changed
     if "updated_at" in table.columns and "updated_at" not in assignments:
-        updated = updated.withColumn("updated_at", timestamp(now))
-    updated = updated.select(table.columns)
-    if table.primary_key:
-        return warehouse.merge(table, updated, load)
-    warehouse.replace(table, others.union(updated), load)
-    return updated
+        changed = changed.withColumn("updated_at", timestamp(now))
+    return warehouse.merge(table, changed, load)
 
 
 def delete_rows(

@@ -1,5 +1,6 @@
 """Listing files on whatever file system a path names."""
 
+import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +19,11 @@ def on_file_system(spark: SparkSession, location: str) -> tuple[JavaObject, Java
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def literal(path: str) -> str:
+    """A path as a glob that matches only itself. Spark reads every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a glob, in order of path."""
     file_system, path = on_file_system(spark, pattern)

@@ -77,7 +77,7 @@ class Warehouse:
             has_base = self.base is not None and is_exported(table)
             rows = exported_rows(self.spark, self.base, table) if has_base else self._no_rows(table)
         for is_merge, run in groupby(writes, key=lambda write: write.mode == "merge"):
-            paths = [write.path for write in run]
+            paths = [files.literal(write.path) for write in run]
             if is_merge:
                 rows = upsert(rows, self._latest_changes(table, paths), table.primary_key, F.col(_DELETED))
             else:
@@ -88,7 +88,7 @@ class Warehouse:
     def written(self, table: Table, load: str) -> DataFrame | None:
         """The rows that a load wrote to the table, or None if it has not got that far."""
         write = self._write_of(table, load)
-        return None if write is None else self.spark.read.parquet(write.path).drop(_DELETED)
+        return None if write is None else self.spark.read.parquet(files.literal(write.path)).drop(_DELETED)
 
     def create(self, table: Table, rows: DataFrame | None = None, load: str | None = None) -> DataFrame:
         """Start the table afresh, forgetting its rows and the loads that it has seen."""
@@ -142,7 +142,7 @@ class Warehouse:
         return writes[max(created, default=0) :]
 
     def _list(self, table: Table, pattern: str) -> list[Write]:
-        entries = files.matching(self.spark, f"{self.location}/{table.name}/{pattern}")
+        entries = files.matching(self.spark, f"{files.literal(self.location)}/{table.name}/{pattern}")
         names = filter(None, (_FOLDER.fullmatch(entry.path) for entry in entries))
         return sorted(Write(int(name["number"]), name["mode"], name["load"], name["path"]) for name in names)
 
@@ -161,7 +161,7 @@ class Warehouse:
         path = f"{self.location}/{table.name}/{number:08d}.{mode}.{load}"
         shaped = to_table(rows, table, keep)
         shaped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.spark.read.schema(shaped.schema).parquet(path).drop(_DELETED)
+        return self.spark.read.schema(shaped.schema).parquet(files.literal(path)).drop(_DELETED)
 
     def _latest_changes(self, table: Table, paths: list[str]) -> DataFrame:
         changes = self.spark.read.schema(f"{table.ddl}, {_DELETED} boolean").parquet(*paths)

@@ -35,7 +35,6 @@ def stream_revenue_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_gross(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly gross after the feed has streamed in on top of the stored reports."""
     warehouse = Warehouse.trial(spark, folder)
-    monthly_table.build(warehouse, warehouse.read(REVENUE_REPORTS))
     replay(read_input(spark, folder, "revenue_feed"), partial(revenue.start_monthly_gross, warehouse))
     return warehouse.read(monthly_table.MONTHLY_TABLE).select(*MONTH, "monthly_gross")
 

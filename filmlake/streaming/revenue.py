@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from filmlake.plans.revenue import monthly_table
 from filmlake.plans.revenue.corrections import correct_reports
 from filmlake.plans.revenue.ingest import ingest_reports
+from filmlake.schema import REVENUE_REPORTS
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming.runner import start
@@ -31,7 +32,12 @@ def start_corrections(
 def start_monthly_gross(
     warehouse: Warehouse, feed: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count each complete insert line once into the stored monthly table, however late it is."""
+    """Count each complete insert line once into the stored monthly table, however late it is.
+
+    The first start builds that table from the stored reports.
+    """
+    if not warehouse.current_writes(monthly_table.MONTHLY_TABLE):
+        monthly_table.build(warehouse, warehouse.read(REVENUE_REPORTS))
     lines = feed.where("op = 'insert'").select("line_id", *_COUNTED).dropna().dropDuplicates(["line_id"])
 
     def add(batch: DataFrame, load: str) -> None:

@@ -42,9 +42,7 @@ def replay(feed: DataFrame, start_stream: Callable[[DataFrame, str], StreamingQu
     spark = feed.sparkSession
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
     arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
-    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
+    first, last = (second or 0 for second in feed.agg(F.min(arrival), F.max(arrival)).first())
     span = (last - first) // deliveries + 1
     for opening in range(first, last + 1, span):
         feed.where(arrival.between(opening, opening + span - 1)).write.mode("append").parquet(inbox)

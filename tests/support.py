@@ -40,7 +40,7 @@ def input_folder(path: os.PathLike, **tables: Iterable[dict | tuple]) -> str:
     return str(path)
 
 
-def database(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an input folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
