@@ -23,6 +23,7 @@ from filmlake.plans.network import queries as network
 from filmlake.plans.revenue import queries as revenue
 from filmlake.plans.revenue.corrections import correct_reports
 from filmlake.plans.revenue.ingest import ingest_reports
+from filmlake.schema import AWARD_CATEGORIES, NOMINATIONS
 from filmlake.session import build_session
 from filmlake.sources.inputs import FILM_FEED, REVENUE_FEED
 from filmlake.sources.scratch import temporary_scratch
@@ -34,6 +35,7 @@ from filmlake.streaming import revenue as revenue_streams
 
 # Each stream over Parquet files, with the schema of its feed.
 STREAMS = {
+    "revenue": (revenue_streams.start_feed, REVENUE_FEED),
     "ingest": (revenue_streams.start_ingest, REVENUE_FEED),
     "corrections": (revenue_streams.start_corrections, REVENUE_FEED),
     "monthly-gross": (revenue_streams.start_monthly_gross, REVENUE_FEED),
@@ -110,7 +112,11 @@ def _import_awards(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """import awards from CSV files, setting damaged records aside, and show the added nominations"""
     warehouse = Warehouse(spark, args.warehouse)
     stage_screened(warehouse, args.feed, args.load)
-    return awards_load.import_staged(warehouse, args.load, args.match_year)
+    added = awards_load.import_staged(warehouse, args.load, args.match_year)
+    if args.preview:
+        for table in (AWARD_CATEGORIES, NOMINATIONS):
+            awards_load.preview(warehouse, table).show(awards_load.PREVIEW_ROWS, truncate=False)
+    return added
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     load_revenue.add_argument("--strict", action="store_true", help="stop instead of setting bad lines aside")
     import_awards = command("import-awards", _import_awards, "warehouse", "feed", "load")
     import_awards.add_argument("--match-year", action="store_true", help="pair people and titles within a year only")
+    import_awards.add_argument("--preview", action="store_true", help="also show the first rows of both targets")
     stream = command("stream", _stream, "warehouse", "inbox", "checkpoint")
     stream.add_argument("job", choices=[*STREAMS, "awards"])
     stream.add_argument("--interval", help="keep running and look this often, such as '10 minutes'")

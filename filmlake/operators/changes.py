@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup
+from filmlake.operators.ordering import top_per_group
 from filmlake.schema import Table
 
 
@@ -45,7 +46,12 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~condition.eqNullSafe(True))
 
 
-def upsert(rows: DataFrame, changes: DataFrame, key: Sequence[str], deleted: Column) -> DataFrame:
-    """Replace, add or, where ``deleted``, remove one row for each row of ``changes``."""
-    untouched = lookup(rows, changes.select(*key), key, "left_anti", match_nulls=True)
-    return untouched.unionByName(delete_where(changes, deleted).select(rows.columns))
+def upsert(rows: DataFrame, changes: DataFrame, key: Sequence[str], version: str, deleted: Column) -> DataFrame:
+    """Let each key's latest change replace its rows of an earlier ``version``, or remove them if ``deleted``.
+
+    ``changes`` holds a key once per version at most.
+    """
+    outdated = " AND ".join([*(f"old.{column} <=> new.{column}" for column in key), f"old.{version} < new.{version}"])
+    untouched = rows.alias("old").join(changes.alias("new"), F.expr(outdated), "left_anti")
+    latest = top_per_group(changes, key, [F.desc(version)], 1)
+    return untouched.union(delete_where(latest, deleted).select(rows.columns))

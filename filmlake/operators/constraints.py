@@ -81,9 +81,10 @@ def reject_duplicates(
     """
     keyed, names = _with_comparable_key(rows, key)
     order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    claimants = (keyed if rejected_claim else keyed.where("reason IS NULL")).dropna(subset=[field.name for field in key])
+    claimants = keyed if rejected_claim else keyed.where("reason IS NULL")
+    by_key = claimants.dropna(subset=[field.name for field in key]).groupBy(names)
     # Once written, the claims have a known size: a small batch is matched without shuffling the table.
-    claims = materialize(claimants.groupBy(names).agg(F.min(order).alias("_first"), F.count("*").alias("_claims")), "claims")
+    claims = materialize(by_key.agg(F.min(order).alias("_first"), F.count("*").alias("_claims")), "claims")
     held = lookup(_with_comparable_key(stored, key)[0].select(names), claims.select(names), names, "left_semi")
     contested = (
         claims.where("_claims > 1")

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup, with_match
+from filmlake.operators.joins import lookup
 from filmlake.operators.ordering import with_surrogate
 from filmlake.sources.scratch import materialize
 
@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the lowest hash within a few hops. A fresh hash per step removes a fixed share of the vertices
     on average, so even a long chain takes logarithmically many steps (after Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020). An edge from a vertex to itself only
-    declares that vertex. ``edges`` is read twice.
+    declares that vertex.
     """
+    edges = materialize(edges, "edges")
     labels = with_surrogate(edges.selectExpr("explode(array(a, b)) AS vertex").distinct(), "label")
     for end in ("a", "b"):
         numbered = lookup(edges, labels.withColumnRenamed("vertex", end), end, "inner")
@@ -47,18 +48,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def distances(memberships: DataFrame, sources: DataFrame, member: str, group: str) -> DataFrame:
     """Each reachable member's ``distance``: the fewest shared groups that lead to one of ``sources``.
 
-    The search goes from members to their groups and back, so members are never paired. Whatever a
-    level reaches lies in that level, the one before or the next, so only two are checked against.
+    The search goes from members to their groups and back, so members are never paired. Each
+    frontier is written, which lets Spark broadcast a small one instead of shuffling ``memberships``.
     """
-    levels = [materialize(sources.select(member, F.lit(0).alias("distance")), "level")]
+
+    def next_frontier(frontier: DataFrame, start: str, end: str, previous: DataFrame) -> DataFrame:
+        # Whatever a frontier reaches is either new or lies in the frontier before it.
+        reached = lookup(memberships, frontier, start, "left_semi").select(end).distinct()
+        return materialize(reached.join(previous, end, "left_anti"), "frontier")
+
+    members, groups = materialize(sources.select(member), "frontier"), memberships.select(group).limit(0)
+    found = members.withColumn("distance", F.lit(0))
     for distance in count(1):
-        groups = lookup(memberships, levels[-1].select(member), member, "left_semi")
-        reached = with_match(memberships, groups, group).select(member).distinct()
-        fresh = reached.join(reduce(DataFrame.union, levels[-2:]), member, "left_anti")
-        level = materialize(fresh.withColumn("distance", F.lit(distance)), "level")
-        if level.isEmpty():
-            return reduce(DataFrame.union, levels)
-        levels.append(level)
+        groups = next_frontier(members, member, group, groups)
+        members = next_frontier(groups, group, member, members)
+        if members.isEmpty():
+            return found
+        found = found.union(members.withColumn("distance", F.lit(distance)))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

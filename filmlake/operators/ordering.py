@@ -46,7 +46,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Colu
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_ranks(rows: DataFrame, group: Sequence[str], value: Column, row_key: Sequence[str], **totals: Column) -> DataFrame:
+def with_ranks(
+    rows: DataFrame, group: Sequence[str], value: Column, row_key: Sequence[str], **totals: Column
+) -> DataFrame:
     """Add ``first_rank`` and ``last_rank``: the places, from 1, that a row's ties take in its group.
 
     ``value`` ranks in ascending order, and ``row_key`` tells the rows of a group apart. ``totals``
@@ -61,7 +63,9 @@ def with_ranks(rows: DataFrame, group: Sequence[str], value: Column, row_key: Se
     return lookup(placed, ranks, [*group, "_value"], "inner", match_nulls=True).drop("_value", "position")
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str, row_key: Sequence[str], **totals: Column) -> DataFrame:
+def exact_median(
+    rows: DataFrame, group: Sequence[str], value: str, row_key: Sequence[str], **totals: Column
+) -> DataFrame:
     """Each group's ``totals`` and its ``median``: the middle value, or the mean of the two in the middle."""
     placed = with_position(rows, [*group, value, *row_key])
     groups = placed.groupBy(*group).agg((F.min("position") + F.max("position")).alias("_ends"), *_named(totals))

@@ -50,7 +50,8 @@ def with_stand_in_keys(spellings: DataFrame, categories: DataFrame) -> tuple[Dat
     """Resolved spellings and the dimension as if the unseen categories were stored, for a dry run."""
     stand_in = F.to_json(F.array(*_KEY))
     unseen = _keyed(unseen_categories(spellings)).select(stand_in, *NAMES)
-    return spellings.withColumn("event_id", F.coalesce("event_id", stand_in)), categories.select("event_id", *NAMES).union(unseen)
+    known = categories.select("event_id", *NAMES).union(unseen)
+    return spellings.withColumn("event_id", F.coalesce("event_id", stand_in)), known
 
 
 def rekey(staging: DataFrame, spellings: DataFrame) -> DataFrame:

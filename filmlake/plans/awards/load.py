@@ -22,7 +22,9 @@ PREVIEW_ROWS = 100
 NOMINATION = [*nominations.STANDING, "person_id"]
 
 
-def import_awards(warehouse: Warehouse, batch: DataFrame, load: str | None = None, match_year: bool = False) -> DataFrame:
+def import_awards(
+    warehouse: Warehouse, batch: DataFrame, load: str | None = None, match_year: bool = False
+) -> DataFrame:
     """Stage a batch of the feed, import it and return the added nominations."""
     warehouse.replace(schema.AWARDS, batch)
     return import_staged(warehouse, load, match_year)

@@ -64,7 +64,9 @@ def with_reference_counts(warehouse: Warehouse, parent: Table, rows: DataFrame,
     return rows
 
 
-def restrict_delete(warehouse: Warehouse, parent: Table, condition: Column, load: str, strict: bool = False) -> DataFrame:
+def restrict_delete(
+    warehouse: Warehouse, parent: Table, condition: Column, load: str, strict: bool = False
+) -> DataFrame:
     """Delete the rows that meet ``condition`` and that nothing refers to.
 
     Returns each requested key with its reference counts and its ``outcome``, 'deleted' or
@@ -101,5 +103,9 @@ def _check_mapping(rows: DataFrame, parent: Table, mapping: DataFrame) -> None:
 
 def _orphan_rows(warehouse: Warehouse, parent: Table, before: str | None) -> int:
     keys = warehouse.read(parent, before)
-    found = [orphans(warehouse.read(child, before), child.field(column), keys) for child, column in references_to(parent)]
-    return reduce(DataFrame.union, found).agg(F.sum("row_count")).first()[0] or 0 if found else 0
+    found = [
+        orphans(warehouse.read(child, before), child.field(column), keys) for child, column in references_to(parent)
+    ]
+    if not found:
+        return 0
+    return reduce(DataFrame.union, found).agg(F.sum("row_count")).first()[0] or 0

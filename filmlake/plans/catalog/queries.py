@@ -11,7 +11,7 @@ from filmlake import schema
 from filmlake.operators.joins import lookup
 from filmlake.plans.awards.staging import unknown_titles
 from filmlake.plans.catalog import cards, duplicates, keys, load, ratings, search
-from filmlake.sources.inputs import read_input, read_inputs
+from filmlake.sources.inputs import EXPORTED_TABLES, read_input, read_inputs
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
@@ -30,12 +30,18 @@ def film_general_info(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_by_film_name(spark: SparkSession, folder: str, texts: Sequence[str] = TITLE_TEXTS) -> DataFrame:
-    """The cards whose local or original title contains one of the texts."""
+    """The cards whose local or original title contains one of the texts.
+
+    SQL users get the same search for one text from ``search.register_search_functions``.
+    """
     return search.search_each(_cards(spark, folder), texts, search.TITLE_FIELDS)
 
 
 def search_in_film_general_info(spark: SparkSession, folder: str, texts: Sequence[str] = CARD_TEXTS) -> DataFrame:
-    """The cards in which any field contains one of the texts."""
+    """The cards in which any field contains one of the texts.
+
+    SQL users get the same search for one text from ``search.register_search_functions``.
+    """
     return search.search_each(_cards(spark, folder), texts, search.ALL_FIELDS)
 
 
@@ -140,7 +146,7 @@ def cascade_film_key_update(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.trial(spark, folder)
     mapping = materialize(keys.keys_in_year_order(warehouse.read(schema.FILMS)), "mapping")
     keys.cascade_key_update(warehouse, schema.FILMS, mapping, "renumber")
-    tables = (schema.FILMS, schema.DETAILS, schema.FILMS_GENRE, schema.FILMOGRAPHY, schema.NOMINATIONS, schema.REVENUE_REPORTS)
+    tables = [schema.FILMS, *(child for child, _ in schema.references_to(schema.FILMS) if child in EXPORTED_TABLES)]
     used = (warehouse.read(table).select(F.lit(table.name).alias("table_name"), "film_id") for table in tables)
     counts = reduce(DataFrame.union, used).groupBy("table_name", "film_id").count()
     return lookup(counts, mapping.withColumnRenamed("new_key", "film_id"), "film_id").selectExpr(

@@ -49,7 +49,7 @@ def refresh_ratings(warehouse: Warehouse, feed: DataFrame, load: str) -> DataFra
         lambda: warehouse.merge(RATINGS, changed_ratings(before, warehouse.read(DETAILS), feed), load),
     )
     both = warehouse.read(RATINGS).join(before.selectExpr("film_id", f"{_ALL_SCORES} AS stored"), "film_id", "left")
-    outcome = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored <=> {_ALL_SCORES} THEN 'unchanged' ELSE 'updated' END"
+    outcome = f"if(stored IS NULL, 'inserted', if(stored <=> {_ALL_SCORES}, 'unchanged', 'updated'))"
     return both.withColumn("outcome", F.expr(outcome)).drop("stored")
 
 

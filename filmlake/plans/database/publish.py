@@ -3,7 +3,6 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.plans.awards.staging import register_award_result
@@ -42,7 +41,7 @@ def inventory(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFram
     objects = [(table.name, "table", f"{database}.{table.name}") for table in schema.TABLES]
     objects += [(view, "view", view) for view in VIEWS]
     counts = [
-        spark.table(source).agg(F.lit(name).alias("object_name"), F.lit(kind).alias("kind"), F.count("*").alias("row_count"))
+        spark.table(source).selectExpr(f"'{name}' AS object_name", f"'{kind}' AS kind", "count(*) AS row_count")
         for name, kind, source in objects
     ]
     return reduce(DataFrame.union, counts)
@@ -61,18 +60,20 @@ def _recreate_database(spark: SparkSession, database: str, location: str) -> Non
             name = f"{database}.{table.name}"
             if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
                 spark.sql(f"DROP TABLE {name}")
+        is_empty = spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").isEmpty()
         # Dropping a database removes its folder, so the empty shell of an earlier application stays.
-        if existing.locationUri.endswith(folder) and spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").isEmpty():
+        if is_empty and existing.locationUri.endswith(folder):
             spark.sql(f"DROP DATABASE {database}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {_text(_COMMENT)} LOCATION {_text(f'{location}/{folder}')}")
+    home = f"{location}/{folder}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {_text(_COMMENT)} LOCATION {_text(home)}")
 
 
 def _create_table(warehouse: Warehouse, database: str, table: schema.Table) -> None:
-    name = f"{database}.{table.name}"
+    name, home = f"{database}.{table.name}", f"{warehouse.location}/{table.name}"
     columns = ", ".join(f"{field.name} {field.type} COMMENT {_text(field.comment)}" for field in table.fields)
     warehouse.spark.sql(
         f"CREATE TABLE {name} ({columns}, write_no int COMMENT 'The write that holds the row') USING parquet "
-        f"PARTITIONED BY (write_no) COMMENT {_text(table.comment)} LOCATION {_text(f'{warehouse.location}/{table.name}')}"
+        f"PARTITIONED BY (write_no) COMMENT {_text(table.comment)} LOCATION {_text(home)}"
     )
     writes = warehouse.current_writes(table)
     partitions = " ".join(f"PARTITION (write_no = {write.number}) LOCATION {_text(write.path)}" for write in writes)

@@ -47,7 +47,7 @@ def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame, order_by: Se
     if (added := warehouse.written(table, load)) is not None:
         return added
     keyed = assign_keys(unscreened(rows).drop("fed"), warehouse.read(table), table, order_by)
-    return warehouse.append(table, keyed, load, keep=tuple(order_by))
+    return warehouse.append(table, keyed, load, keep=order_by)
 
 
 def insert_screened(
@@ -66,7 +66,7 @@ def insert_screened(
     rows = assign_keys(rows, warehouse.read(table), table, order_by) if "id" in table.columns else materialize(rows)
     # The quarantine comes first: once the table is written, a restart skips this step.
     quarantine(warehouse, table, rows, load, strict)
-    return warehouse.append(table, rows.where("reason IS NULL"), load, keep=tuple(order_by))
+    return warehouse.append(table, rows.where("reason IS NULL"), load, keep=order_by)
 
 
 def with_record(screened: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def gross_lift(awards: DataFrame, details: DataFrame, reports: DataFrame, days:
     Wins and takings meet in periods of that length, so a win is compared with three periods of its
     film's days and not with the whole run.
     """
-    announced = awards.where(is_true("is_winner")).select("const", utc_day(F.col("win_announcement_time")).alias("win_date"))
+    win_date = utc_day(F.col("win_announcement_time")).alias("win_date")
+    announced = awards.where(is_true("is_winner")).select("const", win_date)
     films = details.selectExpr("imdb_reference AS const", "film_id")
     wins = announced.dropna().distinct().join(films, "const")
     own = F.floor(F.unix_date("win_date") / days)

@@ -25,7 +25,10 @@ def weekly_charts(reports: DataFrame, places: int = 10) -> DataFrame:
     holdovers = (
         week_before.join(chart.select(*_WEEK, "film_id"), [*_WEEK, "film_id"], "left_semi")
         .groupBy(_WEEK)
-        .agg(F.expr("collect_list(struct(film_id, previous_gross)) AS holdovers"), F.expr("min(previous_gross) AS lowest"))
+        .agg(
+            F.collect_list(F.struct("film_id", "previous_gross")).alias("holdovers"),
+            F.min("previous_gross").alias("lowest"),
+        )
     )
     rivals = week_before.withColumnsRenamed({"film_id": "rival", "previous_gross": "rival_gross"})
     previous = (

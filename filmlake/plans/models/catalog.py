@@ -42,9 +42,8 @@ def predict_winners(nominations: DataFrame, details: DataFrame, from_year: int)
 def impute_critic_scores(details: DataFrame, films: DataFrame, from_year: int) -> DataFrame:
     """Estimate the critics' score where it is missing and, as a check, for ``from_year`` and later."""
     rows = details.select("film_id", "budget", *SCORES).join(films.select("film_id", "year", "runtime_min"), "film_id")
-    rows = rows.withColumns(
-        {"label": F.col("metacritic").cast("double"), "training": F.expr(f"metacritic IS NOT NULL AND year < {from_year}")}
-    )
+    training = F.col("metacritic").isNotNull() & (F.col("year") < from_year)
+    rows = rows.withColumns({"label": F.col("metacritic").cast("double"), "training": training})
     # A score weighs more where the other is missing, so it has a feature for either case.
     features = (
         "imdb",
@@ -81,7 +80,8 @@ def suggest_genres(
     )
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
     rows = hasher.transform(materialize(described, "words"))
-    examples = rows.where("training").selectExpr("features", "1 / size(labels) AS weight", "explode(labels) AS genre_id")
+    labelled = rows.where("training")
+    examples = labelled.selectExpr("features", "1 / size(labels) AS weight", "explode(labels) AS genre_id")
     taught = sorted(genre for (genre,) in examples.select("genre_id").distinct().collect())
     classes = F.lit(taught).cast("array<bigint>")
     unseen = rows.where("NOT training")

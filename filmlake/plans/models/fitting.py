@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup
@@ -42,36 +42,34 @@ def with_group_effect(rows: DataFrame, group: str, name: str) -> DataFrame:
 
 def regress(rows: DataFrame, features: Sequence[str], fallback: float) -> DataFrame:
     """Add the least-squares ``prediction`` of the label from SQL expressions; ``fallback`` if untrained."""
-    prepared, labels = _with_features(rows, features)
-    unseen = prepared.where("NOT training")
+    training, unseen, labels = _prepared(rows, features)
     if labels.low == labels.high:
-        return unseen.withColumn("prediction", F.lit(float(fallback if labels.low is None else labels.low)))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(prepared.where("training").select("features", "label"))
-    return model.transform(unseen)
+        return unseen.withColumn("prediction", F.lit(fallback if labels.low is None else labels.low))
+    return LinearRegression(solver="normal", regParam=_RIDGE).fit(training).transform(unseen)
 
 
 def classify(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``chance`` that the label is 1 and not 0, by logistic regression; even odds if untrained."""
-    prepared, labels = _with_features(rows, features)
-    unseen = prepared.where("NOT training")
+    training, unseen, labels = _prepared(rows, features)
     if labels.low == labels.high:
-        return unseen.withColumn("chance", F.lit(0.5 if labels.low is None else float(labels.low)))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(prepared.where("training").select("features", "label"))
+        return unseen.withColumn("chance", F.lit(0.5 if labels.low is None else labels.low))
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(training)
     return model.transform(unseen).withColumn("chance", vector_to_array(F.col("probability"))[1])
 
 
-def _with_features(rows: DataFrame, features: Sequence[str]):
-    """Assemble the ``features`` vector, and find the lowest and highest training label.
+def _prepared(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame, Row]:
+    """The training rows and the others with a ``features`` vector, and the range of the labels.
 
     A missing value becomes the training mean. Values are held within the training range, so that
     a mistyped one cannot throw a prediction far off.
     """
-    values = [f"CAST({feature} AS DOUBLE)" for feature in features]
-    ranges = [f"named_struct('low', min({value}), 'mean', avg({value}), 'high', max({value}))" for value in (*values, "label")]
+    values = [f"double({feature})" for feature in features]
+    ranges = (f"struct(min({x}) AS low, avg({x}) AS mean, max({x}) AS high)" for x in (*values, "double(label)"))
     *seen, labels = rows.where("training").selectExpr(*ranges).first()
     filled = [
         f"least(greatest(coalesce({value}, {span.mean!r}D), {span.low!r}D), {span.high!r}D)"
         for value, span in zip(values, seen)
         if span.low != span.high
     ]
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(filled) or '0D'})"))), labels
+    rows = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(filled) or '0D'})")))
+    return rows.where("training").select("features", "label"), rows.where("NOT training"), labels

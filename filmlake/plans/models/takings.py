@@ -18,7 +18,8 @@ def predict_run_totals(reports: DataFrame, films: DataFrame, details: DataFrame,
 
     The model is of the logarithm of the multiplier: well-liked films hold their audience longer.
     """
-    runs = lookup(openings(reports).where("opening_gross > 0"), _film_facts(films, details, from_year), "film_id", "inner")
+    opened = openings(reports).where("opening_gross > 0")
+    runs = lookup(opened, _film_facts(films, details, from_year), "film_id", "inner")
     runs = materialize(runs.withColumn("label", F.expr("ln(total_gross / opening_gross)")), "runs")
     features = (
         *SCORE_FEATURES,
@@ -62,8 +63,8 @@ def forecast_markets(reports: DataFrame, year: int) -> DataFrame:
         "country", F.year("date").alias("year"), F.month("date").alias("month")
     )
     months = materialize(months.agg(F.sum("gross_profit").alias("gross")), "months")
-    first_months = months.where(F.col("year") < year).groupBy("country").agg(F.expr("min(year * 12 + month - 1) AS first"))
-    calendar = first_months.selectExpr("country", f"explode(sequence(first, {year * 12 + 11})) AS index").selectExpr(
+    starts = months.where(F.col("year") < year).groupBy("country").agg(F.expr("min(year * 12 + month - 1) AS first"))
+    calendar = starts.selectExpr("country", f"explode(sequence(first, {year * 12 + 11})) AS index").selectExpr(
         "country", "CAST(floor(index / 12) AS INT) AS year", "pmod(index, 12) + 1 AS month"
     )
     series = calendar.join(months, ["country", "year", "month"], "left").fillna({"gross": 0})
@@ -83,7 +84,8 @@ def forecast_markets(reports: DataFrame, year: int) -> DataFrame:
 def run_shapes(reports: DataFrame, weeks: int = 8) -> DataFrame:
     """Each run's ``shape``: the shares of its first weeks in what it took during them."""
     early = by_market(reports.where(f"gross_profit > 0 AND weeks_in_theaters BETWEEN 1 AND {weeks}"))
-    shares = (f"sum(if(weeks_in_theaters = {week}, gross_profit, 0)) / sum(gross_profit)" for week in range(1, weeks + 1))
+    takings = (f"sum(if(weeks_in_theaters = {week}, gross_profit, 0))" for week in range(1, weeks + 1))
+    shares = (f"{of_week} / sum(gross_profit)" for of_week in takings)
     return early.groupBy(RUN).agg(F.expr(f"array({', '.join(shares)}) AS shape"))
 
 

@@ -18,7 +18,7 @@ def prestige(nominations: DataFrame, award_categories: DataFrame, steps: int = 1
     the mean acclaim of its films. Both are linear, so it makes no difference how often the scores
     are rescaled on the way.
     """
-    categories = award_categories.select(F.col("event_id").alias("award_id"), "event_name", fold("event_name").alias("festival"))
+    categories = award_categories.withColumn("festival", fold("event_name")).withColumnRenamed("event_id", "award_id")
     picks = lookup(nominations, categories, "award_id", "inner").select("festival", "film_id").distinct()
     picks = materialize(picks, "picks")
     scores = picks.groupBy("festival").agg(F.count("*").alias("film_count"), F.lit(1.0).alias("prestige"))

@@ -56,7 +56,7 @@ def unify_names(
         .union(_abbreviation_links(spellings))
         .union(_twin_report_links(lookup(takings, spellings.select("country", "name"), "country", "inner")))
     )
-    groups = connected_components(materialize(links, "links")).withColumnRenamed("vertex", "name")
+    groups = connected_components(links).withColumnRenamed("vertex", "name")
     grouped = lookup(spellings, groups, "name", "inner")
     tidy = F.upper(F.trim(F.regexp_replace("country", r"(?U)\s+", " ")))
     uses = grouped.groupBy("component", "name", tidy.alias("tidy")).agg(F.sum("row_count").alias("uses"))

@@ -7,8 +7,6 @@ Reports are aggregated before anything else. A window here sees one row per mont
 reports a film has.
 """
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,9 +71,9 @@ def seasonal_gross(monthly: DataFrame, report_year: int | None = None) -> DataFr
 
     A season has a row if any year has a month in it. A null month counts as winter but adds no money.
     """
-    report_year = datetime.date.today().year if report_year is None else report_year
+    last_year = F.year(F.current_date()) if report_year is None else F.lit(report_year)
     amount = F.expr("if(month IS NULL, NULL, monthly_gross)")
-    cells = [F.sum(F.when(F.col("year") == report_year - ago, amount)).alias(name) for ago, name in YEAR_COLUMNS.items()]
+    cells = [F.sum(F.when(F.col("year") == last_year - ago, amount)).alias(name) for ago, name in YEAR_COLUMNS.items()]
     seasons = monthly.groupBy(season(F.col("month")).alias("season")).agg(*cells)
     return seasons.orderBy(F.find_in_set("season", F.lit(",".join(SEASONS))))
 

@@ -40,7 +40,8 @@ def with_weekday(reports: DataFrame) -> DataFrame:
 def complete_lines(feed: DataFrame) -> DataFrame:
     """The feed's insert lines, once each, with period, weekday, currency and audit stamps filled in."""
     arrival = F.col("received_at")
-    filled = {"currency": F.lit(REVENUE_REPORTS.field("currency").default), "created_at": arrival, "updated_at": arrival}
+    currency = F.lit(REVENUE_REPORTS.field("currency").default)
+    filled = {"currency": currency, "created_at": arrival, "updated_at": arrival}
     lines = with_default_period(feed.where("op = 'insert'").distinct(), arrival)
     return with_weekday(lines).withColumns(filled).select(ADDED_COLUMNS)
 

@@ -16,7 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join partition is worth the further shuffle that it may cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Streams and iterations run the same steps again and again; these two keep their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

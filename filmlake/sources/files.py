@@ -1,31 +1,43 @@
-"""Listing files on whatever file system a path names."""
+"""Looking at files on whatever file system a path names."""
 
 import re
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    path: str
-    size: int
-    modified: int
+def literal(path: str) -> str:
+    """A path as a glob that matches only itself. Spark reads every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def on_file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path for a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths directly under a folder; none if it doesn't exist."""
+    file_system, pattern = resolve(spark, f"{literal(folder)}/*")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
+    # Joined in the JVM, so that a long listing is fetched in one call.
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n") if paths else []
 
 
-def literal(path: str) -> str:
-    """A path as a glob that matches only itself. Spark reads every path as a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
 
+def modified(spark: SparkSession, location: str) -> int:
+    file_system, path = resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    # Object stores make up the times of their folders.
+    return status.getModificationTime() if status.isFile() else 0
 
-def matching(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The files and folders that match a glob, in order of path."""
-    file_system, path = on_file_system(spark, pattern)
-    found = file_system.globStatus(path) or []
-    return sorted(Entry(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found)
+
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -76,6 +76,6 @@ def exported_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
     """A short name for the present files of some inputs, by which a restarted load knows itself."""
-    patterns = [f"{folder}/{name}.parquet{below}" for name in names for below in ("", "/*")]
-    listing = [files.matching(spark, pattern) for pattern in patterns]
+    paths = [f"{folder}/{name}.parquet" for name in names]
+    listing = [(files.size(spark, path), files.modified(spark, path), files.children(spark, path)) for path in paths]
     return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.sources.files import on_file_system
+from filmlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,7 +53,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _handed_out.reset(token)
         for made in paths:
-            file_system, path = on_file_system(spark, made)
+            file_system, path = files.resolve(spark, made)
             file_system.delete(path, True)
 
 

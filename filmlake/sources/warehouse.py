@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from functools import partial
-from itertools import groupby
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators.changes import to_table, upsert
@@ -30,11 +31,13 @@ from filmlake.sources import files
 from filmlake.sources.inputs import exported_rows, is_exported
 from filmlake.sources.scratch import scratch_path
 
-# A table is rewritten when this many merges have piled up, which bounds the cost of reading it.
+# A table is rewritten once it has this many merges and they have grown to this share of its size.
+# Reading then stays cheap, and a large table is not rewritten for the sake of a few rows.
 MERGES_PER_REWRITE = 16
+MERGED_SHARE_PER_REWRITE = 0.05
 
 _LOAD_NAME = r"[A-Za-z0-9_-]+"
-_FOLDER = re.compile(rf"(?P<path>.*/(?P<number>\d+)\.(?P<mode>[a-z]+)\.(?P<load>{_LOAD_NAME}))(/_SUCCESS)?")
+_FOLDER = re.compile(rf".*/(?P<number>\d+)\.(?P<mode>create|replace|append|merge)\.(?P<load>{_LOAD_NAME})")
 _DELETED = "_deleted"
 
 
@@ -44,6 +47,10 @@ class Write(NamedTuple):
     load: str
     path: str
 
+    @property
+    def is_whole(self) -> bool:
+        return self.mode in ("create", "replace")
+
 
 def new_load() -> str:
     """A load name that was never used, for work that need not be resumed by name."""
@@ -61,6 +68,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.base = base
+        self._finished: set[Write] = set()
 
     @classmethod
     def trial(cls, spark: SparkSession, folder: str, *copied: Table) -> Warehouse:
@@ -72,22 +80,16 @@ class Warehouse:
     def read(self, table: Table, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the load ``before`` wrote to it."""
         writes = self.current_writes(table, before)
-        rows = None
-        if not writes or writes[0].mode in ("append", "merge"):
-            has_base = self.base is not None and is_exported(table)
-            rows = exported_rows(self.spark, self.base, table) if has_base else self._no_rows(table)
-        for is_merge, run in groupby(writes, key=lambda write: write.mode == "merge"):
-            paths = [files.literal(write.path) for write in run]
-            if is_merge:
-                rows = upsert(rows, self._latest_changes(table, paths), table.primary_key, F.col(_DELETED))
-            else:
-                added = self.spark.read.schema(table.ddl).parquet(*paths)
-                rows = added if rows is None else rows.unionByName(added)
-        return rows
+        settled = list(takewhile(lambda write: write.mode != "merge", writes))
+        parts = [self._scan(table.ddl, settled)] if settled else []
+        if self.base is not None and is_exported(table) and not (writes and writes[0].is_whole):
+            parts.append(exported_rows(self.spark, self.base, table))
+        rows = reduce(DataFrame.union, parts) if parts else self._no_rows(table)
+        return self._with_merges(table, rows, writes[len(settled) :]) if len(settled) < len(writes) else rows
 
     def written(self, table: Table, load: str) -> DataFrame | None:
         """The rows that a load wrote to the table, or None if it has not got that far."""
-        write = self._write_of(table, load)
+        write = self._write_of(self._attempts(table), load)
         return None if write is None else self.spark.read.parquet(files.literal(write.path)).drop(_DELETED)
 
     def create(self, table: Table, rows: DataFrame | None = None, load: str | None = None) -> DataFrame:
@@ -102,7 +104,7 @@ class Warehouse:
         """Empty the table and keep its schema."""
         return self.replace(table, self._no_rows(table))
 
-    def append(self, table: Table, rows: DataFrame, load: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, load: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Add rows as they are; omitted columns take their defaults.
 
         The columns in ``keep`` are no part of the table, but come back from here and from
@@ -114,63 +116,79 @@ class Warehouse:
         """Upsert ``rows`` by primary key and remove those that are ``deleted``, writing only them."""
         marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
         merged = self._write(table, "merge", marked, load, keep=(_DELETED,))
-        if sum(write.mode == "merge" for write in self.current_writes(table)) >= MERGES_PER_REWRITE:
+        writes = self.current_writes(table)
+        merges = [write for write in writes if write.mode == "merge"]
+        if len(merges) % MERGES_PER_REWRITE == 0 and self._size(merges) > self._size(writes) * MERGED_SHARE_PER_REWRITE:
             self.compact(table)
         return merged
 
     def compact(self, table: Table) -> None:
         """Rewrite the table if reading it takes more than scanning its own folders."""
-        modes = [write.mode for write in self.current_writes(table)]
-        if not modes or modes[0] == "append" or "merge" in modes:
+        writes = self.current_writes(table)
+        if not writes or not writes[0].is_whole or any(write.mode == "merge" for write in writes):
             self.replace(table, self.read(table))
 
     def current_writes(self, table: Table, before: str | None = None) -> list[Write]:
         """The writes that make up the table: the latest whole one and all after it."""
-        writes = []
-        for write in self._history(table):
-            if write.load == before:
-                break
-            if write.mode == "replace":
-                writes.clear()
-            writes.append(write)
+        attempts = self._attempts(table)
+        if own := self._write_of(attempts, before):
+            attempts = attempts[: attempts.index(own)]
+        return [write for write in self._since(attempts, lambda write: write.is_whole) if self._is_finished(write)]
+
+    def _attempts(self, table: Table) -> list[Write]:
+        """The writes since the table was last created, finished or not."""
+        folders = filter(None, map(_FOLDER.fullmatch, files.children(self.spark, f"{self.location}/{table.name}")))
+        writes = sorted(Write(int(folder["number"]), folder["mode"], folder["load"], folder[0]) for folder in folders)
+        return self._since(writes, lambda write: write.mode == "create")
+
+    def _since(self, writes: list[Write], is_start: Callable[[Write], bool]) -> list[Write]:
+        """The writes from the last finished one that ``is_start``; all if there is none."""
+        for index in reversed(range(len(writes))):
+            if is_start(writes[index]) and self._is_finished(writes[index]):
+                return writes[index:]
         return writes
 
-    def _history(self, table: Table) -> list[Write]:
-        """The finished writes since the table was last created."""
-        writes = self._list(table, "*/_SUCCESS")
-        created = [index for index, write in enumerate(writes) if write.mode == "create"]
-        return writes[max(created, default=0) :]
+    def _write_of(self, attempts: list[Write], load: str | None) -> Write | None:
+        return next((write for write in attempts if write.load == load and self._is_finished(write)), None)
 
-    def _list(self, table: Table, pattern: str) -> list[Write]:
-        entries = files.matching(self.spark, f"{files.literal(self.location)}/{table.name}/{pattern}")
-        names = filter(None, (_FOLDER.fullmatch(entry.path) for entry in entries))
-        return sorted(Write(int(name["number"]), name["mode"], name["load"], name["path"]) for name in names)
+    def _is_finished(self, write: Write) -> bool:
+        if write not in self._finished and files.exists(self.spark, f"{write.path}/_SUCCESS"):
+            self._finished.add(write)
+        return write in self._finished
 
-    def _write_of(self, table: Table, load: str) -> Write | None:
-        return next((write for write in self._history(table) if write.load == load), None)
+    def _size(self, writes: list[Write]) -> int:
+        return sum(files.size(self.spark, write.path) for write in writes)
 
-    def _write(self, table: Table, mode: str, rows: DataFrame, load: str | None, keep: tuple[str, ...] = ()) -> DataFrame:
-        if load is None:
-            load = new_load()
-        elif not re.fullmatch(_LOAD_NAME, load):
+    def _write(self, table: Table, mode: str, rows: DataFrame, load: str | None, keep: Sequence[str] = ()) -> DataFrame:
+        load = new_load() if load is None else load
+        if not re.fullmatch(_LOAD_NAME, load):
             raise ValueError(f"A load name has only letters, digits, - and _, unlike {load!r}")
-        elif (done := self.written(table, load)) is not None:
-            return done
+        attempts = self._attempts(table)
+        if self._write_of(attempts, load):
+            return self.written(table, load)
         # Unfinished folders count too, so that a second attempt never meets the files of the first.
-        number = max((write.number for write in self._list(table, "*")), default=0) + 1
+        number = max((write.number for write in attempts), default=0) + 1
         path = f"{self.location}/{table.name}/{number:08d}.{mode}.{load}"
         shaped = to_table(rows, table, keep)
         shaped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(shaped.schema).parquet(files.literal(path)).drop(_DELETED)
 
-    def _latest_changes(self, table: Table, paths: list[str]) -> DataFrame:
-        changes = self.spark.read.schema(f"{table.ddl}, {_DELETED} boolean").parquet(*paths)
-        if len(paths) == 1:
-            return changes
-        # A key occurs once per merge at most, and the paths sort in the order of writing.
-        newest_first = Window.partitionBy(*table.primary_key).orderBy(F.desc("_file"))
-        ranked = changes.withColumn("_file", F.col("_metadata.file_path"))
-        return ranked.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_file", "_age")
+    def _scan(self, ddl: str, writes: list[Write]) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(*(files.literal(write.path) for write in writes))
+
+    def _with_merges(self, table: Table, rows: DataFrame, writes: list[Write]) -> DataFrame:
+        """``rows`` after some merges and appends, in one join however these alternate.
+
+        A row gives way to a merge of its key in a later write.
+        """
+        folder = "substring_index(_metadata.file_path, '/', -2)"
+        number = F.expr(f"int(substring_index({folder}, '.', 1))")
+        rows = rows.withColumn("_write", F.lit(0))
+        if appends := [write for write in writes if write.mode == "append"]:
+            rows = rows.union(self._scan(table.ddl, appends).withColumn("_write", number))
+        merges = [write for write in writes if write.mode == "merge"]
+        changes = self._scan(f"{table.ddl}, {_DELETED} boolean", merges).withColumn("_write", number)
+        return upsert(rows, changes, table.primary_key, "_write", F.col(_DELETED)).drop("_write")
 
     def _no_rows(self, table: Table) -> DataFrame:
         return to_table(self.spark.range(0).limit(0), table)

@@ -29,6 +29,16 @@ def start_corrections(
     return start(feed, checkpoint, lambda batch, load: correct_reports(warehouse, batch, load), interval)
 
 
+def start_feed(warehouse: Warehouse, feed: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Corrections and new reports in one stream, since two may not write the table at the same time."""
+
+    def apply(batch: DataFrame, load: str) -> None:
+        correct_reports(warehouse, batch, f"correct-{load}")
+        ingest_reports(warehouse, batch, f"ingest-{load}", keep_ids=False)
+
+    return start(feed, checkpoint, apply, interval)
+
+
 def start_monthly_gross(
     warehouse: Warehouse, feed: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -8,7 +8,10 @@ import datetime
 import random
 from decimal import Decimal
 
-TITLES = ["Café", "CAFE", "cafe ", "Маяк", "маяк", "Чай", "Чаи", "Ёлка", "елка", "Salt", "s_l", "100%", "Karo_redux", ""]
+TITLES = [
+    *("Café", "CAFE", "cafe ", "Маяк", "маяк", "Чай", "Чаи", "Ёлка", "елка"),
+    *("Salt", "s_l", "100%", "Karo_redux", ""),
+]
 NAMES = ["Зоя Линд", "ЗОЯ ЛИНД", "Ада Рой", "Ада Рои", "Пётр", "Петр", "Zoé", "zoe", " Zoe", "NULL"]
 COUNTRIES = ["Norland", "NORLAND", "norland", "NORLAND ", "Sudia"]
 GENRES = ["Drama", "DRAMA", "Épopée", "epopee", "Comedy", "очерк", None]
@@ -17,8 +20,10 @@ FESTIVALS = ["Harbour", "HARBOUR", "Matinée", "Matinee", "Harbour ", ""]
 AWARDS = ["Gull", "gull", "Harbour - Gull", "Étoile", None]
 CATEGORIES = ["Best Film", "BEST FILM", "Gull", ""]
 FLAGS = ["TRUE", "true", "True", "FALSE", "False", "false", "false", "yes", "", None]
-DAYS = ["2020-02-29", "1950-01-01", "2021-02-29", "2001-01-00", "2020-1-5", " 2020-01-05", "2020-01-05\n", "1500-03-01", None]
-FREE_TEXT = ['say "hi", twice', "back\\slash\\", "two\nlines", "two\r\nlines", " padded ", "NULL", "", "#", "я" * 300, None]
+NO_DAYS = ["2021-02-29", "2001-01-00", "2020-1-5", " 2020-01-05", "2020-01-05\n"]
+DAYS = ["2020-02-29", "1950-01-01", *NO_DAYS, "1500-03-01", None]
+NEEDS_QUOTES = ['say "hi", twice', "back\\slash\\", "two\nlines", "two\r\nlines"]
+FREE_TEXT = [*NEEDS_QUOTES, " padded ", "NULL", "", "#", "я" * 300, None]
 WEEKS = [0, 1, 4, 5, 6, 9, 10, 14, 23, 36, 49, 52, 53, 54]
 
 
@@ -91,8 +96,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         op = one("insert", "insert", "update", "update", "delete")
         line.update(line_id=line_id, received_at=moment(), op=op)
         line["id"] = mostly(stored["id"], None, 3) if op == "update" else one(None, None, None, 2, 3, 5, 7, 9001, 9002)
-        faults = [{column: None} for column in ("film_id", "country", "year", "week", "gross_profit", "gross_up_to_date")]
-        faults += [{column: -1} for column in ("week", "days_in_theaters", "screens", "gross_profit", "gross_up_to_date")]
+        amounts = ("gross_profit", "gross_up_to_date")
+        faults = [{column: None} for column in ("film_id", "country", "year", "week", *amounts)]
+        faults += [{column: -1} for column in ("week", "days_in_theaters", "screens", *amounts)]
         faults += [{"year": 1900}, {"year": 2155}, {"year": 20260}, {"week": 65535}, {"week": 65536}]
         return {**line, **one({}, {}, one(*faults))}
 
@@ -114,7 +120,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             original_name=mostly(one(*TITLES), None),
             year=mostly(one("2024", " 2025 ", "02026"), None, "", "1900", "2155", "-2024", "2O24", "2024\n", "٢٠٢٤"),
             country=mostly(one(*COUNTRIES), None, "x" * 101, ""),
-            runtime_min=mostly(one("90", "91", "0095"), None, "95 min", "2147483647", "2147483648", "+90", "-0", "9" * 60),
+            runtime_min=mostly(
+                one("90", "91", "0095"), None, "95 min", "2147483647", "2147483648", "+90", "-0", "9" * 60
+            ),
             age_rating=mostly(one("0+", "18+", None), "21+", "6+ "),
             mpaa_rating=mostly(one("pg-13", "R", None), "", "X"),
             description=one(*FREE_TEXT),

@@ -78,15 +78,20 @@ def test_a_stop_between_the_two_writes_keeps_the_category_keys(spark, targets, s
 
 
 def test_conflicts_and_incomplete_rows_are_quarantined(spark, targets):
-    also_won = [("Gull", "Best Actor", 2022, "TRUE", "FALSE", "tt1"), ("Gull", "Best Actor", None, "TRUE", "TRUE", "nm3")]
+    also_won = [
+        ("Gull", "Best Actor", 2022, "TRUE", "FALSE", "tt1"),
+        ("Gull", "Best Actor", None, "TRUE", "TRUE", "nm3"),
+    ]
     added = import_awards(targets, batch(spark, FEED[2:4] + also_won).union(batch(spark, FEED[:1], festival=None)))
     assert named(targets, added) == [("ff00000001", "Gull", "Best Actor", "Winner", "pp00000003")]
-    assert rows(targets.read(QUARANTINE), "reason") == [("missing event_name",), ("missing year",), ("nominee is also winner",)]
+    reasons = [reason for (reason,) in rows(targets.read(QUARANTINE), "reason")]
+    assert reasons == ["missing event_name", "missing year", "nominee is also winner"]
 
 
 def test_direct_inserts_continue_the_stored_keys(spark, warehouse):
     warehouse.create(AWARD_CATEGORIES, frame(spark, "award_categories", [("ee00000007", 7, "Bay", "Gull", "Gull")]))
     triples = [("BAY", "gull", None), ("Bay", None, "Film"), ("bay", None, "Film"), ("Bay", None, None)]
-    outcomes = insert_categories(warehouse, frame(spark, ", ".join(f"{name} string" for name in NAMES), triples), "direct")
+    ddl = ", ".join(f"{name} string" for name in NAMES)
+    outcomes = insert_categories(warehouse, frame(spark, ddl, triples), "direct")
     assert [row[-1] for row in rows(outcomes)] == ["duplicate", "missing", "added", "added"]
     assert rows(warehouse.read(AWARD_CATEGORIES), "event_id", "id") == [(f"ee0000000{id}", id) for id in (7, 8, 9)]

@@ -82,7 +82,8 @@ def test_a_load_that_is_stopped_again_and_again_ends_like_an_unbroken_one(spark,
     feed = read_input(spark, awkward_folder, "film_feed")
     unbroken, broken = Warehouse.trial(spark, awkward_folder), Warehouse.trial(spark, awkward_folder)
     load_catalog(unbroken, feed, "december")
-    for table, after in ((schema.FILMS, False), (schema.FILMS, True), (schema.PERSONS, True), (schema.FILMOGRAPHY, False)):
+    stops = [(schema.FILMS, False), (schema.FILMS, True), (schema.PERSONS, True), (schema.FILMOGRAPHY, False)]
+    for table, after in stops:
         with pytest.raises(stop_at(table, after)):
             load_catalog(broken, feed, "december")
     load_catalog(broken, feed, "december")

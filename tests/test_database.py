@@ -52,7 +52,8 @@ def test_an_inserted_report_is_completed_and_an_update_stamps_only_real_changes(
 def test_a_score_keeps_its_decimal_and_people_without_birthdays_never_collide(spark, stocked):
     score = frame(spark, "film_id string, imdb string", [("ff00000001", "6.5")])
     assert rows(insert_rows(stocked, schema.RATINGS, score), "imdb") == [(Decimal("6.5"),)]
-    twins = frame(spark, "name_rus string, name_eng string, birthday string", [("Max Orr", "Max Orr", "2001-01-00")] * 2)
+    ddl = "name_rus string, name_eng string, birthday string"
+    twins = frame(spark, ddl, [("Max Orr", "Max Orr", "2001-01-00")] * 2)
     assert rows(insert_rows(stocked, schema.PERSONS, twins), "id", "birthday") == [(5, None), (6, None)]
 
 
@@ -64,7 +65,7 @@ def test_a_score_keeps_its_decimal_and_people_without_birthdays_never_collide(sp
         (schema.DETAILS, "film_id string", ("ff00000001",), "duplicate"),
         (schema.DETAILS, "film_id string, age_rating string", ("ff00000001", "21+"), "invalid age_rating"),
         (schema.FILMOGRAPHY, "film_id string, person_id string", ("ff00000009", "pp00000001"), "unknown film_id"),
-        (schema.FILMS_COLLECTIONS, "film_id string, collection_id string", ("ff00000001", "cc1"), "unknown collection_id"),
+        (schema.FILMS_COLLECTIONS, "film_id string, collection_id string", ("ff00000001", "cc1"), "unknown collection"),
         (schema.GENRES, "name string", ("x" * 101,), "overlong name"),
         (schema.AWARD_CATEGORIES, "event_name string", ("Harbour",), "missing category"),
     ],

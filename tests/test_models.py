@@ -13,7 +13,8 @@ RUNS = f"({expected_sql('run_totals')})"
 OPENED_RUNS = f"({expected_sql('opening_week_multiplier')}) AS run JOIN films USING (film_id) WHERE opening_gross > 0"
 FOREIGN_RUNS = f"""
     {RUNS} AS run JOIN {RUNS} AS home USING (film_id) JOIN films USING (film_id)
-    WHERE home.country = upper(films.country) AND run.country <> home.country AND least(run.total_gross, home.total_gross) > 0
+    WHERE home.country = upper(films.country) AND run.country <> home.country
+      AND run.total_gross > 0 AND home.total_gross > 0
 """
 LABELS = "(SELECT DISTINCT film_id, genre_id FROM films_genre JOIN genres ON genres.id = genre_id)"
 
@@ -39,13 +40,15 @@ def test_run_totals_beat_the_usual_multiplier(spark, folder):
     assert np.isfinite(runs.predicted_gross).all()
     if len(runs) >= 200:
         usual = value(folder, f"SELECT avg(ln(multiplier)) FROM {OPENED_RUNS} AND year < 2025")
-        assert error(runs.predicted_gross, runs.total_gross) <= 0.95 * error(runs.opening_gross + usual, runs.total_gross)
+        naive = error(runs.opening_gross + usual, runs.total_gross)
+        assert error(runs.predicted_gross, runs.total_gross) <= 0.95 * naive
 
 
 def test_foreign_gross_beats_the_usual_ratio(spark, folder):
     result = queries.predict_foreign_gross(spark, folder)
     columns = "film_id, run.country, home.total_gross AS home_gross, run.total_gross"
-    assert_matches_sql(result.drop("predicted_gross"), duck(folder), f"SELECT {columns} FROM {FOREIGN_RUNS} AND year >= 2025")
+    held_out = f"SELECT {columns} FROM {FOREIGN_RUNS} AND year >= 2025"
+    assert_matches_sql(result.drop("predicted_gross"), duck(folder), held_out)
     runs = np.log(result.drop("film_id", "country").toPandas())
     assert np.isfinite(runs.predicted_gross).all()
     if len(runs) >= 100:
@@ -107,7 +110,7 @@ def test_suggested_genres_beat_the_commonest(spark, folder):
 
 def test_segments_are_tight_and_run_from_quick_to_slow(spark, folder):
     result = queries.segment_run_shapes(spark, folder)
-    shares = ", ".join(f"sum(if(weeks_in_theaters = {week}, gross_profit, 0)) / sum(gross_profit)" for week in range(1, 9))
+    shares = ", ".join(f"sum(if(weeks_in_theaters = {n}, gross_profit, 0)) / sum(gross_profit)" for n in range(1, 9))
     early = "FROM revenue_reports WHERE gross_profit > 0 AND weeks_in_theaters BETWEEN 1 AND 8"
     runs = sorted(duck(folder).execute(f"SELECT film_id, upper(country), {shares} {early} GROUP BY ALL").fetchall())
     found = sorted(map(tuple, result.collect()))

@@ -75,10 +75,10 @@ def test_common_members_equal_the_three_way_join(spark):
     rng = random.Random(0)
     pairs = {(rng.randint(0, 9), rng.randint(0, 9)) for _ in range(50)}
     left, right = ({(group, member) for group in range(9) for member in rng.sample(range(20), group * 2)} for _ in "lr")
-    found = common_members(
-        frame(spark, "a int, b int", pairs), frame(spark, "a int, m int", left), ["a"], frame(spark, "b int, m int", right), ["b"], "m"
-    )
-    assert rows(found, "a", "b", "m") == sorted((a, b, m) for a, b in pairs for m in range(20) if (a, m) in left and (b, m) in right)
+    lefts, rights = frame(spark, "a int, m int", left), frame(spark, "b int, m int", right)
+    found = common_members(frame(spark, "a int, b int", pairs), lefts, ["a"], rights, ["b"], "m")
+    expected = [(a, b, m) for a, b in pairs for m in range(20) if (a, m) in left and (b, m) in right]
+    assert rows(found, "a", "b", "m") == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
@@ -143,4 +143,5 @@ def test_occurrences_equal_a_search_of_every_text_for_every_piece(spark, texts,
     found = occurrences(
         frame(spark, "text_id int, text string", enumerate(texts)), frame(spark, "piece string", zip(pieces))
     )
-    assert rows(found) == sorted({(number, piece) for number, text in enumerate(texts) for piece in pieces if piece in text})
+    expected = {(number, piece) for number, text in enumerate(texts) for piece in pieces if piece in text}
+    assert rows(found) == sorted(expected)

@@ -16,7 +16,7 @@ from tests.support import data_folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-SINGLE_SCAN_REPORTS = [
+REPORTS = [
     revenue.monthly_gross,
     revenue.seasonal_gross,
     revenue.monthly_gross_continuous,
@@ -29,6 +29,9 @@ SINGLE_SCAN_REPORTS = [
     market.daily_market_trend,
     market.revenue_subtotals,
     market.approx_dominant_films,
+    catalog.search_in_film_general_info,
+    catalog.search_many_titles,
+    integrity.check_foreign_keys,
 ]
 
 
@@ -37,11 +40,7 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [*SINGLE_SCAN_REPORTS, catalog.search_in_film_general_info, catalog.search_many_titles, integrity.check_foreign_keys],
-    ids=lambda query: query.__name__,
-)
+@pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
 def test_a_report_needs_no_broadcast_no_python_and_one_pass_over_the_takings(spark, configure, query):
     configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(query(spark, data_folder("sf0.001")))

@@ -58,8 +58,9 @@ def test_an_unfinished_write_is_not_seen_and_does_not_block_the_next(spark, ware
     warehouse.create(GENRES, genres(spark, (1, "old")))
     half_written = genres(spark, (9, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     half_written.parquet(f"{warehouse.location}/genres/00000002.replace.monday")
+    failing = spark.range(9).selectExpr("id", "if(id < 8, 'x', raise_error('lost')) AS name")
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace(GENRES, spark.range(9).selectExpr("id", "if(id < 8, 'x', raise_error('lost')) AS name"), "monday")
+        warehouse.replace(GENRES, failing, "monday")
     assert rows(warehouse.read(GENRES)) == [(1, "old")]
     warehouse.replace(GENRES, genres(spark, (2, "new")), "monday")
     assert rows(warehouse.read(GENRES)) == [(2, "new")]

@@ -1,5 +1,7 @@
 """The streams: their results, and that a crash or another cut into batches changes nothing."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +15,7 @@ from filmlake.sources.awards_csv import write_csv
 from filmlake.sources.inputs import read_input
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming import awards, monitors, queries, ratings, revenue
+from filmlake.streaming.runner import replay
 from tests.support import assert_matches_sql, assert_same_rows, duck, ordered, rows
 
 # Per stream: its feed, its target, the part of the target to compare, and the SQL for that part.
@@ -26,7 +29,9 @@ STREAMS = {
     revenue.start_corrections: (
         "revenue_feed",
         REVENUE_REPORTS,
-        lambda table: table.selectExpr("id", "correction_line_id AS line_id", "film_id", *CORRECTED).dropna(subset="line_id"),
+        lambda table: table.where("correction_line_id IS NOT NULL").selectExpr(
+            "id", "correction_line_id AS line_id", "film_id", *CORRECTED
+        ),
         expected_sql("winning_corrections"),
     ),
     revenue.start_monthly_gross: (
@@ -42,7 +47,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("start", STREAMS, ids=lambda start: start.__name__)
-def test_a_stream_survives_a_crash_and_lines_that_come_backwards_and_twice(spark, awkward_folder, tmp_path, stop_at, start):
+def test_a_stream_survives_a_crash_and_reversed_and_resent_lines(spark, awkward_folder, tmp_path, stop_at, start):
     feed_name, target, part, sql = STREAMS[start]
     warehouse, feed = Warehouse.trial(spark, awkward_folder), read_input(spark, awkward_folder, feed_name)
     inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
@@ -70,6 +75,13 @@ def test_streamed_reports_get_distinct_ids_above_the_stored_ones(spark, awkward_
     assert ids == list(range(last_id + 1, last_id + 1 + len(ids)))
 
 
+def test_one_stream_can_both_correct_and_add(spark, awkward_folder):
+    warehouse = Warehouse.trial(spark, awkward_folder)
+    replay(read_input(spark, awkward_folder, "revenue_feed"), partial(revenue.start_feed, warehouse), deliveries=2)
+    for _, target, part, sql in (STREAMS[revenue.start_ingest], STREAMS[revenue.start_corrections]):
+        assert_matches_sql(part(warehouse.read(target)), duck(awkward_folder), sql)
+
+
 def imported_one_by_one(folder):
     """Import the deliveries in turn with DuckDB: the rows added, and the nominations at the end."""
     tables, added = duck(folder), []
@@ -90,7 +102,8 @@ def test_deliveries_are_imported_one_by_one(spark, awkward_folder):
 
 
 def test_deliveries_that_wait_together_stay_apart_also_after_a_crash(spark, awkward_folder, tmp_path, stop_at):
-    warehouse, inbox, checkpoint = Warehouse.trial(spark, awkward_folder), str(tmp_path / "inbox"), str(tmp_path / "state")
+    warehouse = Warehouse.trial(spark, awkward_folder)
+    inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
     write_csv(read_input(spark, awkward_folder, "awards"), inbox, by_delivery=True)
     stop_at(NOMINATIONS, after=True)
     with pytest.raises(StreamingQueryException, match="Stopped"):
