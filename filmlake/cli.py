@@ -15,7 +15,7 @@ from filmlake.plans.catalog.cards import CARD_TABLES, film_cards
 from filmlake.plans.catalog.load import load_catalog
 from filmlake.plans.database import build
 from filmlake.plans.database import queries as database
-from filmlake.plans.database.publish import DEFAULT_DATABASE, publish
+from filmlake.plans.database.publish import DEFAULT_DATABASE, open_for_sql, publish
 from filmlake.plans.integrity import queries as integrity
 from filmlake.plans.market import queries as market
 from filmlake.plans.models import queries as models
@@ -137,9 +137,14 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return search.search(cards, args.text, fields, args.wildcards)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """declare the warehouse's tables in the catalog, for other tools"""
+    publish(Warehouse(spark, args.warehouse), args.database)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """publish the warehouse and run a statement on its tables, views and functions"""
-    publish(Warehouse(spark, args.warehouse), DEFAULT_DATABASE, args.report_year)
+    """run a statement on the warehouse's tables, views and functions"""
+    open_for_sql(Warehouse(spark, args.warehouse), args.report_year)
     return spark.sql(args.statement)
 
 
@@ -178,5 +183,6 @@ def _parser() -> argparse.ArgumentParser:
     find = command("search", _search, "warehouse", "text")
     find.add_argument("--all-fields", action="store_true", help="search the whole card, not only the titles")
     find.add_argument("--wildcards", action="store_true", help="read %% and _ as wildcards")
+    command("publish", _publish, "warehouse").add_argument("--database", default=DEFAULT_DATABASE)
     command("sql", _sql, "warehouse", "statement").add_argument("--report-year", type=int)
     return parser

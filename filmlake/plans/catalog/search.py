@@ -55,9 +55,11 @@ def search_each(
 def count_title_matches(films: DataFrame, texts: DataFrame) -> DataFrame:
     """For each distinct ``search_text`` of a table of any size: how many films it finds, and the first."""
     texts = materialize(texts.select("search_text").distinct().withColumn("piece", fold("search_text")), "texts")
-    titles = F.array_distinct(F.array(fold("name"), fold("original_name")))
-    found = occurrences(films.select(F.col("film_id").alias("text_id"), F.explode(titles).alias("text")), texts)
-    matches = found.groupBy("piece").agg(F.count("*").alias("match_count"), F.min("text_id").alias("first_film_id"))
+    # Films with the same titles are searched as one, which stands for all of them.
+    alike = films.groupBy("name", "original_name").agg(F.expr("struct(count(*) AS films, min(film_id) AS first) AS id"))
+    titles = F.explode(F.array_distinct(F.array(fold("name"), fold("original_name"))))
+    found = occurrences(alike.select("id", titles).toDF("text_id", "text"), texts).groupBy("piece")
+    matches = found.agg(F.sum("text_id.films").alias("match_count"), F.min("text_id.first").alias("first_film_id"))
     return lookup(texts, matches, "piece").fillna({"match_count": 0}).drop("piece")
 
 

@@ -1,5 +1,6 @@
 """Offering a warehouse to SQL users: its tables, three views and three functions."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +16,30 @@ from filmlake.sources.warehouse import Warehouse
 DEFAULT_DATABASE = "filmlake"
 VIEWS = (gross.MONTHLY_VIEW, gross.SEASONAL_VIEW, CARDS_VIEW)
 
+_PUBLISHED = (*schema.TABLES, schema.QUARANTINE)
 _COMMENT = "Film catalogue, takings and awards"
 
 
+def open_for_sql(warehouse: Warehouse, report_year: int | None = None) -> None:
+    """Make the tables, as they are now, and the views and functions known to this session. Nothing is written."""
+    tables = {table: warehouse.read(table) for table in _PUBLISHED}
+    for table, rows in tables.items():
+        rows.createOrReplaceTempView(table.name)
+    _register_views_and_functions(warehouse.spark, tables, report_year)
+
+
 def publish(warehouse: Warehouse, database: str = DEFAULT_DATABASE, report_year: int | None = None) -> None:
-    """Drop and recreate ``database`` in the session's catalog over the warehouse as it is now.
+    """Drop and recreate ``database`` in the catalog, over the warehouse as it is now.
 
     The tables are external, so dropping them touches no data. Each has one partition per write,
-    numbered in a last column ``write_no``. The views and functions belong to the session.
+    numbered in a last column ``write_no``; one with pending merges is rewritten first. The views
+    and functions belong to the session.
     """
     spark = warehouse.spark
-    run_together(spark, *(partial(warehouse.compact, table) for table in schema.TABLES))
     _recreate_database(spark, database, warehouse.location)
-    for table in schema.TABLES:
-        _create_table(warehouse, database, table)
-    cards = film_cards(*(spark.table(f"{database}.{table.name}") for table in CARD_TABLES))
-    cards.createOrReplaceTempView(CARDS_VIEW)
-    gross.register_views(spark.table(f"{database}.revenue_reports"), report_year)
-    register_search_functions(spark)
-    register_award_result(spark)
+    run_together(spark, *(partial(_create_table, warehouse, database, table) for table in _PUBLISHED))
+    viewed = {table: spark.table(f"{database}.{table.name}") for table in (*CARD_TABLES, schema.REVENUE_REPORTS)}
+    _register_views_and_functions(spark, viewed, report_year)
 
 
 def inventory(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -47,6 +53,15 @@ def inventory(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFram
     return reduce(DataFrame.union, counts)
 
 
+def _register_views_and_functions(
+    spark: SparkSession, tables: Mapping[schema.Table, DataFrame], report_year: int | None
+) -> None:
+    film_cards(*(tables[table] for table in CARD_TABLES)).createOrReplaceTempView(CARDS_VIEW)
+    gross.register_views(tables[schema.REVENUE_REPORTS], report_year)
+    register_search_functions(spark)
+    register_award_result(spark)
+
+
 def _recreate_database(spark: SparkSession, database: str, location: str) -> None:
     """Drop the database's entries and declare it again. One that was not made here is refused."""
     if not database.isidentifier():
@@ -56,7 +71,7 @@ def _recreate_database(spark: SparkSession, database: str, location: str) -> Non
         existing = spark.catalog.getDatabase(database)
         if existing.description != _COMMENT:
             raise ValueError(f"The database {database} holds something else")
-        for table in schema.TABLES:
+        for table in _PUBLISHED:
             name = f"{database}.{table.name}"
             if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
                 spark.sql(f"DROP TABLE {name}")
@@ -69,6 +84,7 @@ def _recreate_database(spark: SparkSession, database: str, location: str) -> Non
 
 
 def _create_table(warehouse: Warehouse, database: str, table: schema.Table) -> None:
+    warehouse.compact(table)
     name, home = f"{database}.{table.name}", f"{warehouse.location}/{table.name}"
     columns = ", ".join(f"{field.name} {field.type} COMMENT {_text(field.comment)}" for field in table.fields)
     warehouse.spark.sql(

@@ -101,7 +101,7 @@ def director_careers(
             F.max("year").alias("last_year"),
             F.sum("gross").alias("total_gross"),
             F.try_divide(F.sum("imdb").cast("double"), F.count("imdb")).alias("mean_imdb"),
-            _top_film().alias("top_film_id"),
+            _top_film()["film_id"].alias("top_film_id"),
         )
     )
     return persons.select("person_id", "name_rus").join(careers, "person_id")
@@ -111,12 +111,18 @@ def collection_gross(film_feed: DataFrame, details: DataFrame, reports: DataFram
     """The takings and the biggest film of each franchise or list that the catalogue feed names."""
     entries = name_entries(film_feed, "collections", "imdb_reference")
     films = details.select("film_id", "imdb_reference").join(film_gross(reports), "film_id", "left")
+    # A film has one reference, so the references of a collection never count a film twice.
+    per_reference = films.groupBy("imdb_reference").agg(
+        F.count("*").alias("films"), F.sum("gross").alias("gross"), _top_film().alias("top")
+    )
     totals = (
-        entries.select("name_key", "imdb_reference")
-        .distinct()
-        .join(films, "imdb_reference")
+        lookup(entries.select("name_key", "imdb_reference").distinct(), per_reference, "imdb_reference", "inner")
         .groupBy("name_key")
-        .agg(F.count("*").alias("film_count"), F.sum("gross").alias("total_gross"), _top_film().alias("top_film_id"))
+        .agg(
+            F.sum("films").alias("film_count"),
+            F.sum("gross").alias("total_gross"),
+            F.min("top")["film_id"].alias("top_film_id"),
+        )
     )
     return first_spellings(entries).select("name_key", "name").join(totals, "name_key").drop("name_key")
 
@@ -169,8 +175,8 @@ def release_windows(details: DataFrame) -> DataFrame:
 
 
 def _top_film() -> Column:
-    """The group's film with the highest gross, ties to the smaller key; null if none has any."""
-    return F.expr("min_by(film_id, struct(-gross, film_id)) FILTER (WHERE gross IS NOT NULL)")
+    """The group's ``film_id`` with the highest gross, in a struct that sorts it first; null if none has any."""
+    return F.expr("min(struct(-gross, film_id)) FILTER (WHERE gross IS NOT NULL)")
 
 
 def _correlation(x: Column, y: Column) -> Column:

@@ -8,8 +8,8 @@ from filmlake.operators.joins import lookup
 from filmlake.operators.similarity import overlapping_sets
 from filmlake.sources.scratch import materialize
 
-# 2 ** 12 registers give distinct counts a standard error of 1.6%; small crews are counted exactly.
-_SKETCH_BITS = 12
+# 2 ** 11 registers give distinct counts a standard error of 2.3%; small crews are counted exactly.
+_SKETCH_BITS = 11
 # An iteration writes its scores out this often. In between, Spark reuses the shuffled credits.
 _STEPS_PER_WRITE = 3
 

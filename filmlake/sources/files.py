@@ -11,6 +11,12 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location in full, so that it means the same to the catalog as to the readers."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly under a folder; none if it doesn't exist."""
     file_system, pattern = resolve(spark, f"{literal(folder)}/*")

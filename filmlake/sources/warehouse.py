@@ -66,7 +66,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, base: str | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = files.absolute(spark, location)
         self.base = base
         self._finished: set[Write] = set()
 

@@ -147,6 +147,7 @@ def test_the_command_line_from_creation_to_search(spark, awkward_folder, tmp_pat
     titles = rows(spark.read.parquet(found), "title", "original_title")
     assert titles and all("маяк" in " ".join(pair).lower() for pair in titles)
     cli.main(["query", exported, "seasonal_gross"])
+    cli.main(["sql", location, "SELECT 'films: ' || count(*) FROM films JOIN search_by_film_name('') USING (film_id)"])
     cli.main(["list"])
     printed = capsys.readouterr().out
-    assert "Winter" in printed and "import_awards" in printed
+    assert "Winter" in printed and "films: 21" in printed and "import_awards" in printed
