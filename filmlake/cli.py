@@ -23,7 +23,7 @@ from filmlake.plans.network import queries as network
 from filmlake.plans.revenue import queries as revenue
 from filmlake.plans.revenue.corrections import correct_reports
 from filmlake.plans.revenue.ingest import ingest_reports
-from filmlake.schema import AWARD_CATEGORIES, NOMINATIONS
+from filmlake.schema import AWARD_CATEGORIES, NOMINATIONS, TABLES
 from filmlake.session import build_session
 from filmlake.sources.inputs import FILM_FEED, REVENUE_FEED
 from filmlake.sources.scratch import temporary_scratch
@@ -96,6 +96,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     build.export_tables(Warehouse(spark, args.warehouse), args.folder)
 
 
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """rewrite the tables in the order in which they are mostly read"""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in TABLES:
+        warehouse.cluster(table)
+
+
 def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """load a catalogue feed"""
     load_catalog(Warehouse(spark, args.warehouse), spark.read.schema(FILM_FEED).parquet(args.feed), args.load)
@@ -171,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     command("run-all", _run_all, "folder", "warehouse").add_argument("--report-year", type=int)
     command("create", _create, "folder", "warehouse")
     command("export", _export, "warehouse", "folder")
+    command("cluster", _cluster, "warehouse")
     command("load-catalog", _load_catalog, "warehouse", "feed", "load")
     load_revenue = command("load-revenue", _load_revenue, "warehouse", "feed", "load")
     load_revenue.add_argument("--strict", action="store_true", help="stop instead of setting bad lines aside")

@@ -93,7 +93,8 @@ def reject_duplicates(
         .agg(F.min("_first").alias("_first"), F.expr("bool_or(_claims IS NULL) AS _held"))
     )
     taken = F.col("_held") | (order > F.col("_first"))
-    return reject(lookup(keyed, contested, names), {"duplicate": taken}).drop(*names, "_first", "_held")
+    marked = lookup(keyed, contested, names, match_nulls=True)
+    return reject(marked, {"duplicate": taken}).drop(*names, "_first", "_held")
 
 
 def shared_keys(rows: DataFrame, key: Sequence[Field], row_key: str) -> DataFrame:
@@ -101,7 +102,7 @@ def shared_keys(rows: DataFrame, key: Sequence[Field], row_key: str) -> DataFram
     keyed, names = _with_comparable_key(rows, key)
     keyed = keyed.dropna(subset=[field.name for field in key]).select(*names, F.col(row_key).alias("row_key"))
     groups = keyed.groupBy(names).agg(F.min("row_key").alias("first_key"), F.count("*").alias("group_size"))
-    return lookup(keyed, groups.where("group_size > 1"), names, "inner").drop(*names)
+    return lookup(keyed, groups.where("group_size > 1"), names, "inner", match_nulls=True).drop(*names)
 
 
 def orphans(child: DataFrame, field: Field, parent: DataFrame) -> DataFrame:

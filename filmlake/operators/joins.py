@@ -19,7 +19,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``other``, which holds a key once or a few times.
 
-    A key with a null matches nothing unless ``match_nulls`` is set.
+    A key with a null matches nothing unless ``match_nulls`` is set. Where ``other`` has no such
+    keys, setting it saves a filter, which would compute a derived key a second time.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_other_{key}" for key in keys}

@@ -39,9 +39,8 @@ def superseded_reports(reports: DataFrame) -> DataFrame:
     """
     hashed = by_market(reports).withColumn("hash", F.xxhash64(*_SAME_REPORT))
     suspects = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "suspects")
-    versions = lookup(hashed, suspects, "hash", "left_semi").selectExpr(
-        *_SAME_REPORT, "struct(updated_at, id, gross_profit, gross_up_to_date) AS version"
-    )
+    version = F.struct("updated_at", "id", "gross_profit", "gross_up_to_date").alias("version")
+    versions = materialize(lookup(hashed, suspects, "hash", "left_semi").select(*_SAME_REPORT, version), "versions")
     latest = versions.groupBy(_SAME_REPORT).agg(F.max("version").alias("kept"), F.count("*").alias("versions"))
     return (
         lookup(versions, latest.where("versions > 1"), _SAME_REPORT, "inner", match_nulls=True)

@@ -47,7 +47,10 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key_prefix``, its key is that prefix followed by its ``id``."""
+    """A stored table. With a ``key_prefix``, its key is that prefix followed by its ``id``.
+
+    ``clustered_by`` names the columns by which it is mostly read, where that is not its key.
+    """
 
     name: str
     comment: str
@@ -55,6 +58,7 @@ class Table:
     primary_key: tuple[str, ...] = ()
     natural_key: tuple[str, ...] = ()
     key_prefix: str | None = None
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -155,6 +159,7 @@ FILMS_GENRE = Table(
     "films_genre",
     "Links between films and genres",
     (_FILM, Field("genre_id", "bigint", "The genre", required=True, references=GENRES)),
+    clustered_by=("film_id", "genre_id"),
 )
 
 PERSONS = Table(
@@ -185,6 +190,7 @@ FILMOGRAPHY = Table(
         Field("role_in_film", "string", "An actor's character", max_length=150),
     ),
     primary_key=("id",),
+    clustered_by=("film_id",),
 )
 
 COLLECTIONS = Table(
@@ -203,6 +209,7 @@ FILMS_COLLECTIONS = Table(
     "films_collections",
     "Links between films and collections",
     (_FILM, Field("collection_id", "string", "The collection", required=True, references=COLLECTIONS)),
+    clustered_by=("film_id", "collection_id"),
 )
 
 AWARD_CATEGORIES = Table(
@@ -235,6 +242,7 @@ NOMINATIONS = Table(
     primary_key=("nomination_id",),
     natural_key=("film_id", "year", "award_id", "person_id"),
     key_prefix="ec",
+    clustered_by=("film_id", "year"),
 )
 
 REVENUE_REPORTS = Table(
@@ -263,6 +271,7 @@ REVENUE_REPORTS = Table(
         Field("correction_line_id", "bigint", "Latest feed line that corrected the report"),
     ),
     primary_key=("id",),
+    clustered_by=("film_id", "country", "year", "week"),
 )
 
 # The revenue columns by which a load knows the feed lines that it has applied.

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join partition is worth the further shuffle that it may cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose partitions are all measured to be this small hashes them instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and iterations run the same steps again and again; these two keep their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

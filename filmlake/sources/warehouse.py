@@ -128,6 +128,16 @@ class Warehouse:
         if not writes or not writes[0].is_whole or any(write.mode == "merge" for write in writes):
             self.replace(table, self.read(table))
 
+    def cluster(self, table: Table) -> None:
+        """Rewrite the table in its declared order, which takes the place of an index.
+
+        A filter on those columns then skips most of the data, and an aggregation by them shrinks
+        before its shuffle. The key ends the order, so a hot value is spread over many files.
+        """
+        order = [*table.clustered_by, *table.primary_key]
+        if order:
+            self.replace(table, self.read(table).repartitionByRange(*order).sortWithinPartitions(*order))
+
     def current_writes(self, table: Table, before: str | None = None) -> list[Write]:
         """The writes that make up the table: the latest whole one and all after it."""
         attempts = self._attempts(table)

@@ -8,10 +8,12 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filmlake.plans.awards.staging import delivery_outcomes, stage_screened
-from filmlake.schema import AWARDS, GENRES, QUARANTINE
+from filmlake.plans.database.edits import insert_rows
+from filmlake.schema import AWARDS, GENRES, QUARANTINE, REVENUE_REPORTS
 from filmlake.session import run_together
 from filmlake.sources import warehouse as warehouse_module
 from filmlake.sources.awards_csv import as_delivered, read_csv
@@ -74,6 +76,29 @@ def test_merges_are_folded_in_before_they_pile_up(spark, warehouse, monkeypatch)
     assert rows(warehouse.read(GENRES)) == [(1, "3"), (2, "x"), (3, "x"), (4, "x"), (5, "x")]
 
 
+def test_clustering_keeps_the_rows_and_gives_each_file_its_own_films(spark, awkward_folder, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    warehouse = Warehouse.trial(spark, awkward_folder)
+    before = rows(warehouse.read(REVENUE_REPORTS))
+    warehouse.cluster(REVENUE_REPORTS)
+    assert rows(warehouse.read(REVENUE_REPORTS)) == before
+    paths = sorted(warehouse.read(REVENUE_REPORTS).inputFiles())
+    films = [report.film_id for path in paths for report in spark.read.parquet(path).collect()]
+    assert len(paths) > 1 and films == sorted(films)
+
+
+def test_a_task_that_dies_halfway_leaves_no_double_rows_and_no_gaps(spark, warehouse):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    names = spark.range(0, 400, 1, 2).selectExpr("string(id) AS name")
+    insert_rows(warehouse, GENRES, names.mapInArrow(dying_once, names.schema))
+    assert rows(warehouse.read(GENRES)) == [(number + 1, str(number)) for number in range(400)]
+
+
 def test_no_write_touches_the_base_or_an_earlier_write(spark, tmp_path):
     base = input_folder(tmp_path / "base", genres=[(1, "stored")])
     warehouse = Warehouse(spark, str(tmp_path / "odd [name] {1}"), base)
