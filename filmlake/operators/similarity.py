@@ -11,9 +11,10 @@ from filmlake.operators.joins import lookup
 from filmlake.operators.ordering import with_position
 from filmlake.sources.scratch import materialize
 
-# Rows of one signature that a single task matches with as many others, about.
+# A crowded signature is matched in blocks of about this many rows.
 TILE_ROWS = 1024
 
+# How often MinHash may miss a pair right at the threshold, and how selective one signature is.
 MISS_RATE = 0.0015
 _HASHES_PER_BAND = 4
 
@@ -21,64 +22,67 @@ _HASHES_PER_BAND = 4
 def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
     """The shared items of every pair of sets that may reach both thresholds.
 
-    ``members`` holds distinct ``(set_id, item)`` rows. The result has
-    one row ``(set_a, set_b, size_a, size_b, item)`` per shared item, with ``set_a < set_b``. No
-    qualifying pair is missed, and a pair comes with all its shared items; the caller groups them
-    and applies the thresholds.
+    ``members`` holds distinct ``(set_id, item)`` rows. The result has one row ``(set_a, set_b,
+    sizes, item)`` per shared item, where ``set_a < set_b`` and ``sizes`` is the sum of their sizes.
+    No qualifying pair is missed, and a pair comes with all its shared items; the caller groups
+    them and applies the thresholds.
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
     detection", 2008). Each set is ordered from its rarest item to its commonest. If two sets share
     n items, the first of these has n - 1 more behind it in both. So a set's commonest items, which
     would pair it with nearly everything, never make candidates.
     """
-    members = materialize(members, "members")
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    eligible = lookup(members, sizes, "set_id", "inner")
-    frequencies = eligible.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    ordered = with_position(lookup(eligible, frequencies, "item", "inner"), ["set_id", "frequency", "item"])
+
+    def leaves_enough(remaining: Column, sizes: Column) -> Column:
+        # Eased a little, so that a floating-point error loses no pair.
+        return (remaining >= min_shared) & (remaining >= sizes * (min_jaccard / (1 + min_jaccard) * (1 - 1e-12)))
+
+    ordered = _rarest_first(members, min_shared)
     ends = ordered.groupBy("set_id").agg(F.max("position").alias("end"))
-    prefixes = (
-        lookup(ordered, ends, "set_id", "inner")
-        .selectExpr("item", "set_id AS set", "size", "end - position + 1 AS remaining")
-        .where(F.col("remaining") >= _at_least(min_shared, F.col("size") * min_jaccard))
+    items = lookup(ordered, ends, "set_id", "inner").selectExpr(
+        "item", "struct(size, set_id AS id) AS set", "end - position + 1 AS remaining"
     )
-    needed = _at_least(min_shared, F.expr("size_a + size_b") * (min_jaccard / (1 + min_jaccard)))
+    # An item may serve a partner of any possible size, but leads only if it serves one no smaller.
+    prefixes = items.where(leaves_enough(F.col("remaining"), F.col("set.size") * (1 + min_jaccard)))
+    leads = leaves_enough(F.col("remaining"), F.col("set.size") * 2)
     candidates = (
-        signature_matches(prefixes, ["item"], "set")
-        .where(F.least("remaining_a", "remaining_b") >= needed)
-        .select("set_a", "set_b", "size_a", "size_b")
+        signature_matches(prefixes, ["item"], "set", leads)
+        .where(leaves_enough(F.least("remaining_a", "remaining_b"), F.expr("set_a.size + set_b.size")))
+        .selectExpr("set_a.id AS smaller", "set_b.id AS larger", "set_a.size + set_b.size AS sizes")
         .distinct()
     )
     # Walking the smaller set and probing the larger keeps a huge set from being copied per partner.
-    sides = candidates.selectExpr(
-        "*", "if(size_a <= size_b, set_a, set_b) AS walked", "if(size_a <= size_b, set_b, set_a) AS probed"
-    )
-    walked = sides.join(ordered.selectExpr("set_id AS walked", "item"), "walked")
-    shared = walked.join(ordered.selectExpr("set_id AS probed", "item"), ["probed", "item"], "left_semi")
-    return shared.select("set_a", "set_b", "size_a", "size_b", "item")
+    walked = candidates.join(ordered.selectExpr("set_id AS smaller", "item"), "smaller")
+    shared = walked.join(ordered.selectExpr("set_id AS larger", "item"), ["larger", "item"], "left_semi")
+    return shared.selectExpr("least(smaller, larger) AS set_a", "greatest(smaller, larger) AS set_b", "sizes", "item")
 
 
-def signature_matches(rows: DataFrame, signature: Sequence[str], key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Match the rows that have the same selective ``signature``, the smaller ``key`` first.
+def signature_matches(
+    rows: DataFrame, signature: Sequence[str], key: str, leads: Column | None = None, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Match each row, or each that ``leads``, with those of a larger ``key`` and the same ``signature``.
 
-    Other columns come back twice, ending in ``_a`` and ``_b``. Where many rows do share a
-    signature, they are cut into blocks and each pair of blocks gets a join key of its own.
+    Other columns come back twice, ending in ``_a`` and ``_b``. A signature is meant to be rare.
+    Where many rows do share one, they are cut into blocks and each pair of blocks gets a join key
+    of its own, so that no single task is left with them.
     """
+    leads = F.lit(True) if leads is None else leads
     payload = [column for column in rows.columns if column not in signature]
-    counts = rows.groupBy(*signature).count().where("count > 1")
-    blocks = counts.select(*signature, F.ceil(F.col("count") / tile_rows).alias("_blocks"))
+    counts = rows.groupBy(*signature).agg(F.count("*").alias("_rows"), F.bool_or(leads).alias("_led"))
+    blocks = counts.where("_rows > 1 AND _led").select(*signature, F.ceil(F.col("_rows") / tile_rows).alias("_blocks"))
     shared = materialize(lookup(rows, blocks, signature, "inner"), "signatures")
-    blocked = shared.withColumn("_block", F.pmod(F.xxhash64(key), "_blocks"))
 
-    def side(own: str, other: str) -> DataFrame:
-        return blocked.selectExpr(
+    def side(of: DataFrame, own: str, other: str) -> DataFrame:
+        return of.selectExpr(
             *signature,
-            f"_block AS _block_{own}",
+            f"pmod(xxhash64(`{key}`), _blocks) AS _block_{own}",
             f"explode(sequence(0, _blocks - 1)) AS _block_{other}",
             *(f"`{column}` AS {column}_{own}" for column in payload),
         )
 
-    tiles = side("a", "b").hint("merge").join(side("b", "a"), [*signature, "_block_a", "_block_b"])
+    # A broadcast would undo the tiling.
+    leading = side(shared.where(leads), "a", "b").hint("merge")
+    tiles = leading.join(side(shared, "b", "a"), [*signature, "_block_a", "_block_b"])
     return tiles.where(f"{key}_a < {key}_b").drop("_block_a", "_block_b")
 
 
@@ -98,6 +102,10 @@ def minhash_signatures(members: DataFrame, item: str, min_jaccard: float) -> Dat
     return sets.agg(F.expr(f"array({signatures}) AS _all")).selectExpr(*owner, "explode(_all) AS signature")
 
 
-def _at_least(floor: int, share: Column) -> Column:
-    """The larger of two overlap thresholds, eased so that a rounding error loses no pair."""
-    return F.greatest(F.lit(floor), share * (1 - 1e-12))
+def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
+    """The items that sets of ``min_size`` have in common, by set and rarity, with ``size`` and ``position``."""
+    members = materialize(members, "members")
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    eligible = lookup(members, sizes, "set_id", "inner")
+    frequencies = eligible.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    return with_position(lookup(eligible, frequencies, "item", "inner"), ["set_id", "frequency", "item"])

@@ -38,7 +38,7 @@ def similar_crews(filmography: DataFrame, min_people: int = 3, min_similarity: f
     return (
         overlapping_sets(crews, min_people, min_similarity)
         .groupBy(F.col("set_a").alias("film_a"), F.col("set_b").alias("film_b"))
-        .agg(F.count("*").alias("shared_people"), F.expr("count(*) / (max(size_a + size_b) - count(*)) AS similarity"))
+        .agg(F.count("*").alias("shared_people"), F.expr("count(*) / (max(sizes) - count(*)) AS similarity"))
         .where((F.col("shared_people") >= min_people) & (F.col("similarity") >= min_similarity))
     )
 

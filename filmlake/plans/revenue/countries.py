@@ -28,10 +28,10 @@ ALIASES = {
 # Words that initials leave out.
 _MINOR_WORDS = ("and", "of", "the")
 
-# Two names are one market if they report the same running total of the same film on the same day
-# this often, and for this share of the days that the rarer name has.
-MIN_TWIN_REPORTS = 3
-MIN_TWIN_SHARE = 0.5
+# Two names are one market if their running totals meet this often, and in this share of the films
+# that the rarer name reports.
+MIN_MEETINGS = 3
+MIN_SHARE_OF_FILMS = 0.5
 
 
 def unify_names(
@@ -40,11 +40,11 @@ def unify_names(
     """Map every spelling of a country in the three tables to one upper-case ``unified_country``.
 
     Spellings are joined, also through chains, if they differ only in case, accents, punctuation or
-    spacing; if ``aliases`` says so; if one is the initials or a dotted abbreviation of exactly one
-    other; or if they keep reporting the same totals. The most used name stands for its group.
+    spacing; if ``aliases`` says so; if one is the initials or the abbreviation of exactly one
+    other; or if their running totals keep meeting. The most used name stands for its group.
     ``match`` says how far a spelling is from it: 'same', 'spelling' or 'other_name'.
     """
-    takings = reports.select("film_id", "country", "date", "gross_up_to_date")
+    takings = reports.select("film_id", "country", "date", "gross_profit", "gross_up_to_date")
     takings = takings.unionByName(feed.select(takings.columns))
     used = takings.select("country").union(films.select("country")).dropna()
     spellings = used.groupBy("country").agg(F.count("*").alias("row_count")).withColumn("name", _plain("country"))
@@ -54,7 +54,7 @@ def unify_names(
         names.selectExpr("name AS a", "name AS b")
         .union(_alias_links(names, ALIASES if aliases is None else aliases))
         .union(_abbreviation_links(spellings))
-        .union(_twin_report_links(lookup(takings, spellings.select("country", "name"), "country", "inner")))
+        .union(_series_links(lookup(takings, spellings.select("country", "name"), "country", "inner")))
     )
     groups = connected_components(links).withColumnRenamed("vertex", "name")
     grouped = lookup(spellings, groups, "name", "inner")
@@ -87,25 +87,40 @@ def _alias_links(names: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
 
 def _abbreviation_links(spellings: DataFrame) -> DataFrame:
-    """Link initials such as UAE, and cut names such as Czech Rep., to the one name that they fit."""
+    """Link initials such as UAE, and cut names such as MEX or Czech Rep., to the one name that they fit."""
     words = F.filter(F.split("name", " "), lambda word: ~word.isin(*_MINOR_WORDS))
     initials = F.when(F.size(words) > 1, F.array_join(F.transform(words, lambda word: word.substr(1, 1)), ""))
     names = spellings.select("name").distinct()
     by_initials = names.select(initials.alias("short"), "name").join(names.toDF("short"), "short", "left_semi")
     starts = names.where("length(name) > 3").selectExpr("name", "explode(sequence(3, length(name) - 1)) AS cut")
-    dotted = spellings.where("endswith(trim(country), '.')").selectExpr("name AS short")
-    by_start = starts.selectExpr("left(name, cut) AS short", "name").join(dotted, "short", "left_semi")
+    cut_off = spellings.where("length(name) = 3 OR endswith(trim(country), '.')").selectExpr("name AS short")
+    by_start = starts.selectExpr("left(name, cut) AS short", "name").join(cut_off, "short", "left_semi")
     fits = by_initials.union(by_start).groupBy("short").agg(F.min("name").alias("first"), F.max("name").alias("last"))
     return fits.where("first = last").select("short", "first")
 
 
-def _twin_report_links(takings: DataFrame) -> DataFrame:
-    """Link the names under which the same reports were entered."""
-    figure = ["film_id", "date", "gross_up_to_date"]
-    figures = takings.where("gross_up_to_date > 0").dropna().groupBy(figure)
-    pairs = figures.agg(F.min("name").alias("a"), F.max("name").alias("b")).groupBy("a", "b").count()
-    pairs = materialize(pairs, "twins")
-    days = pairs.selectExpr("explode(array_distinct(array(a, b))) AS name", "count").groupBy("name").sum("count")
-    twins = pairs.where(F.expr("a <> b") & (F.col("count") >= MIN_TWIN_REPORTS))
-    twins = twins.join(days.toDF("a", "days_a"), "a").join(days.toDF("b", "days_b"), "b")
-    return twins.where(F.col("count") >= F.least("days_a", "days_b") * MIN_TWIN_SHARE).select("a", "b")
+def _series_links(takings: DataFrame) -> DataFrame:
+    """Link the names whose reports repeat or continue one another.
+
+    A report gives its film's total at the end of its day and, less its takings, of the day before.
+    Two names meet where they give the same total for the same film and day.
+    """
+    totals = takings.selectExpr(
+        "film_id",
+        "name",
+        "stack(2, date, gross_up_to_date, date_sub(date, 1), gross_up_to_date - gross_profit) AS (day, total)",
+    )
+    met = totals.where("total > 0").dropna().groupBy("film_id", "day", "total")
+    pairs = met.agg(F.min("name").alias("a"), F.max("name").alias("b")).groupBy("a", "b", "film_id").count()
+    pairs = materialize(pairs, "meetings")
+    named = pairs.selectExpr("explode(array(a, b)) AS name", "film_id").distinct().groupBy("name").count()
+    return (
+        pairs.where("a <> b")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("meetings"), F.count("*").alias("films"))
+        .join(named.toDF("a", "films_a"), "a")
+        .join(named.toDF("b", "films_b"), "b")
+        .where(F.col("meetings") >= MIN_MEETINGS)
+        .where(F.col("films") >= F.least("films_a", "films_b") * MIN_SHARE_OF_FILMS)
+        .select("a", "b")
+    )

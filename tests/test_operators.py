@@ -117,6 +117,12 @@ def test_items_that_every_set_has_make_no_candidates(spark):
     assert overlapping_sets(members, min_shared=3).select("set_a", "set_b").distinct().count() == 1500
 
 
+def test_common_items_make_no_candidates_where_they_cannot_reach_the_similarity(spark):
+    items = "array(-1, -2, -3, id DIV 2, 10000 + id, 20000 + id)"
+    members = spark.range(3000).selectExpr("id AS set_id", f"explode({items}) AS item")
+    assert overlapping_sets(members, 3, 0.5).select("set_a", "set_b").distinct().count() == 1500
+
+
 def test_a_crowded_signature_is_matched_whole_in_tiles(spark):
     crowd = frame(spark, "signature int, key int", [(key // 40, key) for key in range(43)])
     expected = sorted([*combinations(range(40), 2), *combinations(range(40, 43), 2)])

@@ -160,15 +160,19 @@ def test_country_names_are_unified_on_evidence_only(spark):
         "UNITED ARAB EMIRATES": ["UAE"],
         "CZECH REPUBLIC": ["Czech Rep.", "Czechia"],
         "TRINIDAD AND TOBAGO": ["Trinidad & Tobago"],
-        "MEXICO": ["México"],
+        "MEXICO": ["México", "MEX"],
         "NORLAND": ["Nordmark"],
         **{name: [] for name in ("UKRAINE", "NIGER", "NIGERIA", "SOUTH AFRICA", "SAUDI ARABIA", "SA", "SUDIA")},
     }
     expected = {spelling: name for name, others in groups.items() for spelling in (name, *others)}
     films = frame(spark, "films", [dict(country=country) for country in [*expected, *groups, *groups]])
-    # Nordmark repeats Norland's reports; Sudia agrees with them once, by chance.
-    days = [("NORLAND", range(1, 9)), ("Nordmark", range(1, 5)), ("SUDIA", range(8, 12))]
-    totals = [dict(film_id="a", country=name, date=on(n).date(), gross_up_to_date=n) for name, ns in days for n in ns]
+    # Nordmark takes over from Norland on some days; Sudia's total meets it once, by chance.
+    days = [("NORLAND", (1, 2, 4, 6, 7)), ("Nordmark", (3, 5)), ("SUDIA", (8, 9, 10))]
+    totals = [
+        {**REPORT, "country": name, "date": on(day).date(), "gross_up_to_date": day}
+        for name, reported in days
+        for day in reported
+    ]
     mapping = countries.unify_names(frame(spark, "revenue_reports", totals), frame(spark, "revenue_feed", [{}]), films)
     assert dict(rows(mapping, "country", "unified_country")) == expected
     matches = dict(rows(mapping, "country", "match"))
