@@ -133,7 +133,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query = awards_stream.start_import(warehouse, args.inbox, args.checkpoint, args.interval)
     else:
         start, schema = STREAMS[args.job]
-        query = start(warehouse, spark.readStream.schema(schema).parquet(args.inbox), args.checkpoint, args.interval)
+        feed = spark.readStream.schema(schema).option("maxBytesPerTrigger", args.batch_bytes).parquet(args.inbox)
+        query = start(warehouse, feed, args.checkpoint, args.interval)
     query.awaitTermination()
 
 
@@ -188,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "warehouse", "inbox", "checkpoint")
     stream.add_argument("job", choices=[*STREAMS, "awards"])
     stream.add_argument("--interval", help="keep running and look this often, such as '10 minutes'")
+    stream.add_argument("--batch-bytes", type=int, default=2**36, help="bytes of Parquet per batch, about")
     find = command("search", _search, "warehouse", "text")
     find.add_argument("--all-fields", action="store_true", help="search the whole card, not only the titles")
     find.add_argument("--wildcards", action="store_true", help="read %% and _ as wildcards")

@@ -15,12 +15,20 @@ from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 
-def largest_id(rows: DataFrame) -> int:
-    """The largest ``id``, or 0 without rows."""
-    return rows.agg(F.max("id")).first()[0] or 0
+def largest_id(warehouse: Warehouse, table: Table) -> int | None:
+    """The table's largest ``id``, or None without rows.
+
+    It is usually in the latest append. Looking only from there up skips the older files unread.
+    """
+    stored, latest = warehouse.read(table), warehouse.last_appended(table)
+    if latest is not None:
+        found = _max_id(stored.where(F.col("id") >= latest.agg(F.max("id")).scalar()))
+        if found is not None:
+            return found
+    return _max_id(stored)
 
 
-def assign_keys(rows: DataFrame, stored: DataFrame, table: Table, order_by: Sequence[str]) -> DataFrame:
+def assign_keys(warehouse: Warehouse, table: Table, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Give each row without a ``reason`` its keys, in the order of ``order_by`` and without gaps.
 
     In a table with prefixed keys, ids go on from the largest stored one and replace whatever was
@@ -31,11 +39,11 @@ def assign_keys(rows: DataFrame, stored: DataFrame, table: Table, order_by: Sequ
     if not keeps_ids:
         rows = rows.withColumn("id", F.lit(None).cast("bigint"))
     waiting = F.expr("reason IS NULL AND id IS NULL")
-    placed, last_id = run_together(
-        rows.sparkSession, lambda: with_position(rows, [~waiting, *order_by]), lambda: largest_id(stored)
+    placed, stored_id = run_together(
+        warehouse.spark, lambda: with_position(rows, [~waiting, *order_by]), lambda: largest_id(warehouse, table)
     )
-    if keeps_ids:
-        last_id = max(last_id, largest_id(placed.where("reason IS NULL")))
+    supplied_id = _max_id(placed.where("reason IS NULL")) if keeps_ids else None
+    last_id = max((taken for taken in (stored_id, supplied_id) if taken is not None), default=0)
     keyed = placed.withColumn("id", F.when(waiting, F.col("position") + last_id).otherwise(F.col("id")))
     if table.key_prefix:
         keyed = keyed.withColumn(table.key, prefixed_key(table.key_prefix, F.col("id")))
@@ -46,7 +54,7 @@ def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame, order_by: Se
     """Number and append rows that need no screening. Returns them like ``insert_screened``."""
     if (added := warehouse.written(table, load)) is not None:
         return added
-    keyed = assign_keys(unscreened(rows).drop("fed"), warehouse.read(table), table, order_by)
+    keyed = assign_keys(warehouse, table, unscreened(rows).drop("fed"), order_by)
     return warehouse.append(table, keyed, load, keep=order_by)
 
 
@@ -63,7 +71,7 @@ def insert_screened(
     wanted = {*table.columns, *order_by, "reason", "record"}
     rows = with_record(screened)
     rows = rows.select([column for column in rows.columns if column in wanted])
-    rows = assign_keys(rows, warehouse.read(table), table, order_by) if "id" in table.columns else materialize(rows)
+    rows = assign_keys(warehouse, table, rows, order_by) if "id" in table.columns else materialize(rows)
     # The quarantine comes first: once the table is written, a restart skips this step.
     quarantine(warehouse, table, rows, load, strict)
     return warehouse.append(table, rows.where("reason IS NULL"), load, keep=order_by)
@@ -90,3 +98,7 @@ def quarantine(warehouse: Warehouse, target: Table, rows: DataFrame, load: str,
         known = warehouse.read(QUARANTINE).where(F.col("target") == target.name)
         rejected = without_match(rejected, known, ["line_id", "record"])
     warehouse.append(QUARANTINE, rejected, f"{load}-{target.name}")
+
+
+def _max_id(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("id")).first()[0]

@@ -48,7 +48,9 @@ def complete_lines(feed: DataFrame) -> DataFrame:
 
 def screen_reports(feed: DataFrame, reports: DataFrame, films: DataFrame, keep_ids: bool = True) -> DataFrame:
     """The completed insert lines that ``reports`` doesn't hold yet, checked."""
-    loaded = with_match(reports.select("line_id").where("line_id IS NOT NULL"), feed, "line_id")
+    # Parquet's statistics let this skip all reports from before the feed's first line.
+    recent = reports.select("line_id").where(F.col("line_id") >= feed.agg(F.min("line_id")).scalar())
+    loaded = with_match(recent, feed, "line_id")
     lines = complete_lines(feed).join(loaded, "line_id", "left_anti")
     screened = reject_unknown(screen(lines, _CHECKED), REVENUE_REPORTS.field("film_id"), films)
     if keep_ids:

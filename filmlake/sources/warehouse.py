@@ -92,6 +92,11 @@ class Warehouse:
         write = self._write_of(self._attempts(table), load)
         return None if write is None else self.spark.read.parquet(files.literal(write.path)).drop(_DELETED)
 
+    def last_appended(self, table: Table) -> DataFrame | None:
+        """The rows of the latest append since the table was last written whole, if there is one."""
+        appends = [write for write in self.current_writes(table) if write.mode == "append"]
+        return self._scan(table.ddl, appends[-1:]) if appends else None
+
     def create(self, table: Table, rows: DataFrame | None = None, load: str | None = None) -> DataFrame:
         """Start the table afresh, forgetting its rows and the loads that it has seen."""
         return self._write(table, "create", self._no_rows(table) if rows is None else rows, load)

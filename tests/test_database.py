@@ -12,8 +12,10 @@ from filmlake.operators.constraints import ConstraintError
 from filmlake.plans.database.build import run_all_loads
 from filmlake.plans.database.edits import delete_rows, insert_rows, update_rows
 from filmlake.plans.database.publish import publish
+from filmlake.sources.awards_csv import write_csv
 from filmlake.sources.inputs import EXPORTED_TABLES, read_input
 from filmlake.sources.warehouse import Warehouse
+from filmlake.streaming.monitors import DAILY_ARRIVALS
 from tests.support import assert_matches_sql, duck, frame, rows
 
 NOW = datetime.datetime(2024, 12, 30, 12)
@@ -137,6 +139,22 @@ def test_a_run_that_is_stopped_after_each_job_applies_no_line_twice(spark, awkwa
     assert len(rejected) == len(set(rejected)) > 0
 
 
+def test_the_command_line_loads_each_feed(spark, awkward_folder, warehouse, tmp_path):
+    inbox, deliveries = str(tmp_path / "inbox"), str(tmp_path / "deliveries")
+    read_input(spark, awkward_folder, "revenue_feed").write.parquet(inbox)
+    write_csv(read_input(spark, awkward_folder, "awards"), deliveries)
+    cli.main(["create", awkward_folder, warehouse.location])
+    for table, command, *arguments in (
+        (schema.FILMS, "load-catalog", f"{awkward_folder}/film_feed.parquet", "december"),
+        (schema.REVENUE_REPORTS, "load-revenue", inbox, "december"),
+        (schema.NOMINATIONS, "import-awards", deliveries, "december", "--preview"),
+        (DAILY_ARRIVALS, "stream", inbox, str(tmp_path / "checkpoint"), "arrivals"),
+    ):
+        before = warehouse.read(table).count()
+        cli.main([command, warehouse.location, *arguments])
+        assert warehouse.read(table).count() > before
+
+
 def test_the_command_line_from_creation_to_search(spark, awkward_folder, tmp_path, capsys):
     location, exported, found = (str(tmp_path / name) for name in ("warehouse", "exported", "found"))
     cli.main(["create", awkward_folder, location])

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from filmlake.expected import expected_sql
 from filmlake.plans.market.queries import approx_films_on_release, approx_screen_gross_quantiles
 from filmlake.plans.network.credits import collaborator_counts
 from filmlake.plans.network.queries import approx_collaborator_counts
@@ -23,19 +24,13 @@ def with_exact(estimated, folder, sql):
 
 
 def test_films_on_release_are_within_five_percent(spark, folder):
-    exact = """
-        SELECT market, year, count(*), count(DISTINCT film_id)
-        FROM (SELECT *, upper(country) AS market FROM revenue_reports) GROUP BY CUBE (market, year)
-    """
+    exact = expected_sql("exact_films_on_release")
     for estimate, true in with_exact(approx_films_on_release(spark, folder), folder, exact):
         assert abs(estimate - true) <= max(2, 0.05 * true)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    exact = """
-        SELECT upper(country), year, list(gross_profit / screens ORDER BY gross_profit / screens)
-        FROM revenue_reports WHERE screens > 0 GROUP BY ALL
-    """
+    exact = expected_sql("sorted_takings_per_screen")
     groups = {(country, year): values for country, year, values in duck(folder).execute(exact).fetchall()}
     for country, year, count, *estimates in approx_screen_gross_quantiles(spark, folder).collect():
         values = groups.pop((country, year))
@@ -47,10 +42,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 
 def test_collaborator_counts_are_within_ten_percent(spark, folder):
-    exact = """
-        SELECT own.person_id, count(DISTINCT film_id), count(DISTINCT other.person_id) - 1
-        FROM filmography AS own JOIN filmography AS other USING (film_id) GROUP BY ALL
-    """
+    exact = expected_sql("exact_collaborator_counts")
     for estimate, true in with_exact(approx_collaborator_counts(spark, folder), folder, exact):
         assert estimate >= 0 and abs(estimate - true) <= max(2, 0.1 * true)
 

@@ -1,22 +1,14 @@
 """The models on held-out years: they beat the naive rule and never see what they predict."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from filmlake.expected import expected_sql
 from filmlake.plans.models import catalog, queries, takings
 from filmlake.sources.inputs import read_input, read_inputs
-from tests.support import assert_matches_sql, data_folder, duck, rows
-
-RUNS = f"({expected_sql('run_totals')})"
-OPENED_RUNS = f"({expected_sql('opening_week_multiplier')}) AS run JOIN films USING (film_id) WHERE opening_gross > 0"
-FOREIGN_RUNS = f"""
-    {RUNS} AS run JOIN {RUNS} AS home USING (film_id) JOIN films USING (film_id)
-    WHERE home.country = upper(films.country) AND run.country <> home.country
-      AND run.total_gross > 0 AND home.total_gross > 0
-"""
-LABELS = "(SELECT DISTINCT film_id, genre_id FROM films_genre JOIN genres ON genres.id = genre_id)"
+from tests.support import data_folder, duck, rows
 
 
 @pytest.fixture(params=["awkward", "sf0.01", "sf0.1"])
@@ -24,58 +16,44 @@ def folder(request, awkward_folder):
     return awkward_folder if request.param == "awkward" else data_folder(request.param)
 
 
-def value(folder, sql):
-    return duck(folder).execute(sql).fetchall()[0][0]
+def beside_naive(result, folder, naive_sql):
+    """The predictions, in the last column, beside the ``naive`` ones; all else must be equal."""
+    facts = result.columns[:-1]
+    ours = result.toPandas().sort_values(facts, ignore_index=True)
+    naive = duck(folder).execute(expected_sql(naive_sql)).df().sort_values(facts, ignore_index=True)
+    pd.testing.assert_frame_equal(ours[facts], naive[facts].astype(ours[facts].dtypes), check_exact=True)
+    assert len(ours) and np.isfinite(ours.iloc[:, -1]).all()
+    return ours.assign(naive=naive.naive)
 
 
 def error(predicted, actual):
     return np.sqrt(np.mean((predicted - actual) ** 2))
 
 
-def test_run_totals_beat_the_usual_multiplier(spark, folder):
-    result = queries.predict_run_total(spark, folder)
-    held_out = f"SELECT film_id, run.country, opening_gross, total_gross FROM {OPENED_RUNS} AND year >= 2025"
-    assert_matches_sql(result.drop("predicted_gross"), duck(folder), held_out)
-    runs = np.log(result.drop("film_id", "country").toPandas())
-    assert np.isfinite(runs.predicted_gross).all()
-    if len(runs) >= 200:
-        usual = value(folder, f"SELECT avg(ln(multiplier)) FROM {OPENED_RUNS} AND year < 2025")
-        naive = error(runs.opening_gross + usual, runs.total_gross)
-        assert error(runs.predicted_gross, runs.total_gross) <= 0.95 * naive
-
-
-def test_foreign_gross_beats_the_usual_ratio(spark, folder):
-    result = queries.predict_foreign_gross(spark, folder)
-    columns = "film_id, run.country, home.total_gross AS home_gross, run.total_gross"
-    held_out = f"SELECT {columns} FROM {FOREIGN_RUNS} AND year >= 2025"
-    assert_matches_sql(result.drop("predicted_gross"), duck(folder), held_out)
-    runs = np.log(result.drop("film_id", "country").toPandas())
-    assert np.isfinite(runs.predicted_gross).all()
-    if len(runs) >= 100:
-        usual = value(folder, f"SELECT avg(ln(run.total_gross / home.total_gross)) FROM {FOREIGN_RUNS} AND year < 2025")
-        assert error(runs.predicted_gross, runs.total_gross) <= 0.85 * error(runs.home_gross + usual, runs.total_gross)
-
-
-def test_the_forecast_beats_repeating_the_year_before(spark, folder):
-    result = queries.forecast_country_gross(spark, folder)
-    months = """
-        SELECT upper(country) AS country, month,
-               CAST(sum(if(year(date) = {} AND month(date) = month, gross_profit, 0)) AS BIGINT) AS actual_gross
-        FROM revenue_reports, range(1, 13) AS months(month) GROUP BY 1, 2 HAVING year(min(date)) < 2025 ORDER BY 1, 2
-    """
-    assert_matches_sql(result.drop("forecast_gross"), duck(folder), months.format(2025))
-    year = result.orderBy("country", "month").toPandas()
-    assert (np.isfinite(year.forecast_gross) & (year.forecast_gross >= 0)).all()
-    if value(folder, "SELECT count(*) FROM revenue_reports WHERE year(date) < 2025") >= 10_000:
-        repeated = duck(folder).execute(months.format(2024)).df().actual_gross
-        assert (year.forecast_gross - year.actual_gross).abs().sum() < (repeated - year.actual_gross).abs().sum()
+@pytest.mark.parametrize(
+    ("query", "naive_sql", "enough_runs", "share_of_naive_error"),
+    [
+        (queries.predict_run_total, "naive_run_totals", 200, 0.95),
+        (queries.predict_foreign_gross, "naive_foreign_gross", 100, 0.85),
+    ],
+)
+def test_predicted_takings_beat_the_usual_ratio(spark, folder, query, naive_sql, enough_runs, share_of_naive_error):
+    runs = beside_naive(query(spark, folder), folder, naive_sql)
+    assert (runs.predicted_gross > 0).all()
+    if len(runs) >= enough_runs:
+        predicted, naive, actual = np.log(runs.predicted_gross), np.log(runs.naive), np.log(runs.total_gross)
+        assert error(predicted, actual) <= share_of_naive_error * error(naive, actual)
+
+
+def test_the_forecast_beats_repeating_the_year_before(spark, folder, awkward_folder):
+    year = beside_naive(queries.forecast_country_gross(spark, folder), folder, "naive_market_forecast")
+    assert (year.forecast_gross >= 0).all()
+    if folder != awkward_folder:
+        assert (year.forecast_gross - year.actual_gross).abs().sum() < (year.naive - year.actual_gross).abs().sum()
 
 
 def test_winners_get_higher_chances_than_nominees(spark, folder):
-    result = queries.predict_award_winners(spark, folder)
-    held_out = "SELECT nomination_id, film_id, award_result = 'Winner' AS won FROM nominations WHERE year >= 2025"
-    assert_matches_sql(result.drop("win_probability"), duck(folder), f"{held_out} AND won IS NOT NULL")
-    chances = result.toPandas()
+    chances = beside_naive(queries.predict_award_winners(spark, folder), folder, "naive_win_chances")
     assert chances.win_probability.between(0, 1).all()
     if len(chances) >= 200:
         mean_rank = chances.win_probability.rank()[chances.won].mean()
@@ -84,38 +62,26 @@ def test_winners_get_higher_chances_than_nominees(spark, folder):
 
 
 def test_imputed_scores_beat_the_mean(spark, folder):
-    result = queries.impute_critic_scores(spark, folder)
-    known = "FROM details JOIN films USING (film_id)"
-    held_out = f"SELECT film_id, metacritic {known} WHERE year >= 2025 OR metacritic IS NULL"
-    assert_matches_sql(result.drop("predicted_metacritic"), duck(folder), held_out)
-    scores = result.toPandas()
+    scores = beside_naive(queries.impute_critic_scores(spark, folder), folder, "naive_critic_scores")
     assert scores.predicted_metacritic.between(0, 100).all()
     if len(scores := scores.dropna()) >= 100:
-        mean = value(folder, f"SELECT avg(metacritic) {known} WHERE year < 2025")
-        assert error(scores.predicted_metacritic, scores.metacritic) <= 0.75 * error(mean, scores.metacritic)
+        assert error(scores.predicted_metacritic, scores.metacritic) <= 0.75 * error(scores.naive, scores.metacritic)
 
 
 def test_suggested_genres_beat_the_commonest(spark, folder):
-    result = queries.suggest_film_genre(spark, folder)
-    described = f"FROM details JOIN films USING (film_id) LEFT JOIN {LABELS} USING (film_id) WHERE description <> ''"
-    held_out = f"SELECT film_id, count(genre_id) AS label_count {described} AND (year >= 2025 OR genre_id IS NULL)"
-    assert_matches_sql(result.drop("suggested_genre_id"), duck(folder), f"{held_out} GROUP BY film_id")
-    taught = value(folder, f"SELECT list(genre_id) {described} AND year < 2025 AND genre_id IS NOT NULL")
-    labels, suggestions = set(duck(folder).execute(LABELS).fetchall()), rows(result)
-    assert {genre for _, _, genre in suggestions} <= set(taught)
-    if len(labelled := [(film, genre) for film, count, genre in suggestions if count]) >= 100:
-        commonest = max(set(taught), key=taught.count)
-        assert np.mean([((film, genre) in labels) - ((film, commonest) in labels) for film, genre in labelled]) >= 0.1
+    films = beside_naive(queries.suggest_film_genre(spark, folder), folder, "naive_genres")
+    assert set(zip(films.suggested_genre_id)) <= set(duck(folder).execute(expected_sql("taught_genres")).fetchall())
+    if len(films := films[films.label_count > 0]) >= 100:
+        links = set(rows(read_input(spark, folder, "films_genre")))
+        hits, naive_hits = (links & set(zip(films.film_id, films[pick])) for pick in ("suggested_genre_id", "naive"))
+        assert len(hits) - len(naive_hits) >= 0.1 * len(films)
 
 
 def test_segments_are_tight_and_run_from_quick_to_slow(spark, folder):
-    result = queries.segment_run_shapes(spark, folder)
-    shares = ", ".join(f"sum(if(weeks_in_theaters = {n}, gross_profit, 0)) / sum(gross_profit)" for n in range(1, 9))
-    early = "FROM revenue_reports WHERE gross_profit > 0 AND weeks_in_theaters BETWEEN 1 AND 8"
-    runs = sorted(duck(folder).execute(f"SELECT film_id, upper(country), {shares} {early} GROUP BY ALL").fetchall())
-    found = sorted(map(tuple, result.collect()))
-    assert [row[:3] for row in found] == [run[:3] for run in runs]
-    shapes, segments = np.array([run[2:] for run in runs]), np.array([row[3] - 1 for row in found])
+    runs = sorted(duck(folder).execute(expected_sql("run_shapes")).fetchall())
+    found = sorted(map(tuple, queries.segment_run_shapes(spark, folder).collect()))
+    assert [row[:3] for row in found] == [(film, country, shape[0]) for film, country, shape in runs]
+    shapes, segments = np.array([run[2] for run in runs]), np.array([row[3] - 1 for row in found])
     assert set(segments) <= {0, 1, 2, 3}
     if len(runs) >= 500:
         means = np.array([shapes[segments == segment].mean(axis=0) for segment in range(4)])

@@ -24,7 +24,7 @@ STREAMS = {
         "revenue_feed",
         REVENUE_REPORTS,
         lambda table: table.where("line_id IS NOT NULL").select(ADDED_COLUMNS).drop("id"),
-        f"SELECT * EXCLUDE (id) FROM ({expected_sql('valid_insert_lines')})",
+        expected_sql("streamed_reports"),
     ),
     revenue.start_corrections: (
         "revenue_feed",
