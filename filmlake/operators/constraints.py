@@ -77,13 +77,15 @@ def reject_duplicates(
     """Reject as 'duplicate' the rows whose unique key is stored or belongs to an earlier row.
 
     A key with a null never collides. Rows that are already rejected don't hold on to their key,
-    unless ``rejected_claim`` is set.
+    unless ``rejected_claim`` is set. Copies of a row share its place in the order and its fate.
+
+    Only keys are compared, and both steps are written so that Spark knows their size. Neither the
+    table nor the rows are then shuffled for the sake of a few collisions.
     """
     keyed, names = _with_comparable_key(rows, key)
     order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
     claimants = keyed if rejected_claim else keyed.where("reason IS NULL")
     by_key = claimants.dropna(subset=[field.name for field in key]).groupBy(names)
-    # Once written, the claims have a known size: a small batch is matched without shuffling the table.
     claims = materialize(by_key.agg(F.min(order).alias("_first"), F.count("*").alias("_claims")), "claims")
     held = lookup(_with_comparable_key(stored, key)[0].select(names), claims.select(names), names, "left_semi")
     contested = (
@@ -93,7 +95,7 @@ def reject_duplicates(
         .agg(F.min("_first").alias("_first"), F.expr("bool_or(_claims IS NULL) AS _held"))
     )
     taken = F.col("_held") | (order > F.col("_first"))
-    marked = lookup(keyed, contested, names, match_nulls=True)
+    marked = lookup(keyed, materialize(contested, "contested"), names, match_nulls=True)
     return reject(marked, {"duplicate": taken}).drop(*names, "_first", "_held")
 
 

@@ -3,8 +3,6 @@
 Every step writes its table under the load's name and returns what it added, together with the feed
 lines that it came from. A step that finds its table written returns the rows from then, so a
 restarted load gives the children the same keys as an unbroken one.
-
-A resent line is an exact copy. Each step drops copies from just the columns that it needs.
 """
 
 from pyspark.sql import DataFrame
@@ -55,7 +53,7 @@ def with_title(films: DataFrame) -> DataFrame:
 
 def screen_films(feed: DataFrame) -> DataFrame:
     """Each line's film in its declared types, with the first rule that it breaks by itself."""
-    fed = feed.select("line_id", *(field.name for field in FILM_FIELDS)).distinct()
+    fed = feed.select("line_id", *(field.name for field in FILM_FIELDS))
     return screen(with_title(fed), FILM_FIELDS)
 
 
@@ -73,7 +71,7 @@ def lines_of(added_films: DataFrame, feed: DataFrame) -> DataFrame:
 
 def insert_details(warehouse: Warehouse, film_lines: DataFrame, load: str, strict: bool = False) -> DataFrame:
     """Add the new films' details. A film whose details are rejected stays in the catalogue."""
-    fed = film_lines.select("line_id", "film_id", *(field.name for field in DETAIL_FIELDS)).distinct()
+    fed = film_lines.select("line_id", "film_id", *(field.name for field in DETAIL_FIELDS))
     stored, key = warehouse.read(schema.DETAILS), schema.DETAILS.natural_fields
     screened = reject_duplicates(screen(fed, DETAIL_FIELDS), stored, key, ["line_id"], rejected_claim=True)
     return insert_screened(warehouse, schema.DETAILS, screened, ["line_id"], load, strict)
@@ -120,8 +118,7 @@ def insert_collections(warehouse: Warehouse, feed: DataFrame, load: str) -> Data
 
 def credit_entries(film_lines: DataFrame) -> DataFrame:
     """One screened row per entry of the lines' credits."""
-    lines = film_lines.select("line_id", "film_id", "credits").distinct()
-    entries = lines.selectExpr("line_id", "film_id", "posexplode(credits) AS (index, credit)")
+    entries = film_lines.selectExpr("line_id", "film_id", "posexplode(credits) AS (index, credit)")
     return screen(entries.selectExpr("line_id", "index + 1 AS entry_no", "film_id", "credit.*"), PERSON_FIELDS)
 
 

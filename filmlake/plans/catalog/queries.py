@@ -87,7 +87,7 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def screened_film_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the catalogue feed: each line's film as it would be stored, or why it cannot be."""
-    return load.screen_films(read_input(spark, folder, "film_feed")).drop("fed")
+    return load.screen_films(read_input(spark, folder, "film_feed")).drop("fed").distinct()
 
 
 def load_films(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,9 @@ def insert_screened(
     wanted = {*table.columns, *order_by, "reason", "record"}
     rows = with_record(screened)
     rows = rows.select([column for column in rows.columns if column in wanted])
+    if "line_id" in order_by:
+        # A resent feed line is an exact copy. Dropping it only now keeps the screening free of shuffles.
+        rows = rows.distinct()
     rows = assign_keys(warehouse, table, rows, order_by) if "id" in table.columns else materialize(rows)
     # The quarantine comes first: once the table is written, a restart skips this step.
     quarantine(warehouse, table, rows, load, strict)

@@ -10,6 +10,7 @@ from filmlake.operators.constraints import reject_duplicates, reject_unknown, sc
 from filmlake.operators.joins import with_match
 from filmlake.plans.inserts import insert_screened
 from filmlake.schema import FEED_LINEAGE, FILMS, REVENUE_REPORTS
+from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 # What an ingest reports back for each added row.
@@ -38,11 +39,11 @@ def with_weekday(reports: DataFrame) -> DataFrame:
 
 
 def complete_lines(feed: DataFrame) -> DataFrame:
-    """The feed's insert lines, once each, with period, weekday, currency and audit stamps filled in."""
+    """The feed's insert lines with period, weekday, currency and audit stamps filled in."""
     arrival = F.col("received_at")
     currency = F.lit(REVENUE_REPORTS.field("currency").default)
     filled = {"currency": currency, "created_at": arrival, "updated_at": arrival}
-    lines = with_default_period(feed.where("op = 'insert'").distinct(), arrival)
+    lines = with_default_period(feed.where("op = 'insert'"), arrival)
     return with_weekday(lines).withColumns(filled).select(ADDED_COLUMNS)
 
 
@@ -50,7 +51,7 @@ def screen_reports(feed: DataFrame, reports: DataFrame, films: DataFrame, keep_i
     """The completed insert lines that ``reports`` doesn't hold yet, checked."""
     # Parquet's statistics let this skip all reports from before the feed's first line.
     recent = reports.select("line_id").where(F.col("line_id") >= feed.agg(F.min("line_id")).scalar())
-    loaded = with_match(recent, feed, "line_id")
+    loaded = materialize(with_match(recent, feed, "line_id"), "loaded")
     lines = complete_lines(feed).join(loaded, "line_id", "left_anti")
     screened = reject_unknown(screen(lines, _CHECKED), REVENUE_REPORTS.field("film_id"), films)
     if keep_ids:

@@ -60,7 +60,7 @@ def monthly_gross_unified(spark: SparkSession, folder: str) -> DataFrame:
 
 def completed_insert_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's new reports with all that a load would fill in, before any is checked."""
-    return ingest.complete_lines(read_input(spark, folder, "revenue_feed"))
+    return ingest.complete_lines(read_input(spark, folder, "revenue_feed")).distinct()
 
 
 def ingest_revenue(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
