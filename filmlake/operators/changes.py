@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import salted_lookup
 from filmlake.operators.ordering import top_per_group
 from filmlake.schema import Table
 
@@ -36,7 +36,7 @@ def update_from(rows: DataFrame, source: DataFrame, on: Sequence[str], assignmen
     ``source`` holds a key once; ``assignments`` maps a column of ``rows`` to one of ``source``.
     """
     values = source.select(*on, *assignments.values(), F.lit(True).alias("matched"))
-    joined = lookup(rows, values, on).withColumn("matched", F.col("matched").isNotNull())
+    joined = salted_lookup(rows, values, on).withColumn("matched", F.col("matched").isNotNull())
     updated = update_where(joined, F.col("matched"), {column: F.col(value) for column, value in assignments.items()})
     return updated.drop(*assignments.values())
 

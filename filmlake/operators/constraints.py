@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import parse
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, salted_lookup
 from filmlake.schema import Field
 from filmlake.sources.scratch import materialize
 
@@ -64,11 +64,11 @@ def screen(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return reject(unscreened(rows), rules).withColumns(values)
 
 
-def reject_unknown(rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
+def reject_unknown(rows: DataFrame, field: Field, parent: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Reject the rows whose ``field`` refers to no row of ``parent``. A null reference passes."""
     keys = parent.select(F.col(field.references.key).alias(field.name), F.lit(True).alias("_known"))
     unknown = F.expr(f"{field.name} IS NOT NULL AND _known IS NULL")
-    return reject(lookup(rows, keys, field.name), {f"unknown {field.name}": unknown}).drop("_known")
+    return reject(lookup(rows, keys, field.name, hot=hot), {f"unknown {field.name}": unknown}).drop("_known")
 
 
 def reject_duplicates(
@@ -104,7 +104,7 @@ def shared_keys(rows: DataFrame, key: Sequence[Field], row_key: str) -> DataFram
     keyed, names = _with_comparable_key(rows, key)
     keyed = keyed.dropna(subset=[field.name for field in key]).select(*names, F.col(row_key).alias("row_key"))
     groups = keyed.groupBy(names).agg(F.min("row_key").alias("first_key"), F.count("*").alias("group_size"))
-    return lookup(keyed, groups.where("group_size > 1"), names, "inner", match_nulls=True).drop(*names)
+    return salted_lookup(keyed, groups.where("group_size > 1"), names, "inner", match_nulls=True).drop(*names)
 
 
 def orphans(child: DataFrame, field: Field, parent: DataFrame) -> DataFrame:

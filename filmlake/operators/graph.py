@@ -5,13 +5,14 @@ step at most. Neighbours are only ever aggregated, never gathered into a list, s
 any number of them.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.operators.ordering import with_surrogate
 from filmlake.sources.scratch import materialize
 
@@ -29,20 +30,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     declares that vertex.
     """
     edges = materialize(edges, "edges")
-    labels = with_surrogate(edges.selectExpr("explode(array(a, b)) AS vertex").distinct(), "label")
+    labels, hubs = with_surrogate(_ends(edges).distinct(), "label"), hot_keys(_ends(edges), "vertex")
     for end in ("a", "b"):
-        numbered = lookup(edges, labels.withColumnRenamed("vertex", end), end, "inner")
+        numbered = lookup(edges, labels.withColumnRenamed("vertex", end), end, "inner", hot=hubs)
         edges = numbered.drop(end).withColumnRenamed("label", end)
     moves = []
     while not (edges := _simplified(edges)).isEmpty():
-        moves.append(materialize(_lowest_nearby(edges, seed=len(moves)), "moves"))
-        edges = _follow(_follow(edges, "a", moves[-1]), "b", moves[-1])
+        hubs = hot_keys(_ends(edges), "vertex")
+        moves.append(materialize(_lowest_nearby(edges, hubs, seed=len(moves)), "moves"))
+        edges = _follow(_follow(edges, "a", moves[-1], hubs), "b", moves[-1], hubs)
     if moves:
         # Composing from the last and smallest step backwards touches each step's rows once.
         all_moves = reduce(lambda later, step: _follow(step, "target", later), reversed(moves))
         labels = materialize(_follow(labels, "label", all_moves), "labels")
     components = labels.groupBy("label").agg(F.min("vertex").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, "label", "inner").drop("label")
+    return salted_lookup(labels, components, "label", "inner").drop("label")
 
 
 def distances(memberships: DataFrame, sources: DataFrame, member: str, group: str) -> DataFrame:
@@ -51,10 +53,11 @@ def distances(memberships: DataFrame, sources: DataFrame, member: str, group: st
     The search goes from members to their groups and back, so members are never paired. Each
     frontier is written, which lets Spark broadcast a small one instead of shuffling ``memberships``.
     """
+    hot = {side: hot_keys(memberships, side) for side in (member, group)}
 
     def next_frontier(frontier: DataFrame, start: str, end: str, previous: DataFrame) -> DataFrame:
         # Whatever a frontier reaches is either new or lies in the frontier before it.
-        reached = lookup(memberships, frontier, start, "left_semi").select(end).distinct()
+        reached = lookup(memberships, frontier, start, "left_semi", hot=hot[start]).select(end).distinct()
         return materialize(reached.join(previous, end, "left_anti"), "frontier")
 
     members, groups = materialize(sources.select(member), "frontier"), memberships.select(group).limit(0)
@@ -67,23 +70,27 @@ def distances(memberships: DataFrame, sources: DataFrame, member: str, group: st
         found = found.union(members.withColumn("distance", F.lit(distance)))
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("explode(array(a, b)) AS vertex")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
 
-def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(edges: DataFrame, hubs: Sequence[int], seed: int) -> DataFrame:
     """Each ``vertex`` with its ``target``: the lowest-hashed vertex within ``_HOPS`` of it."""
     arcs = edges.selectExpr("inline(array(struct(a AS vertex, b AS neighbour), struct(b AS vertex, a AS neighbour)))")
     lowest = F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")
     offers = arcs.selectExpr("vertex", "explode(array(vertex, neighbour)) AS target")
     for _ in range(_HOPS - 1):
         held = offers.groupBy(F.col("vertex").alias("neighbour")).agg(lowest)
-        offers = lookup(arcs, held, "neighbour", "inner")
+        offers = lookup(arcs, held, "neighbour", "inner", hot=hubs)
     return offers.groupBy("vertex").agg(lowest)
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, moves: DataFrame, hubs: Sequence[int] = ()) -> DataFrame:
     """Replace each vertex in ``column`` by its target; one without a move stays."""
-    moved = lookup(rows, moves.selectExpr(f"vertex AS {column}", "target AS _moved"), column)
+    moved = lookup(rows, moves.selectExpr(f"vertex AS {column}", "target AS _moved"), column, hot=hubs)
     return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")

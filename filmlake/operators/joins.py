@@ -1,11 +1,13 @@
-"""Equi-joins whose hot keys get split across tasks.
-
-Adaptive execution splits an oversized join partition only when both sides come straight from a
-shuffle of the join's own. A side that was just grouped by the join key needs no such shuffle, so
-the commonest pattern of all, joining rows to an aggregate, leaves a hot key in one task. The joins
-here compare with ``<=>``, which Spark partitions by other expressions than the bare columns. Both
-sides then get their shuffle and hot keys are split; a side that Spark measures as small is still
-broadcast.
+"""Equi-joins whose hot keys get split across tasks, in two ways.
+
+* Keys that ``hot_keys`` found in a stored table are salted: their rows are dealt out over all
+  partitions, and the few matching rows of the other side are copied to each.
+* Any other oversized partition is left to adaptive execution. That splits one only when both sides
+  come straight from a shuffle of the join's own, which a side that was just grouped by the key
+  doesn't need. So the joins here compare with ``<=>``, which Spark partitions by other expressions
+  than the bare columns, and both sides get their shuffle.
+
+Either way, a side that Spark measures as small is still broadcast.
 """
 
 from collections.abc import Sequence
@@ -13,30 +15,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Keys = str | Sequence[str]
+
+# A key is hot if it has one row in this many, so there are never more hot keys than this.
+MOST_HOT_KEYS = 200
+# Hot keys are looked for in about this much of a table.
+_SAMPLE_BYTES = 4 * 2**20
+
+
+def hot_keys(table: DataFrame, on: Keys) -> list[int]:
+    """The hashes of the keys that hold a large share of the rows, for the ``hot`` of a join.
+
+    This reads the key columns once, unless the whole table is small enough to broadcast. It only
+    steers where rows go: a join gives the same result with any list.
+    """
+    size = _input_bytes(table)
+    if size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return []
+    sample = table.sample(min(1.0, _SAMPLE_BYTES / max(size, 1)), seed=0).select(F.xxhash64(*_names(on)).alias("key"))
+    # The grand total comes first, as the row without a key.
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * MOST_HOT_KEYS >= total]
+
 
 def lookup(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False, hot: Sequence[int] = ()
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``other``, which holds a key once or a few times.
 
     A key with a null matches nothing unless ``match_nulls`` is set. Where ``other`` has no such
-    keys, setting it saves a filter, which would compute a derived key a second time.
+    keys, setting it saves a filter, which would compute a derived key a second time. Salting the
+    ``hot`` keys reads every column of ``rows``, so select those that are needed first.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_other_{key}" for key in keys}
+    keys = _names(on)
     other = other if match_nulls else other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    if hot:
+        return lookup(*_salted(rows, other, keys, hot), [*keys, "_salt"], how, match_nulls=True).drop("_salt")
+    renamed = {key: f"_other_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def with_match(rows: DataFrame, other: DataFrame, on: str | Sequence[str], match_nulls: bool = False) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """``lookup`` for rows that come straight from storage, and so are cheap to search for hot keys."""
+    return lookup(rows, other, on, how, match_nulls, hot_keys(rows, on))
+
+
+def with_match(rows: DataFrame, other: DataFrame, on: Keys, hot: Sequence[int] = ()) -> DataFrame:
     """The rows whose key occurs in ``other``. A key may be hot on both sides."""
-    return lookup(rows, _distinct_keys(other, on), on, "left_semi", match_nulls)
+    return lookup(rows, other.select(_names(on)).distinct(), on, "left_semi", hot=hot)
 
 
-def without_match(rows: DataFrame, other: DataFrame, on: str | Sequence[str], match_nulls: bool = False) -> DataFrame:
+def without_match(rows: DataFrame, other: DataFrame, on: Keys, hot: Sequence[int] = ()) -> DataFrame:
     """The rows whose key doesn't occur in ``other``. A key may be hot on both sides."""
-    return lookup(rows, _distinct_keys(other, on), on, "left_anti", match_nulls)
+    return lookup(rows, other.select(_names(on)).distinct(), on, "left_anti", hot=hot)
 
 
 def common_members(
@@ -46,14 +81,17 @@ def common_members(
 
     This is a cyclic three-way join. In a fixed order it would multiply every pair by one of its
     groups, however large. Here each pair walks whichever group is smaller and probes the other.
-    ``right`` must be distinct; further columns of ``left`` come along.
+    ``right`` must be distinct; further columns of ``left`` come along. All three are read several times.
     """
-    left_on, right_on = list(left_on), list(right_on)
-    sized = lookup(pairs, left.groupBy(left_on).agg(F.count("*").alias("_left_size")), left_on, "inner")
-    sized = lookup(sized, right.groupBy(right_on).agg(F.count("*").alias("_right_size")), right_on, "inner")
-    by_left = sized.where("_left_size <= _right_size").join(left, left_on).join(right, [*right_on, member])
-    by_right = sized.where("_left_size > _right_size").join(right, right_on).join(left, [*left_on, member])
-    return by_left.unionByName(by_right).drop("_left_size", "_right_size")
+
+    def with_size(rows: DataFrame, groups: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+        return lookup(rows, groups.groupBy(*on).agg(F.count("*").alias(name)), on, "inner", hot=hot_keys(pairs, on))
+
+    sized = with_size(with_size(pairs, left, left_on, "_left_size"), right, right_on, "_right_size")
+    by_left = salted_lookup(left, sized.where("_left_size <= _right_size"), left_on, "inner")
+    by_right = salted_lookup(right, sized.where("_left_size > _right_size"), right_on, "inner")
+    shared = by_left.join(right, [*right_on, member]).unionByName(by_right.join(left, [*left_on, member]))
+    return shared.drop("_left_size", "_right_size")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -61,8 +99,31 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by the bytes that go in, which says little about such a step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _salted(rows: DataFrame, other: DataFrame, keys: list[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of ``rows`` one ``_salt`` and each of ``other`` all of them; the rest get 0."""
+    types, salts = dict(rows.dtypes), _shuffle_partitions(rows)
+    key = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in keys)
+    is_hot = f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})"
+    # The partition tells copies apart. Unlike a random salt, this is the same when a task runs again.
+    own_salt = f"pmod(xxhash64(*, spark_partition_id()), {salts})"
+    return (
+        rows.withColumn("_salt", F.expr(f"if({is_hot}, {own_salt}, 0)")),
+        other.withColumn("_salt", F.expr(f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))")),
+    )
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is read from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _distinct_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return rows.select(on if isinstance(on, str) else list(on)).distinct()
+def _names(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
@@ -57,10 +57,10 @@ def with_ranks(
     placed = with_position(rows.withColumn("_value", value), [*group, "_value", *row_key])
     ties = placed.groupBy(*group, "_value").agg(F.min("position").alias("_from"), F.max("position").alias("_to"))
     groups = placed.groupBy(*group).agg((F.min("position") - 1).alias("_before"), *_named(totals))
-    ranks = lookup(ties, groups, group, "inner", match_nulls=True).selectExpr(
+    ranks = lookup(ties, groups, group, "inner", match_nulls=True, hot=hot_keys(placed, group)).selectExpr(
         *group, "_value", "_from - _before AS first_rank", "_to - _before AS last_rank", *totals
     )
-    return lookup(placed, ranks, [*group, "_value"], "inner", match_nulls=True).drop("_value", "position")
+    return salted_lookup(placed, ranks, [*group, "_value"], "inner", match_nulls=True).drop("_value", "position")
 
 
 def exact_median(

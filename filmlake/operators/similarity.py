@@ -7,7 +7,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.operators.ordering import with_position
 from filmlake.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
 
     ordered = _rarest_first(members, min_shared)
     ends = ordered.groupBy("set_id").agg(F.max("position").alias("end"))
-    items = lookup(ordered, ends, "set_id", "inner").selectExpr(
+    items = salted_lookup(ordered, ends, "set_id", "inner").selectExpr(
         "item", "struct(size, set_id AS id) AS set", "end - position + 1 AS remaining"
     )
     # An item may serve a partner of any possible size, but leads only if it serves one no smaller.
@@ -52,7 +52,7 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
         .distinct()
     )
     # Walking the smaller set and probing the larger keeps a huge set from being copied per partner.
-    walked = candidates.join(ordered.selectExpr("set_id AS smaller", "item"), "smaller")
+    walked = salted_lookup(ordered.selectExpr("set_id AS smaller", "item"), candidates, "smaller", "inner")
     shared = walked.join(ordered.selectExpr("set_id AS larger", "item"), ["larger", "item"], "left_semi")
     return shared.selectExpr("least(smaller, larger) AS set_a", "greatest(smaller, larger) AS set_b", "sizes", "item")
 
@@ -106,6 +106,7 @@ def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     """The items that sets of ``min_size`` have in common, by set and rarity, with ``size`` and ``position``."""
     members = materialize(members, "members")
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    eligible = lookup(members, sizes, "set_id", "inner")
+    eligible = salted_lookup(members, sizes, "set_id", "inner")
     frequencies = eligible.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    return with_position(lookup(eligible, frequencies, "item", "inner"), ["set_id", "frequency", "item"])
+    common = lookup(eligible, frequencies, "item", "inner", hot=hot_keys(members, "item"))
+    return with_position(common, ["set_id", "frequency", "item"])

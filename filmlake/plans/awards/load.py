@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.operators.constraints import ConstraintError, reject, unscreened
-from filmlake.operators.joins import with_match, without_match
+from filmlake.operators.joins import hot_keys, with_match, without_match
 from filmlake.plans.awards import categories, nominations
 from filmlake.plans.awards.staging import normalize
 from filmlake.plans.inserts import insert_screened, quarantine, with_record
@@ -49,7 +49,7 @@ def add_nominations(warehouse: Warehouse, staging: DataFrame, load: str, match_y
     undated = reject(unscreened(categories.with_festival(staging)), {"missing year": F.col("year").isNull()})
     mentioned, _ = run_together(
         warehouse.spark,
-        lambda: materialize(nominations.mentions(categories.rekey(staging, spellings)), "mentions"),
+        lambda: materialize(nominations.mentions(staging, spellings), "mentions"),
         lambda: quarantine(warehouse, schema.AWARDS, with_record(undated), load),
     )
     titles = materialize(nominations.open_titles(mentioned, warehouse.read(schema.DETAILS), stored), "titles")
@@ -60,8 +60,10 @@ def add_nominations(warehouse: Warehouse, staging: DataFrame, load: str, match_y
 
 def delete_nominations(warehouse: Warehouse, films: DataFrame) -> None:
     """Delete every nomination of the given films, and check that none is left."""
-    warehouse.replace(schema.NOMINATIONS, without_match(warehouse.read(schema.NOMINATIONS), films, "film_id"))
-    if left := with_match(warehouse.read(schema.NOMINATIONS), films, "film_id").first():
+    stored = warehouse.read(schema.NOMINATIONS)
+    favourites = hot_keys(stored, "film_id")
+    warehouse.replace(schema.NOMINATIONS, without_match(stored, films, "film_id", favourites))
+    if left := with_match(warehouse.read(schema.NOMINATIONS), films, "film_id", favourites).first():
         raise ConstraintError(f"{left.nomination_id} is still stored")
 
 

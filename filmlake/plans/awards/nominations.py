@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import declared_spelling
 from filmlake.operators.constraints import reject, unscreened
-from filmlake.operators.joins import common_members, lookup, with_match, without_match
+from filmlake.operators.joins import common_members, hot_keys, lookup, with_match, without_match
+from filmlake.plans.awards.categories import FED_NAMES, rekey
 from filmlake.plans.awards.staging import award_result
 from filmlake.schema import AWARD_RESULTS, NOMINATIONS
 from filmlake.sources.scratch import materialize
@@ -14,10 +15,11 @@ from filmlake.sources.scratch import materialize
 STANDING = ["film_id", "year", "award_id", "award_result"]
 
 
-def mentions(rekeyed: DataFrame) -> DataFrame:
-    """All that the import needs of re-keyed staging: who is named in which category and how, once."""
-    named = rekeyed.where("matched AND const IS NOT NULL")
-    return named.selectExpr("event_id AS award_id", "year", "is_winner", "is_primary", "const").distinct()
+def mentions(staging: DataFrame, spellings: DataFrame) -> DataFrame:
+    """All that the import needs of cleaned staging, re-keyed: who is named in which category and how, once."""
+    needed = ["year", "is_winner", "is_primary", "const"]
+    rekeyed = rekey(staging.where("const IS NOT NULL").select("event_id", *FED_NAMES, *needed), spellings)
+    return rekeyed.where("matched").selectExpr("event_id AS award_id", *needed).distinct()
 
 
 def film_mentions(mentioned: DataFrame, details: DataFrame) -> DataFrame:
@@ -61,9 +63,11 @@ def person_candidates(
     titles = titles.where("is_primary = 'False' AND is_winner IS NOT NULL")
     contest = ["award_id", "is_winner", *(["year"] if match_year else [])]
     named = mentioned.select(*contest, "const").dropna().distinct()
-    credits = with_match(filmography.select("film_id", "person_id"), titles, "film_id").distinct()
+    credits = filmography.select("film_id", "person_id")
+    big_films, prolific = hot_keys(credits, "film_id"), hot_keys(credits, "person_id")
+    credits = with_match(credits, titles, "film_id", big_films).distinct()
     references = persons.where("imdb_reference IS NOT NULL").selectExpr("person_id", "imdb_reference AS const")
-    crews = materialize(lookup(credits, references, "person_id", "inner"), "crews")
+    crews = materialize(lookup(credits, references, "person_id", "inner", hot=prolific), "crews")
     return common_members(titles, crews, ["film_id"], named, contest, "const").select(*STANDING, "person_id")
 
 

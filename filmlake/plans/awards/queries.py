@@ -139,7 +139,7 @@ def _dry_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     cleaned = staging.normalize(awards)
     spellings = materialize(categories.resolve_spellings(cleaned, stored), "spellings")
     spellings, known = categories.with_stand_in_keys(spellings, stored)
-    return nominations.mentions(categories.rekey(cleaned, spellings)), known
+    return nominations.mentions(cleaned, spellings), known
 
 
 def _targets_and_delivery(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:

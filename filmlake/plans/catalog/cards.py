@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, salted_lookup
 from filmlake.schema import FILMOGRAPHY, FILMS, FILMS_GENRE, GENRES, PERSONS
 
 CARDS_VIEW = "film_general_info"
@@ -60,7 +60,7 @@ def genre_lists(films_genre: DataFrame, genres: DataFrame) -> DataFrame:
 def director_lists(filmography: DataFrame, persons: DataFrame, role: str = DIRECTOR_ROLE) -> DataFrame:
     """The ``directors`` of each film that has a known one."""
     names = persons.selectExpr("person_id", "name_rus AS name")
-    named = lookup(director_credits(filmography, role), names, "person_id", "inner")
+    named = salted_lookup(director_credits(filmography, role), names, "person_id", "inner")
     return _name_lists(named.withColumn("key", fold("name")), "directors")
 
 

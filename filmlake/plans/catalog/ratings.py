@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import parse
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import salted_lookup
 from filmlake.plans.inserts import quarantine
 from filmlake.schema import DETAILS, RATINGS, SCORES
 from filmlake.session import run_together
@@ -34,7 +34,7 @@ def unusable_scores(feed: DataFrame) -> DataFrame:
 
 def changed_ratings(ratings: DataFrame, details: DataFrame, feed: DataFrame) -> DataFrame:
     """The new row of each film whose scores the feed changes. A missing score overwrites nothing."""
-    fed = lookup(details.select("film_id", "imdb_reference"), latest_scores(feed), "imdb_reference", "inner")
+    fed = salted_lookup(details.select("film_id", "imdb_reference"), latest_scores(feed), "imdb_reference", "inner")
     both = fed.join(ratings.selectExpr("film_id", f"{_ALL_SCORES} AS stored"), "film_id", "left")
     merged = both.withColumns({score: F.coalesce(score, f"stored.{score}") for score in SCORES})
     return merged.where(f"stored IS DISTINCT FROM {_ALL_SCORES}").select(RATINGS.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import declared_spelling, storage_problem
 from filmlake.operators.constraints import missing_values, orphans, shared_keys
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup
 from filmlake.plans.catalog.load import DETAIL_FIELDS, FILM_FIELDS, with_title
 from filmlake.schema import RATINGS, SCORES, Field, Table
 
@@ -33,12 +33,13 @@ def missing_required(film_feed: DataFrame, revenue_feed: DataFrame) -> DataFrame
 
 def colliding_report_ids(feed: DataFrame, reports: DataFrame) -> DataFrame:
     """The insert lines whose own id is 'stored' already or 'repeated' on another line."""
-    lines = feed.where("op = 'insert' AND id IS NOT NULL").select("line_id", "id").distinct()
+    fed = feed.where("op = 'insert' AND id IS NOT NULL").select("line_id", "id")
+    lines = fed.distinct()
     claims = lines.groupBy("id").agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     # The stored ids are narrowed to the claimed ones first, so a small feed doesn't shuffle the table.
     taken = reports.join(claims, "id", "left_semi").selectExpr("id", "'stored' AS reason")
     collisions = claims.join(taken, "id", "left").where("reason IS NOT NULL OR line_count > 1")
-    found = lookup(lines, collisions.fillna({"reason": "repeated"}), "id", "inner")
+    found = lookup(lines, collisions.fillna({"reason": "repeated"}), "id", "inner", hot=hot_keys(fed, "id"))
     return found.select("line_id", "id", "reason", "line_count", "first_line_id")
 
 

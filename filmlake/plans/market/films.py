@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.dates import SEASONS, season
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup
 from filmlake.operators.ordering import exact_median, top_per_group, with_ranks
 from filmlake.plans.catalog.cards import director_credits
 from filmlake.plans.catalog.load import first_spellings, name_entries
@@ -92,8 +92,9 @@ def director_careers(
         .join(details.select("film_id", "imdb"), "film_id", "left")
         .join(film_gross(reports), "film_id", "left")
     )
+    directed = director_credits(filmography).distinct()
     careers = (
-        lookup(director_credits(filmography).distinct(), facts, "film_id", "inner")
+        lookup(directed, facts, "film_id", "inner", hot=hot_keys(filmography, "film_id"))
         .groupBy("person_id")
         .agg(
             F.count("*").alias("film_count"),

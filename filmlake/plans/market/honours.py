@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import utc_day
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup, with_match
+from filmlake.operators.joins import hot_keys, lookup, with_match
 from filmlake.plans.awards.staging import is_true
 from filmlake.sources.scratch import materialize
 
@@ -37,8 +37,8 @@ def person_tallies(nominations: DataFrame, award_categories: DataFrame) -> DataF
         )
     )
     festivals = award_categories.select(F.col("event_id").alias("award_id"), fold("event_name").alias("festival"))
-    attended = lookup(distinct, festivals, "award_id", "inner").groupBy("person_id")
-    festival_counts = attended.agg(F.count_distinct("festival").alias("festival_count"))
+    attended = lookup(distinct, festivals, "award_id", "inner", hot=hot_keys(nominations, "award_id"))
+    festival_counts = attended.groupBy("person_id").agg(F.count_distinct("festival").alias("festival_count"))
     return tallies.join(festival_counts, "person_id", "left").fillna({"festival_count": 0})
 
 
@@ -54,9 +54,10 @@ def gross_lift(awards: DataFrame, details: DataFrame, reports: DataFrame, days:
     wins = announced.dropna().distinct().join(films, "const")
     own = F.floor(F.unix_date("win_date") / days)
     periods = materialize(wins.select("film_id", "win_date", F.explode(F.sequence(own - 1, own + 1)).alias("period")))
-    dated = reports.where("date IS NOT NULL").withColumn("period", F.floor(F.unix_date("date") / days))
-    daily = with_match(dated, periods, ["film_id", "period"]).groupBy("film_id", "period", "date")
-    nearby = periods.join(daily.agg(F.sum("gross_profit").alias("gross")), ["film_id", "period"], "left")
+    dated = reports.select("film_id", "date", "gross_profit").dropna()
+    dated, key = dated.withColumn("period", F.floor(F.unix_date("date") / days)), ["film_id", "period"]
+    daily = with_match(dated, periods, key, hot_keys(dated, key)).groupBy(*key, "date")
+    nearby = periods.join(daily.agg(F.sum("gross_profit").alias("gross")), key, "left")
     totals = nearby.groupBy("film_id", "win_date").agg(
         F.expr(f"sum(if(datediff(win_date, date) BETWEEN 1 AND {days}, gross, 0)) AS gross_before"),
         F.expr(f"sum(if(datediff(date, win_date) BETWEEN 0 AND {days - 1}, gross, 0)) AS gross_after"),

@@ -5,7 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup
 from filmlake.plans.market.honours import is_win
 from filmlake.plans.models.fitting import QUALITY, SCORE_FEATURES, classify, regress
 from filmlake.schema import SCORES
@@ -24,14 +24,18 @@ def predict_winners(nominations: DataFrame, details: DataFrame, from_year: int)
     """
     contest = ["award_id", "year"]
     scores = details.selectExpr("film_id", *SCORES, f"{QUALITY} AS quality")
-    entries = lookup(nominations.select(*contest, "film_id").distinct(), scores, "film_id")
+
+    def joined(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        return lookup(rows, other, on, hot=hot_keys(nominations, on))
+
+    entries = materialize(joined(nominations.select(*contest, "film_id").distinct(), scores, ["film_id"]), "entries")
     fields = entries.groupBy(contest).agg(
         F.count("*").alias("rivals"), F.avg("quality").alias("field_quality"), F.max("quality").alias("best_quality")
     )
     attention = entries.groupBy("film_id", "year").agg(F.count("*").alias("contests"))
-    entries = lookup(lookup(entries, fields, contest), attention, ["film_id", "year"])
+    entries = joined(joined(entries, fields, contest), attention, ["film_id", "year"])
     decided = nominations.where("lower(award_result) IN ('winner', 'nominee')").withColumn("won", is_win())
-    rows = lookup(decided, entries, [*contest, "film_id"]).withColumns(
+    rows = joined(decided, entries, [*contest, "film_id"]).withColumns(
         {"label": F.col("won").cast("double"), "training": F.col("year") < from_year}
     )
     features = (*SCORE_FEATURES, "quality - field_quality", "quality - best_quality", "ln(rivals)", "ln(contests)")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.graph import connected_components, distances
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.operators.similarity import overlapping_sets
 from filmlake.sources.scratch import materialize
 
@@ -23,9 +23,10 @@ def frequent_collaborators(filmography: DataFrame, films: DataFrame, min_films:
     """Every pair of people who share at least ``min_films`` of the catalogue's films."""
     years = films.selectExpr("film_id AS item", "year")
     credits = distinct_credits(filmography).selectExpr("person_id AS set_id", "film_id AS item")
-    shared = overlapping_sets(lookup(credits, years, "item", "left_semi"), min_films)
+    big_films = hot_keys(filmography, "film_id")
+    shared = overlapping_sets(lookup(credits, years, "item", "left_semi", hot=big_films), min_films)
     return (
-        lookup(shared, years, "item", "inner")
+        lookup(shared, years, "item", "inner", hot=big_films)
         .groupBy(F.col("set_a").alias("person_a"), F.col("set_b").alias("person_b"))
         .agg(F.count("*").alias("shared_films"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
         .where(F.col("shared_films") >= min_films)
@@ -47,7 +48,7 @@ def circles(filmography: DataFrame) -> DataFrame:
     """Each credited person's circle: everyone to whom a chain of shared films leads."""
     # Linking each person to one member of the crew connects the crew as well as all pairs would.
     anchors = filmography.groupBy("film_id").agg(F.min("person_id").alias("b"))
-    links = lookup(filmography.selectExpr("film_id", "person_id AS a"), anchors, "film_id", "inner")
+    links = salted_lookup(filmography.selectExpr("film_id", "person_id AS a"), anchors, "film_id", "inner")
     components = connected_components(links.select("a", "b").distinct())
     return components.selectExpr("vertex AS person_id", "component AS component_id", "size AS component_size")
 
@@ -66,11 +67,13 @@ def influence(filmography: DataFrame, steps: int = 10, damping: float = 0.85) ->
     # The scores average 1 while they flow and are scaled to a sum of 1 at the end.
     scores = credits.groupBy("person_id").agg(F.count("*").alias("film_count"), F.lit(1.0).alias("score"))
     people = scores.count()
+    prolific, big_films = hot_keys(credits, "person_id"), hot_keys(credits, "film_id")
     for step in range(1, steps + 1):
-        sent = lookup(credits, scores.selectExpr("person_id", "score / film_count AS part"), "person_id", "inner")
+        parts = scores.selectExpr("person_id", "score / film_count AS part")
+        sent = lookup(credits, parts, "person_id", "inner", hot=prolific)
         returned = sent.groupBy("film_id").agg(F.avg("part").alias("part"))
         scores = (
-            lookup(credits, returned, "film_id", "inner")
+            lookup(credits, returned, "film_id", "inner", hot=big_films)
             .groupBy("person_id")
             .agg(F.count("*").alias("film_count"), (F.sum("part") * damping + (1 - damping)).alias("score"))
         )
@@ -84,5 +87,5 @@ def collaborator_counts(filmography: DataFrame) -> DataFrame:
     credits = distinct_credits(filmography)
     crews = credits.groupBy("film_id").agg(F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("crew"))
     others = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("crew")) - 1, F.lit(0))
-    with_crews = lookup(credits, crews, "film_id", "inner").groupBy("person_id")
+    with_crews = lookup(credits, crews, "film_id", "inner", hot=hot_keys(filmography, "film_id")).groupBy("person_id")
     return with_crews.agg(F.count("*").alias("film_count"), others.alias("collaborator_estimate"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.sources.scratch import materialize
 
 # The scores are written out and rescaled this often. In between, Spark reuses the shuffled picks.
@@ -19,14 +19,15 @@ def prestige(nominations: DataFrame, award_categories: DataFrame, steps: int = 1
     are rescaled on the way.
     """
     categories = award_categories.withColumn("festival", fold("event_name")).withColumnRenamed("event_id", "award_id")
-    picks = lookup(nominations, categories, "award_id", "inner").select("festival", "film_id").distinct()
-    picks = materialize(picks, "picks")
+    picks = salted_lookup(nominations.select("award_id", "film_id"), categories, "award_id", "inner")
+    picks = materialize(picks.select("festival", "film_id").distinct(), "picks")
+    big_festivals, favourites = hot_keys(picks, "festival"), hot_keys(picks, "film_id")
     scores = picks.groupBy("festival").agg(F.count("*").alias("film_count"), F.lit(1.0).alias("prestige"))
     for step in range(1, steps + 1):
-        backed = lookup(picks, scores.drop("film_count"), "festival", "inner")
+        backed = lookup(picks, scores.drop("film_count"), "festival", "inner", hot=big_festivals)
         acclaim = backed.groupBy("film_id").agg(F.sum("prestige").alias("acclaim"))
         scores = (
-            lookup(picks, acclaim, "film_id", "inner")
+            lookup(picks, acclaim, "film_id", "inner", hot=favourites)
             .groupBy("festival")
             .agg(F.count("*").alias("film_count"), F.avg("acclaim").alias("prestige"))
         )

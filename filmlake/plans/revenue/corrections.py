@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.constraints import reject, screen
-from filmlake.operators.joins import lookup, with_match
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup, with_match
 from filmlake.operators.ordering import top_per_group
 from filmlake.plans.inserts import quarantine, with_record
 from filmlake.plans.revenue.ingest import with_weekday
@@ -21,7 +21,8 @@ def screen_corrections(feed: DataFrame, reports: DataFrame) -> DataFrame:
     updates = feed.where("op = 'update'")
     lines = screen(updates.distinct(), REVENUE_REPORTS.pick("id", *CORRECTED))
     # Narrowing the table to the named ids first lets a small feed be matched without shuffling it.
-    matched = lookup(lines, with_match(reports, updates, "id").selectExpr("id", "struct(*) AS stored"), "id")
+    stored = with_match(reports, updates, "id").selectExpr("id", "struct(*) AS stored")
+    matched = lookup(lines, stored, "id", hot=hot_keys(updates, "id"))
     screened = with_record(with_weekday(reject(matched, {"unknown id": F.col("stored").isNull()})))
     return screened.select(
         "line_id", "received_at", "id", F.struct(*CORRECTED).alias("values"), "stored", "reason", "record"
@@ -47,7 +48,7 @@ def corrected_reports(screened: DataFrame) -> DataFrame:
         )
     )
     final = (
-        lookup(lines.select("id", "line_id", "received_at"), outcomes, "id", "inner")
+        salted_lookup(lines.select("id", "line_id", "received_at"), outcomes, "id", "inner")
         .where("last_other_line IS NULL OR line_id > last_other_line")
         .groupBy(outcomes.columns)
         .agg(F.min_by("received_at", "line_id").alias("changed_at"))

@@ -18,6 +18,8 @@ SEASONAL_VIEW = "seasonal_gross"
 RUN = ["film_id", "country"]
 SERIES = [*RUN, "year"]
 MONTH = [*SERIES, "month"]
+# What the monthly figures need of a report.
+COUNTED = [*SERIES, "week", "gross_profit", "gross_up_to_date"]
 
 # The seasonal report's columns, by their distance from the report year.
 YEAR_COLUMNS = {4: "years_ago_4", 3: "years_ago_3", 2: "years_ago_2", 1: "years_ago_1", 0: "current_year"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import monday_week, weekday_name
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
-from filmlake.operators.joins import with_match
+from filmlake.operators.joins import hot_keys, with_match
 from filmlake.plans.inserts import insert_screened
 from filmlake.schema import FEED_LINEAGE, FILMS, REVENUE_REPORTS
 from filmlake.sources.scratch import materialize
@@ -53,7 +53,8 @@ def screen_reports(feed: DataFrame, reports: DataFrame, films: DataFrame, keep_i
     recent = reports.select("line_id").where(F.col("line_id") >= feed.agg(F.min("line_id")).scalar())
     loaded = materialize(with_match(recent, feed, "line_id"), "loaded")
     lines = complete_lines(feed).join(loaded, "line_id", "left_anti")
-    screened = reject_unknown(screen(lines, _CHECKED), REVENUE_REPORTS.field("film_id"), films)
+    film = REVENUE_REPORTS.field("film_id")
+    screened = reject_unknown(screen(lines, _CHECKED), film, films, hot_keys(feed, film.name))
     if keep_ids:
         return reject_duplicates(screened, reports, REVENUE_REPORTS.pick("id"), ["line_id"])
     return screened.drop("id")

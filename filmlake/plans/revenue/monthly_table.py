@@ -7,8 +7,8 @@ therefore recomputes the series that new or corrected reports touch and writes t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup, with_match
-from filmlake.plans.revenue.gross import MONTH, SERIES, by_market, monthly_totals, with_monthly_gross
+from filmlake.operators.joins import lookup, salted_lookup, with_match
+from filmlake.plans.revenue.gross import COUNTED, MONTH, SERIES, by_market, monthly_totals, with_monthly_gross
 from filmlake.schema import REVENUE_REPORTS, Field, Table
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def touched_series(warehouse: Warehouse, *loads: str) -> DataFrame:
 def refresh(warehouse: Warehouse, series: DataFrame, load: str | None = None) -> DataFrame:
     """Recompute the distinct ``series`` from the reports, and return the months whose gross moved."""
     series = materialize(series, "series")
-    reports = lookup(by_market(warehouse.read(REVENUE_REPORTS)), series, SERIES, "left_semi")
+    reports = salted_lookup(by_market(warehouse.read(REVENUE_REPORTS)).select(COUNTED), series, SERIES, "left_semi")
     before = lookup(warehouse.read(MONTHLY_TABLE, before=load), series, SERIES, "left_semi")
     changes = materialize(_changes(before, with_monthly_gross(monthly_totals(reports))), "months")
     _merge(warehouse, changes, load)

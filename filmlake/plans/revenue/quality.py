@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import monday_week, timestamp, week_tuesday, weekday_name
 from filmlake.operators.changes import update_where
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import salted_lookup
 from filmlake.plans.revenue.gross import by_market
 from filmlake.schema import REVENUE_REPORTS
 from filmlake.sources.scratch import materialize
@@ -37,13 +37,13 @@ def superseded_reports(reports: DataFrame) -> DataFrame:
     The latest has the newest ``updated_at``, null being oldest, and among those the highest id.
     Counting hashes first narrows the table to the few suspects, and only these are compared.
     """
-    hashed = by_market(reports).withColumn("hash", F.xxhash64(*_SAME_REPORT))
-    suspects = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "suspects")
     version = F.struct("updated_at", "id", "gross_profit", "gross_up_to_date").alias("version")
-    versions = materialize(lookup(hashed, suspects, "hash", "left_semi").select(*_SAME_REPORT, version), "versions")
+    hashed = by_market(reports).select(*_SAME_REPORT, version, F.xxhash64(*_SAME_REPORT).alias("hash"))
+    suspects = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "suspects")
+    versions = materialize(salted_lookup(hashed, suspects, "hash", "left_semi").drop("hash"), "versions")
     latest = versions.groupBy(_SAME_REPORT).agg(F.max("version").alias("kept"), F.count("*").alias("versions"))
     return (
-        lookup(versions, latest.where("versions > 1"), _SAME_REPORT, "inner", match_nulls=True)
+        salted_lookup(versions, latest.where("versions > 1"), _SAME_REPORT, "inner", match_nulls=True)
         .where("version.id <> kept.id")
         .selectExpr(
             "version.id AS id",

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filmlake.operators.joins import lookup, with_match
+from filmlake.operators.joins import hot_keys, salted_lookup, with_match
 from filmlake.plans.revenue.gross import RUN, by_market
 from filmlake.plans.revenue.quality import LATE_AFTER_DAYS
 from filmlake.schema import REVENUE_REPORTS, Field, Table
+from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming.runner import start
 
@@ -59,7 +60,7 @@ def below_earlier_total(totals: DataFrame) -> DataFrame:
     earlier_days = Window.partitionBy(RUN).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     days = totals.groupBy(*RUN, "date").agg(F.max("gross_up_to_date").alias("peak"))
     peaks = days.withColumn("peak", F.max("peak").over(earlier_days))
-    return lookup(totals, peaks, [*RUN, "date"], "inner").where("gross_up_to_date < peak").drop("peak")
+    return salted_lookup(totals, peaks, [*RUN, "date"], "inner").where("gross_up_to_date < peak").drop("peak")
 
 
 def raise_alerts(warehouse: Warehouse, batch: DataFrame, load: str) -> DataFrame:
@@ -69,7 +70,8 @@ def raise_alerts(warehouse: Warehouse, batch: DataFrame, load: str) -> DataFrame
     """
     lines = by_market(batch.where("op = 'insert'")).select(SEEN_TOTALS.columns).dropna().distinct()
     added = warehouse.append(SEEN_TOTALS, lines.join(warehouse.read(SEEN_TOTALS), "line_id", "left_anti"), load)
-    alerts = below_earlier_total(with_match(warehouse.read(SEEN_TOTALS), added, RUN))
+    seen = warehouse.read(SEEN_TOTALS)
+    alerts = below_earlier_total(materialize(with_match(seen, added, RUN, hot_keys(seen, RUN)), "totals"))
     return warehouse.append(TOTAL_ALERTS, alerts.join(warehouse.read(TOTAL_ALERTS), "line_id", "left_anti"), load)
 
 

@@ -5,14 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.plans.revenue import monthly_table
 from filmlake.plans.revenue.corrections import correct_reports
+from filmlake.plans.revenue.gross import COUNTED
 from filmlake.plans.revenue.ingest import ingest_reports
 from filmlake.schema import REVENUE_REPORTS
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming.runner import start
 
-_COUNTED = ["film_id", "country", "year", "week", "gross_profit", "gross_up_to_date"]
-
 
 def start_ingest(warehouse: Warehouse, feed: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append new reports as they arrive, under ids of our own.
@@ -48,7 +47,7 @@ def start_monthly_gross(
     """
     if not warehouse.current_writes(monthly_table.MONTHLY_TABLE):
         monthly_table.build(warehouse, warehouse.read(REVENUE_REPORTS))
-    lines = feed.where("op = 'insert'").select("line_id", *_COUNTED).dropna().dropDuplicates(["line_id"])
+    lines = feed.where("op = 'insert'").select("line_id", *COUNTED).dropna().dropDuplicates(["line_id"])
 
     def add(batch: DataFrame, load: str) -> None:
         # Writing the batch out runs its state update exactly once, also when the load is a replay.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.changes import delete_where, to_table, update_from, update_where
 from filmlake.operators.graph import connected_components, distances
-from filmlake.operators.joins import common_members, lookup, with_match, without_match
+from filmlake.operators.joins import common_members, hot_keys, lookup, salted_lookup, with_match, without_match
 from filmlake.operators.ordering import exact_median, with_position, with_ranks
 from filmlake.operators.similarity import minhash_signatures, overlapping_sets, signature_matches
 from filmlake.operators.substrings import occurrences
@@ -34,6 +34,25 @@ def test_a_null_key_matches_only_on_request(spark):
     assert rows(without_match(facts, names, "key")) == [(None,), (2,)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_salting_changes_no_result(spark, configure, how, match_nulls):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(0, 3000, 1, 4).selectExpr("CASE id % 4 WHEN 0 THEN id WHEN 1 THEN 0 WHEN 2 THEN 7 END AS key")
+    names = frame(spark, "key int, name string", [(0, "hot"), (0, "hot too"), (8, "cold"), (None, "none")])
+    assert len(hot_keys(facts, "key")) == 3
+    salted, plain = (join(facts, names, "key", how, match_nulls) for join in (salted_lookup, lookup))
+    assert rows(salted) == rows(plain)
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure, many_partitions):
+    facts = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    assert hot_keys(facts, "key") == []
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    joined = salted_lookup(facts, spark.range(30_000).selectExpr("id AS key", "-id AS value"), "key")
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()) < 7500
+
+
 def test_updates_read_old_values_and_a_null_condition_changes_nothing(spark):
     table = frame(spark, "a int, b int", [(1, 2), (5, 6), (None, 7)])
     small = F.col("a") < 3
