@@ -87,7 +87,7 @@ def reject_duplicates(
     claimants = keyed if rejected_claim else keyed.where("reason IS NULL")
     by_key = claimants.dropna(subset=[field.name for field in key]).groupBy(names)
     claims = materialize(by_key.agg(F.min(order).alias("_first"), F.count("*").alias("_claims")), "claims")
-    held = lookup(_with_comparable_key(stored, key)[0].select(names), claims.select(names), names, "left_semi")
+    held = salted_lookup(_with_comparable_key(stored, key)[0].select(names), claims.select(names), names, "left_semi")
     contested = (
         claims.where("_claims > 1")
         .unionByName(held, allowMissingColumns=True)
@@ -95,7 +95,7 @@ def reject_duplicates(
         .agg(F.min("_first").alias("_first"), F.expr("bool_or(_claims IS NULL) AS _held"))
     )
     taken = F.col("_held") | (order > F.col("_first"))
-    marked = lookup(keyed, materialize(contested, "contested"), names, match_nulls=True)
+    marked = salted_lookup(keyed, materialize(contested, "contested"), names, match_nulls=True)
     return reject(marked, {"duplicate": taken}).drop(*names, "_first", "_held")
 
 

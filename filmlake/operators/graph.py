@@ -6,7 +6,6 @@ any number of them.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -41,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _follow(_follow(edges, "a", moves[-1], hubs), "b", moves[-1], hubs)
     if moves:
         # Composing from the last and smallest step backwards touches each step's rows once.
-        all_moves = reduce(lambda later, step: _follow(step, "target", later), reversed(moves))
+        all_moves = moves.pop()
+        for step in reversed(moves):
+            all_moves = _follow(step, "target", all_moves, hot_keys(step, "target"))
         labels = materialize(_follow(labels, "label", all_moves), "labels")
     components = labels.groupBy("label").agg(F.min("vertex").alias("component"), F.count("*").alias("size"))
     return salted_lookup(labels, components, "label", "inner").drop("label")

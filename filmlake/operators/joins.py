@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
-# A key is hot if it has one row in this many, so there are never more hot keys than this.
+# A key is hot if it would fill a shuffle partition alone, counting no more partitions than this.
 MOST_HOT_KEYS = 200
 # Hot keys are looked for in about this much of a table.
 _SAMPLE_BYTES = 4 * 2**20
@@ -30,13 +30,14 @@ def hot_keys(table: DataFrame, on: Keys) -> list[int]:
     steers where rows go: a join gives the same result with any list.
     """
     size = _input_bytes(table)
-    if size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if size <= _broadcast_limit(table):
         return []
     sample = table.sample(min(1.0, _SAMPLE_BYTES / max(size, 1)), seed=0).select(F.xxhash64(*_names(on)).alias("key"))
     # The grand total comes first, as the row without a key.
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
     total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * MOST_HOT_KEYS >= total]
+    partitions = min(_shuffle_partitions(table), MOST_HOT_KEYS)
+    return [key for key, count in counts.items() if count * partitions >= total]
 
 
 def lookup(
@@ -60,8 +61,9 @@ def lookup(
 def salted_lookup(
     rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """``lookup`` for rows that come straight from storage, and so are cheap to search for hot keys."""
-    return lookup(rows, other, on, how, match_nulls, hot_keys(rows, on))
+    """``lookup`` that first reads ``rows`` for hot keys, unless ``other`` is small enough to broadcast."""
+    hot = hot_keys(rows, on) if _input_bytes(other) > _broadcast_limit(other) else []
+    return lookup(rows, other, on, how, match_nulls, hot)
 
 
 def with_match(rows: DataFrame, other: DataFrame, on: Keys, hot: Sequence[int] = ()) -> DataFrame:
@@ -75,14 +77,23 @@ def without_match(rows: DataFrame, other: DataFrame, on: Keys, hot: Sequence[int
 
 
 def common_members(
-    pairs: DataFrame, left: DataFrame, left_on: Sequence[str], right: DataFrame, right_on: Sequence[str], member: str
+    pairs: DataFrame,
+    left: DataFrame,
+    left_on: Sequence[str],
+    right: DataFrame,
+    right_on: Sequence[str],
+    member: str,
+    small_group: int = 1000,
 ) -> DataFrame:
     """For each row of ``pairs``, the ``member`` values that its left and its right group share.
 
-    This is a cyclic three-way join. In a fixed order it would multiply every pair by one of its
-    groups, however large. Here each pair walks whichever group is smaller and probes the other.
-    ``right`` must be distinct; further columns of ``left`` come along. All three are read several times.
+    This is a cyclic three-way join. In a fixed order it multiplies every pair by one of its groups,
+    which will do only while all left groups are small. Otherwise each pair walks whichever of its
+    groups is smaller and probes the other. ``right`` must be distinct; further columns of ``left``
+    come along. All three are read several times.
     """
+    if left.groupBy(*left_on).count().where(F.col("count") > small_group).isEmpty():
+        return salted_lookup(pairs, left, left_on, "inner").join(right, [*right_on, member])
 
     def with_size(rows: DataFrame, groups: DataFrame, on: Sequence[str], name: str) -> DataFrame:
         return lookup(rows, groups.groupBy(*on).agg(F.count("*").alias(name)), on, "inner", hot=hot_keys(pairs, on))
@@ -111,7 +122,7 @@ def _salted(rows: DataFrame, other: DataFrame, keys: list[str], hot: Sequence[in
     own_salt = f"pmod(xxhash64(*, spark_partition_id()), {salts})"
     return (
         rows.withColumn("_salt", F.expr(f"if({is_hot}, {own_salt}, 0)")),
-        other.withColumn("_salt", F.expr(f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))")),
+        other.withColumn("_salt", F.expr(f"explode(if({is_hot}, sequence(0L, {salts - 1}L), array(0L)))")),
     )
 
 
@@ -121,6 +132,10 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

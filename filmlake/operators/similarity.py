@@ -106,7 +106,7 @@ def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     """The items that sets of ``min_size`` have in common, by set and rarity, with ``size`` and ``position``."""
     members = materialize(members, "members")
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
     eligible = salted_lookup(members, sizes, "set_id", "inner")
-    frequencies = eligible.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
     common = lookup(eligible, frequencies, "item", "inner", hot=hot_keys(members, "item"))
     return with_position(common, ["set_id", "frequency", "item"])

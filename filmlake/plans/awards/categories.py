@@ -4,6 +4,8 @@ A category is its three names, ignoring case and accents. The feed is reduced to
 spellings before any name is folded, so the cost of comparing follows the categories, not the rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +65,9 @@ def rekey(staging: DataFrame, spellings: DataFrame) -> DataFrame:
     return update_from(with_festival(staging), keys, FED_NAMES, {"event_id": "category_id"})
 
 
-def with_category_names(nominations: DataFrame, categories: DataFrame) -> DataFrame:
+def with_category_names(nominations: DataFrame, categories: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Spell out ``award_id`` as the category's three names, in its place among the columns."""
-    named = lookup(nominations, categories.selectExpr("event_id AS award_id", *NAMES), "award_id", "inner")
+    named = lookup(nominations, categories.selectExpr("event_id AS award_id", *NAMES), "award_id", "inner", hot=hot)
     place = nominations.columns.index("award_id")
     return named.select(*nominations.columns[:place], *NAMES, *nominations.columns[place + 1 :])
 

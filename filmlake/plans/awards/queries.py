@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.operators.joins import hot_keys
 from filmlake.plans.awards import categories, load, nominations, staging
 from filmlake.schema import AWARD_CATEGORIES, AWARDS, NOMINATIONS
 from filmlake.session import run_together
@@ -100,7 +101,7 @@ def person_nominations(spark: SparkSession, folder: str, match_year: bool = Fals
     mentioned = materialize(mentioned, "mentions")
     titles = materialize(nominations.open_titles(mentioned, details, stored), "titles")
     people = nominations.person_candidates(titles, mentioned, credits, persons, match_year)
-    return categories.with_category_names(people, known)
+    return categories.with_category_names(people, known, hot_keys(titles, "award_id"))
 
 
 def person_nominations_same_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +153,8 @@ def _targets_and_delivery(spark: SparkSession, folder: str) -> tuple[Warehouse,
 
 
 def _named(warehouse: Warehouse, added: DataFrame, *keys: str) -> DataFrame:
-    return categories.with_category_names(added.select(*load.NOMINATION, *keys), warehouse.read(AWARD_CATEGORIES))
+    listed = added.select(*load.NOMINATION, *keys)
+    return categories.with_category_names(listed, warehouse.read(AWARD_CATEGORIES), hot_keys(added, "award_id"))
 
 
 def _target_sizes(warehouse: Warehouse, stage: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup, salted_lookup
+from filmlake.operators.joins import salted_lookup
 from filmlake.schema import FILMOGRAPHY, FILMS, FILMS_GENRE, GENRES, PERSONS
 
 CARDS_VIEW = "film_general_info"
@@ -54,7 +54,7 @@ def director_credits(filmography: DataFrame, role: str = DIRECTOR_ROLE) -> DataF
 def genre_lists(films_genre: DataFrame, genres: DataFrame) -> DataFrame:
     """The ``genres`` of each film that has a named one."""
     names = genres.where("name IS NOT NULL").select(F.col("id").alias("genre_id"), "name", fold("name").alias("key"))
-    return _name_lists(lookup(films_genre, names, "genre_id", "inner"), "genres")
+    return _name_lists(salted_lookup(films_genre, names, "genre_id", "inner"), "genres")
 
 
 def director_lists(filmography: DataFrame, persons: DataFrame, role: str = DIRECTOR_ROLE) -> DataFrame:

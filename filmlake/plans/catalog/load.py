@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filmlake import schema
 from filmlake.functions.text import fold
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
-from filmlake.operators.joins import lookup, without_match
+from filmlake.operators.joins import lookup, salted_lookup, without_match
 from filmlake.plans.catalog.ratings import refresh_ratings
 from filmlake.plans.inserts import insert_new, insert_screened
 from filmlake.schema import Table
@@ -141,4 +141,4 @@ def _keyed_names(warehouse: Warehouse, table: Table, entries: DataFrame, load: s
         return warehouse.read(table).groupBy(fold("name").alias("name_key")).agg(F.min(table.key).alias(table.key))
 
     insert_new(warehouse, table, first_spellings(entries).join(known_names(), "name_key", "left_anti"), ENTRY, load)
-    return lookup(entries, known_names(), "name_key", "inner")
+    return salted_lookup(entries, known_names(), "name_key", "inner")

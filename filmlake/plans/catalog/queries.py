@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schema
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, salted_lookup
 from filmlake.plans.awards.staging import unknown_titles
 from filmlake.plans.catalog import cards, duplicates, keys, load, ratings, search
 from filmlake.sources.inputs import EXPORTED_TABLES, read_input, read_inputs
@@ -109,7 +109,7 @@ def load_genre_links(spark: SparkSession, folder: str) -> DataFrame:
     links = load.insert_genre_links(warehouse, film_lines, _LOAD)
     stored = warehouse.read(schema.GENRES, before=_LOAD).selectExpr("id", "name", "false")
     added = warehouse.written(schema.GENRES, _LOAD).selectExpr("id", "name", "true")
-    return lookup(links, stored.union(added).toDF("genre_id", "genre_name", "is_new"), "genre_id", "inner")
+    return salted_lookup(links, stored.union(added).toDF("genre_id", "genre_name", "is_new"), "genre_id", "inner")
 
 
 def load_persons(spark: SparkSession, folder: str) -> DataFrame:

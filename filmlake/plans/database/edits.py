@@ -14,6 +14,7 @@ from filmlake import schema
 from filmlake.functions.dates import timestamp
 from filmlake.operators.changes import delete_where
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
+from filmlake.operators.joins import hot_keys
 from filmlake.operators.ordering import with_surrogate
 from filmlake.plans.awards.categories import with_category
 from filmlake.plans.catalog.keys import restrict_delete
@@ -119,7 +120,7 @@ def _checked(
     screened = screen(rows, fields)
     for field in fields:
         if field.references:
-            screened = reject_unknown(screened, field, warehouse.read(field.references))
+            screened = reject_unknown(screened, field, warehouse.read(field.references), hot_keys(rows, field.name))
     for key in filter(None, unique_keys):
         screened = reject_duplicates(screened, others, table.pick(*key), [_ROW])
     return with_weekday(screened) if table is schema.REVENUE_REPORTS else screened

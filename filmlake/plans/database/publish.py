@@ -94,6 +94,8 @@ def _create_table(warehouse: Warehouse, database: str, table: schema.Table) -> N
     writes = warehouse.current_writes(table)
     partitions = " ".join(f"PARTITION (write_no = {write.number}) LOCATION {_text(write.path)}" for write in writes)
     warehouse.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+    # Without its size, Spark would take even the smallest table for too large to broadcast.
+    warehouse.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
 
 
 def _text(value: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import hot_keys, lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.plans.market.honours import is_win
 from filmlake.plans.models.fitting import QUALITY, SCORE_FEATURES, classify, regress
 from filmlake.schema import SCORES
@@ -71,7 +71,7 @@ def suggest_genres(
     in all, shared among its genres.
     """
     links = films_genre.select("film_id", "genre_id").distinct()
-    known = lookup(links, genres.selectExpr("id AS genre_id"), "genre_id", "left_semi")
+    known = salted_lookup(links, genres.selectExpr("id AS genre_id"), "genre_id", "left_semi")
     # Like every list of genres below, these are no longer than the table of genres.
     labels = known.groupBy("film_id").agg(F.collect_list("genre_id").alias("labels"))
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "description", "logline")), F.lit(r"[\p{L}\p{N}]+"), 0)

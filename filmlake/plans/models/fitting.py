@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import salted_lookup
 
 # A little ridge keeps features that repeat one another from making the fit unstable.
 _RIDGE = 0.001
@@ -37,7 +37,7 @@ def with_group_effect(rows: DataFrame, group: str, name: str) -> DataFrame:
     training = rows.where("training")
     average = training.agg(F.avg("label")).first()[0] or 0.0
     effect = F.sum(F.col("label") - average) / (F.count("*") + _PRIOR_ROWS)
-    return lookup(rows, training.groupBy(group).agg(effect.alias(name)), group).fillna({name: 0.0})
+    return salted_lookup(rows, training.groupBy(group).agg(effect.alias(name)), group).fillna({name: 0.0})
 
 
 def regress(rows: DataFrame, features: Sequence[str], fallback: float) -> DataFrame:

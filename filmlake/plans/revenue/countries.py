@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.text import fold
 from filmlake.operators.changes import update_from
 from filmlake.operators.graph import connected_components
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, salted_lookup
 from filmlake.sources.scratch import materialize
 
 # Well-known other names of countries that neither spelling nor initials give away.
@@ -54,7 +54,7 @@ def unify_names(
         names.selectExpr("name AS a", "name AS b")
         .union(_alias_links(names, ALIASES if aliases is None else aliases))
         .union(_abbreviation_links(spellings))
-        .union(_series_links(lookup(takings, spellings.select("country", "name"), "country", "inner")))
+        .union(_series_links(salted_lookup(takings, spellings.select("country", "name"), "country", "inner")))
     )
     groups = connected_components(links).withColumnRenamed("vertex", "name")
     grouped = lookup(spellings, groups, "name", "inner")

@@ -6,7 +6,7 @@ import pytest
 
 from filmlake.plans.awards.categories import NAMES, insert_categories, with_category_names
 from filmlake.plans.awards.load import delete_nominations, import_awards, preview
-from filmlake.schema import AWARD_CATEGORIES, AWARDS, NOMINATIONS, QUARANTINE
+from filmlake.schema import AWARD_CATEGORIES, AWARDS, FILMOGRAPHY, NOMINATIONS, PERSONS, QUARANTINE
 from filmlake.sources.warehouse import Warehouse
 from tests.support import frame, rows
 
@@ -64,6 +64,15 @@ def test_import_repeat_delete_and_reload(spark, targets):
     assert targets.read(AWARD_CATEGORIES).count() == 4
 
 
+def test_a_film_with_a_huge_crew_gets_the_same_nominees(spark, targets):
+    extras = spark.range(10, 3000).selectExpr(
+        "id", "'ff00000001' AS film_id", "'pp' || id AS person_id", "'nm' || id AS imdb_reference"
+    )
+    targets.append(PERSONS, extras)
+    targets.append(FILMOGRAPHY, extras)
+    assert named(targets, import_awards(targets, batch(spark, FEED))) == IMPORTED
+
+
 def test_matching_the_year_leaves_out_a_person_named_in_another(spark, targets):
     assert named(targets, import_awards(targets, batch(spark, FEED), match_year=True)) == IMPORTED[1:]
 

@@ -36,7 +36,7 @@ def test_a_null_key_matches_only_on_request(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
-def test_salting_changes_no_result(spark, configure, how, match_nulls):
+def test_salting_changes_no_result(spark, configure, many_partitions, how, match_nulls):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     facts = spark.range(0, 3000, 1, 4).selectExpr("CASE id % 4 WHEN 0 THEN id WHEN 1 THEN 0 WHEN 2 THEN 7 END AS key")
     names = frame(spark, "key int, name string", [(0, "hot"), (0, "hot too"), (8, "cold"), (None, "none")])
@@ -90,16 +90,26 @@ def test_ranks_and_medians_of_groups_that_span_partitions(spark, many_partitions
     assert rows(exact_median(table, ["team"], "value", ["key"], size=F.count("*"))) == medians
 
 
-def test_common_members_equal_the_three_way_join(spark):
+@pytest.mark.parametrize("small_group", [3, 1000])
+def test_common_members_equal_the_three_way_join(spark, small_group):
     rng = random.Random(0)
     pairs = {(rng.randint(0, 9), rng.randint(0, 9)) for _ in range(50)}
     left, right = ({(group, member) for group in range(9) for member in rng.sample(range(20), group * 2)} for _ in "lr")
     lefts, rights = frame(spark, "a int, m int", left), frame(spark, "b int, m int", right)
-    found = common_members(frame(spark, "a int, b int", pairs), lefts, ["a"], rights, ["b"], "m")
+    found = common_members(frame(spark, "a int, b int", pairs), lefts, ["a"], rights, ["b"], "m", small_group)
     expected = [(a, b, m) for a, b in pairs for m in range(20) if (a, m) in left and (b, m) in right]
     assert rows(found, "a", "b", "m") == sorted(expected)
 
 
+def test_huge_groups_on_either_side_are_probed_and_not_walked(spark):
+    # In either fixed order, this join would pass through ten billion rows.
+    size = 100_000
+    pairs = spark.range(1, size).selectExpr("inline(array(struct(0L AS a, id AS b), struct(id AS a, 0L AS b)))")
+    members = spark.range(1, size).selectExpr("explode(array(0, id))", "id")
+    found = common_members(pairs, members.toDF("a", "m"), ["a"], members.toDF("b", "m"), ["b"], "m")
+    assert found.count() == 2 * (size - 1)
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = random.Random(0).sample(range(1000, 3000), 2000)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 500)), (7, 7), (8, 9), (9, 8), (8, 9)]
