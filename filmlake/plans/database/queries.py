@@ -10,21 +10,19 @@ from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize, scratch_path
 from filmlake.sources.warehouse import Warehouse
 
-# Each trial drops this database, so results are read out before they are returned.
-TRIAL_DATABASE = "filmlake_trial"
 
-
-def create_database(spark: SparkSession, folder: str) -> DataFrame:
+def create_database(spark: SparkSession, folder: str, database: str = "filmlake_trial") -> DataFrame:
     """Recreate the database from the stored tables, and count every table and view by name."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     build.create_tables(warehouse, folder)
-    publish.publish(warehouse, TRIAL_DATABASE, REPORT_YEAR)
-    return materialize(publish.inventory(spark, TRIAL_DATABASE), "inventory")
+    publish.publish(warehouse, database, REPORT_YEAR)
+    # Read out now, because the next run drops the database.
+    return materialize(publish.inventory(spark, database), "inventory")
 
 
 def run_all_loads(spark: SparkSession, folder: str, report_year: int | None = REPORT_YEAR) -> DataFrame:
     """Build the database, load all three feeds and return the seasonal report."""
-    report = build.run_all_loads(spark, folder, scratch_path(spark, "warehouse"), report_year, TRIAL_DATABASE)
+    report = build.run_all_loads(spark, folder, scratch_path(spark, "warehouse"), report_year, "filmlake_loaded")
     return materialize(report, "report")
 
 

@@ -13,7 +13,7 @@ from filmlake.sources.scratch import materialize
 
 # Words are hashed into this many slots, which bounds the genre model whatever the vocabulary.
 _WORD_SLOTS = 2**15
-_WORD_SMOOTHING = 0.1
+_WORD_SMOOTHING = 0.3
 
 
 def predict_winners(nominations: DataFrame, details: DataFrame, from_year: int) -> DataFrame:
@@ -67,8 +67,8 @@ def suggest_genres(
 ) -> DataFrame:
     """Suggest a genre from its description for each film that has none or is of ``from_year`` or later.
 
-    The model is naive Bayes over the words of description and logline. A training film counts once
-    in all, shared among its genres.
+    The model is complement naive Bayes over the words of description and logline, which doesn't let
+    the big genres drown the small ones. A training film counts once, shared among its genres.
     """
     links = films_genre.select("film_id", "genre_id").distinct()
     known = salted_lookup(links, genres.selectExpr("id AS genre_id"), "genre_id", "left_semi")
@@ -91,7 +91,8 @@ def suggest_genres(
     unseen = rows.where("NOT training")
     if len(taught) > 1:
         examples = examples.withColumn("label", F.array_position(classes, F.col("genre_id")) - 1)
-        unseen = NaiveBayes(weightCol="weight", smoothing=_WORD_SMOOTHING).fit(examples).transform(unseen)
+        model = NaiveBayes(modelType="complement", weightCol="weight", smoothing=_WORD_SMOOTHING).fit(examples)
+        unseen = model.transform(unseen)
     else:
         unseen = unseen.withColumn("prediction", F.lit(0))
     return unseen.select(
