@@ -42,20 +42,22 @@ def import_staged(warehouse: Warehouse, load: str | None = None, match_year: boo
 
 def add_nominations(warehouse: Warehouse, staging: DataFrame, load: str, match_year: bool = False) -> DataFrame:
     """Append the new nominations of cleaned staging, whose categories must be stored."""
-    if (added := warehouse.written(schema.NOMINATIONS, load)) is not None:
-        return added
-    stored, credits, persons = map(warehouse.read, (schema.NOMINATIONS, schema.FILMOGRAPHY, schema.PERSONS))
-    spellings = categories.resolve_spellings(staging, warehouse.read(schema.AWARD_CATEGORIES))
+
+    def screening() -> DataFrame:
+        stored, credits, persons = map(warehouse.read, (schema.NOMINATIONS, schema.FILMOGRAPHY, schema.PERSONS))
+        spellings = categories.resolve_spellings(staging, warehouse.read(schema.AWARD_CATEGORIES))
+        mentioned = materialize(nominations.mentions(staging, spellings), "mentions")
+        titles = materialize(nominations.open_titles(mentioned, warehouse.read(schema.DETAILS), stored), "titles")
+        people = nominations.person_candidates(titles, mentioned, credits, persons, match_year)
+        return nominations.screen_candidates(nominations.film_candidates(titles), people, stored)
+
     undated = reject(unscreened(categories.with_festival(staging)), {"missing year": F.col("year").isNull()})
-    mentioned, _ = run_together(
+    added, _ = run_together(
         warehouse.spark,
-        lambda: materialize(nominations.mentions(staging, spellings), "mentions"),
+        lambda: insert_screened(warehouse, schema.NOMINATIONS, screening, NOMINATION, load),
         lambda: quarantine(warehouse, schema.AWARDS, with_record(undated), load),
     )
-    titles = materialize(nominations.open_titles(mentioned, warehouse.read(schema.DETAILS), stored), "titles")
-    people = nominations.person_candidates(titles, mentioned, credits, persons, match_year)
-    screened = nominations.screen_candidates(nominations.film_candidates(titles), people, stored)
-    return insert_screened(warehouse, schema.NOMINATIONS, screened, NOMINATION, load)
+    return added
 
 
 def delete_nominations(warehouse: Warehouse, films: DataFrame) -> None:

@@ -25,16 +25,27 @@ def film_cards(
     director_role: str = DIRECTOR_ROLE,
     minutes_suffix: str = MINUTES_SUFFIX,
 ) -> DataFrame:
-    """Every film with its sorted genres (null if none) and directors ('' if none).
+    """Every film with its sorted genres (null if none) and directors ('' if none)."""
+    return with_lists(card_headings(films, minutes_suffix), filmography, persons, films_genre, genres, director_role)
+
+
+def with_lists(
+    headings: DataFrame,
+    filmography: DataFrame,
+    persons: DataFrame,
+    films_genre: DataFrame,
+    genres: DataFrame,
+    director_role: str = DIRECTOR_ROLE,
+) -> DataFrame:
+    """Complete ``card_headings`` into cards. Further columns stay, in front.
 
     Each list is built before it meets the films, so genres and directors never multiply.
     """
     return (
-        card_headings(films, minutes_suffix)
-        .join(genre_lists(films_genre, genres), "film_id", "left")
+        headings.join(genre_lists(films_genre, genres), "film_id", "left")
         .join(director_lists(filmography, persons, director_role), "film_id", "left")
         .fillna({"directors": ""})
-        .select(CARD_COLUMNS)
+        .select(*(column for column in headings.columns if column not in CARD_COLUMNS), *CARD_COLUMNS)
     )
 
 

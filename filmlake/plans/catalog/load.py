@@ -59,9 +59,12 @@ def screen_films(feed: DataFrame) -> DataFrame:
 
 def insert_films(warehouse: Warehouse, feed: DataFrame, load: str, strict: bool = False) -> DataFrame:
     """Add a film for each valid line whose original title, year and runtime are new."""
-    stored = warehouse.read(schema.FILMS)
-    screened = reject_duplicates(screen_films(feed), stored, schema.FILMS.natural_fields, ["line_id"])
-    return insert_screened(warehouse, schema.FILMS, screened, ["line_id"], load, strict)
+
+    def screening() -> DataFrame:
+        stored = warehouse.read(schema.FILMS)
+        return reject_duplicates(screen_films(feed), stored, schema.FILMS.natural_fields, ["line_id"])
+
+    return insert_screened(warehouse, schema.FILMS, screening, ["line_id"], load, strict)
 
 
 def lines_of(added_films: DataFrame, feed: DataFrame) -> DataFrame:
@@ -71,10 +74,13 @@ def lines_of(added_films: DataFrame, feed: DataFrame) -> DataFrame:
 
 def insert_details(warehouse: Warehouse, film_lines: DataFrame, load: str, strict: bool = False) -> DataFrame:
     """Add the new films' details. A film whose details are rejected stays in the catalogue."""
-    fed = film_lines.select("line_id", "film_id", *(field.name for field in DETAIL_FIELDS))
-    stored, key = warehouse.read(schema.DETAILS), schema.DETAILS.natural_fields
-    screened = reject_duplicates(screen(fed, DETAIL_FIELDS), stored, key, ["line_id"], rejected_claim=True)
-    return insert_screened(warehouse, schema.DETAILS, screened, ["line_id"], load, strict)
+
+    def screening() -> DataFrame:
+        fed = film_lines.select("line_id", "film_id", *(field.name for field in DETAIL_FIELDS))
+        stored, key = warehouse.read(schema.DETAILS), schema.DETAILS.natural_fields
+        return reject_duplicates(screen(fed, DETAIL_FIELDS), stored, key, ["line_id"], rejected_claim=True)
+
+    return insert_screened(warehouse, schema.DETAILS, screening, ["line_id"], load, strict)
 
 
 def insert_genre_links(warehouse: Warehouse, film_lines: DataFrame, load: str) -> DataFrame:
@@ -85,16 +91,18 @@ def insert_genre_links(warehouse: Warehouse, film_lines: DataFrame, load: str) -
 
 def insert_persons(warehouse: Warehouse, film_lines: DataFrame, load: str, strict: bool = False) -> DataFrame:
     """Add the credited people who are new by name and birthday. Without a birthday, everyone is."""
-    stored = warehouse.read(schema.PERSONS)
-    screened = reject_duplicates(credit_entries(film_lines), stored, schema.PERSONS.natural_fields, ENTRY)
-    # Meeting a known person again is no fault, so those entries are not quarantined.
-    unknown = screened.where("reason IS DISTINCT FROM 'duplicate'")
-    return insert_screened(warehouse, schema.PERSONS, unknown, ENTRY, load, strict)
 
+    def screening() -> DataFrame:
+        stored = warehouse.read(schema.PERSONS)
+        screened = reject_duplicates(credit_entries(film_lines), stored, schema.PERSONS.natural_fields, ENTRY)
+        # Meeting a known person again is no fault, so those entries are not quarantined.
+        return screened.where("reason IS DISTINCT FROM 'duplicate'")
 
-def insert_credits(warehouse: Warehouse, film_lines: DataFrame, added_persons: DataFrame, load: str) -> DataFrame:
-    """Add a credit for each valid entry: of the person with its name and birthday, or added for it."""
-    persons = warehouse.read(schema.PERSONS)
+    return insert_screened(warehouse, schema.PERSONS, screening, ENTRY, load, strict)
+
+
+def screen_credits(film_lines: DataFrame, added_persons: DataFrame, films: DataFrame, persons: DataFrame) -> DataFrame:
+    """A credit for each valid entry: of the person with its name and birthday, or the one added for it."""
     born = persons.where("birthday IS NOT NULL").groupBy(fold("name_rus").alias("name_key"), "birthday")
     entries = credit_entries(film_lines).where("reason IS NULL").withColumn("name_key", fold("name_rus"))
     credits = (
@@ -103,8 +111,16 @@ def insert_credits(warehouse: Warehouse, film_lines: DataFrame, added_persons: D
         .selectExpr(*ENTRY, "film_id", "coalesce(known, added) AS person_id", "role_in_team", "role_in_film")
     )
     film, person = references = schema.FILMOGRAPHY.pick("film_id", "person_id")
-    screened = reject_unknown(screen(credits, references), film, warehouse.read(schema.FILMS))
-    return insert_screened(warehouse, schema.FILMOGRAPHY, reject_unknown(screened, person, persons), ENTRY, load)
+    return reject_unknown(reject_unknown(screen(credits, references), film, films), person, persons)
+
+
+def insert_credits(warehouse: Warehouse, film_lines: DataFrame, added_persons: DataFrame, load: str) -> DataFrame:
+    """Add the new films' credits, once both the film and the person are known to be stored."""
+
+    def screening() -> DataFrame:
+        return screen_credits(film_lines, added_persons, warehouse.read(schema.FILMS), warehouse.read(schema.PERSONS))
+
+    return insert_screened(warehouse, schema.FILMOGRAPHY, screening, ENTRY, load)
 
 
 def insert_collections(warehouse: Warehouse, feed: DataFrame, load: str) -> DataFrame:

@@ -25,7 +25,7 @@ _LOAD = "catalog"
 
 def film_general_info(spark: SparkSession, folder: str) -> DataFrame:
     """One card per film, also registered as the view ``film_general_info``."""
-    _cards(spark, folder).createOrReplaceTempView(cards.CARDS_VIEW)
+    cards.film_cards(*_card_tables(spark, folder)).createOrReplaceTempView(cards.CARDS_VIEW)
     return spark.table(cards.CARDS_VIEW)
 
 
@@ -34,7 +34,8 @@ def search_by_film_name(spark: SparkSession, folder: str, texts: Sequence[str] =
 
     SQL users get the same search for one text from ``search.register_search_functions``.
     """
-    return search.search_each(_cards(spark, folder), texts, search.TITLE_FIELDS)
+    films, *linked = _card_tables(spark, folder)
+    return cards.with_lists(search.search_each(cards.card_headings(films), texts, search.TITLE_FIELDS), *linked)
 
 
 def search_in_film_general_info(spark: SparkSession, folder: str, texts: Sequence[str] = CARD_TEXTS) -> DataFrame:
@@ -42,7 +43,7 @@ def search_in_film_general_info(spark: SparkSession, folder: str, texts: Sequenc
 
     SQL users get the same search for one text from ``search.register_search_functions``.
     """
-    return search.search_each(_cards(spark, folder), texts, search.ALL_FIELDS)
+    return search.search_each(cards.film_cards(*_card_tables(spark, folder)), texts, search.ALL_FIELDS)
 
 
 def search_with_wildcards(spark: SparkSession, folder: str, texts: Sequence[str] = WILDCARD_TEXTS) -> DataFrame:
@@ -173,8 +174,8 @@ def near_duplicate_films(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.near_duplicate_films(read_input(spark, folder, "films"))
 
 
-def _cards(spark: SparkSession, folder: str) -> DataFrame:
-    return cards.film_cards(*read_inputs(spark, folder, *(table.name for table in cards.CARD_TABLES)))
+def _card_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return read_inputs(spark, folder, *(table.name for table in cards.CARD_TABLES))
 
 
 def _with_new_films(spark: SparkSession, folder: str, *targets: schema.Table) -> tuple[Warehouse, DataFrame]:

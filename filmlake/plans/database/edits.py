@@ -6,6 +6,7 @@ By default a change is all or nothing, and one bad row raises ``ConstraintError`
 
 import datetime
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ def insert_rows(
     else:
         fields = tuple(field.optional() if field.name == "id" else field for field in table.fields)
         keys = [table.primary_key, table.natural_key]
-    screened = _checked(warehouse, table, completed, fields, keys, warehouse.read(table))
-    return insert_screened(warehouse, table, screened, [_ROW], load or new_load(), strict).drop(_ROW)
+    screening = partial(_checked, warehouse, table, completed, fields, keys, warehouse.read(table))
+    return insert_screened(warehouse, table, screening, [_ROW], load or new_load(), strict).drop(_ROW)
 
 
 def update_rows(

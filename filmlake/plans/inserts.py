@@ -1,6 +1,6 @@
 """What every load does with a screened batch: set bad rows aside, number the rest, append them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +59,23 @@ def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame, order_by: Se
 
 
 def insert_screened(
-    warehouse: Warehouse, table: Table, screened: DataFrame, order_by: Sequence[str], load: str, strict: bool = False
+    warehouse: Warehouse,
+    table: Table,
+    screening: Callable[[], DataFrame],
+    order_by: Sequence[str],
+    load: str,
+    strict: bool = False,
 ) -> DataFrame:
-    """Append the accepted rows of a screened batch and quarantine the others.
+    """Screen a batch, append its accepted rows and quarantine the others.
 
     Returns the added rows with their ``order_by`` columns. If this load has already written the
-    table, these are the rows that it added then. In ``strict`` mode one bad row refuses the batch.
+    table, nothing is screened, and these are the rows that it added then. In ``strict`` mode one
+    bad row refuses the batch.
     """
     if (added := warehouse.written(table, load)) is not None:
         return added
     wanted = {*table.columns, *order_by, "reason", "record"}
-    rows = with_record(screened)
+    rows = with_record(screening())
     rows = rows.select([column for column in rows.columns if column in wanted])
     if "line_id" in order_by:
         # A resent feed line is an exact copy. Dropping it only now keeps the screening free of shuffles.

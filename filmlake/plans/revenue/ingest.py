@@ -1,6 +1,7 @@
 """Adding new revenue reports from the feed."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,5 +69,5 @@ def ingest_reports(
     Each report records its feed line, so no line is added twice even under another load name.
     Without ``keep_ids``, supplied ids are ignored. In ``strict`` mode a bad line refuses all.
     """
-    screened = screen_reports(feed, warehouse.read(REVENUE_REPORTS), warehouse.read(FILMS), keep_ids)
-    return insert_screened(warehouse, REVENUE_REPORTS, screened, ["line_id"], load, strict)
+    screening = partial(screen_reports, feed, warehouse.read(REVENUE_REPORTS), warehouse.read(FILMS), keep_ids)
+    return insert_screened(warehouse, REVENUE_REPORTS, screening, ["line_id"], load, strict)

@@ -19,6 +19,7 @@ _WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 # A bare empty field is null and a quoted one is the empty string. Spark tells them apart only if
 # its null marker is not empty itself, so the marker is a code point that text never holds.
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\uffff"}
+_RECORDS_PER_FILE = 250_000
 _UNPARSED = "_unparsed"
 
 
@@ -26,7 +27,7 @@ def write_csv(awards: DataFrame, folder: str, by_delivery: bool = False) -> None
     """Write feed rows as CSV files into a new folder, if asked with a subfolder per delivery day."""
     partitions = ["delivered_on"] if by_delivery else []
     rows = awards.select(*AWARDS.columns, "notes", *partitions)
-    rows.write.partitionBy(*partitions).options(**_WRITE_OPTIONS).csv(folder)
+    rows.write.partitionBy(*partitions).options(**_WRITE_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

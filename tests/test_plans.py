@@ -55,6 +55,13 @@ def test_monthly_gross_reads_six_columns_and_shuffles_only_aggregates(spark):
     assert plan.count("Exchange") == 2 and "partial_max" in plan.split("Exchange")[-1]
 
 
+def test_a_title_search_filters_the_films_before_they_are_shuffled(spark, configure):
+    configure(NO_BROADCASTS)
+    plan = final_plan(catalog.search_by_film_name(spark, data_folder("sf0.001")))
+    (films_stage,) = [stage for stage in plan.split("Exchange") if re.search(r"FileScan.*original_name", stage)]
+    assert "Filter isnotnull(search_text" in films_stage
+
+
 def test_a_top_ten_is_cut_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(market.top_films_per_year(spark, data_folder("sf0.001"))))
 
