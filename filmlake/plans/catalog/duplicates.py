@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.constraints import shared_keys
 from filmlake.operators.graph import connected_components
-from filmlake.operators.joins import lookup, spread
+from filmlake.operators.joins import lookup, salted_lookup, spread
 from filmlake.operators.similarity import minhash_signatures, signature_matches
 from filmlake.plans.catalog.keys import redirect_references, with_reference_counts
 from filmlake.schema import PERSONS
+from filmlake.session import run_together
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
@@ -44,16 +45,36 @@ def near_duplicate_films(films: DataFrame, min_similarity: float = 0.7, runtime_
 
     ``similarity`` is the exact Jaccard similarity of the titles' trigrams. Candidates come from
     MinHash bands, so equal trigrams are always found and a pair at the threshold all but always.
+    Exact copies are compared through the first of them only, and spelled out at the end.
     """
+    same = ["year", "runtime", "title"]
     titles = films.selectExpr("film_id", "year", "bigint(runtime_min) AS runtime", "lower(original_name) AS title")
     titles = titles.where("length(title) >= 3")
+    groups = materialize(titles.groupBy(same).agg(F.min("film_id").alias("first"), F.count("*").alias("films")))
+    copies = salted_lookup(titles, groups.where("films > 1"), same, "inner").select("first", "film_id")
+    pairs, among_copies = run_together(
+        films.sparkSession,
+        lambda: _similar_titles(groups.selectExpr("first AS film_id", *same), min_similarity, runtime_slack),
+        lambda: signature_matches(copies, ["first"], "film_id"),
+    )
+    for film in ("film_a", "film_b"):
+        others = copies.where("film_id <> first").withColumnRenamed("first", film)
+        for_others = salted_lookup(others, pairs, film, "inner").drop(film).withColumnRenamed("film_id", film)
+        pairs = pairs.unionByName(for_others)
+    ordered = pairs.selectExpr("least(film_a, film_b) AS film_a", "greatest(film_a, film_b) AS film_b", "similarity")
+    return ordered.union(among_copies.select("film_id_a", "film_id_b", F.lit(1.0)))
+
+
+def _similar_titles(titles: DataFrame, min_similarity: float, runtime_slack: int) -> DataFrame:
+    """The candidates whose exact similarity reaches the threshold."""
     pairs = _candidate_pairs(titles, min_similarity, runtime_slack)
     for side in ("a", "b"):
         trigrams = f"transform({_TRIGRAM_STARTS}, start -> {_TRIGRAM}) AS {side}"
         named = lookup(pairs, titles.selectExpr(f"film_id AS film_{side}", "title"), f"film_{side}", "inner")
         pairs = named.selectExpr(*pairs.columns, trigrams)
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    return pairs.select("film_a", "film_b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    scored = pairs.select("film_a", "film_b", similarity.alias("similarity"))
+    return materialize(scored.where(F.col("similarity") >= min_similarity), "pairs")
 
 
 def _candidate_pairs(titles: DataFrame, min_similarity: float, runtime_slack: int) -> DataFrame:

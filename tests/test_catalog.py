@@ -13,7 +13,7 @@ from filmlake.plans.integrity.checks import missing_parents
 from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, data_folder, duck, frame, rows
+from tests.support import assert_same_rows, data_folder, duck, frame, input_folder, rows
 
 
 @pytest.fixture(scope="module")
@@ -150,8 +150,10 @@ def test_merging_people_moves_their_rows_and_leaves_nothing_to_merge(spark, awkw
     assert duplicates.merged_persons(warehouse.read(schema.PERSONS)).isEmpty()
 
 
-def test_near_duplicates_are_true_pairs_and_hardly_any_is_missed(spark, awkward_folder):
-    for folder in (awkward_folder, data_folder("sf0.01")):
+def test_near_duplicates_are_true_pairs_and_hardly_any_is_missed(spark, awkward_folder, tmp_path):
+    titles = ["The Kestrel Point", "THE KESTREL POINT", "The Kestrel Points", "Salt"]
+    copies = [(f"ff{n * 37 % 101:08d}", n, "", titles[n % 4], 2020, "X", 94 + n % 5) for n in range(100)]
+    for folder in (awkward_folder, data_folder("sf0.01"), input_folder(tmp_path, films=copies)):
         true_pairs = duck(folder).execute(expected_sql("similar_title_pairs")).fetchall()
         found = rows(queries.near_duplicate_films(spark, folder))
         keys_found = {pair[:2] for pair in found}
