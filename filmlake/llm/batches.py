@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 * 2**20
-_OUTPUT_ROWS = 10_000
+_OUTPUT_ROWS = 256
 
 
 def limit_batches(spark: SparkSession) -> None:

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm import bpe, dedup, jaccard, language, mixing, quality, urls
+from filmlake.llm import bpe, chat, dedup, extraction, jaccard, language, mixing, pii, pii_patterns, quality, urls
+from filmlake.llm.pii_examples import planted_examples
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Each source is weighted by this power of its size, which lifts the small ones.
@@ -34,6 +35,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(documents, quality.learn_references(documents)).drop("text", "lang")
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format each conversation for training, and digest the turns and the loss text as read back from that."""
+    return chat.read_back(chat.format_conversations(conversations))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, a similarity of 0.75 or more."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"))
@@ -56,6 +62,25 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's finds as ``kind:start:end``, with the counts and a digest of those of the patterns."""
+    documents = read_table(spark, folder, "documents")
+    found = pii.find_personal_data(documents, pii.fit_tagger(planted_examples(documents)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii_patterns.KINDS),
+        F.sha2(listed(of_kinds(*pii_patterns.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus at its own size, with the sources reweighted, in shuffled order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), mixing.tempered(MIXING_EXPONENT))
@@ -73,6 +98,12 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each page, without its host's template."""
+    pages = read_table(spark, folder, "pages")
+    return extraction.extract_text(pages, extraction.deduce_templates(pages))
+
+
 def load_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
     """The multilingual tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return bpe.Tokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
