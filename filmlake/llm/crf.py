@@ -8,7 +8,7 @@ import numpy as np
 # A fixed number of sweeps makes a document's result independent of the others in its batch.
 _SWEEPS = 8
 _EPOCHS = 8
-_STEP = 0.5
+_STEP = 0.25
 _DECAY = 0.01
 # Rarer features get no weight, which bounds the model by the size of the training set.
 _MIN_FEATURE_COUNT = 4
@@ -89,10 +89,12 @@ def fit_field(batches: Sequence[tuple[Graph, np.ndarray]], labels: int, agreeing
     features, counts = np.unique(seen, return_counts=True)
     known = features[counts >= _MIN_FEATURE_COUNT]
     field = Field(known, np.zeros((labels, len(known) + 1)), np.zeros((len(agreeing), labels, labels)))
-    squares = [np.ones_like(field.unary), np.ones_like(field.pairwise)]
     encoded = [(field.columns(graph), graph.edges, np.eye(labels)[:, truth]) for graph, truth in batches]
 
-    for columns, edges, truth in encoded * _EPOCHS:
+    for step, (columns, edges, truth) in enumerate(encoded * _EPOCHS):
+        if step % len(encoded) == 0:
+            # Starting afresh keeps the large gradients of the first steps from stalling the shared weights.
+            squares = [np.ones_like(field.unary), np.ones_like(field.pairwise)]
         marginals, pairs = propagate(field.scores(columns), edges, field.pairwise)
         errors = np.tile(truth - marginals, len(columns))
         by_feature = np.array([np.bincount(columns.ravel(), row, len(known) + 1) for row in errors])

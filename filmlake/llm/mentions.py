@@ -89,17 +89,14 @@ def find_mentions(texts: Sequence[str], table: np.ndarray) -> Mentions:
 
 
 def _skip_edges(spellings: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Edges to each mention from the previous and the first one of its spelling; and which are first.
+    """Edges from the first mention of each spelling to its later ones; and which mentions are first.
 
-    All pairs would be quadratic for a frequent word. These keep any two mentions within two steps.
+    All pairs would be quadratic for a frequent word. These keep any two within two steps, and close a
+    loop with the chain edges wherever a phrase is repeated.
     """
-    order = np.argsort(spellings, kind="stable")
-    first = np.searchsorted(spellings[order], spellings[order])
-    earlier = np.arange(len(order)) - first
-    second, third = np.flatnonzero(earlier > 0), np.flatnonzero(earlier > 1)
-    is_first = np.empty(len(order), bool)
-    is_first[order] = earlier == 0
-    return (order[np.append(second - 1, first[third])], order[np.append(second, third)]), is_first
+    _, firsts, groups = np.unique(spellings, return_index=True, return_inverse=True)
+    is_first = firsts[groups] == np.arange(len(spellings))
+    return (firsts[groups[~is_first]], np.flatnonzero(~is_first)), is_first
 
 
 def _hashed(number: int, parts: Sequence[np.ndarray]) -> np.ndarray:
