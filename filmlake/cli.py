@@ -17,6 +17,8 @@ from filmlake.plans.database import build
 from filmlake.plans.database import queries as database
 from filmlake.plans.database.publish import DEFAULT_DATABASE, open_for_sql, publish
 from filmlake.plans.integrity import queries as integrity
+from filmlake.plans.integrity.checks import reference_counts
+from filmlake.plans.integrity.repair import enforce_constraints, rows_set_aside
 from filmlake.plans.market import queries as market
 from filmlake.plans.models import queries as models
 from filmlake.plans.network import queries as network
@@ -25,7 +27,7 @@ from filmlake.plans.revenue.corrections import correct_reports
 from filmlake.plans.revenue.ingest import ingest_reports
 from filmlake.schema import AWARD_CATEGORIES, NOMINATIONS, TABLES
 from filmlake.session import build_session
-from filmlake.sources.inputs import FILM_FEED, REVENUE_FEED
+from filmlake.sources.inputs import EXPORTED_TABLES, FILM_FEED, REVENUE_FEED, read_input
 from filmlake.sources.scratch import temporary_scratch
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming import awards as awards_stream
@@ -91,6 +93,14 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     build.create_tables(Warehouse(spark, args.warehouse), args.folder)
 
 
+def _enforce(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """start the tables from an input folder without the rows that break a key or reference, and show those"""
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = {table: read_input(spark, args.folder, table.name) for table in EXPORTED_TABLES}
+    enforce_constraints(warehouse, tables, args.load)
+    return rows_set_aside(warehouse)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the stored tables into a new input folder"""
     build.export_tables(Warehouse(spark, args.warehouse), args.folder)
@@ -140,13 +150,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """find film cards by a piece of text"""
-    cards = film_cards(*map(Warehouse(spark, args.warehouse).read, CARD_TABLES))
-    fields = search.ALL_FIELDS if args.all_fields else search.TITLE_FIELDS
-    return search.search(cards, args.text, fields, args.wildcards)
+    tables = map(Warehouse(spark, args.warehouse).read, CARD_TABLES)
+    if args.all_fields:
+        return search.search(film_cards(*tables), args.text, search.ALL_FIELDS, args.wildcards)
+    return search.search_titles(*tables, [args.text], args.wildcards).drop("search_text")
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """count the null and orphaned rows of every declared reference"""
+    warehouse = Warehouse(spark, args.warehouse)
+    return reference_counts({table: warehouse.read(table) for table in TABLES})
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """declare the warehouse's tables in the catalog, for other tools"""
+    """declare the warehouse's tables, views and functions in the catalog, for other tools"""
     publish(Warehouse(spark, args.warehouse), args.database)
 
 
@@ -178,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command("query", _query, "folder").add_argument("name", choices=named_queries(), metavar="name")
     command("run-all", _run_all, "folder", "warehouse").add_argument("--report-year", type=int)
     command("create", _create, "folder", "warehouse")
+    command("enforce", _enforce, "folder", "warehouse", "load")
     command("export", _export, "warehouse", "folder")
     command("cluster", _cluster, "warehouse")
     command("load-catalog", _load_catalog, "warehouse", "feed", "load")
@@ -192,7 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-bytes", type=int, default=2**36, help="bytes of Parquet per batch, about")
     find = command("search", _search, "warehouse", "text")
     find.add_argument("--all-fields", action="store_true", help="search the whole card, not only the titles")
-    find.add_argument("--wildcards", action="store_true", help="read %% and _ as wildcards")
+    find.add_argument("--wildcards", action=argparse.BooleanOptionalAction, default=True, help="expand %% and _")
+    command("audit", _audit, "warehouse")
     command("publish", _publish, "warehouse").add_argument("--database", default=DEFAULT_DATABASE)
     command("sql", _sql, "warehouse", "statement").add_argument("--report-year", type=int)
     return parser

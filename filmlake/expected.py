@@ -11,7 +11,9 @@ from functools import cache
 from pathlib import Path
 
 # Stripping accents would turn й into и, so a private-use character stands in for it meanwhile.
-_FOLD = r"replace(strip_accents(replace(lower(\1), 'й', chr(57344))), chr(57344), 'й')"
+# It also leaves the stroked letters alone.
+_STRIPPED = r"strip_accents(replace(lower(\1), 'й', chr(57344)))"
+_FOLD = f"translate({_STRIPPED}, chr(57344) || 'ªðđħŀłøºſґ', 'йaddhlloosг')"
 
 
 def expected_sql(name: str) -> str:

@@ -31,6 +31,11 @@ def monday_week(date: Column | str) -> Column:
     return F.floor((F.dayofyear(date) - F.weekday(date) + 9) / 7).cast("int")
 
 
+def last_sunday(date: Column) -> Column:
+    """The Sunday on or before a date, with which its Sunday week begins."""
+    return F.date_sub(date, F.dayofweek(date) - 1)
+
+
 def week_tuesday(year: Column, week: Column) -> Column:
     """The Tuesday of a Sunday week, which may lie in the next year; null outside weeks 1-53."""
     first_sunday = F.next_day(F.make_date(year - 1, F.lit(12), F.lit(31)), "Sunday")

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 _SHORT_I = "й"
 _DECOMPOSED_SHORT_I = unicodedata.normalize("NFD", _SHORT_I)
 
+# Letters that Unicode's collation ranks with a plain one, though they don't decompose into it.
+_VARIANTS = {"ª": "a", "ð": "d", "đ": "d", "ħ": "h", "ŀ": "l", "ł": "l", "ø": "o", "º": "o", "ſ": "s", "ґ": "г"}
+
 # The Unicode blocks with accented Latin, Greek and Cyrillic letters, and that of loose accents.
-_LETTER_BLOCKS = (range(0x00C0, 0x0250), range(0x0370, 0x0500), range(0x1E00, 0x1F00))
+_LETTER_BLOCKS = (range(0x00A0, 0x0250), range(0x0370, 0x0500), range(0x1E00, 0x1F00))
 _COMBINING_MARKS = range(0x0300, 0x0370)
 # Most names have no such character, and finding that out is much cheaper than translating them.
 _BEYOND_PLAIN_LETTERS = "[^ -~А-я]"
@@ -29,6 +32,7 @@ def _accent_table() -> tuple[str, str]:
     """Arguments for ``translate``: accented letters map to their base, loose accents to nothing."""
     letters = (chr(code) for code in chain(*_LETTER_BLOCKS))
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters if letter.islower()}
+    bases = {letter: _VARIANTS.get(base, base) for letter, base in bases.items()}
     bases = {letter: base for letter, base in bases.items() if letter not in (base, _SHORT_I)}
     # Lower-casing picks the final sigma by position, which a piece of a word cannot know.
     bases["ς"] = "σ"

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import salted_lookup
+from filmlake.operators.joins import hot_keys, lookup
 from filmlake.operators.ordering import top_per_group
 from filmlake.schema import Table
 
@@ -30,13 +30,21 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
     )
 
 
-def update_from(rows: DataFrame, source: DataFrame, on: Sequence[str], assignments: Mapping[str, str]) -> DataFrame:
+def update_from(
+    rows: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    assignments: Mapping[str, str],
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Set columns from the ``source`` row with the same key, and say in ``matched`` if there was one.
 
     ``source`` holds a key once; ``assignments`` maps a column of ``rows`` to one of ``source``.
+    Where ``rows`` is a long plan, give the ``hot`` keys of the table that it comes from.
     """
     values = source.select(*on, *assignments.values(), F.lit(True).alias("matched"))
-    joined = salted_lookup(rows, values, on).withColumn("matched", F.col("matched").isNotNull())
+    hot = hot_keys(rows, on) if hot is None else hot
+    joined = lookup(rows, values, on, hot=hot).withColumn("matched", F.col("matched").isNotNull())
     updated = update_where(joined, F.col("matched"), {column: F.col(value) for column, value in assignments.items()})
     return updated.drop(*assignments.values())
 

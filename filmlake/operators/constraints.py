@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import parse
 from filmlake.functions.text import fold
-from filmlake.operators.joins import lookup, salted_lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.schema import Field
 from filmlake.sources.scratch import materialize
 
@@ -42,23 +42,29 @@ def reject(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("reason", F.coalesce(F.col("reason"), first_broken(rules)))
 
 
+def reason_kind(reason: Column) -> Column:
+    """The kind of rule behind a reason: 'missing', 'orphan', 'duplicate' or else 'invalid'."""
+    rule = F.substring_index(reason, " ", 1)
+    orphan = rule.isin("unknown", "orphan", "parent_refused")
+    return F.when(rule.isin("missing", "duplicate"), rule).when(orphan, "orphan").otherwise("invalid")
+
+
 def screen(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Bring the columns to their declared types and check presence, length, bounds and spelling.
 
-    Text that is no real date becomes null without rejecting the row.
+    A missing value is reported before any other fault. Text that is no real date becomes null without
+    rejecting the row.
     """
     types = dict(rows.dtypes)
-    values, rules = {}, {}
+    values, rules = {}, {f"missing {field.name}": F.col(field.name).isNull() for field in fields if field.required}
     for field in fields:
-        fed = value = F.col(field.name)
+        fed = F.col(field.name)
         if types[field.name] == "string" and (field.type != "string" or field.values):
             value = values[field.name] = parse(fed, field)
             if field.type != "date":
                 rules[f"invalid {field.name}"] = fed.isNotNull() & value.isNull()
         elif field.bounds:
             rules[f"invalid {field.name}"] = ~fed.between(*field.bounds)
-        if field.required:
-            rules[f"missing {field.name}"] = value.isNull()
         if field.max_length:
             rules[f"overlong {field.name}"] = F.length(fed) > field.max_length
     return reject(unscreened(rows), rules).withColumns(values)
@@ -72,7 +78,13 @@ def reject_unknown(rows: DataFrame, field: Field, parent: DataFrame, hot: Sequen
 
 
 def reject_duplicates(
-    rows: DataFrame, stored: DataFrame, key: Sequence[Field], order_by: Sequence[str], rejected_claim: bool = False
+    rows: DataFrame,
+    stored: DataFrame | None,
+    key: Sequence[Field],
+    order_by: Sequence[str],
+    rejected_claim: bool = False,
+    is_primary: bool = False,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Reject as 'duplicate' the rows whose unique key is stored or belongs to an earlier row.
 
@@ -80,22 +92,23 @@ def reject_duplicates(
     unless ``rejected_claim`` is set. Copies of a row share its place in the order and its fate.
 
     Only keys are compared, and both steps are written so that Spark knows their size. Neither the
-    table nor the rows are then shuffled for the sake of a few collisions.
+    table nor the rows are then shuffled for the sake of a few collisions. A key that ``is_primary``
+    cannot be hot in the table, and ``hot`` saves searching the rows for their hot keys.
     """
     keyed, names = _with_comparable_key(rows, key)
     order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
     claimants = keyed if rejected_claim else keyed.where("reason IS NULL")
     by_key = claimants.dropna(subset=[field.name for field in key]).groupBy(names)
     claims = materialize(by_key.agg(F.min(order).alias("_first"), F.count("*").alias("_claims")), "claims")
-    held = salted_lookup(_with_comparable_key(stored, key)[0].select(names), claims.select(names), names, "left_semi")
-    contested = (
-        claims.where("_claims > 1")
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy(names)
-        .agg(F.min("_first").alias("_first"), F.expr("bool_or(_claims IS NULL) AS _held"))
-    )
+    rivals = claims.where("_claims > 1")
+    if stored is not None:
+        held = _with_comparable_key(stored.dropna(subset=[field.name for field in key]), key)[0].select(names)
+        held = lookup(held, claims.select(names), names, "left_semi", hot=() if is_primary else hot_keys(held, names))
+        rivals = rivals.unionByName(held, allowMissingColumns=True)
+    contested = rivals.groupBy(names).agg(F.min("_first").alias("_first"), F.expr("bool_or(_claims IS NULL) AS _held"))
     taken = F.col("_held") | (order > F.col("_first"))
-    marked = salted_lookup(keyed, materialize(contested, "contested"), names, match_nulls=True)
+    hot = hot_keys(keyed, names) if hot is None else hot
+    marked = lookup(keyed, materialize(contested, "contested"), names, match_nulls=True, hot=hot)
     return reject(marked, {"duplicate": taken}).drop(*names, "_first", "_held")
 
 

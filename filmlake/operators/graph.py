@@ -11,9 +11,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import hot_keys, lookup, salted_lookup
+from filmlake.operators.joins import all_hot_keys, hot_keys, lookup, salted_lookup
 from filmlake.operators.ordering import with_surrogate
-from filmlake.sources.scratch import materialize
+from filmlake.sources.scratch import materialize, scratch_path
 
 # One hop would leave half of a hub's neighbours behind in every step; with more they all go at once.
 _HOPS = 3
@@ -51,24 +51,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def distances(memberships: DataFrame, sources: DataFrame, member: str, group: str) -> DataFrame:
     """Each reachable member's ``distance``: the fewest shared groups that lead to one of ``sources``.
 
-    The search goes from members to their groups and back, so members are never paired. Each
-    frontier is written, which lets Spark broadcast a small one instead of shuffling ``memberships``.
+    The search goes from members to their groups and back, so members are never paired. A group is
+    crossed once, and its memberships are then dropped from those still to be searched. Each frontier
+    is written, which lets Spark broadcast a small one instead of shuffling the memberships.
     """
-    hot = {side: hot_keys(memberships, side) for side in (member, group)}
-
-    def next_frontier(frontier: DataFrame, start: str, end: str, previous: DataFrame) -> DataFrame:
-        # Whatever a frontier reaches is either new or lies in the frontier before it.
-        reached = lookup(memberships, frontier, start, "left_semi", hot=hot[start]).select(end).distinct()
-        return materialize(reached.join(previous, end, "left_anti"), "frontier")
-
-    members, groups = materialize(sources.select(member), "frontier"), memberships.select(group).limit(0)
-    found = members.withColumn("distance", F.lit(0))
-    for distance in count(1):
-        groups = next_frontier(members, member, group, groups)
-        members = next_frontier(groups, group, member, members)
-        if members.isEmpty():
-            return found
-        found = found.union(members.withColumn("distance", F.lit(distance)))
+    spark = memberships.sparkSession
+    hot_members, hot_groups = all_hot_keys((memberships, member), (memberships, group))
+    levels, columns = scratch_path(spark, "distances"), sources.select(member, F.lit(0).alias("distance")).schema
+    frontier, remaining = sources.select(member), memberships.select(member, group)
+    for distance in count():
+        frontier.write.parquet(f"{levels}/distance={distance}")
+        frontier = spark.read.schema(columns[:1]).parquet(f"{levels}/distance={distance}")
+        entered = lookup(remaining, frontier, member, "left_semi", hot=hot_members).select(group).distinct()
+        entered = materialize(entered.withColumn("_crossed", F.lit(True)), "groups")
+        if entered.isEmpty():
+            return spark.read.schema(columns).parquet(levels)
+        marked = materialize(lookup(remaining, entered, group, hot=hot_groups), "memberships")
+        # The groups of earlier frontiers are gone, so a crossed one holds only this frontier and new members.
+        frontier = marked.where("_crossed").select(member).distinct().join(frontier, member, "left_anti")
+        remaining = marked.where("_crossed IS NULL").drop("_crossed")
 
 
 def _ends(edges: DataFrame) -> DataFrame:

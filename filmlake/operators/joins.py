@@ -11,33 +11,52 @@ Either way, a side that Spark measures as small is still broadcast.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.session import run_together
+
 Keys = str | Sequence[str]
 
-# A key is hot if it would fill a shuffle partition alone, counting no more partitions than this.
-MOST_HOT_KEYS = 200
-# Hot keys are looked for in about this much of a table.
-_SAMPLE_BYTES = 4 * 2**20
+# A key is hot if it has this share of the rows and would fill a shuffle partition alone.
+HOT_SHARE = 0.01
+# A sketch that tracks this many keys is off by a third of that share at most.
+_TRACKED_KEYS = 768
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """The key hashes of a table. Probes are equal if their plans are."""
+
+    application: str
+    plan: int
+    hashes: DataFrame = field(compare=False)
 
 
 def hot_keys(table: DataFrame, on: Keys) -> list[int]:
     """The hashes of the keys that hold a large share of the rows, for the ``hot`` of a join.
 
-    This reads the key columns once, unless the whole table is small enough to broadcast. It only
-    steers where rows go: a join gives the same result with any list.
+    This passes the key columns through a frequent-items sketch, so give it a stored table rather than
+    a long plan, and no key that is unique. The answer is remembered for the next join on the same
+    table and key. It only steers where rows go: a join gives the same result with any list.
     """
-    size = _input_bytes(table)
-    if size <= _broadcast_limit(table):
-        return []
-    sample = table.sample(min(1.0, _SAMPLE_BYTES / max(size, 1)), seed=0).select(F.xxhash64(*_names(on)).alias("key"))
-    # The grand total comes first, as the row without a key.
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-    total = counts.pop(None, 0)
-    partitions = min(_shuffle_partitions(table), MOST_HOT_KEYS)
-    return [key for key, count in counts.items() if count * partitions >= total]
+    hashes = table.select(F.xxhash64(*_names(on)).alias("key"))
+    shares = _frequent_keys(_Probe(table.sparkSession.sparkContext.applicationId, hashes.semanticHash(), hashes))
+    least = max(HOT_SHARE, 1 / _shuffle_partitions(table))
+    return sorted(key for key, share in shares.items() if share >= least)
+
+
+def all_hot_keys(*probes: tuple[DataFrame, Keys]) -> list[list[int]]:
+    """``hot_keys`` for several tables and keys, side by side."""
+    return run_together(probes[0][0].sparkSession, *(partial(hot_keys, *probe) for probe in probes))
+
+
+def forget_hot_keys() -> None:
+    """Make the next joins search again, as after a table was changed in place."""
+    _frequent_keys.cache_clear()
 
 
 def lookup(
@@ -61,9 +80,8 @@ def lookup(
 def salted_lookup(
     rows: DataFrame, other: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """``lookup`` that first reads ``rows`` for hot keys, unless ``other`` is small enough to broadcast."""
-    hot = hot_keys(rows, on) if _input_bytes(other) > _broadcast_limit(other) else []
-    return lookup(rows, other, on, how, match_nulls, hot)
+    """``lookup`` for ``rows`` that come straight from a stored table, with their ``hot_keys`` salted."""
+    return lookup(rows, other, on, how, match_nulls, hot_keys(rows, on))
 
 
 def with_match(rows: DataFrame, other: DataFrame, on: Keys, hot: Sequence[int] = ()) -> DataFrame:
@@ -77,30 +95,24 @@ def without_match(rows: DataFrame, other: DataFrame, on: Keys, hot: Sequence[int
 
 
 def common_members(
-    pairs: DataFrame,
-    left: DataFrame,
-    left_on: Sequence[str],
-    right: DataFrame,
-    right_on: Sequence[str],
-    member: str,
-    small_group: int = 1000,
+    pairs: DataFrame, left: DataFrame, left_on: Sequence[str], right: DataFrame, right_on: Sequence[str], member: str
 ) -> DataFrame:
     """For each row of ``pairs``, the ``member`` values that its left and its right group share.
 
-    This is a cyclic three-way join. In a fixed order it multiplies every pair by one of its groups,
-    which will do only while all left groups are small. Otherwise each pair walks whichever of its
-    groups is smaller and probes the other. ``right`` must be distinct; further columns of ``left``
-    come along. All three are read several times.
+    This is a cyclic three-way join. In a fixed order it would multiply every pair by one of its groups,
+    so each pair walks whichever of its groups is smaller and probes the other. ``right`` must be
+    distinct; further columns of ``left`` come along. All three are read several times.
     """
-    if left.groupBy(*left_on).count().where(F.col("count") > small_group).isEmpty():
-        return salted_lookup(pairs, left, left_on, "inner").join(right, [*right_on, member])
+    probes = ((pairs, left_on), (pairs, right_on), (left, left_on), (right, right_on))
+    often_left, often_right, large_left, large_right = all_hot_keys(*probes)
 
-    def with_size(rows: DataFrame, groups: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-        return lookup(rows, groups.groupBy(*on).agg(F.count("*").alias(name)), on, "inner", hot=hot_keys(pairs, on))
+    def with_size(rows: DataFrame, groups: DataFrame, on: Sequence[str], name: str, hot: Sequence[int]) -> DataFrame:
+        return lookup(rows, groups.groupBy(*on).agg(F.count("*").alias(name)), on, "inner", hot=hot)
 
-    sized = with_size(with_size(pairs, left, left_on, "_left_size"), right, right_on, "_right_size")
-    by_left = salted_lookup(left, sized.where("_left_size <= _right_size"), left_on, "inner")
-    by_right = salted_lookup(right, sized.where("_left_size > _right_size"), right_on, "inner")
+    sized = with_size(pairs, left, left_on, "_left_size", often_left)
+    sized = with_size(sized, right, right_on, "_right_size", often_right)
+    by_left = lookup(left, sized.where("_left_size <= _right_size"), left_on, "inner", hot=large_left)
+    by_right = lookup(right, sized.where("_left_size > _right_size"), right_on, "inner", hot=large_right)
     shared = by_left.join(right, [*right_on, member]).unionByName(by_right.join(left, [*left_on, member]))
     return shared.drop("_left_size", "_right_size")
 
@@ -126,14 +138,12 @@ def _salted(rows: DataFrame, other: DataFrame, keys: list[str], hot: Sequence[in
     )
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` is read from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+@lru_cache(maxsize=128)
+def _frequent_keys(probe: _Probe) -> dict[int, float]:
+    """The share of every key that may be hot."""
+    sketch = f"approx_top_k(key, {round(1 / HOT_SHARE)}, {_TRACKED_KEYS})"
+    ((frequent, total),) = probe.hashes.selectExpr(sketch, "count(*)").collect()
+    return {key: count / total for key, count in frequent}
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

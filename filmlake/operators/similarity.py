@@ -7,8 +7,8 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import hot_keys, lookup, salted_lookup
-from filmlake.operators.ordering import with_position
+from filmlake.operators.joins import all_hot_keys, hot_keys, lookup, salted_lookup
+from filmlake.operators.ordering import top_per_group, with_position
 from filmlake.sources.scratch import materialize
 
 # A crowded signature is matched in blocks of about this many rows.
@@ -46,7 +46,7 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
     prefixes = items.where(leaves_enough(F.col("remaining"), F.col("set.size") * (1 + min_jaccard)))
     leads = leaves_enough(F.col("remaining"), F.col("set.size") * 2)
     candidates = (
-        signature_matches(prefixes, ["item"], "set", leads)
+        signature_matches(prefixes, ["item"], "set", leads, hot=hot_keys(ordered, "item"))
         .where(leaves_enough(F.least("remaining_a", "remaining_b"), F.expr("set_a.size + set_b.size")))
         .selectExpr("set_a.id AS smaller", "set_b.id AS larger", "set_a.size + set_b.size AS sizes")
         .distinct()
@@ -57,20 +57,62 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
     return shared.selectExpr("least(smaller, larger) AS set_a", "greatest(smaller, larger) AS set_b", "sizes", "item")
 
 
+def overlap_counts(members: DataFrame, min_shared: int) -> DataFrame:
+    """Every ``set_a < set_b`` with ``min_shared`` or more items in common, their number as ``shared``,
+    and the ``least`` and ``greatest`` of their values.
+
+    ``members`` holds distinct ``(set_id, item, value)`` rows, one value per item. Each set holds back its
+    ``min_shared - 1`` commonest items, and the matches among the others are counted as they are found. A
+    pair then looks up only what was held back, however large its sets are.
+    """
+    members = materialize(members, "members")
+    large_sets, common_items = all_hot_keys((members, "set_id"), (members, "item"))
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    ranked = lookup(members, frequencies, "item", "inner", hot=common_items)
+    ranked = materialize(ranked.select("set_id", F.struct("frequency", "item", "value").alias("entry")), "ranked")
+    commonest = top_per_group(ranked, ["set_id"], [F.desc("entry")], min_shared).groupBy("set_id")
+    ends = commonest.agg(F.array_sort(F.collect_list("entry")).alias("end")).where(F.size("end") == min_shared)
+    ends = materialize(ends.selectExpr("set_id", "end[0] AS last", f"slice(end, 2, {min_shared}) AS held"), "ends")
+    prefixes = lookup(ranked, ends.drop("held"), "set_id", "inner", hot=large_sets).where("entry <= last")
+    sets = prefixes.selectExpr("entry.item", "entry.value", "struct(last.frequency, last.item, set_id) AS set")
+
+    def tally(rows: DataFrame, shared: str, value: tuple[str, str]) -> DataFrame:
+        totals = (f"{shared} AS shared", f"min({value[0]}) AS least", f"max({value[1]}) AS greatest")
+        return rows.groupBy("set_id", "other").agg(*map(F.expr, totals))
+
+    # A pair is led by the set whose prefix ends first. What else they share is among the items that it held back.
+    matches = signature_matches(sets, ["item"], "set", hot=common_items)
+    matches = matches.selectExpr("set_a.set_id", "set_b.set_id AS other", "value_a AS value")
+    probes = lookup(tally(matches, "count(*)", ("value", "value")), ends.drop("last"), "set_id", "inner")
+    probes = probes.withColumn("item", F.explode_outer("held.item")).drop("held")
+    probed = lookup(probes, members.selectExpr("set_id AS other", "item", "value", "true AS found"), ["other", "item"])
+    pairs = tally(probed, "max(shared) + count(found)", ("least(least, value)", "greatest(greatest, value)"))
+    return pairs.where(F.col("shared") >= min_shared).selectExpr(
+        "least(set_id, other) AS set_a", "greatest(set_id, other) AS set_b", "shared", "least", "greatest"
+    )
+
+
 def signature_matches(
-    rows: DataFrame, signature: Sequence[str], key: str, leads: Column | None = None, tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    signature: Sequence[str],
+    key: str,
+    leads: Column | None = None,
+    tile_rows: int = TILE_ROWS,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Match each row, or each that ``leads``, with those of a larger ``key`` and the same ``signature``.
 
     Other columns come back twice, ending in ``_a`` and ``_b``. A signature is meant to be rare.
     Where many rows do share one, they are cut into blocks and each pair of blocks gets a join key
-    of its own, so that no single task is left with them.
+    of its own, so that no single task is left with them. Without ``hot``, the rows are searched for
+    their hot signatures first.
     """
     leads = F.lit(True) if leads is None else leads
     payload = [column for column in rows.columns if column not in signature]
     counts = rows.groupBy(*signature).agg(F.count("*").alias("_rows"), F.bool_or(leads).alias("_led"))
     blocks = counts.where("_rows > 1 AND _led").select(*signature, F.ceil(F.col("_rows") / tile_rows).alias("_blocks"))
-    shared = materialize(lookup(rows, blocks, signature, "inner"), "signatures")
+    hot = hot_keys(rows, signature) if hot is None else hot
+    shared = materialize(lookup(rows, blocks, signature, "inner", hot=hot), "signatures")
 
     def side(of: DataFrame, own: str, other: str) -> DataFrame:
         return of.selectExpr(

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import lookup, spread
+from filmlake.operators.joins import hot_keys, lookup, spread
 
 
 def occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """The distinct ``(text_id, piece)`` for which a row of ``texts`` has a ``text`` containing ``piece``.
 
-    Both sides may be large, and ``pieces`` is read more than once. A piece is anchored by its
+    Both sides may be large, and both are read more than once. A piece is anchored by its
     start, cut to the largest power of two that fits in it. Every position of a text looks up which
     piece lengths begin with the characters there, cuts out those lengths and looks them up whole.
     The work per position depends on the number of lengths, never on how many pieces share a start.
@@ -30,5 +30,6 @@ def occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, length(text) - width + 1)) AS start")
         .selectExpr("text_id", "substr(text, start, width) AS anchor", "substr(text, start, 2 * width) AS ahead")
     )
-    cuts = lookup(positions, anchors, "anchor", "inner").selectExpr("text_id", "ahead", "explode(lengths) AS length")
+    anchored_positions = lookup(positions, anchors, "anchor", "inner", hot=hot_keys(positions, "anchor"))
+    cuts = anchored_positions.selectExpr("text_id", "ahead", "explode(lengths) AS length")
     return lookup(cuts.selectExpr("text_id", "left(ahead, length) AS piece"), pieces, "piece", "left_semi").distinct()

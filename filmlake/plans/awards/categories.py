@@ -72,16 +72,20 @@ def with_category_names(nominations: DataFrame, categories: DataFrame, hot: Sequ
     return named.select(*nominations.columns[:place], *NAMES, *nominations.columns[place + 1 :])
 
 
-def add_categories(warehouse: Warehouse, staging: DataFrame, load: str) -> DataFrame:
-    """Append the unseen categories of cleaned staging; rows without a festival go to the quarantine."""
+def add_categories(warehouse: Warehouse, staging: DataFrame, load: str) -> tuple[DataFrame, DataFrame]:
+    """Append the unseen categories of cleaned staging; rows without a festival go to the quarantine.
+
+    Returns the added categories, and the fed spellings with the key that each has now.
+    """
+
+    def add() -> tuple[DataFrame, DataFrame]:
+        spellings = materialize(resolve_spellings(staging, warehouse.read(AWARD_CATEGORIES)), "spellings")
+        added = insert_new(warehouse, AWARD_CATEGORIES, unseen_categories(spellings), NAMES, load)
+        with_added = spellings.join(_keyed(added).selectExpr(*_KEY, "event_id AS added_id"), _KEY, "left")
+        return added, with_added.withColumn("event_id", F.coalesce("event_id", "added_id")).drop("added_id")
+
     screened = with_record(reject(unscreened(staging), {"missing event_name": F.col("event_name").isNull()}))
-    unseen = unseen_categories(resolve_spellings(staging, warehouse.read(AWARD_CATEGORIES)))
-    added, _ = run_together(
-        warehouse.spark,
-        lambda: insert_new(warehouse, AWARD_CATEGORIES, unseen, NAMES, load),
-        lambda: quarantine(warehouse, AWARD_CATEGORIES, screened, load),
-    )
-    return added
+    return run_together(warehouse.spark, add, lambda: quarantine(warehouse, AWARD_CATEGORIES, screened, load))[0]
 
 
 def with_category(triples: DataFrame) -> DataFrame:

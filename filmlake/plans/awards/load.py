@@ -14,7 +14,6 @@ from filmlake.plans.awards import categories, nominations
 from filmlake.plans.awards.staging import normalize
 from filmlake.plans.inserts import insert_screened, quarantine, with_record
 from filmlake.session import run_together
-from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse, new_load
 
 PREVIEW_ROWS = 100
@@ -34,28 +33,28 @@ def import_staged(warehouse: Warehouse, load: str | None = None, match_year: boo
     """Add staging's new categories, then its new nominations, then empty it."""
     load = load or new_load()
     staging = normalize(warehouse.read(schema.AWARDS))
-    categories.add_categories(warehouse, staging, load)
-    added = add_nominations(warehouse, staging, load, match_year)
+    _, spellings = categories.add_categories(warehouse, staging, load)
+    added = add_nominations(warehouse, staging, spellings, load, match_year)
     warehouse.truncate(schema.AWARDS)
     return added
 
 
-def add_nominations(warehouse: Warehouse, staging: DataFrame, load: str, match_year: bool = False) -> DataFrame:
-    """Append the new nominations of cleaned staging, whose categories must be stored."""
+def add_nominations(
+    warehouse: Warehouse, staging: DataFrame, spellings: DataFrame, load: str, match_year: bool = False
+) -> DataFrame:
+    """Append the new nominations of cleaned staging, given the keys of its categories' ``spellings``."""
 
     def screening() -> DataFrame:
-        stored, credits, persons = map(warehouse.read, (schema.NOMINATIONS, schema.FILMOGRAPHY, schema.PERSONS))
-        spellings = categories.resolve_spellings(staging, warehouse.read(schema.AWARD_CATEGORIES))
-        mentioned = materialize(nominations.mentions(staging, spellings), "mentions")
-        titles = materialize(nominations.open_titles(mentioned, warehouse.read(schema.DETAILS), stored), "titles")
-        people = nominations.person_candidates(titles, mentioned, credits, persons, match_year)
-        return nominations.screen_candidates(nominations.film_candidates(titles), people, stored)
+        tables = map(warehouse.read, (schema.DETAILS, schema.NOMINATIONS, schema.FILMOGRAPHY, schema.PERSONS))
+        delivery = nominations.match_delivery(nominations.mentions(staging, spellings), *tables)
+        people = nominations.person_candidates(delivery, match_year)
+        return nominations.screen_candidates(nominations.film_candidates(delivery.titles), people, delivery.stored)
 
     undated = reject(unscreened(categories.with_festival(staging)), {"missing year": F.col("year").isNull()})
     added, _ = run_together(
         warehouse.spark,
         lambda: insert_screened(warehouse, schema.NOMINATIONS, screening, NOMINATION, load),
-        lambda: quarantine(warehouse, schema.AWARDS, with_record(undated), load),
+        lambda: quarantine(warehouse, schema.NOMINATIONS, with_record(undated), f"{load}-undated"),
     )
     return added
 

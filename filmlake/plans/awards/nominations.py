@@ -1,20 +1,36 @@
 """Finding the nominations that a batch of the awards feed adds."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import declared_spelling
 from filmlake.operators.constraints import reject, unscreened
-from filmlake.operators.joins import common_members, hot_keys, lookup, with_match, without_match
+from filmlake.operators.joins import common_members, hot_keys, lookup, salted_lookup, with_match, without_match
 from filmlake.plans.awards.categories import FED_NAMES, rekey
 from filmlake.plans.awards.staging import award_result
 from filmlake.schema import AWARD_RESULTS, NOMINATIONS
+from filmlake.session import run_together
 from filmlake.sources.scratch import materialize
 
 # A film's standing in a category and year. Once one is stored, the import adds no one to it.
 STANDING = ["film_id", "year", "award_id", "award_result"]
 
 
+class Delivery(NamedTuple):
+    """A batch's mentions with the little of the stored tables that they concern.
+
+    ``titles`` are the mentions of known films whose standing is not stored: all that can lead to a
+    nomination. ``stored`` and ``crews`` are the nominations and credited people of the mentioned films.
+    """
+
+    mentioned: DataFrame
+    titles: DataFrame
+    stored: DataFrame
+    crews: DataFrame
+
+
 def mentions(staging: DataFrame, spellings: DataFrame) -> DataFrame:
     """All that the import needs of cleaned staging, re-keyed: who is named in which category and how, once."""
     needed = ["year", "is_winner", "is_primary", "const"]
@@ -22,9 +38,41 @@ def mentions(staging: DataFrame, spellings: DataFrame) -> DataFrame:
     return rekeyed.where("matched").selectExpr("event_id AS award_id", *needed).distinct()
 
 
-def film_mentions(mentioned: DataFrame, details: DataFrame) -> DataFrame:
+def film_standings(mentioned: DataFrame, details: DataFrame) -> DataFrame:
     """The mentions that have a year and name a known film, once for each film with that reference."""
-    return mentioned.where("year IS NOT NULL").join(details.selectExpr("imdb_reference AS const", "film_id"), "const")
+    dated = mentioned.where("year IS NOT NULL AND is_primary IS NOT NULL")
+    films = salted_lookup(dated, details.selectExpr("imdb_reference AS const", "film_id"), "const", "inner")
+    standings = films.withColumn("award_result", award_result("is_winner")).select(*STANDING, "is_winner", "is_primary")
+    return materialize(standings, "standings")
+
+
+def of_films(rows: DataFrame, standings: DataFrame) -> DataFrame:
+    """The rows of a stored table that concern the films of ``film_standings``.
+
+    Spark knows the size of those, so for a small delivery it narrows the table without shuffling it.
+    """
+    return with_match(rows, standings, "film_id", hot_keys(rows, "film_id"))
+
+
+def match_delivery(
+    mentioned: DataFrame, details: DataFrame, nominations: DataFrame, filmography: DataFrame, persons: DataFrame
+) -> Delivery:
+    """Read each stored table once, and keep of it what the mentions concern."""
+    mentioned = materialize(mentioned, "mentions")
+    standings = film_standings(mentioned, details)
+
+    def open_titles() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(of_films(nominations.select(*STANDING, "person_id"), standings), "nominations")
+        return materialize(not_loaded(standings, stored), "titles"), stored
+
+    def crews() -> DataFrame:
+        credits = filmography.select("film_id", "person_id")
+        references = persons.where("imdb_reference IS NOT NULL").selectExpr("person_id", "imdb_reference AS const")
+        credited, prolific = of_films(credits, standings).distinct(), hot_keys(credits, "person_id")
+        return materialize(lookup(credited, references, "person_id", "inner", hot=prolific), "crews")
+
+    (titles, stored), credited = run_together(mentioned.sparkSession, open_titles, crews)
+    return Delivery(mentioned, titles, stored, credited)
 
 
 def not_loaded(standings: DataFrame, nominations: DataFrame) -> DataFrame:
@@ -39,36 +87,22 @@ def not_loaded(standings: DataFrame, nominations: DataFrame) -> DataFrame:
     return without_match(standings, nominations.withColumn("award_result", F.explode(results)), STANDING)
 
 
-def open_titles(mentioned: DataFrame, details: DataFrame, nominations: DataFrame) -> DataFrame:
-    """The mentions of known films whose standing is not stored: all that can lead to a nomination."""
-    films = film_mentions(mentioned.where("is_primary IS NOT NULL"), details)
-    standings = films.withColumn("award_result", award_result("is_winner")).select(*STANDING, "is_winner", "is_primary")
-    return not_loaded(standings, nominations)
-
-
 def film_candidates(titles: DataFrame) -> DataFrame:
-    """The new nominations among ``open_titles`` whose nominee is the film itself."""
+    """The new nominations among standings that are ``not_loaded`` whose nominee is the film itself."""
     return titles.where("is_primary = 'True'").select(STANDING).distinct()
 
 
-def person_candidates(
-    titles: DataFrame, mentioned: DataFrame, filmography: DataFrame, persons: DataFrame, match_year: bool = False
-) -> DataFrame:
-    """The new nominations of people for their work on one of the ``open_titles``.
+def person_candidates(delivery: Delivery, match_year: bool = False) -> DataFrame:
+    """The new nominations of people for their work on one of the delivery's titles.
 
     No column of the feed ties a person to a title, so the credits have to: the nominees are those
     of the film's crew who are named in its category with the same result. Unless ``match_year`` is
     set, they may be named in any year.
     """
-    titles = titles.where("is_primary = 'False' AND is_winner IS NOT NULL")
+    titles = delivery.titles.where("is_primary = 'False' AND is_winner IS NOT NULL")
     contest = ["award_id", "is_winner", *(["year"] if match_year else [])]
-    named = mentioned.select(*contest, "const").dropna().distinct()
-    credits = filmography.select("film_id", "person_id")
-    big_films, prolific = hot_keys(credits, "film_id"), hot_keys(credits, "person_id")
-    credits = with_match(credits, titles, "film_id", big_films).distinct()
-    references = persons.where("imdb_reference IS NOT NULL").selectExpr("person_id", "imdb_reference AS const")
-    crews = materialize(lookup(credits, references, "person_id", "inner", hot=prolific), "crews")
-    return common_members(titles, crews, ["film_id"], named, contest, "const").select(*STANDING, "person_id")
+    named = delivery.mentioned.select(*contest, "const").dropna().distinct()
+    return common_members(titles, delivery.crews, ["film_id"], named, contest, "const").select(*STANDING, "person_id")
 
 
 def screen_candidates(films: DataFrame, people: DataFrame, nominations: DataFrame) -> DataFrame:
@@ -82,6 +116,6 @@ def screen_candidates(films: DataFrame, people: DataFrame, nominations: DataFram
     # The window holds two rows at most, one per result.
     also_won = F.bool_or(F.col("award_result") == "Winner").over(Window.partitionBy(key))
     flagged = lookup(unscreened(people).withColumn("_won", also_won), stored, key)
-    rules = {"duplicate": F.col("_stored"), "nominee is also winner": F.expr("_won AND award_result = 'Nominee'")}
+    rules = {"duplicate": F.col("_stored"), "duplicate of a win": F.expr("_won AND award_result = 'Nominee'")}
     own = unscreened(films.withColumn("person_id", F.lit(None).cast("string")))
     return own.unionByName(reject(flagged, rules).drop("_won", "_stored"))

@@ -37,7 +37,7 @@ def normalize_awards(spark: SparkSession, folder: str) -> DataFrame:
 def new_award_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Add the feed's unseen categories and list them."""
     cleaned = staging.normalize(read_input(spark, folder, "awards"))
-    added = categories.add_categories(Warehouse.trial(spark, folder, AWARD_CATEGORIES), cleaned, "awards")
+    added, _ = categories.add_categories(Warehouse.trial(spark, folder, AWARD_CATEGORIES), cleaned, "awards")
     return added.select(*categories.NAMES, "id", "event_id")
 
 
@@ -60,8 +60,8 @@ def categorized_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The import's first half: add the unseen categories, then list staging with every row re-keyed."""
     warehouse = Warehouse.trial(spark, folder, AWARD_CATEGORIES)
     cleaned = staging.normalize(read_input(spark, folder, "awards"))
-    categories.add_categories(warehouse, cleaned, "awards")
-    rekeyed = categories.rekey(cleaned, categories.resolve_spellings(cleaned, warehouse.read(AWARD_CATEGORIES)))
+    _, spellings = categories.add_categories(warehouse, cleaned, "awards")
+    rekeyed = categories.rekey(cleaned, spellings)
     return warehouse.replace(AWARDS, rekeyed).select("event_id", *categories.FED_NAMES, "year", "const")
 
 
@@ -90,18 +90,19 @@ def fed_results_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def film_nominations(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's nominations of known films that are not loaded yet."""
     mentioned, known = _dry_run(spark, folder)
-    titles = nominations.open_titles(mentioned, *read_inputs(spark, folder, "details", "nominations"))
-    return categories.with_category_names(nominations.film_candidates(titles), known)
+    details, stored = read_inputs(spark, folder, "details", "nominations")
+    standings = nominations.film_standings(materialize(mentioned, "mentions"), details)
+    titles = nominations.not_loaded(standings, nominations.of_films(stored, standings))
+    return categories.with_category_names(nominations.film_candidates(titles), known, hot_keys(standings, "award_id"))
 
 
 def person_nominations(spark: SparkSession, folder: str, match_year: bool = False) -> DataFrame:
     """The feed's nominations of credited people that are not loaded yet."""
-    details, stored, credits, persons = read_inputs(spark, folder, "details", "nominations", "filmography", "persons")
+    tables = read_inputs(spark, folder, "details", "nominations", "filmography", "persons")
     mentioned, known = _dry_run(spark, folder)
-    mentioned = materialize(mentioned, "mentions")
-    titles = materialize(nominations.open_titles(mentioned, details, stored), "titles")
-    people = nominations.person_candidates(titles, mentioned, credits, persons, match_year)
-    return categories.with_category_names(people, known, hot_keys(titles, "award_id"))
+    delivery = nominations.match_delivery(mentioned, *tables)
+    people = nominations.person_candidates(delivery, match_year)
+    return categories.with_category_names(people, known, hot_keys(delivery.titles, "award_id"))
 
 
 def person_nominations_same_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import declared_spelling
+from filmlake.functions.routines import create_function
 from filmlake.operators.changes import delete_where, update_where
 from filmlake.operators.constraints import first_broken
 from filmlake.operators.joins import lookup, without_match
@@ -14,6 +15,8 @@ from filmlake.sources.awards_csv import screen_csv
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
+RESULT_FUNCTION = "win_or_not"
+
 _AWARD_RESULT = "if(lower({flag}) = 'true', 'Winner', 'Nominee')"
 
 
@@ -27,10 +30,10 @@ def award_result(flag: str) -> Column:
     return F.expr(_AWARD_RESULT.format(flag=flag))
 
 
-def register_award_result(spark: SparkSession) -> None:
-    """Offer SQL users ``award_result`` as the function ``win_or_not``."""
-    body = _AWARD_RESULT.format(flag="flag")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION win_or_not(flag STRING) RETURNS STRING RETURN {body}")
+def register_award_result(spark: SparkSession, database: str | None = None) -> None:
+    """Offer SQL users ``award_result`` as the function ``win_or_not``, in ``database`` or in this session."""
+    signature = f"{RESULT_FUNCTION}(flag STRING) RETURNS STRING"
+    create_function(spark, signature, _AWARD_RESULT.format(flag="flag"), database)
 
 
 def normalize(awards: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import fold
-from filmlake.operators.joins import salted_lookup
+from filmlake.operators.joins import all_hot_keys, hot_keys, lookup, with_match
 from filmlake.schema import FILMOGRAPHY, FILMS, FILMS_GENRE, GENRES, PERSONS
+from filmlake.session import run_together
 
 CARDS_VIEW = "film_general_info"
 CARD_TABLES = (FILMS, FILMOGRAPHY, PERSONS, FILMS_GENRE, GENRES)
@@ -36,14 +37,22 @@ def with_lists(
     films_genre: DataFrame,
     genres: DataFrame,
     director_role: str = DIRECTOR_ROLE,
+    narrow: bool = False,
 ) -> DataFrame:
     """Complete ``card_headings`` into cards. Further columns stay, in front.
 
-    Each list is built before it meets the films, so genres and directors never multiply.
+    Each list is built before it meets the films, so genres and directors never multiply. Where the
+    headings are a stored selection of the films, ``narrow`` builds the lists of only those.
     """
+    films = headings if narrow else None
+    genre_names, director_names = run_together(
+        headings.sparkSession,
+        lambda: genre_lists(films_genre, genres, films),
+        lambda: director_lists(filmography, persons, director_role, films),
+    )
     return (
-        headings.join(genre_lists(films_genre, genres), "film_id", "left")
-        .join(director_lists(filmography, persons, director_role), "film_id", "left")
+        headings.join(genre_names, "film_id", "left")
+        .join(director_names, "film_id", "left")
         .fillna({"directors": ""})
         .select(*(column for column in headings.columns if column not in CARD_COLUMNS), *CARD_COLUMNS)
     )
@@ -62,19 +71,28 @@ def director_credits(filmography: DataFrame, role: str = DIRECTOR_ROLE) -> DataF
     return filmography.where(fold("role_in_team") == fold(F.lit(role))).select("film_id", "person_id")
 
 
-def genre_lists(films_genre: DataFrame, genres: DataFrame) -> DataFrame:
-    """The ``genres`` of each film that has a named one."""
+def genre_lists(films_genre: DataFrame, genres: DataFrame, films: DataFrame | None = None) -> DataFrame:
+    """The ``genres`` of each film, or each of ``films``, that has a named one."""
     names = genres.where("name IS NOT NULL").select(F.col("id").alias("genre_id"), "name", fold("name").alias("key"))
-    return _name_lists(salted_lookup(films_genre, names, "genre_id", "inner"), "genres")
+    return _name_lists(_named_links(films_genre, names, "genre_id", films), "genres")
 
 
-def director_lists(filmography: DataFrame, persons: DataFrame, role: str = DIRECTOR_ROLE) -> DataFrame:
-    """The ``directors`` of each film that has a known one."""
+def director_lists(
+    filmography: DataFrame, persons: DataFrame, role: str = DIRECTOR_ROLE, films: DataFrame | None = None
+) -> DataFrame:
+    """The ``directors`` of each film, or each of ``films``, that has a known one."""
     names = persons.selectExpr("person_id", "name_rus AS name")
-    named = salted_lookup(director_credits(filmography, role), names, "person_id", "inner")
+    named = _named_links(director_credits(filmography, role), names, "person_id", films)
     return _name_lists(named.withColumn("key", fold("name")), "directors")
 
 
+def _named_links(links: DataFrame, names: DataFrame, key: str, films: DataFrame | None) -> DataFrame:
+    if films is None:
+        return lookup(links, names, key, "inner", hot=hot_keys(links, key))
+    big_films, common = all_hot_keys((links, "film_id"), (links, key))
+    return lookup(with_match(links, films, "film_id", big_films), names, key, "inner", hot=common)
+
+
 def _name_lists(named: DataFrame, column: str) -> DataFrame:
     """Per film, each distinct name once in its smallest spelling. Repeats go before the list is built."""
     distinct = named.groupBy("film_id", "key").agg(F.min("name").alias("name"))

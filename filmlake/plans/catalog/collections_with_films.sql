@@ -7,4 +7,5 @@ WITH entries AS (
     FROM (SELECT DISTINCT ON (key) * FROM entries ORDER BY line_id, entry_no)
 )
 SELECT printf('cc%08d', id) AS collection_id, id, name, film_id
-FROM numbered LEFT JOIN (SELECT DISTINCT key, film_id FROM entries JOIN details USING (imdb_reference)) USING (key)
+FROM numbered
+LEFT JOIN (SELECT DISTINCT key, film_id FROM entries JOIN details USING (imdb_reference) SEMI JOIN films USING (film_id)) USING (key)

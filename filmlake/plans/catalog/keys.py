@@ -4,6 +4,7 @@ Each job reads the tables as they were before its load and writes each of them o
 load's name. Started again after a stop, it finishes the tables that are left and maps no key twice.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.changes import update_from
 from filmlake.operators.constraints import ConstraintError, orphans
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup
 from filmlake.operators.ordering import with_position
 from filmlake.schema import Table, references_to
 from filmlake.session import run_together
@@ -19,40 +20,50 @@ from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 
-def keys_in_year_order(films: DataFrame) -> DataFrame:
-    """A mapping ``(old_key, new_key)`` that hands out the existing film keys again, oldest film first."""
-    by_year, by_key = run_together(
-        films.sparkSession,
-        lambda: with_position(films.selectExpr("year", "film_id AS old_key"), ["year", "old_key"]),
-        lambda: with_position(films.selectExpr("film_id AS new_key"), ["new_key"]),
+def keys_in_order_of(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    """A mapping ``(old_key, new_key)`` that hands out the existing keys again, in the order of ``column``."""
+    by_column, by_key = run_together(
+        rows.sparkSession,
+        lambda: with_position(rows.selectExpr(column, f"{table.key} AS old_key"), [column, "old_key"]),
+        lambda: with_position(rows.selectExpr(f"{table.key} AS new_key"), ["new_key"]),
     )
-    return by_year.join(by_key, "position").select("old_key", "new_key")
+    return materialize(by_column.join(by_key, "position").select("old_key", "new_key"), "mapping")
 
 
-def cascade_key_update(warehouse: Warehouse, parent: Table, mapping: DataFrame, load: str) -> None:
-    """Change ``parent``'s keys by ``mapping``, all at once, in it and in every table that refers to it.
+def cascade_key_updates(warehouse: Warehouse, mappings: Mapping[Table, DataFrame], load: str) -> None:
+    """Change each parent's keys by its mapping, all at once, in it and in every table that refers to it.
 
-    The mapping is refused unless it names stored keys, each once, and leaves the keys unique.
+    A mapping is refused unless it names stored keys, each once, and leaves the keys unique.
     Afterwards the written tables are checked to have no more orphans than before.
     """
-    before = warehouse.read(parent, before=load)
-    _check_mapping(before, parent, mapping)
-    warehouse.replace(parent, _rekeyed(before, parent.key, mapping), load)
-    redirect_references(warehouse, parent, mapping, load)
-    were, are = run_together(
-        warehouse.spark, partial(_orphan_rows, warehouse, parent, load), partial(_orphan_rows, warehouse, parent, None)
-    )
-    if are > were:
-        raise ConstraintError(f"{are - were} rows lost their row in {parent.name}")
+    spark = warehouse.spark
+    checks = (partial(_check_mapping, warehouse.read(parent, load), parent, mappings[parent]) for parent in mappings)
+    run_together(spark, *checks)
+    _rewrite(warehouse, [(parent, parent.key, mapping) for parent, mapping in mappings.items()], load)
+    references = [(*reference, mappings[parent]) for parent in mappings for reference in references_to(parent)]
+    _rewrite(warehouse, references, load)
+    run_together(spark, *(partial(_check_orphans, warehouse, parent, load) for parent in mappings))
 
 
 def redirect_references(warehouse: Warehouse, parent: Table, mapping: DataFrame, load: str) -> None:
     """Rewrite the references to ``parent`` by ``mapping``; one that it doesn't name stays."""
+    _rewrite(warehouse, [(*reference, mapping) for reference in references_to(parent)], load)
+
 
-    def redirect(child: Table, column: str) -> None:
-        warehouse.replace(child, _rekeyed(warehouse.read(child, before=load), column, mapping), load)
+def rows_per_key(warehouse: Warehouse, mappings: Mapping[Table, DataFrame]) -> DataFrame:
+    """After ``cascade_key_updates``: the rows under each ``new_key`` in each table and column, with its ``old_key``."""
 
-    run_together(warehouse.spark, *(partial(redirect, child, column) for child, column in references_to(parent)))
+    def counts(parent: Table) -> DataFrame:
+        used = (
+            warehouse.read(table).selectExpr(f"'{table.name}'", f"'{column}'", column)
+            for table, column in [(parent, parent.key), *references_to(parent)]
+        )
+        keys = reduce(DataFrame.union, used).toDF("table_name", "column_name", "new_key").dropna()
+        return lookup(keys.groupBy(keys.columns).count(), mappings[parent], "new_key").selectExpr(
+            *keys.columns, "coalesce(old_key, new_key) AS old_key", "count AS row_count"
+        )
+
+    return reduce(DataFrame.union, map(counts, mappings))
 
 
 def with_reference_counts(warehouse: Warehouse, parent: Table, rows: DataFrame, before: str) -> DataFrame:
@@ -82,9 +93,21 @@ def restrict_delete(
     return requests
 
 
-def _rekeyed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+def _rewrite(warehouse: Warehouse, changes: list[tuple[Table, str, DataFrame]], load: str) -> None:
+    """Write each table once, with all the mappings that are given for its columns."""
+
+    def rewrite(table: Table) -> None:
+        rows = stored = warehouse.read(table, before=load)
+        for _, column, mapping in (change for change in changes if change[0] is table):
+            rows = _rekeyed(rows, column, mapping, () if (column,) == table.primary_key else hot_keys(stored, column))
+        warehouse.replace(table, rows, load)
+
+    run_together(warehouse.spark, *(partial(rewrite, table) for table in {table for table, _, _ in changes}))
+
+
+def _rekeyed(rows: DataFrame, column: str, mapping: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     moves = mapping.withColumnRenamed("old_key", column)
-    return update_from(rows, moves, [column], {column: "new_key"}).drop("matched")
+    return update_from(rows, moves, [column], {column: "new_key"}, hot).drop("matched")
 
 
 def _check_mapping(rows: DataFrame, parent: Table, mapping: DataFrame) -> None:
@@ -101,6 +124,12 @@ def _check_mapping(rows: DataFrame, parent: Table, mapping: DataFrame) -> None:
         raise ConstraintError(f"{parent.name}: {example.old_key} {example.fault}")
 
 
+def _check_orphans(warehouse: Warehouse, parent: Table, load: str) -> None:
+    were, are = run_together(warehouse.spark, *(partial(_orphan_rows, warehouse, parent, at) for at in (load, None)))
+    if are > were:
+        raise ConstraintError(f"{are - were} rows lost their row in {parent.name}")
+
+
 def _orphan_rows(warehouse: Warehouse, parent: Table, before: str | None) -> int:
     keys = warehouse.read(parent, before)
     found = [

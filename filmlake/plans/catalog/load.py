@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.functions.text import fold
-from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
-from filmlake.operators.joins import lookup, salted_lookup, without_match
+from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen, unscreened
+from filmlake.operators.joins import hot_keys, salted_lookup, without_match
 from filmlake.plans.catalog.ratings import refresh_ratings
 from filmlake.plans.inserts import insert_new, insert_screened
 from filmlake.schema import Table
 from filmlake.session import run_together
+from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 FILM_FIELDS = schema.FILMS.without("film_id", "id")
@@ -68,8 +69,8 @@ def insert_films(warehouse: Warehouse, feed: DataFrame, load: str, strict: bool
 
 
 def lines_of(added_films: DataFrame, feed: DataFrame) -> DataFrame:
-    """The feed lines that added a film, resent ones included, each with that ``film_id``."""
-    return lookup(feed, added_films.select("line_id", "film_id"), "line_id", "inner")
+    """The feed lines that added a film, each once however often it was sent, with that ``film_id``."""
+    return materialize(feed.distinct().join(added_films.select("line_id", "film_id"), "line_id"), "lines")
 
 
 def insert_details(warehouse: Warehouse, film_lines: DataFrame, load: str, strict: bool = False) -> DataFrame:
@@ -106,12 +107,14 @@ def screen_credits(film_lines: DataFrame, added_persons: DataFrame, films: DataF
     born = persons.where("birthday IS NOT NULL").groupBy(fold("name_rus").alias("name_key"), "birthday")
     entries = credit_entries(film_lines).where("reason IS NULL").withColumn("name_key", fold("name_rus"))
     credits = (
-        lookup(entries, born.agg(F.min("person_id").alias("known")), ["name_key", "birthday"])
+        salted_lookup(entries, born.agg(F.min("person_id").alias("known")), ["name_key", "birthday"])
         .join(added_persons.selectExpr(*ENTRY, "person_id AS added"), ENTRY, "left")
         .selectExpr(*ENTRY, "film_id", "coalesce(known, added) AS person_id", "role_in_team", "role_in_film")
     )
     film, person = references = schema.FILMOGRAPHY.pick("film_id", "person_id")
-    return reject_unknown(reject_unknown(screen(credits, references), film, films), person, persons)
+    credits = materialize(credits, "credits")
+    screened = reject_unknown(screen(credits, references), film, films, hot_keys(credits, film.name))
+    return reject_unknown(screened, person, persons, hot_keys(credits, person.name))
 
 
 def insert_credits(warehouse: Warehouse, film_lines: DataFrame, added_persons: DataFrame, load: str) -> DataFrame:
@@ -124,12 +127,21 @@ def insert_credits(warehouse: Warehouse, film_lines: DataFrame, added_persons: D
 
 
 def insert_collections(warehouse: Warehouse, feed: DataFrame, load: str) -> DataFrame:
-    """Add the collections that any line names, then link the films with those lines' references."""
+    """Add the collections that any line names, then link the films with those lines' references.
+
+    A link to details whose film is not in the catalogue goes to the quarantine.
+    """
     entries = _keyed_names(warehouse, schema.COLLECTIONS, name_entries(feed, "collections", "imdb_reference"), load)
-    named = entries.select("collection_id", "imdb_reference").distinct()
-    links = named.join(warehouse.read(schema.DETAILS), "imdb_reference").select(schema.FILMS_COLLECTIONS.columns)
-    new_links = without_match(links, warehouse.read(schema.FILMS_COLLECTIONS), links.columns)
-    return warehouse.append(schema.FILMS_COLLECTIONS, new_links, load)
+    table = schema.FILMS_COLLECTIONS
+
+    def screening() -> DataFrame:
+        named = entries.select("collection_id", "imdb_reference").distinct()
+        films = warehouse.read(schema.DETAILS).select("film_id", "imdb_reference").dropna()
+        links = salted_lookup(films, named, "imdb_reference", "inner").select(table.columns)
+        new_links = unscreened(without_match(links, warehouse.read(table), table.columns))
+        return reject_unknown(new_links, table.field("film_id"), warehouse.read(schema.FILMS))
+
+    return insert_screened(warehouse, table, screening, [], load)
 
 
 def credit_entries(film_lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ WITH all_details AS (
 ), links AS (
     SELECT DISTINCT film_id, fold(name)
     FROM (SELECT imdb_reference, unnest(collections) AS name FROM film_feed) JOIN all_details USING (imdb_reference)
-    WHERE name IS NOT NULL
+    WHERE name IS NOT NULL AND film_id IN (SELECT film_id FROM films UNION ALL SELECT film_id FROM added_films)
 ), sizes(table_name, rows_before, added) AS (
     SELECT 'films', count(*), (SELECT count(*) FROM added_films) FROM films
     UNION ALL SELECT 'details', count(*), (SELECT count(*) FROM added_details) FROM details

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schema
-from filmlake.operators.joins import lookup, salted_lookup
+from filmlake.operators.joins import salted_lookup
 from filmlake.plans.awards.staging import unknown_titles
 from filmlake.plans.catalog import cards, duplicates, keys, load, ratings, search
 from filmlake.sources.inputs import EXPORTED_TABLES, read_input, read_inputs
-from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 # The texts that the searches look for unless they are given others.
-TITLE_TEXTS = ("k", "CAFE", "Маяк")
+TITLE_TEXTS = ("k", "CAFE", "Маяк", "C_FE%r", r"100\%")
 CARD_TEXTS = ("k", "2021", "95 МИН", "y, d")
 WILDCARD_TEXTS = ("s_l", "KA%ro", r"100\%", r"\_redux")
 
@@ -34,8 +33,7 @@ def search_by_film_name(spark: SparkSession, folder: str, texts: Sequence[str] =
 
     SQL users get the same search for one text from ``search.register_search_functions``.
     """
-    films, *linked = _card_tables(spark, folder)
-    return cards.with_lists(search.search_each(cards.card_headings(films), texts, search.TITLE_FIELDS), *linked)
+    return search.search_titles(*_card_tables(spark, folder), texts=texts)
 
 
 def search_in_film_general_info(spark: SparkSession, folder: str, texts: Sequence[str] = CARD_TEXTS) -> DataFrame:
@@ -49,14 +47,14 @@ def search_in_film_general_info(spark: SparkSession, folder: str, texts: Sequenc
 def search_with_wildcards(spark: SparkSession, folder: str, texts: Sequence[str] = WILDCARD_TEXTS) -> DataFrame:
     """The films whose titles match one of the texts, in which % and _ are wildcards."""
     titles = cards.card_headings(read_input(spark, folder, "films")).select("film_id", *search.TITLE_FIELDS)
-    return search.search_each(titles, texts, wildcards=True, match_accents=True)
+    return search.search_each(titles, texts)
 
 
 def search_from_sql(spark: SparkSession, folder: str, text: str = "dr_m%, %e") -> DataFrame:
     """The all-field search as SQL users call it: a bound text with wildcards, accents ignored."""
     film_general_info(spark, folder)
     search.register_search_functions(spark)
-    return spark.sql("SELECT * FROM search_in_film_general_info(:text, wildcards => true)", args={"text": text})
+    return spark.sql("SELECT * FROM search_in_film_general_info(:text)", args={"text": text})
 
 
 def genre_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,14 +143,11 @@ def refresh_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_film_key_update(spark: SparkSession, folder: str) -> DataFrame:
     """Renumber the films by year in every table, and count the rows under each new key."""
     warehouse = Warehouse.trial(spark, folder)
-    mapping = materialize(keys.keys_in_year_order(warehouse.read(schema.FILMS)), "mapping")
-    keys.cascade_key_update(warehouse, schema.FILMS, mapping, "renumber")
-    tables = [schema.FILMS, *(child for child, _ in schema.references_to(schema.FILMS) if child in EXPORTED_TABLES)]
-    used = (warehouse.read(table).select(F.lit(table.name).alias("table_name"), "film_id") for table in tables)
-    counts = reduce(DataFrame.union, used).groupBy("table_name", "film_id").count()
-    return lookup(counts, mapping.withColumnRenamed("new_key", "film_id"), "film_id").selectExpr(
-        "table_name", "film_id", "coalesce(old_key, film_id) AS old_film_id", "count AS row_count"
-    )
+    mappings = {schema.FILMS: keys.keys_in_order_of(warehouse.read(schema.FILMS), schema.FILMS, "year")}
+    keys.cascade_key_updates(warehouse, mappings, "renumber")
+    counts = keys.rows_per_key(warehouse, mappings)
+    exported = counts.where(F.col("table_name").isin([table.name for table in EXPORTED_TABLES]))
+    return exported.selectExpr("table_name", "new_key AS film_id", "old_key AS old_film_id", "row_count")
 
 
 def restrict_delete_persons(

@@ -1,53 +1,60 @@
-"""Finding film cards by a piece of text. Case and accents don't matter; white space does."""
+"""Finding film cards by a piece of text. Case and accents don't matter; white space does.
+
+In a text, % stands for any characters and _ for one, unless a backslash precedes them or
+``wildcards`` is turned off.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.functions.routines import create_function
 from filmlake.functions.text import fold, fold_sql, like_anywhere, like_anywhere_sql
 from filmlake.operators.constraints import any_of
 from filmlake.operators.joins import lookup
 from filmlake.operators.substrings import occurrences
-from filmlake.plans.catalog.cards import CARD_COLUMNS, CARDS_VIEW
+from filmlake.plans.catalog.cards import CARD_COLUMNS, CARDS_VIEW, card_headings, with_lists
 from filmlake.sources.scratch import materialize
 
 MAX_TEXT_LENGTH = 100
 
 TITLE_FIELDS = ("title", "original_title")
 ALL_FIELDS = tuple(column for column in CARD_COLUMNS if column != "film_id")
+SEARCH_FUNCTIONS = {"search_by_film_name": TITLE_FIELDS, "search_in_film_general_info": ALL_FIELDS}
 
 _TOO_LONG = f"A search text has {MAX_TEXT_LENGTH} characters at most"
 
 
 def search(
-    cards: DataFrame,
-    text: str | None,
-    fields: Sequence[str] = TITLE_FIELDS,
-    wildcards: bool = False,
-    match_accents: bool = False,
+    cards: DataFrame, text: str | None, fields: Sequence[str] = TITLE_FIELDS, wildcards: bool = True
 ) -> DataFrame:
-    """The cards in which one of ``fields`` contains ``text``. Empty text finds all, None finds none.
+    """The cards in which one of ``fields`` contains ``text``. Empty text finds all, None finds none."""
+    values = [fold(F.col(field).cast("string")) for field in fields]
+    return cards.where(_found(values, fold(_needle(text, wildcards)), wildcards))
 
-    With ``wildcards``, % stands for any characters and _ for one, unless a backslash precedes them.
-    """
-    comparable = F.lower if match_accents else fold
-    values = [comparable(F.col(field).cast("string")) for field in fields]
-    return cards.where(_found(values, comparable(_needle(text, wildcards)), wildcards))
+
+def search_titles(
+    films: DataFrame,
+    filmography: DataFrame,
+    persons: DataFrame,
+    films_genre: DataFrame,
+    genres: DataFrame,
+    texts: Sequence[str],
+    wildcards: bool = True,
+) -> DataFrame:
+    """``search_each`` by title, which builds the cards of only those films that it finds."""
+    found = materialize(search_each(card_headings(films), texts, TITLE_FIELDS, wildcards), "found")
+    return with_lists(found, filmography, persons, films_genre, genres, narrow=True)
 
 
 def search_each(
-    cards: DataFrame,
-    texts: Sequence[str],
-    fields: Sequence[str] = TITLE_FIELDS,
-    wildcards: bool = False,
-    match_accents: bool = False,
+    cards: DataFrame, texts: Sequence[str], fields: Sequence[str] = TITLE_FIELDS, wildcards: bool = True
 ) -> DataFrame:
     """``search`` for a few texts in one pass: a row per ``search_text`` and card found."""
-    comparable = F.lower if match_accents else fold
-    prepared = {f"_{field}": comparable(F.col(field).cast("string")) for field in fields}
+    prepared = {f"_{field}": fold(F.col(field).cast("string")) for field in fields}
     values = [F.col(name) for name in prepared]
-    hits = [F.when(_found(values, comparable(_needle(text, wildcards)), wildcards), text) for text in texts]
+    hits = [F.when(_found(values, fold(_needle(text, wildcards)), wildcards), text) for text in texts]
     found = cards.withColumns(prepared).select(F.explode(F.array(*hits)).alias("search_text"), *cards.columns)
     return found.where("search_text IS NOT NULL")
 
@@ -58,25 +65,26 @@ def count_title_matches(films: DataFrame, texts: DataFrame) -> DataFrame:
     # Films with the same titles are searched as one, which stands for all of them.
     alike = films.groupBy("name", "original_name").agg(F.expr("struct(count(*) AS films, min(film_id) AS first) AS id"))
     titles = F.explode(F.array_distinct(F.array(fold("name"), fold("original_name"))))
-    found = occurrences(alike.select("id", titles).toDF("text_id", "text"), texts).groupBy("piece")
+    searched = materialize(alike.select("id", titles).toDF("text_id", "text"), "titles")
+    found = occurrences(searched, texts).groupBy("piece")
     matches = found.agg(F.sum("text_id.films").alias("match_count"), F.min("text_id.first").alias("first_film_id"))
     return lookup(texts, matches, "piece").fillna({"match_count": 0}).drop("piece")
 
 
-def register_search_functions(spark: SparkSession) -> None:
-    """Offer SQL users both searches over the cards view: ``SELECT * FROM search_by_film_name('salt')``.
+def register_search_functions(spark: SparkSession, database: str | None = None) -> None:
+    """Offer SQL users both searches over the cards view: ``SELECT * FROM search_by_film_name('s_lt')``.
 
-    With ``wildcards => true``, the text is read as a piece of a ``LIKE`` pattern.
+    They are stored in ``database``, or else belong to the session. ``wildcards => false`` takes a text literally.
     """
+    cards = f"{database}.{CARDS_VIEW}" if database else CARDS_VIEW
     text = fold_sql(f"if(length(search_text) > {MAX_TEXT_LENGTH}, raise_error('{_TOO_LONG}'), search_text)")
-    for name, fields in (("search_by_film_name", TITLE_FIELDS), ("search_in_film_general_info", ALL_FIELDS)):
+    for name, fields in SEARCH_FUNCTIONS.items():
         values = [fold_sql(f"CAST({field} AS STRING)") for field in fields]
         literally = " OR ".join(f"contains({value}, {text})" for value in values)
         by_pattern = " OR ".join(f"{value} LIKE {like_anywhere_sql(text)}" for value in values)
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(search_text STRING, wildcards BOOLEAN DEFAULT false) "
-            f"RETURNS TABLE RETURN SELECT * FROM {CARDS_VIEW} WHERE if(wildcards, {by_pattern}, {literally})"
-        )
+        signature = f"{name}(search_text STRING, wildcards BOOLEAN DEFAULT true) RETURNS TABLE"
+        body = f"SELECT * FROM {cards} WHERE if(wildcards, {by_pattern}, {literally})"
+        create_function(spark, signature, body, database)
 
 
 def _needle(text: str | None, wildcards: bool) -> Column:

@@ -1,4 +1,5 @@
 -- uses: film_general_info
 SELECT *
-FROM (SELECT unnest(['k', 'CAFE', 'Маяк']) AS search_text, * FROM film_general_info)
-WHERE contains(fold(title), fold(search_text)) OR contains(fold(original_title), fold(search_text))
+FROM (SELECT unnest(['k', 'CAFE', 'Маяк', 'C_FE%r', '100\%']) AS search_text, * FROM film_general_info)
+WHERE fold(title) LIKE '%' || fold(search_text) || '%' ESCAPE '\'
+   OR fold(original_title) LIKE '%' || fold(search_text) || '%' ESCAPE '\'

@@ -1,4 +1,5 @@
 SELECT *
 FROM (SELECT unnest(['s_l', 'KA%ro', '100\%', '\_redux']) AS search_text, film_id, name AS title, original_name AS original_title
       FROM films)
-WHERE title ILIKE '%' || search_text || '%' ESCAPE '\' OR original_title ILIKE '%' || search_text || '%' ESCAPE '\'
+WHERE fold(title) LIKE '%' || fold(search_text) || '%' ESCAPE '\'
+   OR fold(original_title) LIKE '%' || fold(search_text) || '%' ESCAPE '\'

@@ -13,7 +13,15 @@ from filmlake.plans.revenue.gross import SEASONAL_VIEW
 from filmlake.plans.revenue.ingest import ingest_reports
 from filmlake.session import run_together
 from filmlake.sources.awards_csv import as_delivered
-from filmlake.sources.inputs import EXPORTED_TABLES, SCHEMAS, exported_rows, fingerprint, is_exported, read_inputs
+from filmlake.sources.inputs import (
+    COLLECTION_TABLES,
+    EXPORTED_TABLES,
+    FEEDS,
+    exported_rows,
+    fingerprint,
+    is_exported,
+    read_inputs,
+)
 from filmlake.sources.scratch import temporary_scratch
 from filmlake.sources.warehouse import Warehouse
 
@@ -28,7 +36,10 @@ def create_tables(warehouse: Warehouse, folder: str, load: str | None = None) ->
 
 
 def export_tables(warehouse: Warehouse, folder: str) -> None:
-    """Write the stored tables into a new input folder, on which any of the analyses can be run."""
+    """Write the stored tables into a new input folder, on which any named query can be run.
+
+    Its feeds are empty, since all that was fed is in the tables.
+    """
 
     def export(table: schema.Table) -> None:
         rows = warehouse.read(table)
@@ -36,7 +47,9 @@ def export_tables(warehouse: Warehouse, folder: str) -> None:
             rows = rows.join(warehouse.read(schema.RATINGS), "film_id", "full")
         rows.drop(*schema.FEED_LINEAGE).write.parquet(f"{folder}/{table.name}.parquet")
 
-    run_together(warehouse.spark, *(partial(export, table) for table in EXPORTED_TABLES))
+    run_together(warehouse.spark, *(partial(export, table) for table in (*EXPORTED_TABLES, *COLLECTION_TABLES)))
+    for name, columns in FEEDS.items():
+        warehouse.spark.read.schema(columns).parquet().write.parquet(f"{folder}/{name}.parquet")
 
 
 def run_all_loads(
@@ -48,7 +61,7 @@ def run_all_loads(
     whatever it has written; on other files, it builds the database anew.
     """
     warehouse = Warehouse(spark, location)
-    run = fingerprint(spark, folder, *SCHEMAS)
+    run = fingerprint(spark, folder, *(table.name for table in (*EXPORTED_TABLES, *COLLECTION_TABLES)), *FEEDS)
     film_feed, revenue_feed, awards = read_inputs(spark, folder, "film_feed", "revenue_feed", "awards")
     with temporary_scratch(spark):
         create_tables(warehouse, folder, f"create-{run}")
@@ -57,4 +70,4 @@ def run_all_loads(
         ingest_reports(warehouse, revenue_feed, f"ingest-{run}")
         import_awards(warehouse, as_delivered(awards), f"awards-{run}")
     publish(warehouse, database, report_year)
-    return spark.table(SEASONAL_VIEW)
+    return spark.table(f"{database}.{SEASONAL_VIEW}")

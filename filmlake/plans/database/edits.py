@@ -1,6 +1,6 @@
 """Inserting, updating and deleting in any table, under the table's declared rules.
 
-The feeds have loads of their own. These three are for everything else: seed data, repairs, removals.
+The feeds have loads of their own. These are for everything else: seed data, repairs, removals.
 By default a change is all or nothing, and one bad row raises ``ConstraintError``.
 """
 
@@ -45,16 +45,30 @@ def insert_rows(
     filled in. Without ``strict``, bad rows go to the quarantine and the others are added.
     """
     rows = rows.toDF(*columns) if columns else rows
-    _refuse_other_columns(table, rows.columns, table.columns)
-    omitted = {field.name: F.lit(field.default).cast(field.type) for field in table.without(*rows.columns)}
-    completed = _completed(with_surrogate(rows, _ROW).withColumns(omitted), table, timestamp(now))
+    numbered = with_surrogate(rows, _ROW)
+    return insert_lines(warehouse, table, numbered, _ROW, now, load, strict).drop(_ROW)
+
+
+def insert_lines(
+    warehouse: Warehouse,
+    table: Table,
+    lines: DataFrame,
+    order_by: str = "line_id",
+    now: datetime.datetime | None = None,
+    load: str | None = None,
+    strict: bool = True,
+) -> DataFrame:
+    """``insert_rows`` for rows that bring their own order. Those that repeat a ``line_id`` count once."""
+    _refuse_other_columns(table, lines.columns, [*table.columns, order_by])
+    omitted = {field.name: F.lit(field.default).cast(field.type) for field in table.without(*lines.columns)}
+    completed = _completed(lines.withColumns(omitted), table, timestamp(now))
     if table.key_prefix:
         fields, keys = table.without("id", table.key), [table.natural_key]
     else:
         fields = tuple(field.optional() if field.name == "id" else field for field in table.fields)
         keys = [table.primary_key, table.natural_key]
-    screening = partial(_checked, warehouse, table, completed, fields, keys, warehouse.read(table))
-    return insert_screened(warehouse, table, screening, [_ROW], load or new_load(), strict).drop(_ROW)
+    screening = partial(_checked, warehouse, table, completed, fields, keys, warehouse.read(table), order_by)
+    return insert_screened(warehouse, table, screening, [order_by], load or new_load(), strict)
 
 
 def update_rows(
@@ -68,7 +82,7 @@ def update_rows(
     """Set columns on the rows that meet ``condition``, and return those that changed.
 
     Every assignment reads the old values. A changed report gets its weekday again and ``now`` as
-    its ``updated_at``. Keys change through ``cascade_key_update`` only.
+    its ``updated_at``. Keys change through ``cascade_key_updates`` only.
     """
     _refuse_other_columns(table, assignments, [field.name for field in table.without("id", *table.primary_key)])
     stored = warehouse.read(table, before=load)
@@ -116,6 +130,7 @@ def _checked(
     fields: Sequence[Field],
     unique_keys: Sequence[tuple[str, ...]],
     others: DataFrame,
+    order_by: str = _ROW,
 ) -> DataFrame:
     """Screen ``fields``, their references, and the keys against one another and against ``others``."""
     screened = screen(rows, fields)
@@ -123,7 +138,8 @@ def _checked(
         if field.references:
             screened = reject_unknown(screened, field, warehouse.read(field.references), hot_keys(rows, field.name))
     for key in filter(None, unique_keys):
-        screened = reject_duplicates(screened, others, table.pick(*key), [_ROW])
+        is_primary = key == table.primary_key
+        screened = reject_duplicates(screened, others, table.pick(*key), [order_by], is_primary=is_primary)
     return with_weekday(screened) if table is schema.REVENUE_REPORTS else screened
 
 

@@ -1,23 +1,27 @@
 """Offering a warehouse to SQL users: its tables, three views and three functions."""
 
-from collections.abc import Mapping
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlake import schema
-from filmlake.plans.awards.staging import register_award_result
+from filmlake.operators.constraints import ConstraintError, reason_kind
+from filmlake.plans.awards.staging import RESULT_FUNCTION, register_award_result
 from filmlake.plans.catalog.cards import CARD_TABLES, CARDS_VIEW, film_cards
-from filmlake.plans.catalog.search import register_search_functions
+from filmlake.plans.catalog.search import SEARCH_FUNCTIONS, register_search_functions
+from filmlake.plans.database.views import VIEWS, view_queries
 from filmlake.plans.revenue import gross
 from filmlake.session import run_together
+from filmlake.sources import files
 from filmlake.sources.warehouse import Warehouse
 
 DEFAULT_DATABASE = "filmlake"
-VIEWS = (gross.MONTHLY_VIEW, gross.SEASONAL_VIEW, CARDS_VIEW)
 
 _PUBLISHED = (*schema.TABLES, schema.QUARANTINE)
 _COMMENT = "Film catalogue, takings and awards"
+_VIEW_RESULTS = ("sum(monthly_gross)", "sum(current_year)", "max(film_id)")
 
 
 def open_for_sql(warehouse: Warehouse, report_year: int | None = None) -> None:
@@ -25,41 +29,67 @@ def open_for_sql(warehouse: Warehouse, report_year: int | None = None) -> None:
     tables = {table: warehouse.read(table) for table in _PUBLISHED}
     for table, rows in tables.items():
         rows.createOrReplaceTempView(table.name)
-    _register_views_and_functions(warehouse.spark, tables, report_year)
+    film_cards(*(tables[table] for table in CARD_TABLES)).createOrReplaceTempView(CARDS_VIEW)
+    gross.register_views(tables[schema.REVENUE_REPORTS], report_year)
+    register_search_functions(warehouse.spark)
+    register_award_result(warehouse.spark)
 
 
 def publish(warehouse: Warehouse, database: str = DEFAULT_DATABASE, report_year: int | None = None) -> None:
-    """Drop and recreate ``database`` in the catalog, over the warehouse as it is now.
+    """Drop and recreate ``database`` in the catalog with the warehouse's tables, the views and the functions.
 
-    The tables are external, so dropping them touches no data. Each has one partition per write,
-    numbered in a last column ``write_no``; one with pending merges is rewritten first. The views
-    and functions belong to the session.
+    Any session that shares the catalog can then use them by name. The tables are external, so dropping
+    them touches no data. They follow later writes through this ``warehouse`` object; after writes from
+    elsewhere, publish again. A plain Parquet table cannot show merges, so a table with any is rewritten.
     """
     spark = warehouse.spark
+    warehouse.followers.pop(database, None)
     _recreate_database(spark, database, warehouse.location)
     run_together(spark, *(partial(_create_table, warehouse, database, table) for table in _PUBLISHED))
-    viewed = {table: spark.table(f"{database}.{table.name}") for table in (*CARD_TABLES, schema.REVENUE_REPORTS)}
-    _register_views_and_functions(spark, viewed, report_year)
+    for view, query in view_queries(database, report_year).items():
+        spark.sql(f"CREATE VIEW {database}.{view} AS {query}")
+    register_search_functions(spark, database)
+    register_award_result(spark, database)
+    warehouse.followers[database] = partial(_follow, warehouse, database)
 
 
 def inventory(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every table and view of a published database, with its rows counted by name."""
-    objects = [(table.name, "table", f"{database}.{table.name}") for table in schema.TABLES]
-    objects += [(view, "view", view) for view in VIEWS]
-    counts = [
-        spark.table(source).selectExpr(f"'{name}' AS object_name", f"'{kind}' AS kind", "count(*) AS row_count")
-        for name, kind, source in objects
-    ]
+    kinds = {**{table.name: "table" for table in schema.TABLES}, **dict.fromkeys(VIEWS, "view")}
+    counts = (
+        spark.sql(f"SELECT '{name}' AS object_name, '{kind}' AS kind, count(*) AS row_count FROM {database}.{name}")
+        for name, kind in kinds.items()
+    )
     return reduce(DataFrame.union, counts)
 
 
-def _register_views_and_functions(
-    spark: SparkSession, tables: Mapping[schema.Table, DataFrame], report_year: int | None
-) -> None:
-    film_cards(*(tables[table] for table in CARD_TABLES)).createOrReplaceTempView(CARDS_VIEW)
-    gross.register_views(tables[schema.REVENUE_REPORTS], report_year)
-    register_search_functions(spark)
-    register_award_result(spark)
+def exercise(spark: SparkSession, database: str = DEFAULT_DATABASE, text: str = "k") -> DataFrame:
+    """Read every view and call every function of a published database once, as a client's smoke test.
+
+    Each gives its ``row_count`` and a ``result`` to recognise it by: a total, the last film or its value.
+    Spark's grammar allows no database in the name of a table function, so for the sake of the two
+    searches this makes ``database`` the session's current one.
+    """
+    spark.catalog.setCurrentDatabase(database)
+    uses = [(view, None, f"{database}.{view}", result) for view, result in zip(VIEWS, _VIEW_RESULTS)]
+    uses += [(name, text, f"{name}(:argument)", "max(film_id)") for name in SEARCH_FUNCTIONS]
+    call = f"(SELECT {database}.{RESULT_FUNCTION}(string(:argument)) AS value)"
+    uses += [(RESULT_FUNCTION, flag, call, "max(value)") for flag in ("TRUE", "False", None)]
+    columns = ":name AS object_name, string(:argument) AS argument, count(*) AS row_count, string({}) AS result"
+    outcomes = (
+        spark.sql(f"SELECT {columns.format(result)} FROM {source}", args={"name": name, "argument": argument})
+        for name, argument, source, result in uses
+    )
+    return reduce(DataFrame.union, outcomes)
+
+
+def quarantine_summary(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The published rejects per target table and kind of reason, once it is checked that none is absent."""
+    published = warehouse.spark.table(f"{database}.{schema.QUARANTINE.name}")
+    if absent := warehouse.read(schema.QUARANTINE).exceptAll(published).first():
+        raise ConstraintError(f"{database} lacks a reject of {absent.target}: {absent.record}")
+    kinds = published.groupBy(F.col("target").alias("target_table"), reason_kind(F.col("reason")).alias("reason"))
+    return kinds.agg(F.count("*").alias("row_count"))
 
 
 def _recreate_database(spark: SparkSession, database: str, location: str) -> None:
@@ -71,6 +101,10 @@ def _recreate_database(spark: SparkSession, database: str, location: str) -> Non
         existing = spark.catalog.getDatabase(database)
         if existing.description != _COMMENT:
             raise ValueError(f"The database {database} holds something else")
+        for function in (*SEARCH_FUNCTIONS, RESULT_FUNCTION):
+            spark.sql(f"DROP FUNCTION IF EXISTS {database}.{function}")
+        for view in reversed(VIEWS):
+            spark.sql(f"DROP VIEW IF EXISTS {database}.{view}")
         for table in _PUBLISHED:
             name = f"{database}.{table.name}"
             if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
@@ -84,18 +118,29 @@ def _recreate_database(spark: SparkSession, database: str, location: str) -> Non
 
 
 def _create_table(warehouse: Warehouse, database: str, table: schema.Table) -> None:
-    warehouse.compact(table)
-    name, home = f"{database}.{table.name}", f"{warehouse.location}/{table.name}"
     columns = ", ".join(f"{field.name} {field.type} COMMENT {_text(field.comment)}" for field in table.fields)
     warehouse.spark.sql(
-        f"CREATE TABLE {name} ({columns}, write_no int COMMENT 'The write that holds the row') USING parquet "
-        f"PARTITIONED BY (write_no) COMMENT {_text(table.comment)} LOCATION {_text(home)}"
+        f"CREATE TABLE {database}.{table.name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) "
+        f"COMMENT {_text(table.comment)} LOCATION {_text(_live_folders(warehouse, table))}"
     )
+
+
+def _follow(warehouse: Warehouse, database: str, table: schema.Table) -> None:
+    """Point a table at its present folders, unless the database has since been published from elsewhere."""
+    spark, name = warehouse.spark, f"{database}.{table.name}"
+    if table in _PUBLISHED and spark.catalog.tableExists(name):
+        if unquote(spark.catalog.getDatabase(database).locationUri).startswith(f"{warehouse.location}/"):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(_live_folders(warehouse, table))}")
+
+
+def _live_folders(warehouse: Warehouse, table: schema.Table) -> str:
+    """A glob of the folders that hold the table's rows."""
+    warehouse.compact(table)
     writes = warehouse.current_writes(table)
-    partitions = " ".join(f"PARTITION (write_no = {write.number}) LOCATION {_text(write.path)}" for write in writes)
-    warehouse.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
-    # Without its size, Spark would take even the smallest table for too large to broadcast.
-    warehouse.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+    if len({write.number for write in writes}) < len(writes):
+        raise RuntimeError(f"Two processes wrote {table.name} at once; check its rows and rewrite it")
+    names = ",".join(write.path.rpartition("/")[2] for write in writes)
+    return f"{files.literal(warehouse.location)}/{table.name}/" + (f"{{{names}}}" if len(writes) > 1 else names)
 
 
 def _text(value: str) -> str:

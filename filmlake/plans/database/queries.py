@@ -1,31 +1,87 @@
 """The whole-database jobs, run on an input folder and a new location in scratch space."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.operators.constraints import reason_kind
+from filmlake.plans.catalog import keys
+from filmlake.plans.catalog.load import load_catalog
 from filmlake.plans.database import build, edits, publish
+from filmlake.plans.integrity.checks import reference_counts
 from filmlake.plans.revenue.queries import REPORT_YEAR, RUN_TIME
-from filmlake.schema import FILMOGRAPHY, NOMINATIONS, RATINGS, REVENUE_REPORTS
-from filmlake.sources.inputs import read_input
+from filmlake.schema import (
+    AWARD_CATEGORIES,
+    COLLECTIONS,
+    FILMOGRAPHY,
+    FILMS,
+    NOMINATIONS,
+    PERSONS,
+    QUARANTINE,
+    RATINGS,
+    REVENUE_REPORTS,
+    TABLES,
+)
+from filmlake.session import run_together
+from filmlake.sources.inputs import SCHEMAS, read_input
 from filmlake.sources.scratch import materialize, scratch_path
 from filmlake.sources.warehouse import Warehouse
 
+# The name by which each table with prefixed keys is put in order when its keys are handed out again.
+_SORTED_BY = {FILMS: "original_name", PERSONS: "name_rus", AWARD_CATEGORIES: "event_name", COLLECTIONS: "name"}
+
 
 def create_database(spark: SparkSession, folder: str, database: str = "filmlake_trial") -> DataFrame:
     """Recreate the database from the stored tables, and count every table and view by name."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    build.create_tables(warehouse, folder)
-    publish.publish(warehouse, database, REPORT_YEAR)
+    publish.publish(_created(spark, folder), database, REPORT_YEAR)
     # Read out now, because the next run drops the database.
     return materialize(publish.inventory(spark, database), "inventory")
 
 
+def use_published_database(spark: SparkSession, folder: str, database: str = "filmlake_shared") -> DataFrame:
+    """Publish the database, then use its views and functions from a session that defines nothing."""
+    publish.publish(_created(spark, folder), database, REPORT_YEAR)
+    return materialize(publish.exercise(spark.newSession(), database), "uses", spark)
+
+
 def run_all_loads(spark: SparkSession, folder: str, report_year: int | None = REPORT_YEAR) -> DataFrame:
     """Build the database, load all three feeds and return the seasonal report."""
     report = build.run_all_loads(spark, folder, scratch_path(spark, "warehouse"), report_year, "filmlake_loaded")
     return materialize(report, "report")
 
 
+def quarantine_summary(spark: SparkSession, folder: str, database: str = "filmlake_rejects") -> DataFrame:
+    """Run all loads and count what they set aside, as the published database shows it."""
+    return materialize(publish.quarantine_summary(_loaded(spark, folder, database), database), "summary")
+
+
+def audit_loaded_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all loads and check every declared reference on the tables that they leave."""
+    warehouse = _loaded(spark, folder, "filmlake_audited")
+    return reference_counts({table: warehouse.read(table) for table in TABLES})
+
+
+def cascade_all_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the catalogue, renumber films, people, categories and collections by name, and count each key's rows."""
+    warehouse = _created(spark, folder)
+    load_catalog(warehouse, read_input(spark, folder, "film_feed"), "catalog")
+    jobs = (partial(keys.keys_in_order_of, warehouse.read(table), table, name) for table, name in _SORTED_BY.items())
+    mappings = dict(zip(_SORTED_BY, run_together(spark, *jobs)))
+    keys.cascade_key_updates(warehouse, mappings, "renumber")
+    return keys.rows_per_key(warehouse, mappings)
+
+
+def insert_nominations(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Insert the hand-entered nominations under all of the table's rules, and list what became of each line."""
+    warehouse = Warehouse.trial(spark, folder, NOMINATIONS)
+    added = edits.insert_lines(warehouse, NOMINATIONS, read_input(spark, folder, "nomination_feed"), strict=strict)
+    fed = F.from_json("record", SCHEMAS["nomination_feed"]).dropFields("nomination_id", "award_result")
+    rejects = warehouse.read(QUARANTINE).select(fed.alias("fed"), reason_kind(F.col("reason")).alias("outcome"))
+    outcomes = added.withColumn("outcome", F.lit("added")).unionByName(rejects.select("fed.*", "outcome"), True)
+    return outcomes.select("line_id", "outcome", "id", *(field.name for field in NOMINATIONS.without("id")))
+
+
 def stored_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Create the ratings table from the scores in the exported details, and read it back."""
     return Warehouse.trial(spark, folder, RATINGS).read(RATINGS)
@@ -50,5 +106,17 @@ def tidied_market_names(spark: SparkSession, folder: str) -> DataFrame:
 def nominations_without_old_losers(spark: SparkSession, folder: str, before_year: int = 2022) -> DataFrame:
     """Delete the early years' nominations that are known not to have won, and return what is left."""
     warehouse = Warehouse.trial(spark, folder)
-    edits.delete_rows(warehouse, NOMINATIONS, (F.col("year") < before_year) & (F.col("award_result") == "Nominee"))
+    edits.delete_rows(warehouse, NOMINATIONS, (F.col("year") < before_year) & (F.lower("award_result") == "nominee"))
     return warehouse.read(NOMINATIONS)
+
+
+def _created(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    build.create_tables(warehouse, folder)
+    return warehouse
+
+
+def _loaded(spark: SparkSession, folder: str, database: str) -> Warehouse:
+    location = scratch_path(spark, "warehouse")
+    build.run_all_loads(spark, folder, location, REPORT_YEAR, database)
+    return Warehouse(spark, location)

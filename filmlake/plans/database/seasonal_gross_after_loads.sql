@@ -1,18 +1,10 @@
--- Ingest comes after the catalogue load here, so reports of the new films are accepted too.
--- uses: filed_weeks, added_films, completed_insert_lines, corrected_reports
-WITH accepted AS (
-    SELECT * FROM completed_insert_lines
-    WHERE film_id IN (SELECT film_id FROM films UNION ALL SELECT film_id FROM added_films) AND country IS NOT NULL
-      AND gross_profit >= 0 AND gross_up_to_date >= 0 AND coalesce(screens, 0) >= 0
-      AND year BETWEEN 1901 AND 2155 AND week BETWEEN 0 AND 65535 AND coalesce(days_in_theaters, 0) BETWEEN 0 AND 65535
-      AND (id IS NULL OR id NOT IN (SELECT id FROM revenue_reports))
-    QUALIFY id IS NULL OR line_id = min(line_id) OVER (PARTITION BY id)
-), reports AS (
+-- uses: filed_weeks, loaded_insert_lines, corrected_reports
+WITH reports AS (
     SELECT * FROM revenue_reports ANTI JOIN corrected_reports USING (id)
     UNION ALL BY NAME
     SELECT corrected_reports.*, country FROM corrected_reports JOIN revenue_reports USING (id)
     UNION ALL BY NAME
-    SELECT * FROM accepted
+    SELECT * FROM loaded_insert_lines
 ), totals AS (
     SELECT film_id, upper(country) AS country, year, month(tuesday) AS month, sum(gross_profit) AS takings, max(gross_up_to_date) AS total
     FROM reports LEFT JOIN filed_weeks USING (year, week)

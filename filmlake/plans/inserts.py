@@ -104,7 +104,9 @@ def quarantine(warehouse: Warehouse, target: Table, rows: DataFrame, load: str,
         return
     rejected = rows.where("reason IS NOT NULL").withColumn("target", F.lit(target.name))
     if "line_id" in rejected.columns and warehouse.current_writes(QUARANTINE):
-        known = warehouse.read(QUARANTINE).where(F.col("target") == target.name)
+        # Parquet's statistics let this skip all rejects from before the batch's first line.
+        recent = F.col("line_id") >= rejected.agg(F.min("line_id")).scalar()
+        known = warehouse.read(QUARANTINE).where((F.col("target") == target.name) & recent)
         rejected = without_match(rejected, known, ["line_id", "record"])
     warehouse.append(QUARANTINE, rejected, f"{load}-{target.name}")
 

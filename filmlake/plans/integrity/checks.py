@@ -69,6 +69,27 @@ def missing_parents(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def reference_counts(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row per reference among the given tables: its rows, the null ones, the orphans and their keys."""
+
+    def counts(table: Table, field: Field) -> DataFrame:
+        used = tables[table].groupBy(F.col(field.name).alias("key")).count()
+        known = tables[field.references].selectExpr(f"{field.references.key} AS key", "true AS known")
+        orphan = "key IS NOT NULL AND known IS NULL"
+        return used.join(known, "key", "left").selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{field.name}' AS column_name",
+            f"'{field.references.name}' AS parent_table",
+            "coalesce(sum(count), 0) AS child_rows",
+            "coalesce(sum(count) FILTER (WHERE key IS NULL), 0) AS null_rows",
+            f"coalesce(sum(count) FILTER (WHERE {orphan}), 0) AS orphan_rows",
+            f"count_if({orphan}) AS missing_keys",
+        )
+
+    found = [counts(table, field) for table in tables for field in table.fields if field.references in tables]
+    return reduce(DataFrame.union, found)
+
+
 def enum_spellings(table_name: str, rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each value in the enumerated ones of ``fields``, how often it occurs and how it would be stored."""
     fields = [field for field in fields if field.values]

@@ -4,9 +4,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.plans.integrity import checks
+from filmlake.plans.integrity import checks, repair
 from filmlake.schema import AWARDS, NOMINATIONS, Table
 from filmlake.sources.inputs import EXPORTED_TABLES, read_input, read_inputs
+from filmlake.sources.scratch import scratch_path
+from filmlake.sources.warehouse import Warehouse
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,5 +43,12 @@ def check_types_and_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return checks.unstorable_values(read_input(spark, folder, "film_feed"))
 
 
+def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the stored tables into a database that keeps all keys and references, and list what was set aside."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    repair.enforce_constraints(warehouse, _stored_tables(spark, folder), "enforce")
+    return repair.rows_set_aside(warehouse)
+
+
 def _stored_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     return {table: read_input(spark, folder, table.name) for table in EXPORTED_TABLES}

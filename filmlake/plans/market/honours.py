@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import utc_day
 from filmlake.functions.text import fold
-from filmlake.operators.joins import hot_keys, lookup, with_match
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup, with_match
 from filmlake.plans.awards.staging import is_true
 from filmlake.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def gross_lift(awards: DataFrame, details: DataFrame, reports: DataFrame, days:
     win_date = utc_day(F.col("win_announcement_time")).alias("win_date")
     announced = awards.where(is_true("is_winner")).select("const", win_date)
     films = details.selectExpr("imdb_reference AS const", "film_id")
-    wins = announced.dropna().distinct().join(films, "const")
+    wins = salted_lookup(films.dropna(), announced.dropna().distinct(), "const", "inner")
     own = F.floor(F.unix_date("win_date") / days)
     periods = materialize(wins.select("film_id", "win_date", F.explode(F.sequence(own - 1, own + 1)).alias("period")))
     dated = reports.select("film_id", "date", "gross_profit").dropna()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.graph import connected_components, distances
 from filmlake.operators.joins import hot_keys, lookup, salted_lookup
-from filmlake.operators.similarity import overlapping_sets
+from filmlake.operators.similarity import overlap_counts, overlapping_sets
 from filmlake.sources.scratch import materialize
 
 # 2 ** 11 registers give distinct counts a standard error of 2.3%; small crews are counted exactly.
@@ -21,16 +21,10 @@ def distinct_credits(filmography: DataFrame) -> DataFrame:
 
 def frequent_collaborators(filmography: DataFrame, films: DataFrame, min_films: int = 3) -> DataFrame:
     """Every pair of people who share at least ``min_films`` of the catalogue's films."""
-    years = films.selectExpr("film_id AS item", "year")
-    credits = distinct_credits(filmography).selectExpr("person_id AS set_id", "film_id AS item")
     big_films = hot_keys(filmography, "film_id")
-    shared = overlapping_sets(lookup(credits, years, "item", "left_semi", hot=big_films), min_films)
-    return (
-        lookup(shared, years, "item", "inner", hot=big_films)
-        .groupBy(F.col("set_a").alias("person_a"), F.col("set_b").alias("person_b"))
-        .agg(F.count("*").alias("shared_films"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-        .where(F.col("shared_films") >= min_films)
-    )
+    dated = lookup(distinct_credits(filmography), films.select("film_id", "year"), "film_id", "inner", hot=big_films)
+    pairs = overlap_counts(dated.selectExpr("person_id AS set_id", "film_id AS item", "year AS value"), min_films)
+    return pairs.toDF("person_a", "person_b", "shared_films", "first_year", "last_year")
 
 
 def similar_crews(filmography: DataFrame, min_people: int = 3, min_similarity: float = 0.5) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from filmlake.operators.constraints import reject, screen
 from filmlake.operators.joins import hot_keys, lookup, salted_lookup, with_match
 from filmlake.operators.ordering import top_per_group
+from filmlake.operators.pruning import near_keys_of
 from filmlake.plans.inserts import quarantine, with_record
-from filmlake.plans.revenue.ingest import with_weekday
+from filmlake.plans.revenue.ingest import ANY_SCREENS, with_weekday
 from filmlake.schema import REVENUE_REPORTS
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
@@ -15,13 +16,18 @@ from filmlake.sources.warehouse import Warehouse
 # The values that a correction sets. The weekday is derived from the date.
 CORRECTED = ["year", "week", "date", "day_of_week", "gross_profit", "screens", "gross_up_to_date"]
 
+_CHECKED = (ANY_SCREENS, *REVENUE_REPORTS.pick("id", "year", "week", "gross_profit", "gross_up_to_date"))
+# Ids are given in order of entry, so those that differ only in this many low bits lie close together.
+_NEARBY_ID_BITS = 16
+
 
 def screen_corrections(feed: DataFrame, reports: DataFrame) -> DataFrame:
     """The feed's update lines, checked, each with the ``stored`` report that it corrects."""
     updates = feed.where("op = 'update'")
-    lines = screen(updates.distinct(), REVENUE_REPORTS.pick("id", *CORRECTED))
-    # Narrowing the table to the named ids first lets a small feed be matched without shuffling it.
-    stored = with_match(reports, updates, "id").selectExpr("id", "struct(*) AS stored")
+    lines = screen(updates.distinct(), _CHECKED)
+    # Narrowing the table to the named ids first lets a small feed skip most files and shuffle none.
+    nearby = reports.where(near_keys_of(updates, "id", F.shiftright("id", _NEARBY_ID_BITS)))
+    stored = with_match(nearby, updates, "id").selectExpr("id", "struct(*) AS stored")
     matched = lookup(lines, stored, "id", hot=hot_keys(updates, "id"))
     screened = with_record(with_weekday(reject(matched, {"unknown id": F.col("stored").isNull()})))
     return screened.select(

@@ -1,6 +1,12 @@
-"""One name per country, so that a market's revenue series are not split over its spellings."""
+"""One name per country, so that a market's revenue series are not split over its spellings.
 
-from collections.abc import Mapping
+A name is first looked up: in the caller's register of countries, then in ISO 3166. Only a name that
+neither knows is guessed at, and it is linked to one other name at most. A recognised country is linked
+to none, so no chain of guesses can join two of them.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,64 +14,44 @@ from pyspark.sql import functions as F
 from filmlake.functions.text import fold
 from filmlake.operators.changes import update_from
 from filmlake.operators.graph import connected_components
-from filmlake.operators.joins import lookup, salted_lookup
+from filmlake.operators.joins import lookup, salted_lookup, with_match
+from filmlake.sources.iso_countries import iso_register
 from filmlake.sources.scratch import materialize
 
-# Well-known other names of countries that neither spelling nor initials give away.
-ALIASES = {
-    "Czechia": "Czech Republic",
-    "Great Britain": "United Kingdom",
-    "Holland": "Netherlands",
-    "Republic of Korea": "South Korea",
-    "Russian Federation": "Russia",
-    "Türkiye": "Turkey",
-    "UK": "United Kingdom",
-    "United States of America": "United States",
-    "US": "United States",
-    "USA": "United States",
-}
-
-# Words that initials leave out.
-_MINOR_WORDS = ("and", "of", "the")
-
-# Two names are one market if their running totals meet this often, and in this share of the films
-# that the rarer name reports.
+# An unknown name belongs to a market if their running totals meet this often, in this share of the
+# name's films, and if this share of all its meetings are with that market.
 MIN_MEETINGS = 3
 MIN_SHARE_OF_FILMS = 0.5
+MIN_SHARE_OF_MEETINGS = 0.9
+
+_TAKINGS = ["film_id", "country", "date", "gross_profit", "gross_up_to_date"]
+# Marks a recognised country among plain names, which hold no such sign, and sorts it before them.
+_RECOGNISED = "!"
 
 
-def unify_names(
-    reports: DataFrame, feed: DataFrame, films: DataFrame, aliases: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Map every spelling of a country in the three tables to one upper-case ``unified_country``.
+def unify_names(sources: Sequence[DataFrame], films: DataFrame, register: DataFrame) -> DataFrame:
+    """Map every spelling of a country in ``films`` and in the ``sources`` of takings to a ``unified_country``.
 
-    Spellings are joined, also through chains, if they differ only in case, accents, punctuation or
-    spacing; if ``aliases`` says so; if one is the initials or the abbreviation of exactly one
-    other; or if their running totals keep meeting. The most used name stands for its group.
-    ``match`` says how far a spelling is from it: 'same', 'spelling' or 'other_name'.
+    Case, accents, punctuation and spacing never count. ``match`` says how the name was resolved:
+    'listed' in the register or in ISO 3166; as the 'abbreviation', with a full stop, of exactly one
+    listed country; by 'series', its running totals meeting those of another name; or not at all, being
+    'ambiguous' between listed countries or 'unknown'. The last two keep their own name in upper case.
     """
-    takings = reports.select("film_id", "country", "date", "gross_profit", "gross_up_to_date")
-    takings = takings.unionByName(feed.select(takings.columns))
+    takings = reduce(DataFrame.union, (source.select(_TAKINGS) for source in sources))
     used = takings.select("country").union(films.select("country")).dropna()
-    spellings = used.groupBy("country").agg(F.count("*").alias("row_count")).withColumn("name", _plain("country"))
-    spellings = materialize(spellings, "spellings")
-    names = spellings.select("name").distinct()
-    links = (
-        names.selectExpr("name AS a", "name AS b")
-        .union(_alias_links(names, ALIASES if aliases is None else aliases))
-        .union(_abbreviation_links(spellings))
-        .union(_series_links(salted_lookup(takings, spellings.select("country", "name"), "country", "inner")))
-    )
-    groups = connected_components(links).withColumnRenamed("vertex", "name")
-    grouped = lookup(spellings, groups, "name", "inner")
-    tidy = F.upper(F.trim(F.regexp_replace("country", r"(?U)\s+", " ")))
-    uses = grouped.groupBy("component", "name", tidy.alias("tidy")).agg(F.sum("row_count").alias("uses"))
-    leaders = uses.groupBy("component").agg(F.expr("min(struct(-uses, tidy, name))").alias("leader"))
+    counted = used.groupBy("country").agg(F.count("*").alias("row_count"))
+    spellings = materialize(_looked_up(counted, register), "spellings")
+
+    named = salted_lookup(takings, spellings.select("country", "name", "match"), "country", "inner")
+    links = _series_links(named.where("match <> 'ambiguous' AND name <> ''"))
+    groups = connected_components(spellings.selectExpr("name AS a", "name AS b").union(links))
+    grouped = lookup(spellings, groups.withColumnRenamed("vertex", "name"), "name", "inner")
+    uses = grouped.groupBy("component", "name", _tidy("country").alias("tidy")).agg(F.sum("row_count").alias("uses"))
+    leaders = uses.groupBy("component").agg(F.expr("min(struct(-uses, tidy)).tidy").alias("most_used"))
     return lookup(grouped, leaders, "component", "inner").selectExpr(
         "country",
-        "leader.tidy AS unified_country",
-        "CASE WHEN country = leader.tidy THEN 'same' WHEN name = leader.name THEN 'spelling'"
-        " ELSE 'other_name' END AS match",
+        f"if(startswith(component, '{_RECOGNISED}'), substr(component, 2), most_used) AS unified_country",
+        "if(match = 'unknown' AND size > 1, 'series', match) AS match",
         "row_count",
     )
 
@@ -75,52 +61,85 @@ def with_unified_country(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     return update_from(rows, mapping, ["country"], {"country": "unified_country"}).drop("matched")
 
 
-def _plain(country: Column | str) -> Column:
-    """A name's folded words with single spaces. Dots vanish, so that U.K. is UK."""
-    words = F.regexp_replace(F.replace(fold(country), F.lit("&"), F.lit(" and ")), r"[.']", "")
-    return F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
+def _looked_up(spellings: DataFrame, register: DataFrame) -> DataFrame:
+    """Add each spelling's ``match`` so far and its ``name``: that of its country if recognised, else its own."""
+    listed = materialize(_listed_names(register), "countries")
+    full_names = listed.where("rank % 3 <> 1 AND length(name) > 3")
+    starts = full_names.withColumn("cut", F.expr("explode(sequence(3, length(name) - 1))"))
+    by_start = _meanings(starts.withColumn("name", F.expr("left(name, cut)"))).toDF("name", "begun", "_")
+    found = lookup(lookup(spellings.withColumn("name", _plain("country")), _meanings(listed), "name"), by_start, "name")
+    abbreviated = "entries IS NULL AND endswith(trim(country), '.') AND begun IS NOT NULL"
+    return found.selectExpr(
+        *spellings.columns,
+        f"coalesce('{_RECOGNISED}' || if({abbreviated}, begun, meaning), name) AS name",
+        f"CASE WHEN meaning IS NOT NULL THEN 'listed' WHEN {abbreviated} THEN 'abbreviation'"
+        " WHEN entries > 0 THEN 'ambiguous' ELSE 'unknown' END AS match",
+    )
+
 
+def _listed_names(register: DataFrame) -> DataFrame:
+    """Every ``name`` of every listed country, which is its ``meaning``. A lower ``rank`` takes precedence.
+
+    A register may have codes of its own, so beside one, ISO codes count only for the countries in it.
+    """
 
-def _alias_links(names: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    meant = [F.when(F.col("name") == _plain(F.lit(alias)), _plain(F.lit(name))) for alias, name in aliases.items()]
-    return names.select("name", F.coalesce(*meant, F.col("name")))
+    def entries(countries: DataFrame, first_rank: int) -> DataFrame:
+        ranked = "posexplode(array(array(name_eng, name_rus), array(code2, code3), other_names)) AS (rank, names)"
+        lists = countries.select(_tidy("name_eng").alias("meaning"), F.expr(ranked))
+        names = lists.withColumn("name", F.explode("names"))
+        return names.select(_plain("name").alias("name"), (F.col("rank") + first_rank).alias("rank"), "meaning")
 
+    own, iso = entries(register, 0), entries(iso_register(register.sparkSession), 3)
+    if not register.isEmpty():
+        # An ISO country goes by the register's name for it, where the two lists share a full name.
+        shared = iso.where("rank <> 4").toDF("name", "rank", "iso").join(_meanings(own.where("rank = 0")), "name")
+        renamed = shared.groupBy(F.col("iso").alias("meaning")).agg(F.min("meaning").alias("own"))
+        iso = iso.join(renamed, "meaning", "left").where("rank <> 4 OR own IS NOT NULL")
+        iso = iso.selectExpr("name", "rank", "coalesce(own, meaning)")
+    return own.union(iso).where("name <> ''")
 
-def _abbreviation_links(spellings: DataFrame) -> DataFrame:
-    """Link initials such as UAE, and cut names such as MEX or Czech Rep., to the one name that they fit."""
-    words = F.filter(F.split("name", " "), lambda word: ~word.isin(*_MINOR_WORDS))
-    initials = F.when(F.size(words) > 1, F.array_join(F.transform(words, lambda word: word.substr(1, 1)), ""))
-    names = spellings.select("name").distinct()
-    by_initials = names.select(initials.alias("short"), "name").join(names.toDF("short"), "short", "left_semi")
-    starts = names.where("length(name) > 3").selectExpr("name", "explode(sequence(3, length(name) - 1)) AS cut")
-    cut_off = spellings.where("length(name) = 3 OR endswith(trim(country), '.')").selectExpr("name AS short")
-    by_start = starts.selectExpr("left(name, cut) AS short", "name").join(cut_off, "short", "left_semi")
-    fits = by_initials.union(by_start).groupBy("short").agg(F.min("name").alias("first"), F.max("name").alias("last"))
-    return fits.where("first = last").select("short", "first")
+
+def _meanings(listed: DataFrame) -> DataFrame:
+    """Each ``name`` with its ``meaning`` of the lowest rank, null if two share that, and its number of ``entries``."""
+    first, last = "min(struct(rank, meaning)).meaning", "max(struct(-rank, meaning)).meaning"
+    meaning = F.expr(f"if({first} = {last}, {first}, NULL)")
+    return listed.groupBy("name").agg(meaning.alias("meaning"), F.count("*").alias("entries"))
 
 
 def _series_links(takings: DataFrame) -> DataFrame:
-    """Link the names whose reports repeat or continue one another.
+    """Link each unknown name to the one whose reports it mostly repeats or continues.
 
-    A report gives its film's total at the end of its day and, less its takings, of the day before.
-    Two names meet where they give the same total for the same film and day.
+    A report gives its film's total at the end of its day and, less its takings, of the day before. All
+    names that give the same total for a film and day meet the smallest of them, which is a recognised
+    country if there is one. A total that two recognised countries give proves nothing.
     """
-    totals = takings.selectExpr(
-        "film_id",
-        "name",
-        "stack(2, date, gross_up_to_date, date_sub(date, 1), gross_up_to_date - gross_profit) AS (day, total)",
+    days = "stack(2, date, gross_up_to_date, date_sub(date, 1), try_subtract(gross_up_to_date, gross_profit))"
+    totals = takings.selectExpr("film_id", "name", f"{days} AS (day, total)").where("total > 0").dropna()
+    meeting = ["film_id", "day", "total"]
+    unknown = materialize(totals.where(~F.col("name").startswith(_RECOGNISED)).distinct(), "totals")
+    last_country = F.max(F.when(F.col("name").startswith(_RECOGNISED), F.col("name"))).alias("last_country")
+    hosts = with_match(totals, unknown, meeting).groupBy(meeting).agg(F.min("name").alias("host"), last_country)
+    met = lookup(unknown, hosts.where("coalesce(last_country, host) = host"), meeting, "inner").where("name <> host")
+    tallies = met.groupBy("name", "host").agg(
+        F.count("*").alias("meetings"), F.count_distinct("film_id").alias("films")
+    )
+    best = tallies.groupBy("name").agg(
+        F.max(F.struct("meetings", "films", "host")).alias("best"), F.sum("meetings").alias("all_meetings")
     )
-    met = totals.where("total > 0").dropna().groupBy("film_id", "day", "total")
-    pairs = met.agg(F.min("name").alias("a"), F.max("name").alias("b")).groupBy("a", "b", "film_id").count()
-    pairs = materialize(pairs, "meetings")
-    named = pairs.selectExpr("explode(array(a, b)) AS name", "film_id").distinct().groupBy("name").count()
     return (
-        pairs.where("a <> b")
-        .groupBy("a", "b")
-        .agg(F.sum("count").alias("meetings"), F.count("*").alias("films"))
-        .join(named.toDF("a", "films_a"), "a")
-        .join(named.toDF("b", "films_b"), "b")
-        .where(F.col("meetings") >= MIN_MEETINGS)
-        .where(F.col("films") >= F.least("films_a", "films_b") * MIN_SHARE_OF_FILMS)
-        .select("a", "b")
+        best.join(unknown.groupBy("name").agg(F.count_distinct("film_id").alias("own_films")), "name")
+        .where(F.col("best.meetings") >= MIN_MEETINGS)
+        .where(F.col("best.meetings") >= F.col("all_meetings") * MIN_SHARE_OF_MEETINGS)
+        .where(F.col("best.films") >= F.col("own_films") * MIN_SHARE_OF_FILMS)
+        .select("name", "best.host")
     )
+
+
+def _plain(country: Column | str) -> Column:
+    """A name's folded words with single spaces. Dots vanish, so that U.K. is UK."""
+    words = F.regexp_replace(F.replace(fold(country), F.lit("&"), F.lit(" and ")), r"[.'’]", "")
+    return F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
+
+
+def _tidy(country: str) -> Column:
+    return F.upper(F.trim(F.regexp_replace(country, r"(?U)\s+", " ")))

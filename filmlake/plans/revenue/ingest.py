@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import monday_week, weekday_name
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
-from filmlake.operators.joins import hot_keys, with_match
+from filmlake.operators.joins import all_hot_keys, with_match
 from filmlake.plans.inserts import insert_screened
-from filmlake.schema import FEED_LINEAGE, FILMS, REVENUE_REPORTS
+from filmlake.schema import AMOUNT, FEED_LINEAGE, FILMS, REVENUE_REPORTS
+from filmlake.session import run_together
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
@@ -20,11 +21,11 @@ ADDED_COLUMNS = [
     *(field.name for field in REVENUE_REPORTS.without("weeks_in_theaters", "viewers", *FEED_LINEAGE)),
 ]
 
-# The feed's text is taken at any length; what is checked is presence and the numbers.
-_CHECKED = (
-    replace(REVENUE_REPORTS.field("country"), max_length=None),
-    *REVENUE_REPORTS.pick("film_id", "year", "week", "days_in_theaters", "gross_profit", "screens", "gross_up_to_date"),
-)
+ANY_SCREENS = replace(REVENUE_REPORTS.field("screens"), bounds=AMOUNT)
+
+_CHECKED = REVENUE_REPORTS.pick("film_id", "year", "week", "days_in_theaters", "gross_profit", "gross_up_to_date")
+_WITHIN_LIMITS = REVENUE_REPORTS.pick("country", "city", "date_comment", "screens")
+_AT_ANY_SIZE = (replace(REVENUE_REPORTS.field("country"), max_length=None), ANY_SCREENS)
 
 
 def with_default_period(reports: DataFrame, entered_at: Column) -> DataFrame:
@@ -48,26 +49,35 @@ def complete_lines(feed: DataFrame) -> DataFrame:
     return with_weekday(lines).withColumns(filled).select(ADDED_COLUMNS)
 
 
-def screen_reports(feed: DataFrame, reports: DataFrame, films: DataFrame, keep_ids: bool = True) -> DataFrame:
+def screen_reports(
+    feed: DataFrame, reports: DataFrame, films: DataFrame, keep_ids: bool = True, limits: bool = True
+) -> DataFrame:
     """The completed insert lines that ``reports`` doesn't hold yet, checked."""
     # Parquet's statistics let this skip all reports from before the feed's first line.
     recent = reports.select("line_id").where(F.col("line_id") >= feed.agg(F.min("line_id")).scalar())
-    loaded = materialize(with_match(recent, feed, "line_id"), "loaded")
+    loaded, (big_films, common_ids) = run_together(
+        feed.sparkSession,
+        lambda: materialize(with_match(recent, feed, "line_id"), "loaded"),
+        lambda: all_hot_keys((feed, "film_id"), (feed, "id")),
+    )
     lines = complete_lines(feed).join(loaded, "line_id", "left_anti")
-    film = REVENUE_REPORTS.field("film_id")
-    screened = reject_unknown(screen(lines, _CHECKED), film, films, hot_keys(feed, film.name))
-    if keep_ids:
-        return reject_duplicates(screened, reports, REVENUE_REPORTS.pick("id"), ["line_id"])
-    return screened.drop("id")
+    screened = screen(lines, _CHECKED + (_WITHIN_LIMITS if limits else _AT_ANY_SIZE))
+    screened = reject_unknown(screened, REVENUE_REPORTS.field("film_id"), films, big_films)
+    if not keep_ids:
+        return screened.drop("id")
+    key = REVENUE_REPORTS.pick("id")
+    return reject_duplicates(screened, reports, key, ["line_id"], is_primary=True, hot=common_ids)
 
 
 def ingest_reports(
-    warehouse: Warehouse, feed: DataFrame, load: str, keep_ids: bool = True, strict: bool = False
+    warehouse: Warehouse, feed: DataFrame, load: str, keep_ids: bool = True, strict: bool = False, limits: bool = True
 ) -> DataFrame:
     """Append the feed's new reports and return them; bad lines go to the quarantine.
 
     Each report records its feed line, so no line is added twice even under another load name.
-    Without ``keep_ids``, supplied ids are ignored. In ``strict`` mode a bad line refuses all.
+    Without ``keep_ids``, supplied ids are ignored. In ``strict`` mode a bad line refuses all. Without
+    ``limits``, texts may have any length and ``screens`` any size.
     """
-    screening = partial(screen_reports, feed, warehouse.read(REVENUE_REPORTS), warehouse.read(FILMS), keep_ids)
+    reports, films = warehouse.read(REVENUE_REPORTS), warehouse.read(FILMS)
+    screening = partial(screen_reports, feed, reports, films, keep_ids, limits)
     return insert_screened(warehouse, REVENUE_REPORTS, screening, ["line_id"], load, strict)

@@ -1,7 +1,8 @@
 -- uses: valid_insert_lines
 WITH accepted AS (
     SELECT * FROM valid_insert_lines
-    WHERE id IS NULL OR id NOT IN (SELECT id FROM revenue_reports)
+    WHERE length(country) <= 100 AND coalesce(length(city), 0) <= 100 AND coalesce(length(date_comment), 0) <= 255
+      AND coalesce(screens, 0) <= 4294967295 AND (id IS NULL OR id NOT IN (SELECT id FROM revenue_reports))
     QUALIFY id IS NULL OR line_id = min(line_id) OVER (PARTITION BY id)
 )
 SELECT * REPLACE (coalesce(id,

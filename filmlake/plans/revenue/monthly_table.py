@@ -2,16 +2,18 @@
 
 A month depends only on its own series, meaning its film, market and filed year. A refresh
 therefore recomputes the series that new or corrected reports touch and writes the rows that moved.
+The table is sorted by film, so it reads little more than those series too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup, salted_lookup, with_match
+from filmlake.operators.pruning import near_keys_of
 from filmlake.plans.revenue.gross import COUNTED, MONTH, SERIES, by_market, monthly_totals, with_monthly_gross
 from filmlake.schema import REVENUE_REPORTS, Field, Table
 from filmlake.sources.scratch import materialize
-from filmlake.sources.warehouse import Warehouse
+from filmlake.sources.warehouse import Warehouse, in_declared_order
 
 MONTHLY_TABLE = Table(
     "stored_monthly_gross",
@@ -31,7 +33,8 @@ _AMOUNTS = "struct(period_gross, running_total, monthly_gross)"
 
 def build(warehouse: Warehouse, reports: DataFrame, load: str | None = None) -> DataFrame:
     """Write the table anew from all reports."""
-    return warehouse.replace(MONTHLY_TABLE, with_monthly_gross(monthly_totals(reports)), load)
+    months = in_declared_order(with_monthly_gross(monthly_totals(reports)), MONTHLY_TABLE)
+    return warehouse.replace(MONTHLY_TABLE, months, load)
 
 
 def touched_series(warehouse: Warehouse, *loads: str) -> DataFrame:
@@ -50,8 +53,10 @@ def touched_series(warehouse: Warehouse, *loads: str) -> DataFrame:
 def refresh(warehouse: Warehouse, series: DataFrame, load: str | None = None) -> DataFrame:
     """Recompute the distinct ``series`` from the reports, and return the months whose gross moved."""
     series = materialize(series, "series")
-    reports = salted_lookup(by_market(warehouse.read(REVENUE_REPORTS)).select(COUNTED), series, SERIES, "left_semi")
-    before = lookup(warehouse.read(MONTHLY_TABLE, before=load), series, SERIES, "left_semi")
+    nearby = near_keys_of(series, "film_id") & near_keys_of(series, "year")
+    counted = by_market(warehouse.read(REVENUE_REPORTS).where(nearby)).select(COUNTED)
+    reports = salted_lookup(counted, series, SERIES, "left_semi")
+    before = lookup(warehouse.read(MONTHLY_TABLE, before=load).where(nearby), series, SERIES, "left_semi")
     changes = materialize(_changes(before, with_monthly_gross(monthly_totals(reports))), "months")
     _merge(warehouse, changes, load)
     return changes.selectExpr(
@@ -65,7 +70,7 @@ def refresh(warehouse: Warehouse, series: DataFrame, load: str | None = None) ->
 def add_reports(warehouse: Warehouse, reports: DataFrame, load: str) -> None:
     """Count further reports in. The stored sums and maxima suffice, so no old report is read."""
     added = monthly_totals(reports)
-    before = with_match(warehouse.read(MONTHLY_TABLE), added, SERIES)
+    before = with_match(warehouse.read(MONTHLY_TABLE).where(near_keys_of(reports, "film_id")), added, SERIES)
     totals = (
         before.drop("monthly_gross")
         .unionByName(added)

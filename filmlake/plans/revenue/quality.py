@@ -5,11 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.functions.dates import monday_week, timestamp, week_tuesday, weekday_name
+from filmlake.functions.dates import last_sunday, monday_week, timestamp, week_tuesday, weekday_name
 from filmlake.operators.changes import update_where
+from filmlake.operators.constraints import any_of, first_broken
 from filmlake.operators.joins import salted_lookup
 from filmlake.plans.revenue.gross import by_market
-from filmlake.schema import REVENUE_REPORTS
+from filmlake.schema import REVENUE_REPORTS, YEARS
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
@@ -31,6 +32,25 @@ def backfill_weekdays(warehouse: Warehouse, now: datetime.datetime | None = None
     return repaired.where(wrong).select("id", "date", "old_day_of_week", "day_of_week", "created_at", "updated_at")
 
 
+def refile_weeks(warehouse: Warehouse, now: datetime.datetime | None = None) -> DataFrame:
+    """File every dated report under the Sunday week of its date, which is how the monthly figures read a week.
+
+    Returns all reports with their ``outcome``. Those that are 'changed', be it only in the weekday, are
+    stamped with ``now``. The others are 'unchanged', 'skipped' for want of a date, or 'refused' because
+    the table cannot hold their year.
+    """
+    sunday = last_sunday(F.col("date"))
+    week = F.ceil(F.dayofyear(sunday) / 7).cast("int")
+    filing = {"year": F.year(sunday), "week": week, "day_of_week": weekday_name("date")}
+    differs = any_of(~F.col(column).eqNullSafe(value) for column, value in filing.items())
+    outcomes = {"skipped": sunday.isNull(), "refused": ~filing["year"].between(*YEARS), "changed": differs}
+    outcome = F.coalesce(first_broken(outcomes), F.lit("unchanged"))
+    reports = warehouse.read(REVENUE_REPORTS).withColumn("outcome", outcome)
+    refiled = update_where(reports, F.col("outcome") == "changed", {**filing, "updated_at": timestamp(now)})
+    warehouse.replace(REVENUE_REPORTS, refiled)
+    return refiled
+
+
 def superseded_reports(reports: DataFrame) -> DataFrame:
     """The reports that were entered again, each with the id of the latest version.
 
@@ -99,3 +119,15 @@ def reporting_delays(reports: DataFrame) -> DataFrame:
             F.max("delay").alias("max_delay"),
         )
     )
+
+
+def yearly_inventory(reports: DataFrame) -> DataFrame:
+    """Control totals per filed year and market, by which two copies of the table can be compared."""
+    markets = by_market(reports).groupBy("year", "country")
+    return markets.agg(
+        F.count("*").alias("report_count"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.sum("gross_profit").alias("gross"),
+        F.max("updated_at").alias("last_updated_at"),
+    )

@@ -3,11 +3,13 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filmlake.plans.revenue import corrections, countries, gross, ingest, monthly_table, quality, series
+from filmlake.plans.revenue import corrections, countries, gross, ingest, monthly_table, partners, quality, series
 from filmlake.schema import REVENUE_REPORTS
 from filmlake.session import run_together
 from filmlake.sources.inputs import read_input, read_inputs
+from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
 # The reporting period of the standard queries, fixed so that their results can be reproduced.
@@ -96,6 +98,25 @@ def backfill_weekdays(spark: SparkSession, folder: str, now: datetime.datetime =
     return quality.backfill_weekdays(Warehouse.trial(spark, folder), now)
 
 
+def refile_report_weeks(spark: SparkSession, folder: str, now: datetime.datetime = RUN_TIME) -> DataFrame:
+    """File all dated reports under the week of their date, and list what became of every report."""
+    refiled = quality.refile_weeks(Warehouse.trial(spark, folder), now)
+    return refiled.select("id", "outcome", "year", "week", "date", "day_of_week", "created_at", "updated_at")
+
+
+def compact_revenue_table(spark: SparkSession, folder: str, appends: int = 10) -> DataFrame:
+    """Add the feed's reports in many small writes, lay the table out by year, and total it per year and market."""
+    added, warehouse = run_together(
+        spark,
+        lambda: ingest.ingest_reports(Warehouse.trial(spark, folder), read_input(spark, folder, "revenue_feed"), "all"),
+        lambda: Warehouse.trial(spark, folder, REVENUE_REPORTS),
+    )
+    for share in range(appends):
+        warehouse.append(REVENUE_REPORTS, added.where(F.pmod("line_id", appends) == share))
+    warehouse.cluster(REVENUE_REPORTS)
+    return quality.yearly_inventory(warehouse.read(REVENUE_REPORTS))
+
+
 def deduplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Remove all but the latest version of each report and list the removed ones."""
     return quality.deduplicate_reports(Warehouse.trial(spark, folder))
@@ -128,4 +149,11 @@ def daily_gross_from_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def unify_country_names(spark: SparkSession, folder: str) -> DataFrame:
     """The one name for each spelling of a country."""
-    return countries.unify_names(*read_inputs(spark, folder, "revenue_reports", "revenue_feed", "films"))
+    sources = read_inputs(spark, folder, "revenue_reports", "revenue_feed", "partner_reports")
+    return materialize(countries.unify_names(sources, *read_inputs(spark, folder, "films", "countries")), "names")
+
+
+def reconcile_partner_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a second source's running totals agree with the stored ones, differ from them or stand alone."""
+    reports = read_inputs(spark, folder, "partner_reports", "revenue_reports")
+    return partners.reconcile(*reports, unify_country_names(spark, folder))

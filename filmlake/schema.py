@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 YEARS = (1901, 2155)
 SMALL_COUNT = (0, 2**16 - 1)
 MINUTES = (0, 2**31 - 1)
+LARGE_COUNT = (0, 2**32 - 1)
 AMOUNT = (0, 2**63 - 1)
 PERCENT = (0, 100)
 
@@ -50,6 +51,7 @@ class Table:
     """A stored table. With a ``key_prefix``, its key is that prefix followed by its ``id``.
 
     ``clustered_by`` names the columns by which it is mostly read, where that is not its key.
+    ``partitioned_by`` names a column that gets a folder per value.
     """
 
     name: str
@@ -59,6 +61,7 @@ class Table:
     natural_key: tuple[str, ...] = ()
     key_prefix: str | None = None
     clustered_by: tuple[str, ...] = ()
+    partitioned_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -262,8 +265,8 @@ REVENUE_REPORTS = Table(
         Field("weeks_in_theaters", "int", "Week of the run, from 1", bounds=SMALL_COUNT),
         Field("currency", "string", "Currency of both amounts", max_length=3, default="USD"),
         Field("gross_profit", "bigint", "Takings of the period", required=True, bounds=AMOUNT),
-        Field("screens", "bigint", "Screens showing the film", bounds=AMOUNT),
-        Field("viewers", "bigint", "Admissions", bounds=AMOUNT),
+        Field("screens", "bigint", "Screens showing the film", bounds=LARGE_COUNT),
+        Field("viewers", "bigint", "Admissions", bounds=LARGE_COUNT),
         Field("gross_up_to_date", "bigint", "Running total in the country", required=True, bounds=AMOUNT),
         Field("created_at", "timestamp_ntz", "When the report was entered"),
         Field("updated_at", "timestamp_ntz", "When a value last changed"),
@@ -271,7 +274,8 @@ REVENUE_REPORTS = Table(
         Field("correction_line_id", "bigint", "Latest feed line that corrected the report"),
     ),
     primary_key=("id",),
-    clustered_by=("film_id", "country", "year", "week"),
+    clustered_by=("film_id", "country", "week"),
+    partitioned_by="year",
 )
 
 # The revenue columns by which a load knows the feed lines that it has applied.
@@ -313,6 +317,7 @@ QUARANTINE = Table(
         Field("reason", "string", "First rule that the row broke", required=True),
         Field("record", "string", "The row as it came", required=True),
     ),
+    clustered_by=("target", "line_id", "record"),
 )
 
 # Parents come before their children.

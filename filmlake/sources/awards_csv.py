@@ -4,8 +4,9 @@ Values may hold line breaks, so a file cannot be split and each is read by one t
 delivery therefore comes as a folder of many files, which is also how it is written here.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from filmlake.functions.parsing import declared_spelling
 from filmlake.operators.constraints import any_of, first_broken
@@ -43,9 +44,16 @@ def as_delivered(awards: DataFrame) -> DataFrame:
 
 
 def stream_csv(spark: SparkSession, inbox: str) -> DataFrame:
-    """The files in ``inbox``'s ``delivered_on=<day>`` folders as a stream, with that day."""
-    reader = spark.readStream.schema(f"{CSV_SCHEMA}, delivered_on date")
-    return reader.options(**_READ_OPTIONS, mode="FAILFAST").csv(inbox).drop("notes")
+    """The files in ``inbox``'s ``delivered_on=<day>`` folders as a stream of ``parse_csv``'s rows, with that day."""
+    return _lenient(spark.readStream.schema(f"{CSV_SCHEMA}, {_UNPARSED} string, delivered_on date"), inbox)
+
+
+def parse_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The records under ``path`` with their ``file_name``. A malformed one has its text in ``_unparsed``.
+
+    The CSV reader finds fault only with the columns that a query uses, so write the records out whole.
+    """
+    return _lenient(spark.read.schema(f"{CSV_SCHEMA}, {_UNPARSED} string"), path)
 
 
 def screen_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -53,13 +61,26 @@ def screen_csv(spark: SparkSession, path: str) -> DataFrame:
 
     ``delivered_on`` is the day of the record's ``delivered_on=<day>`` folder, or null without one.
     """
-    reader = spark.read.schema(f"{CSV_SCHEMA}, {_UNPARSED} string")
-    records = reader.options(**_READ_OPTIONS, columnNameOfCorruptRecord=_UNPARSED).csv(path)
+    records = parse_csv(spark, path)
     if "delivered_on" not in records.columns:
         records = records.withColumn("delivered_on", F.lit(None).cast("date"))
+    return _with_reason(records, _misfit())
+
+
+def screen_malformed(records: DataFrame) -> DataFrame:
+    """Give a ``reason`` and their ``record`` to those of ``parse_csv``'s rows that could not be read at all."""
+    return _with_reason(records, F.when(F.col(_UNPARSED).isNotNull(), "malformed"))
+
+
+def _lenient(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    records = reader.options(**_READ_OPTIONS, columnNameOfCorruptRecord=_UNPARSED).csv(path)
+    return records.select("*", "_metadata.file_name")
+
+
+def _with_reason(records: DataFrame, reason: Column) -> DataFrame:
     content = F.coalesce(F.col(_UNPARSED), F.to_json(F.struct(*AWARDS.columns, "notes")))
-    screened = records.withColumn("reason", _misfit())
-    return screened.withColumn("record", F.when(F.col("reason").isNotNull(), content)).drop("notes", _UNPARSED)
+    screened = records.withColumn("reason", reason).withColumn("record", F.when(F.col("reason").isNotNull(), content))
+    return screened.drop("notes", "file_name", _UNPARSED)
 
 
 def _misfit() -> Column:

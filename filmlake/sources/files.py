@@ -30,6 +30,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, path = resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     file_system, path = resolve(spark, location)

@@ -42,19 +42,38 @@ EXPORTED_TABLES = (
     schema.REVENUE_REPORTS,
 )
 
+# Tables that it holds only if it was exported from a warehouse.
+COLLECTION_TABLES = (schema.COLLECTIONS, schema.FILMS_COLLECTIONS)
+
+FEEDS = {
+    "revenue_feed": REVENUE_FEED,
+    "film_feed": FILM_FEED,
+    "awards": f"{schema.AWARDS.ddl}, notes string, delivered_on date",
+}
+
+# Inputs that read as empty where the folder lacks them.
+OPTIONAL = {
+    **{table.name: table.ddl for table in COLLECTION_TABLES},
+    "countries": "id bigint, name_eng string, name_rus string, code2 string, code3 string, other_names array<string>",
+    "partner_reports": (
+        "id bigint, film_id string, country string, year int, week int, date date, gross_profit bigint, "
+        "gross_up_to_date bigint"
+    ),
+    "nomination_feed": f"line_id bigint, {schema.ddl(schema.NOMINATIONS.without('id'))}",
+}
+
 SCHEMAS = {
     **{table.name: table.ddl for table in EXPORTED_TABLES},
     "details": schema.ddl(schema.DETAILS.fields + schema.RATINGS.pick(*schema.SCORES)),
     "revenue_reports": schema.ddl(schema.REVENUE_REPORTS.without(*schema.FEED_LINEAGE)),
-    "revenue_feed": REVENUE_FEED,
-    "film_feed": FILM_FEED,
-    "awards": f"{schema.AWARDS.ddl}, notes string, delivered_on date",
+    **FEEDS,
+    **OPTIONAL,
 }
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table or feed of the input folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(*_paths(spark, folder, name))
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -64,7 +83,7 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def is_exported(table: Table) -> bool:
     """Whether an input folder has rows for a warehouse table."""
-    return table is schema.RATINGS or table in EXPORTED_TABLES
+    return table is schema.RATINGS or table in (*EXPORTED_TABLES, *COLLECTION_TABLES)
 
 
 def exported_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -76,6 +95,11 @@ def exported_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
     """A short name for the present files of some inputs, by which a restarted load knows itself."""
-    paths = [f"{folder}/{name}.parquet" for name in names]
+    paths = _paths(spark, folder, *names)
     listing = [(files.size(spark, path), files.modified(spark, path), files.children(spark, path)) for path in paths]
     return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+
+
+def _paths(spark: SparkSession, folder: str, *names: str) -> list[str]:
+    paths = {name: f"{folder}/{name}.parquet" for name in names}
+    return [path for name, path in paths.items() if name not in OPTIONAL or files.exists(spark, path)]

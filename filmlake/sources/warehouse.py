@@ -8,13 +8,15 @@ moment that Spark puts ``_SUCCESS`` there. Three things follow:
 * A write is skipped when the table already has one by the same *load*, the caller's name for a
   piece of work. A job that is started again under its old name goes on where it stopped.
 
-One job at a time may write a table. Nothing is ever deleted here: the data files of folders before
-a table's latest ``create`` or ``replace`` are left to the storage's retention rules.
+One process at a time may write a table; its threads take turns. When small writes pile up, they are
+packed into one folder, whose name ends with the number of the first. Nothing is ever deleted here: the
+data files of folders that a later write stands for are left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -31,14 +33,18 @@ from filmlake.sources import files
 from filmlake.sources.inputs import exported_rows, is_exported
 from filmlake.sources.scratch import scratch_path
 
-# A table is rewritten once it has this many merges and they have grown to this share of its size.
-# Reading then stays cheap, and a large table is not rewritten for the sake of a few rows.
-MERGES_PER_REWRITE = 16
+# A table is read from fewer folders than this. On reaching it, the latest ones are packed, or the whole
+# table is rewritten if its merges have grown to this share of its size.
+MAX_LIVE_WRITES = 16
 MERGED_SHARE_PER_REWRITE = 0.05
 
 _LOAD_NAME = r"[A-Za-z0-9_-]+"
-_FOLDER = re.compile(rf".*/(?P<number>\d+)\.(?P<mode>create|replace|append|merge)\.(?P<load>{_LOAD_NAME})")
+_FOLDER = re.compile(rf".*/(\d+)\.(create|replace|append|merge)\.({_LOAD_NAME})(?:\.(\d+))?")
 _DELETED = "_deleted"
+# The folders of a partitioned table go by a copy of the column, so that each file holds whole rows.
+_PARTITION = "part"
+
+_table_locks: dict[str, threading.RLock] = {}
 
 
 class Write(NamedTuple):
@@ -46,6 +52,14 @@ class Write(NamedTuple):
     mode: str
     load: str
     path: str
+    packed_from: int
+
+    @classmethod
+    def at(cls, path: str) -> Write | None:
+        if not (folder := _FOLDER.fullmatch(path)):
+            return None
+        number, mode, load, packed_from = folder.groups()
+        return cls(int(number), mode, load, path, int(packed_from or number))
 
     @property
     def is_whole(self) -> bool:
@@ -57,17 +71,28 @@ def new_load() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def in_declared_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows sorted as the table is mostly read, in as many partitions as their size calls for.
+
+    The key ends the order, so a hot value is spread over many of them.
+    """
+    order = list(dict.fromkeys(filter(None, (table.partitioned_by, *table.clustered_by, *table.primary_key))))
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
+
+
 class Warehouse:
     """The tables under one location.
 
     With ``base``, an input folder, a table that has not been created here starts out as that
-    folder's rows. They are read in place and never written to.
+    folder's rows. They are read in place and never written to. The ``followers`` are called with each
+    table that this object has written.
     """
 
     def __init__(self, spark: SparkSession, location: str, base: str | None = None):
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.base = base
+        self.followers: dict[str, Callable[[Table], None]] = {}
         self._finished: set[Write] = set()
 
     @classmethod
@@ -81,15 +106,22 @@ class Warehouse:
         """The table as it is now, or as it was before the load ``before`` wrote to it."""
         writes = self.current_writes(table, before)
         settled = list(takewhile(lambda write: write.mode != "merge", writes))
-        parts = [self._scan(table.ddl, settled)] if settled else []
+        appends = [write for write in settled if not (write.is_whole and table.partitioned_by)]
+        parts = [self._scan_partitions(table, write) for write in settled if write not in appends]
+        parts += [self._scan(table.ddl, appends)] if appends else []
         if self.base is not None and is_exported(table) and not (writes and writes[0].is_whole):
             parts.append(exported_rows(self.spark, self.base, table))
         rows = reduce(DataFrame.union, parts) if parts else self._no_rows(table)
         return self._with_merges(table, rows, writes[len(settled) :]) if len(settled) < len(writes) else rows
 
+    def has_written(self, table: Table, load: str) -> bool:
+        return self._write_of(self._attempts(table), load) is not None
+
     def written(self, table: Table, load: str) -> DataFrame | None:
         """The rows that a load wrote to the table, or None if it has not got that far."""
         write = self._write_of(self._attempts(table), load)
+        if write and write.is_whole and table.partitioned_by:
+            return self._scan_partitions(table, write)
         return None if write is None else self.spark.read.parquet(files.literal(write.path)).drop(_DELETED)
 
     def last_appended(self, table: Table) -> DataFrame | None:
@@ -119,13 +151,8 @@ class Warehouse:
 
     def merge(self, table: Table, rows: DataFrame, load: str | None = None, deleted: Column | None = None) -> DataFrame:
         """Upsert ``rows`` by primary key and remove those that are ``deleted``, writing only them."""
-        marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
-        merged = self._write(table, "merge", marked, load, keep=(_DELETED,))
-        writes = self.current_writes(table)
-        merges = [write for write in writes if write.mode == "merge"]
-        if len(merges) % MERGES_PER_REWRITE == 0 and self._size(merges) > self._size(writes) * MERGED_SHARE_PER_REWRITE:
-            self.compact(table)
-        return merged
+        marked = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted.eqNullSafe(True))
+        return self._write(table, "merge", marked, load, keep=(_DELETED,))
 
     def compact(self, table: Table) -> None:
         """Rewrite the table if reading it takes more than scanning its own folders."""
@@ -137,31 +164,28 @@ class Warehouse:
         """Rewrite the table in its declared order, which takes the place of an index.
 
         A filter on those columns then skips most of the data, and an aggregation by them shrinks
-        before its shuffle. The key ends the order, so a hot value is spread over many files.
+        before its shuffle. The number of files follows the table's size, not its history.
         """
-        order = [*table.clustered_by, *table.primary_key]
-        if order:
-            self.replace(table, self.read(table).repartitionByRange(*order).sortWithinPartitions(*order))
+        self.replace(table, in_declared_order(self.read(table), table))
 
     def current_writes(self, table: Table, before: str | None = None) -> list[Write]:
-        """The writes that make up the table: the latest whole one and all after it."""
+        """The writes that make up the table: the latest whole one and those after it that were not packed."""
         attempts = self._attempts(table)
         if own := self._write_of(attempts, before):
             attempts = attempts[: attempts.index(own)]
-        return [write for write in self._since(attempts, lambda write: write.is_whole) if self._is_finished(write)]
+        live: list[Write] = []
+        for write in reversed(attempts):
+            if live and (live[-1].is_whole or live[-1].packed_from <= write.number < live[-1].number):
+                continue
+            if self._is_finished(write):
+                live.append(write)
+        return live[::-1]
 
     def _attempts(self, table: Table) -> list[Write]:
         """The writes since the table was last created, finished or not."""
-        folders = filter(None, map(_FOLDER.fullmatch, files.children(self.spark, f"{self.location}/{table.name}")))
-        writes = sorted(Write(int(folder["number"]), folder["mode"], folder["load"], folder[0]) for folder in folders)
-        return self._since(writes, lambda write: write.mode == "create")
-
-    def _since(self, writes: list[Write], is_start: Callable[[Write], bool]) -> list[Write]:
-        """The writes from the last finished one that ``is_start``; all if there is none."""
-        for index in reversed(range(len(writes))):
-            if is_start(writes[index]) and self._is_finished(writes[index]):
-                return writes[index:]
-        return writes
+        writes = sorted(filter(None, map(Write.at, files.children(self.spark, f"{self.location}/{table.name}"))))
+        created = (write for write in reversed(writes) if write.mode == "create" and self._is_finished(write))
+        return writes[writes.index(start) :] if (start := next(created, None)) else writes
 
     def _write_of(self, attempts: list[Write], load: str | None) -> Write | None:
         return next((write for write in attempts if write.load == load and self._is_finished(write)), None)
@@ -171,39 +195,78 @@ class Warehouse:
             self._finished.add(write)
         return write in self._finished
 
-    def _size(self, writes: list[Write]) -> int:
-        return sum(files.size(self.spark, write.path) for write in writes)
-
     def _write(self, table: Table, mode: str, rows: DataFrame, load: str | None, keep: Sequence[str] = ()) -> DataFrame:
         load = new_load() if load is None else load
         if not re.fullmatch(_LOAD_NAME, load):
             raise ValueError(f"A load name has only letters, digits, - and _, unlike {load!r}")
-        attempts = self._attempts(table)
-        if self._write_of(attempts, load):
-            return self.written(table, load)
+        with _table_locks.setdefault(f"{self.location}/{table.name}", threading.RLock()):
+            attempts = self._attempts(table)
+            if self._write_of(attempts, load):
+                return self.written(table, load)
+            written = self._add_folder(table, f"{mode}.{load}", to_table(rows, table, keep), attempts)
+            if len(attempts) + 1 >= MAX_LIVE_WRITES:
+                self._keep_few_folders(table)
+            for follow in self.followers.values():
+                follow(table)
+        return written
+
+    def _add_folder(self, table: Table, name: str, rows: DataFrame, attempts: list[Write]) -> DataFrame:
         # Unfinished folders count too, so that a second attempt never meets the files of the first.
         number = max((write.number for write in attempts), default=0) + 1
-        path = f"{self.location}/{table.name}/{number:08d}.{mode}.{load}"
-        shaped = to_table(rows, table, keep)
-        shaped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.spark.read.schema(shaped.schema).parquet(files.literal(path)).drop(_DELETED)
+        write = Write.at(f"{self.location}/{table.name}/{number:08d}.{name}")
+        marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if write.is_whole and table.partitioned_by:
+            divided = rows.withColumn(_PARTITION, F.col(table.partitioned_by))
+            divided.write.partitionBy(_PARTITION).options(**marker).parquet(write.path)
+            return self._scan_partitions(table, write)
+        rows.write.options(**marker).parquet(write.path)
+        return self.spark.read.schema(rows.schema).parquet(files.literal(write.path)).drop(_DELETED)
+
+    def _keep_few_folders(self, table: Table) -> None:
+        """Pack the latest writes. One that outweighs all after it stays, so a row is seldom packed again."""
+        writes = self.current_writes(table)
+        if len(writes) < MAX_LIVE_WRITES:
+            return
+        sizes = {write: files.size(self.spark, write.path) for write in writes}
+        merged_size = sum(sizes[write] for write in writes if write.mode == "merge")
+        if merged_size > sum(sizes.values()) * MERGED_SHARE_PER_REWRITE:
+            self.cluster(table)
+            return
+        small = [write for write in writes if not write.is_whole]
+        while len(small) > MAX_LIVE_WRITES // 4 and sizes[small[0]] > sum(map(sizes.get, small[1:])):
+            del small[0]
+        mode, rows = "append", self._changes(table, small)
+        if any(write.mode == "merge" for write in small):
+            appended, merged = rows.where(F.isnull(_DELETED)), rows.where(~F.isnull(_DELETED))
+            mode, rows = "merge", upsert(appended, merged, table.primary_key, "_write", deleted=F.lit(False))
+        packed = in_declared_order(rows.drop("_write"), table)
+        self._add_folder(table, f"{mode}.{new_load()}.{small[0].packed_from}", packed, self._attempts(table))
 
     def _scan(self, ddl: str, writes: list[Write]) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(*(files.literal(write.path) for write in writes))
 
+    def _scan_partitions(self, table: Table, write: Write) -> DataFrame:
+        """A whole write, read so that a filter on the partitioning column skips folders."""
+        rows, column = self._scan(table.ddl, [write]), table.field(table.partitioned_by)
+        if _PARTITION not in rows.columns:
+            return rows
+        return rows.withColumn(column.name, F.col(_PARTITION).cast(column.type)).drop(_PARTITION)
+
+    def _changes(self, table: Table, writes: list[Write]) -> DataFrame:
+        """The rows of appends and merges with their ``_write``. Only appended rows have a null ``_deleted``."""
+        folder = "substring_index(_metadata.file_path, '/', -2)"
+        number = F.expr(f"int(substring_index({folder}, '.', 1))")
+        return self._scan(f"{table.ddl}, {_DELETED} boolean", writes).withColumn("_write", number)
+
     def _with_merges(self, table: Table, rows: DataFrame, writes: list[Write]) -> DataFrame:
         """``rows`` after some merges and appends, in one join however these alternate.
 
         A row gives way to a merge of its key in a later write.
         """
-        folder = "substring_index(_metadata.file_path, '/', -2)"
-        number = F.expr(f"int(substring_index({folder}, '.', 1))")
-        rows = rows.withColumn("_write", F.lit(0))
-        if appends := [write for write in writes if write.mode == "append"]:
-            rows = rows.union(self._scan(table.ddl, appends).withColumn("_write", number))
-        merges = [write for write in writes if write.mode == "merge"]
-        changes = self._scan(f"{table.ddl}, {_DELETED} boolean", merges).withColumn("_write", number)
-        return upsert(rows, changes, table.primary_key, "_write", F.col(_DELETED)).drop("_write")
+        changes = self._changes(table, writes)
+        rows = rows.withColumn("_write", F.lit(0)).union(changes.where(F.isnull(_DELETED)).drop(_DELETED))
+        merged = self._changes(table, [write for write in writes if write.mode == "merge"]).where(~F.isnull(_DELETED))
+        return upsert(rows, merged, table.primary_key, "_write", F.col(_DELETED)).drop("_write")
 
     def _no_rows(self, table: Table) -> DataFrame:
         return to_table(self.spark.range(0).limit(0), table)

@@ -1,16 +1,23 @@
 """Running the awards import on each delivery of CSV files as it arrives."""
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.plans.awards.load import import_awards
-from filmlake.schema import Field, Table
-from filmlake.sources.awards_csv import stream_csv, write_csv
-from filmlake.sources.scratch import scratch_path
+from filmlake.plans.inserts import quarantine
+from filmlake.schema import AWARDS, Field, Table
+from filmlake.sources import files
+from filmlake.sources.awards_csv import parse_csv, screen_malformed, stream_csv, write_csv
+from filmlake.sources.scratch import materialize, scratch_path
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming.runner import start
 
+# The empty file that a sender puts into a delivery's folder last.
+COMPLETE = "COMPLETE"
+
 NOMINATION_DELIVERIES = Table(
     "nomination_deliveries",
     "The delivery that added each streamed nomination",
@@ -22,27 +29,49 @@ NOMINATION_DELIVERIES = Table(
 
 
 def start_import(warehouse: Warehouse, inbox: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Import each folder ``delivered_on=<day>`` that appears in ``inbox``, oldest first.
+    """Import each folder ``delivered_on=<day>`` of ``inbox`` once it holds the file ``COMPLETE``, oldest first.
 
-    Rows pair only within their delivery, so a folder should be moved in when it is complete.
-    Deliveries that wait together are still imported one after the other.
+    Rows pair only within their delivery, so it is imported whole however its files arrive, and later
+    deliveries wait for it. A malformed record goes to the quarantine and the others load. A complete
+    folder that gains a file is imported again, which adds only what is missing.
     """
+    spark = warehouse.spark
+
+    def import_deliveries(batch: DataFrame, _: str) -> None:
+        for folder in sorted(files.children(spark, inbox)):
+            name, _, day = folder.rpartition("/")[2].partition("=")
+            if name != "delivered_on":
+                continue
+            contents = sorted(files.children(spark, folder))
+            if f"{folder}/{COMPLETE}" not in contents:
+                return
+            load = f"delivery-{day}-{hashlib.sha256(repr(contents).encode()).hexdigest()[:16]}"
+            if not warehouse.has_written(NOMINATION_DELIVERIES, load):
+                records = _whole_delivery(spark, batch.where(F.col("delivered_on") == day), folder)
+                quarantine(warehouse, AWARDS, records, load)
+                added = import_awards(warehouse, records.where("reason IS NULL"), load)
+                warehouse.append(NOMINATION_DELIVERIES, added.withColumn("delivered_on", F.lit(day)), load)
+
+    return start(stream_csv(spark, inbox), checkpoint, import_deliveries, interval)
 
-    def import_deliveries(batch: DataFrame, load: str) -> None:
-        for day in _delivery_days(batch):
-            added = import_awards(warehouse, batch.where(F.col("delivered_on") == day), f"{load}-{day}")
-            warehouse.append(NOMINATION_DELIVERIES, added.withColumn("delivered_on", F.lit(day)), f"{load}-{day}")
 
-    return start(stream_csv(warehouse.spark, inbox), checkpoint, import_deliveries, interval)
+def deliver(awards: DataFrame, inbox: str, day: str) -> None:
+    """Put feed rows into the inbox as one complete delivery."""
+    write_csv(awards, f"{inbox}/delivered_on={day}")
+    files.touch(awards.sparkSession, f"{inbox}/delivered_on={day}/{COMPLETE}")
 
 
 def replay_deliveries(warehouse: Warehouse, awards: DataFrame) -> None:
     """Send an archived feed through the stream as it was delivered, with a stop after each delivery."""
     inbox, checkpoint = scratch_path(warehouse.spark, "inbox"), scratch_path(warehouse.spark, "checkpoint")
-    for day in _delivery_days(awards):
-        write_csv(awards.where(F.col("delivered_on") == day), f"{inbox}/delivered_on={day}")
+    for (day,) in sorted(awards.select(F.col("delivered_on").cast("string")).distinct().collect()):
+        deliver(awards.where(F.col("delivered_on") == day), inbox, day)
         start_import(warehouse, inbox, checkpoint).awaitTermination()
 
 
-def _delivery_days(awards: DataFrame) -> list[str]:
-    return sorted(day for (day,) in awards.select(F.col("delivered_on").cast("string")).distinct().collect())
+def _whole_delivery(spark: SparkSession, streamed: DataFrame, folder: str) -> DataFrame:
+    """A delivery's screened records: those of this batch, and those of its files that came in other batches."""
+    streamed = materialize(streamed.drop("delivered_on"), "records", spark)
+    in_batch = [name for (name,) in streamed.select("file_name").distinct().collect()]
+    others = materialize(parse_csv(spark, files.literal(folder)).where(~F.col("file_name").isin(in_batch)), "records")
+    return screen_malformed(streamed.unionByName(others))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.operators.joins import hot_keys, salted_lookup, with_match
+from filmlake.operators.pruning import near_keys_of
 from filmlake.plans.revenue.gross import RUN, by_market
 from filmlake.plans.revenue.quality import LATE_AFTER_DAYS
 from filmlake.schema import REVENUE_REPORTS, Field, Table
@@ -28,8 +29,9 @@ DAILY_ARRIVALS = Table(
 )
 
 _TOTAL = REVENUE_REPORTS.pick("line_id", *RUN, "date", "gross_up_to_date")
-SEEN_TOTALS = Table("seen_totals", "Every dated running total that was fed", _TOTAL, primary_key=("line_id",))
-TOTAL_ALERTS = Table("total_alerts", "Fed totals below that of an earlier date", _TOTAL, primary_key=("line_id",))
+_BY_RUN = {"primary_key": ("line_id",), "clustered_by": tuple(RUN)}
+SEEN_TOTALS = Table("seen_totals", "Every dated running total that was fed", _TOTAL, **_BY_RUN)
+TOTAL_ALERTS = Table("total_alerts", "Fed totals below that of an earlier date", _TOTAL, **_BY_RUN)
 
 
 def daily_arrivals(feed: DataFrame) -> DataFrame:
@@ -66,13 +68,20 @@ def below_earlier_total(totals: DataFrame) -> DataFrame:
 def raise_alerts(warehouse: Warehouse, batch: DataFrame, load: str) -> DataFrame:
     """Record a batch's totals, and append an alert for each line that now is one and was not before.
 
-    That may be an old line: a late report can show that the ones after it are too low.
+    That may be an old line: a late report can show that the ones after it are too low. Both tables
+    are read once, and only around the batch's films.
     """
-    lines = by_market(batch.where("op = 'insert'")).select(SEEN_TOTALS.columns).dropna().distinct()
-    added = warehouse.append(SEEN_TOTALS, lines.join(warehouse.read(SEEN_TOTALS), "line_id", "left_anti"), load)
-    seen = warehouse.read(SEEN_TOTALS)
-    alerts = below_earlier_total(materialize(with_match(seen, added, RUN, hot_keys(seen, RUN)), "totals"))
-    return warehouse.append(TOTAL_ALERTS, alerts.join(warehouse.read(TOTAL_ALERTS), "line_id", "left_anti"), load)
+    inserts = by_market(batch.where("op = 'insert'"))
+    lines = materialize(inserts.select(SEEN_TOTALS.columns).dropna().distinct(), "lines", warehouse.spark)
+    nearby, long_runs = near_keys_of(lines, "film_id"), hot_keys(lines, RUN)
+
+    def of_same_runs(table: Table) -> DataFrame:
+        return with_match(warehouse.read(table, before=load).where(nearby), lines, RUN, long_runs)
+
+    seen = materialize(of_same_runs(SEEN_TOTALS), "totals")
+    added = warehouse.append(SEEN_TOTALS, lines.join(seen, "line_id", "left_anti"), load)
+    alerts = below_earlier_total(seen.union(added))
+    return warehouse.append(TOTAL_ALERTS, alerts.join(of_same_runs(TOTAL_ALERTS), "line_id", "left_anti"), load)
 
 
 def start_alerts(warehouse: Warehouse, feed: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmlake.operators.joins import hot_keys
 from filmlake.plans.awards.categories import with_category_names
 from filmlake.plans.awards.load import NOMINATION
 from filmlake.plans.revenue import monthly_table
@@ -64,5 +65,7 @@ def stream_awards_import(spark: SparkSession, folder: str) -> DataFrame:
     """The nominations that the feed adds when it is imported delivery by delivery."""
     warehouse = Warehouse.trial(spark, folder, AWARD_CATEGORIES, NOMINATIONS)
     awards.replay_deliveries(warehouse, read_input(spark, folder, "awards"))
-    added = warehouse.read(NOMINATIONS).join(warehouse.read(awards.NOMINATION_DELIVERIES), "nomination_id")
-    return with_category_names(added.select("delivered_on", *NOMINATION, "id"), warehouse.read(AWARD_CATEGORIES))
+    stored, categories = warehouse.read(NOMINATIONS), warehouse.read(AWARD_CATEGORIES)
+    added = stored.join(warehouse.read(awards.NOMINATION_DELIVERIES), "nomination_id")
+    listed = added.select("delivered_on", *NOMINATION, "id")
+    return with_category_names(listed, categories, hot_keys(stored, "award_id"))

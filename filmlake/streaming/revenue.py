@@ -1,5 +1,7 @@
 """Streams that keep the revenue tables current from the revenue feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,11 +16,11 @@ from filmlake.streaming.runner import start
 
 
 def start_ingest(warehouse: Warehouse, feed: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append new reports as they arrive, under ids of our own.
+    """Append new reports as they arrive, under ids of our own and with their texts at any length.
 
     The table knows which lines it holds, so the stream itself keeps no state.
     """
-    return start(feed, checkpoint, lambda batch, load: ingest_reports(warehouse, batch, load, keep_ids=False), interval)
+    return start(feed, checkpoint, partial(ingest_reports, warehouse, keep_ids=False, limits=False), interval)
 
 
 def start_corrections(
@@ -33,7 +35,7 @@ def start_feed(warehouse: Warehouse, feed: DataFrame, checkpoint: str, interval:
 
     def apply(batch: DataFrame, load: str) -> None:
         correct_reports(warehouse, batch, f"correct-{load}")
-        ingest_reports(warehouse, batch, f"ingest-{load}", keep_ids=False)
+        ingest_reports(warehouse, batch, f"ingest-{load}", keep_ids=False, limits=False)
 
     return start(feed, checkpoint, apply, interval)
 

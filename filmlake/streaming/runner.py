@@ -8,6 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.sources.scratch import scratch_path, temporary_scratch
 
+# The streams have no watermark, so their state only grows. This keeps it on disk instead of the heap,
+# and checkpoints only what a batch changed. A session's own choice of either setting is respected.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -28,6 +37,9 @@ def start(
         with temporary_scratch(batch.sparkSession):
             load_batch(batch, f"stream-{query_id}-{batch_id}")
 
+    for setting, value in STATE_SETTINGS.items():
+        if stream.sparkSession.conf.get(setting, None) is None:
+            stream.sparkSession.conf.set(setting, value)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(on_batch).start()

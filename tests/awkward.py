@@ -8,11 +8,13 @@ import datetime
 import random
 from decimal import Decimal
 
+from filmlake.sources.inputs import SCHEMAS
+
 TITLES = [
     *("Café", "CAFE", "cafe ", "Маяк", "маяк", "Чай", "Чаи", "Ёлка", "елка"),
     *("Salt", "s_l", "100%", "Karo_redux", ""),
 ]
-NAMES = ["Зоя Линд", "ЗОЯ ЛИНД", "Ада Рой", "Ада Рои", "Пётр", "Петр", "Zoé", "zoe", " Zoe", "NULL"]
+NAMES = ["Зоя Линд", "ЗОЯ ЛИНД", "Ада Рой", "Ада Рои", "Пётр", "Петр", "Zoé", "zoe", " Zoe", "NULL", "Zøe", "Łukasz"]
 COUNTRIES = ["Norland", "NORLAND", "norland", "NORLAND ", "Sudia"]
 GENRES = ["Drama", "DRAMA", "Épopée", "epopee", "Comedy", "очерк", None]
 ROLES = ["режиссер", "Режиссёр", "режиссер ", "звукорежиссер", "артист", None]
@@ -28,7 +30,7 @@ WEEKS = [0, 1, 4, 5, 6, 9, 10, 14, 23, 36, 49, 52, 53, 54]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """All twelve input tables, as rows by column name."""
+    """The input tables, as rows by column name."""
     rng = random.Random(seed)
 
     def one(*pool):
@@ -100,6 +102,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         faults = [{column: None} for column in ("film_id", "country", "year", "week", *amounts)]
         faults += [{column: -1} for column in ("week", "days_in_theaters", "screens", *amounts)]
         faults += [{"year": 1900}, {"year": 2155}, {"year": 20260}, {"week": 65535}, {"week": 65536}]
+        faults += [{"country": "x" * 101}, {"city": "я" * 101}, {"date_comment": "x" * 256}, {"screens": 2**32}]
         return {**line, **one({}, {}, one(*faults))}
 
     def credit() -> dict:
@@ -156,6 +159,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             delivered_on=datetime.date(2026, one(10, 11), 5),
         )
 
+    def nomination_line(line_id: int) -> dict:
+        return dict(
+            line_id=line_id,
+            nomination_id=mostly(None, "ec00000001"),
+            film_id=mostly(key("ff", 3), None, "ff00000007"),
+            year=mostly(2024, None, 1900, 2155),
+            award_id=mostly(key("ee", 3), None, "EE00000001"),
+            award_result=mostly(one("Winner", "nominee", None), "Won", "Winner ", ""),
+            person_id=one(None, key("pp", 8), key("pp", 8)),
+        )
+
+    def partner_report(number: int) -> dict:
+        stored = one(*reports)
+        shared = {column: stored[column] for column in ("film_id", "year", "week", "date", "gross_profit")}
+        country = mostly(one("N.O.R.", "Норландия"), "SU", "Old Union", "", None)
+        return dict(shared, id=number, country=country, gross_up_to_date=mostly(stored["gross_up_to_date"], 0, 30))
+
     return {
         "films": [
             (f"ff{n:08d}", n, one(*TITLES), one(*TITLES), one(2021, 2024, 2025), one(*COUNTRIES), one(90, 91, 95))
@@ -201,7 +221,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 film_id=key("ff", 16),
                 year=one(2021, 2023, 2024, 2025),
                 award_id=key("ee", 18),
-                award_result=one("Winner", "Nominee", "Nominee", None),
+                award_result=one("Winner", "winner", "Nominee", "NOMINEE", None),
                 person_id=one(None, key("pp", 8), key("pp", 8)),
             )
             for n in numbered(400)
@@ -210,4 +230,28 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "revenue_feed": resent([revenue_line(line_id) for line_id in numbered(300)]),
         "film_feed": resent([film_line(line_id) for line_id in numbered(150)]),
         "awards": resent([award() for _ in range(700)]),
+        "nomination_feed": resent([nomination_line(line_id) for line_id in numbered(200)]),
+        "partner_reports": [partner_report(number) for number in range(300)],
+        "countries": [
+            (1, "Norland", "Норландия", "NL", "NOR", ["Old Union", None]),
+            (2, "Sudia", None, "SU", None, ["Old Union", "NOR"]),
+        ],
     }
+
+
+def skewed_tables(seed: int) -> dict[str, list[dict]]:
+    """Awkward tables in which one film, person, category, reference and feed line each hold over a third."""
+    hot = dict(film_id="ff00000001", person_id="pp00000001", award_id="ee00000001", genre_id=2, const="zt00000001")
+    rng, tables = random.Random(seed), awkward_tables(seed)
+
+    def heated(name: str, row: dict | tuple) -> dict:
+        named = row if isinstance(row, dict) else dict(zip((part.split()[0] for part in SCHEMAS[name].split(",")), row))
+        return {column: hot[column] if column in hot and rng.random() < 0.45 else named[column] for column in named}
+
+    for name in ("films_genre", "filmography", "nominations", "revenue_reports", "partner_reports", "awards"):
+        tables[name] = [heated(name, row) for row in tables[name]]
+    for row in tables["details"][::2]:
+        row["imdb_reference"] = hot["const"]
+    for name in ("revenue_feed", "film_feed", "nomination_feed"):
+        tables[name] += tables[name][:1] * (len(tables[name]) * 2 // 3)
+    return tables

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from filmlake.session import build_session
 from filmlake.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, skewed_tables
 from tests.catalogue import SMALL_CATALOGUE
 from tests.support import input_folder
 
@@ -54,6 +54,11 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return input_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def skewed_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return input_folder(tmp_path_factory.mktemp("skewed"), **skewed_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def small_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return input_folder(tmp_path_factory.mktemp("small"), **SMALL_CATALOGUE)

@@ -15,6 +15,8 @@ from filmlake.sources.inputs import SCHEMAS
 
 
 def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -44,7 +46,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an input folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        if os.path.exists(f"{folder}/{name}.parquet"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return connection
 
 
@@ -62,6 +65,15 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return ordered((result.select(*columns) if columns else result).collect())
 
 
+def scanned(result: DataFrame, table: str, metric: str = "numOutputRows") -> int:
+    """Run a plan that has adaptive execution off, or no shuffle, and sum a metric over its scans of a table."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (scan for scan in map(leaves.apply, range(leaves.size())) if scan.nodeName().startswith("Scan parquet"))
+    of_table = (scan for scan in scans if f"/{table}/" in scan.relation().location().rootPaths().mkString())
+    return sum(scan.metrics().apply(metric).value() for scan in of_table)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = ordered(actual), ordered(expected)
     for ours, theirs in zip(actual, expected):

@@ -94,7 +94,7 @@ def test_conflicts_and_incomplete_rows_are_quarantined(spark, targets):
     added = import_awards(targets, batch(spark, FEED[2:4] + also_won).union(batch(spark, FEED[:1], festival=None)))
     assert named(targets, added) == [("ff00000001", "Gull", "Best Actor", "Winner", "pp00000003")]
     reasons = [reason for (reason,) in rows(targets.read(QUARANTINE), "reason")]
-    assert reasons == ["missing event_name", "missing year", "nominee is also winner"]
+    assert reasons == ["duplicate of a win", "missing event_name", "missing year"]
 
 
 def test_direct_inserts_continue_the_stored_keys(spark, warehouse):

@@ -106,8 +106,8 @@ def test_a_stopped_key_swap_is_finished_and_not_swapped_back(spark, small_folder
     warehouse = Warehouse.trial(spark, small_folder)
     swap = frame(spark, "old_key string, new_key string", [("ff00000001", "ff00000002"), ("ff00000002", "ff00000001")])
     with pytest.raises(stop_at(schema.DETAILS)):
-        keys.cascade_key_update(warehouse, schema.FILMS, swap, "swap")
-    keys.cascade_key_update(warehouse, schema.FILMS, swap, "swap")
+        keys.cascade_key_updates(warehouse, {schema.FILMS: swap}, "swap")
+    keys.cascade_key_updates(warehouse, {schema.FILMS: swap}, "swap")
     assert [id for _, id in rows(warehouse.read(schema.FILMS), "film_id", "id")] == [2, 1, 3]
     assert [row[-1] for row in rows(warehouse.read(schema.DETAILS))] == ["tt2", "tt1", "tt3"]
     assert numbers(warehouse.read(schema.FILMOGRAPHY)) == [1, 2, 2, 2]
@@ -125,7 +125,7 @@ def test_a_stopped_key_swap_is_finished_and_not_swapped_back(spark, small_folder
 def test_a_bad_key_mapping_is_refused(spark, small_folder, moves, fault):
     warehouse = Warehouse.trial(spark, small_folder)
     with pytest.raises(ConstraintError, match=fault):
-        keys.cascade_key_update(warehouse, schema.FILMS, frame(spark, "old_key string, new_key string", moves), "move")
+        keys.cascade_key_updates(warehouse, {schema.FILMS: frame(spark, "old_key string, new_key string", moves)}, "m")
     assert not any(warehouse.current_writes(table) for table in schema.TABLES)
 
 

@@ -1,6 +1,7 @@
 """The database as a whole: edits under its rules, the published catalog, and the command line."""
 
 import datetime
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from filmlake import cli, schema
 from filmlake.expected import expected_sql
 from filmlake.operators.constraints import ConstraintError
-from filmlake.plans.database.build import run_all_loads
-from filmlake.plans.database.edits import delete_rows, insert_rows, update_rows
-from filmlake.plans.database.publish import publish
+from filmlake.plans.catalog.load import load_catalog
+from filmlake.plans.database.build import export_tables, run_all_loads
+from filmlake.plans.database.edits import delete_rows, insert_lines, insert_rows, update_rows
+from filmlake.plans.database.publish import publish, quarantine_summary
+from filmlake.plans.database.views import VIEWS
+from filmlake.plans.integrity.repair import enforce_constraints
 from filmlake.sources.awards_csv import write_csv
-from filmlake.sources.inputs import EXPORTED_TABLES, read_input
+from filmlake.sources.inputs import EXPORTED_TABLES, FEEDS, exported_rows, read_input
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming.monitors import DAILY_ARRIVALS
 from tests.support import assert_matches_sql, duck, frame, rows
@@ -103,19 +107,69 @@ def test_a_parent_can_be_deleted_after_its_children_and_its_id_returns(spark, st
     assert rows(insert_rows(stocked, schema.FILMS, frame(spark, FILM, [("New", 2020, "X", 1)])), "id") == [(3,)]
 
 
-def test_the_published_database_has_types_comments_views_and_functions(spark, stocked):
+def test_the_published_tables_are_exactly_as_declared(spark, stocked):
     publish(stocked, "published")
-    insert_rows(stocked, schema.FILMS, frame(spark, FILM, [("Saltmarsh", 2020, "X", 1)]))
     publish(stocked, "published")
     for table in schema.TABLES:
         declared = [(field.name, field.type, field.comment) for field in table.fields]
-        found = spark.table(f"published.{table.name}").schema[:-1]
+        found = spark.table(f"published.{table.name}").schema
         assert [(field.name, field.dataType.simpleString(), field.metadata["comment"]) for field in found] == declared
         assert spark.catalog.getTable(f"published.{table.name}").description == table.comment
-    assert rows(spark.sql("SELECT original_title FROM search_by_film_name('SALT')")) == [("Salt",), ("Saltmarsh",)]
-    assert rows(spark.sql("SELECT win_or_not('TRUE'), win_or_not('yes'), win_or_not(NULL)")) == [
-        ("Winner", "Nominee", "Nominee")
-    ]
+
+
+def test_another_session_sees_later_changes_through_the_stored_functions(spark, small_folder, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "odd [name] {1}"), small_folder)
+    publish(warehouse, "followed")
+    insert_rows(warehouse, schema.FILMS, frame(spark, FILM, [("Saltmarsh", 2020, "X", 1)]))
+    update_rows(warehouse, schema.PERSONS, F.col("id") == 1, {"name_rus": F.lit("Søren Lind")})
+    client = spark.newSession()
+    assert rows(client.sql("SELECT followed.win_or_not('TRUE'), followed.win_or_not(NULL)")) == [("Winner", "Nominee")]
+    assert client.table("followed.film_general_info").count() == 4
+    client.sql("USE followed")
+    assert rows(client.sql("SELECT original_title FROM search_by_film_name('S_LT')")) == [("Salt",), ("Saltmarsh",)]
+    assert rows(client.sql("SELECT directors FROM search_in_film_general_info('soren')")) == [("Ada Roy, Søren Lind",)]
+
+
+def test_the_stored_views_give_the_rows_of_the_queries(spark, awkward_folder):
+    publish(Warehouse.trial(spark, awkward_folder), "viewed", 2026)
+    for view in VIEWS:
+        assert_matches_sql(spark.newSession().table(f"viewed.{view}"), duck(awkward_folder), expected_sql(view))
+
+
+def test_two_writes_under_one_number_are_not_published(spark, warehouse):
+    warehouse.create(schema.GENRES)
+    for load in ("one", "other"):
+        frame(spark, "genres", [(1, load)]).write.parquet(f"{warehouse.location}/genres/00000002.append.{load}")
+    with pytest.raises(RuntimeError, match="wrote genres at once"):
+        publish(warehouse, "raced")
+
+
+def test_enforced_tables_hold_every_row_that_was_not_set_aside_and_need_no_second_pass(spark, awkward_folder, tmp_path):
+    first, second = (Warehouse(spark, str(tmp_path / name)) for name in ("first", "second"))
+    cli.main(["enforce", awkward_folder, first.location, "once"])
+    set_aside = Counter(target for (target,) in rows(first.read(schema.QUARANTINE), "target"))
+    for table in EXPORTED_TABLES:
+        stored, copied = Counter(rows(exported_rows(spark, awkward_folder, table))), Counter(rows(first.read(table)))
+        assert copied <= stored and (stored - copied).total() == set_aside[table.name]
+    enforce_constraints(second, {table: first.read(table) for table in EXPORTED_TABLES}, "again")
+    assert second.read(schema.QUARANTINE).isEmpty()
+
+
+def test_one_bad_line_refuses_all_nominations_in_strict_mode(spark, awkward_folder):
+    warehouse = Warehouse.trial(spark, awkward_folder)
+    with pytest.raises(ConstraintError):
+        insert_lines(warehouse, schema.NOMINATIONS, read_input(spark, awkward_folder, "nomination_feed"))
+    assert warehouse.current_writes(schema.NOMINATIONS) == warehouse.current_writes(schema.QUARANTINE) == []
+
+
+def test_an_export_keeps_all_tables_and_has_the_feeds_that_queries_read(spark, awkward_folder, tmp_path):
+    loaded, exported = Warehouse.trial(spark, awkward_folder), str(tmp_path / "exported")
+    load_catalog(loaded, read_input(spark, awkward_folder, "film_feed"), "catalog")
+    export_tables(loaded, exported)
+    assert not loaded.read(schema.FILMS_COLLECTIONS).isEmpty()
+    reopened = Warehouse.trial(spark, exported)
+    assert all(rows(reopened.read(table)) == rows(loaded.read(table)) for table in schema.TABLES)
+    assert all(read_input(spark, exported, name).isEmpty() for name in (*FEEDS, "countries"))
 
 
 def test_a_database_that_holds_something_else_is_left_alone(stocked):
@@ -137,6 +191,8 @@ def test_a_run_that_is_stopped_after_each_job_applies_no_line_twice(spark, awkwa
     assert spark.table("restarted.awards").isEmpty()
     rejected = rows(warehouse.read(schema.QUARANTINE).where("line_id IS NOT NULL"))
     assert len(rejected) == len(set(rejected)) > 0
+    assert rows(spark.table("restarted.quarantine")) == rows(warehouse.read(schema.QUARANTINE))
+    assert_matches_sql(quarantine_summary(warehouse, "restarted"), tables, expected_sql("rejects_by_reason"))
 
 
 def test_the_command_line_loads_each_feed(spark, awkward_folder, warehouse, tmp_path):
@@ -167,5 +223,6 @@ def test_the_command_line_from_creation_to_search(spark, awkward_folder, tmp_pat
     cli.main(["query", exported, "seasonal_gross"])
     cli.main(["sql", location, "SELECT 'films: ' || count(*) FROM films JOIN search_by_film_name('') USING (film_id)"])
     cli.main(["list"])
+    cli.main(["audit", location])
     printed = capsys.readouterr().out
-    assert "Winter" in printed and "films: 21" in printed and "import_awards" in printed
+    assert "Winter" in printed and "films: 21" in printed and "import_awards" in printed and "orphan_rows" in printed

@@ -127,3 +127,15 @@ FED_TEXT = {
 def test_parsing_never_raises_and_names_the_problem(spark, field):
     found = applied(spark, lambda text: F.struct(parse(text, field), storage_problem(text, field)), FED_TEXT[field])
     assert found == FED_TEXT[field]
+
+
+def test_folding_agrees_with_the_unicode_collation_on_latin_and_cyrillic_letters(spark):
+    blocks = (range(0x41, 0x250), range(0x400, 0x530), range(0x1E00, 0x1F00))
+    # The collation spells out the signs for two letters, such as ǆ. Here each stays one character.
+    letters = [chr(code) for block in blocks for code in block if chr(code).isalpha() and chr(code) not in "ǄǅǆǱǲǳ"]
+    folded = frame(spark, "letter string", zip(letters)).withColumn("key", fold("letter"))
+    classes = [
+        {frozenset(members) for _, members in folded.groupBy(key).agg(F.collect_list("letter")).collect()}
+        for key in ("key", F.collate("letter", "UNICODE_CI_AI"))
+    ]
+    assert classes[0] == classes[1]

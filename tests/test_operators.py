@@ -10,11 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from filmlake.operators import graph
 from filmlake.operators.changes import delete_where, to_table, update_from, update_where
 from filmlake.operators.graph import connected_components, distances
 from filmlake.operators.joins import common_members, hot_keys, lookup, salted_lookup, with_match, without_match
 from filmlake.operators.ordering import exact_median, with_position, with_ranks
-from filmlake.operators.similarity import minhash_signatures, overlapping_sets, signature_matches
+from filmlake.operators.pruning import near_keys_of
+from filmlake.operators.similarity import minhash_signatures, overlap_counts, overlapping_sets, signature_matches
 from filmlake.operators.substrings import occurrences
 from filmlake.schema import DETAILS
 from tests.support import frame, ordered, rows
@@ -47,12 +49,30 @@ def test_salting_changes_no_result(spark, configure, many_partitions, how, match
 
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, configure, many_partitions):
     facts = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
-    assert hot_keys(facts, "key") == []
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     joined = salted_lookup(facts, spark.range(30_000).selectExpr("id AS key", "-id AS value"), "key")
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()) < 7500
 
 
+def test_hot_keys_are_found_in_a_sliver_of_a_large_table_and_then_remembered(spark, many_partitions):
+    def sliver():
+        return spark.range(20_000_000).where("id % 100000 = 0").selectExpr("if(id < 8000000, -1, id) AS key")
+
+    def last_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    found, job = hot_keys(sliver(), "key"), last_job()
+    assert len(found) == 1 and hot_keys(sliver(), "key") == found and last_job() == job
+
+
+@pytest.mark.parametrize("size", [0, 3, 400])
+def test_key_ranges_cover_the_batch(spark, size):
+    keys = random.Random(size).sample(range(2000), size)
+    nearby = near_keys_of(frame(spark, "id bigint", zip([*keys, None])), "id")
+    covered = {id for (id,) in spark.range(2000).where(nearby).collect()}
+    assert set(keys) <= covered and (size > 3 or covered == set(keys))
+
+
 def test_updates_read_old_values_and_a_null_condition_changes_nothing(spark):
     table = frame(spark, "a int, b int", [(1, 2), (5, 6), (None, 7)])
     small = F.col("a") < 3
@@ -90,13 +110,12 @@ def test_ranks_and_medians_of_groups_that_span_partitions(spark, many_partitions
     assert rows(exact_median(table, ["team"], "value", ["key"], size=F.count("*"))) == medians
 
 
-@pytest.mark.parametrize("small_group", [3, 1000])
-def test_common_members_equal_the_three_way_join(spark, small_group):
+def test_common_members_equal_the_three_way_join(spark):
     rng = random.Random(0)
     pairs = {(rng.randint(0, 9), rng.randint(0, 9)) for _ in range(50)}
     left, right = ({(group, member) for group in range(9) for member in rng.sample(range(20), group * 2)} for _ in "lr")
     lefts, rights = frame(spark, "a int, m int", left), frame(spark, "b int, m int", right)
-    found = common_members(frame(spark, "a int, b int", pairs), lefts, ["a"], rights, ["b"], "m", small_group)
+    found = common_members(frame(spark, "a int, b int", pairs), lefts, ["a"], rights, ["b"], "m")
     expected = [(a, b, m) for a, b in pairs for m in range(20) if (a, m) in left and (b, m) in right]
     assert rows(found, "a", "b", "m") == sorted(expected)
 
@@ -125,6 +144,37 @@ def test_distances_take_the_shorter_way_round(spark):
     assert rows(found) == [(member, min(member, 9 - member)) for member in range(9)]
 
 
+def test_distances_search_ever_fewer_memberships_and_come_from_one_folder(spark, monkeypatch):
+    sizes, materialize = [], graph.materialize
+
+    def counted(rows, purpose):
+        stored = materialize(rows, purpose)
+        sizes.extend([stored.count()] if purpose == "memberships" else [])
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    chain = frame(spark, "member int, team int", [(team + step, team) for team in range(4) for step in (0, 1)])
+    found = distances(chain, frame(spark, "member int", [(0,)]), "member", "team")
+    assert sizes == [8, 6, 4, 2] and "Union" not in found._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 4])
+def test_overlap_counts_equal_all_pairs(spark, min_shared):
+    rng = random.Random(min_shared)
+    sets = {number: {0, *rng.sample(range(rng.choice([7, 12, 60])), rng.randint(0, 7))} for number in range(80)}
+    members = frame(spark, "set_id int, item int, value int", [(n, item, -item) for n in sets for item in sets[n]])
+    shared = {(a, b): sets[a] & sets[b] for a, b in combinations(sets, 2)}
+    expected = [(*pair, len(own), -max(own), -min(own)) for pair, own in shared.items() if len(own) >= min_shared]
+    assert expected and rows(overlap_counts(members, min_shared)) == expected
+
+
+def test_large_sets_that_share_one_item_are_not_walked(spark):
+    # Every two of these sets share one item. Walking a set for each such pair would make half a billion rows.
+    sets = spark.range(1000).selectExpr("id AS set_id", "explode(sequence(0, 999)) AS other")
+    members = sets.selectExpr("set_id", "least(set_id, other) * 1000 + greatest(set_id, other) AS item", "0 AS value")
+    assert overlap_counts(members, 2).isEmpty()
+
+
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(1, 0.0), (3, 0.0), (3, 0.5), (2, 0.7)])
 def test_overlapping_sets_miss_no_pair(spark, min_shared, min_jaccard):
     rng = random.Random(min_shared)

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from filmlake.operators import joins
 from filmlake.operators.joins import lookup, without_match
+from filmlake.plans.awards import nominations
 from filmlake.plans.catalog import queries as catalog
 from filmlake.plans.integrity import queries as integrity
 from filmlake.plans.market import queries as market
@@ -40,6 +42,11 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stage_that_scans(plan: str, column: str) -> str:
+    """What happens between the scan of a column and the first exchange above it."""
+    return next(stage for stage in plan.split("Exchange") if re.search(rf"FileScan parquet \[[^]]*{column}", stage))
+
+
 @pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
 def test_a_report_needs_no_broadcast_no_python_and_one_pass_over_the_takings(spark, configure, query):
     configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "1000"})
@@ -55,11 +62,29 @@ def test_monthly_gross_reads_six_columns_and_shuffles_only_aggregates(spark):
     assert plan.count("Exchange") == 2 and "partial_max" in plan.split("Exchange")[-1]
 
 
-def test_a_title_search_filters_the_films_before_they_are_shuffled(spark, configure):
-    configure(NO_BROADCASTS)
-    plan = final_plan(catalog.search_by_film_name(spark, data_folder("sf0.001")))
-    (films_stage,) = [stage for stage in plan.split("Exchange") if re.search(r"FileScan.*original_name", stage)]
-    assert "Filter isnotnull(search_text" in films_stage
+def test_a_title_search_narrows_both_bridges_to_its_films_before_any_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    plan = final_plan(catalog.search_by_film_name(spark, data_folder("sf0.01"), ["CAFE"]))
+    for column in ("genre_id", "role_in_team"):
+        assert re.search(r"BroadcastHashJoin.*LeftSemi", stage_that_scans(plan, column))
+
+
+def test_stored_nominations_are_read_once_and_narrowed_before_any_shuffle(spark, monkeypatch):
+    plans, materialize = [], nominations.materialize
+    monkeypatch.setattr(nominations, "materialize", lambda rows, _: plans.append(final_plan(rows)) or materialize(rows))
+    tables = read_inputs(spark, data_folder("sf0.01"), "details", "nominations", "filmography", "persons")
+    mention = "'ee00000001' AS award_id, 2024 AS year, 'True' AS is_winner, 'False' AS is_primary".split(", ")
+    delivery = nominations.match_delivery(tables[0].limit(20).selectExpr(*mention, "imdb_reference AS const"), *tables)
+    (plan,) = [plan for plan in plans if "/nominations.parquet" in plan]
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", stage_that_scans(plan, "award_result"))
+    assert 0 < delivery.stored.count() < tables[1].count() / 2
+
+
+def test_no_search_for_hot_keys_reads_the_revenue_table_in_an_ingest(spark, monkeypatch):
+    probed, frequent_keys = [], joins._frequent_keys
+    monkeypatch.setattr(joins, "_frequent_keys", lambda probe: probed.append(probe.hashes) or frequent_keys(probe))
+    revenue.ingest_revenue(spark, data_folder("sf0.001"))
+    assert {path.rpartition("/")[2] for hashes in probed for path in hashes.inputFiles()} == {"revenue_feed.parquet"}
 
 
 def test_a_top_ten_is_cut_before_the_shuffle(spark):

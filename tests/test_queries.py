@@ -1,6 +1,10 @@
-"""Each query against the SQL that states its result: on sample, awkward and empty tables."""
+"""Each query against the SQL that states its result: on sample, awkward, skewed and empty tables.
+
+The skewed ones are run without broadcasts, which gives the plans that large tables get.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -19,6 +23,11 @@ from tests.support import assert_same_rows, data_folder, duck
 EXPECTED = {
     database.create_database: "database_inventory",
     database.run_all_loads: "seasonal_gross_after_loads",
+    database.quarantine_summary: "rejects_by_reason",
+    database.use_published_database: "published_object_uses",
+    database.audit_loaded_references: "loaded_reference_counts",
+    database.cascade_all_keys: "renumbered_keys",
+    database.insert_nominations: "nomination_line_outcomes",
     database.stored_ratings: "stored_ratings",
     database.reloaded_credits: "reloaded_credits",
     database.tidied_market_names: "tidied_market_names",
@@ -55,6 +64,8 @@ EXPECTED = {
     revenue.refresh_monthly_gross: "moved_months",
     revenue.backfill_weekdays: "repaired_weekdays",
     revenue.deduplicate_reports: "superseded_reports",
+    revenue.refile_report_weeks: "refiled_reports",
+    revenue.compact_revenue_table: "yearly_inventory_after_ingest",
     revenue.audit_report_weeks: "audited_weeks",
     revenue.reporting_delays: "reporting_delays",
     revenue.falling_running_totals: "falling_running_totals",
@@ -80,6 +91,7 @@ EXPECTED = {
     integrity.check_primary_keys: "colliding_report_ids",
     integrity.check_unique_keys: "shared_natural_keys",
     integrity.check_foreign_keys: "missing_parents",
+    integrity.enforce_constraints: "rows_set_aside",
     integrity.check_enums: "enum_spellings",
     integrity.check_types_and_lengths: "unstorable_values",
     market.film_market_profile: "film_market_profile",
@@ -114,18 +126,24 @@ EXPECTED = {
     streaming.stream_latest_ratings: "latest_scores",
 }
 
-FOLDERS = ("awkward", "empty", "sf0.001")
+RUNNING = {query: Lock() for query in named_queries().values()}
+FOLDERS = ("awkward", "skewed", "empty", "sf0.001")
 
 
-def run(spark, query, folder):
+def run(spark, query, folder, broadcasts):
     """A query's columns and rows, from a session of its own so that its views are its own too."""
-    result = query(spark.newSession(), folder)
+    session = spark.newSession()
+    if not broadcasts:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Two runs of one query would publish the same database.
+    with RUNNING[query]:
+        result = query(session, folder)
     return result.columns, result.collect()
 
 
 @pytest.fixture(scope="module")
-def folders(awkward_folder, empty_folder):
-    return dict(zip(FOLDERS, (awkward_folder, empty_folder, data_folder("sf0.001"))))
+def folders(awkward_folder, skewed_folder, empty_folder):
+    return dict(zip(FOLDERS, (awkward_folder, skewed_folder, empty_folder, data_folder("sf0.001"))))
 
 
 @pytest.fixture(scope="module")
@@ -134,8 +152,8 @@ def results(request, spark, folders):
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
-            (case["query"], case["folder"]): pool.submit(run, spark, case["query"], folders[case["folder"]])
-            for case in cases
+            (query, folder): pool.submit(run, spark, query, folders[folder], folder != "skewed")
+            for query, folder in ((case["query"], case["folder"]) for case in cases)
         }
         pool.shutdown(cancel_futures=True)
 

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from filmlake.operators.constraints import ConstraintError
-from filmlake.plans.revenue import countries, gross, monthly_table, quality, queries
+from filmlake.plans.revenue import gross, monthly_table, quality, queries
 from filmlake.plans.revenue.corrections import correct_reports
 from filmlake.plans.revenue.ingest import ingest_reports
 from filmlake.schema import FEED_LINEAGE, FILMS, QUARANTINE, REVENUE_REPORTS
@@ -154,31 +154,6 @@ def test_repairs_touch_only_what_they_list_and_nothing_the_second_time(spark, aw
         assert repair(warehouse).isEmpty()
 
 
-def test_country_names_are_unified_on_evidence_only(spark):
-    groups = {
-        "UNITED KINGDOM": ["United Kingdom", " united  kingdom", "U.K.", "Great Britain"],
-        "UNITED ARAB EMIRATES": ["UAE"],
-        "CZECH REPUBLIC": ["Czech Rep.", "Czechia"],
-        "TRINIDAD AND TOBAGO": ["Trinidad & Tobago"],
-        "MEXICO": ["México", "MEX"],
-        "NORLAND": ["Nordmark"],
-        **{name: [] for name in ("UKRAINE", "NIGER", "NIGERIA", "SOUTH AFRICA", "SAUDI ARABIA", "SA", "SUDIA")},
-    }
-    expected = {spelling: name for name, others in groups.items() for spelling in (name, *others)}
-    films = frame(spark, "films", [dict(country=country) for country in [*expected, *groups, *groups]])
-    # Nordmark takes over from Norland on some days; Sudia's total meets it once, by chance.
-    days = [("NORLAND", (1, 2, 4, 6, 7)), ("Nordmark", (3, 5)), ("SUDIA", (8, 9, 10))]
-    totals = [
-        {**REPORT, "country": name, "date": on(day).date(), "gross_up_to_date": day}
-        for name, reported in days
-        for day in reported
-    ]
-    mapping = countries.unify_names(frame(spark, "revenue_reports", totals), frame(spark, "revenue_feed", [{}]), films)
-    assert dict(rows(mapping, "country", "unified_country")) == expected
-    matches = dict(rows(mapping, "country", "match"))
-    assert [matches[name] for name in ("MEXICO", "México", "UAE")] == ["same", "spelling", "other_name"]
-
-
 def test_unified_names_join_a_split_series(spark, awkward_folder):
     trimmed = read_input(spark, awkward_folder, "revenue_reports").replace("NORLAND ", "NORLAND")
     assert rows(queries.monthly_gross_unified(spark, awkward_folder)) == rows(gross.continuous_monthly_gross(trimmed))

@@ -2,7 +2,10 @@
 
 import datetime
 import os
+import random
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -19,7 +22,7 @@ from filmlake.sources import warehouse as warehouse_module
 from filmlake.sources.awards_csv import as_delivered, read_csv
 from filmlake.sources.scratch import materialize, scratch_root, temporary_scratch
 from filmlake.sources.warehouse import Warehouse
-from tests.support import frame, input_folder, rows
+from tests.support import frame, input_folder, rows, scanned
 
 
 def genres(spark, *records):
@@ -69,22 +72,63 @@ def test_an_unfinished_write_is_not_seen_and_does_not_block_the_next(spark, ware
 
 
 def test_merges_are_folded_in_before_they_pile_up(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MERGES_PER_REWRITE", 3)
+    monkeypatch.setattr(warehouse_module, "MAX_LIVE_WRITES", 3)
     for version in range(4):
         warehouse.merge(GENRES, genres(spark, (1, str(version)), (version + 2, "x")))
     assert [write.mode for write in warehouse.current_writes(GENRES)] == ["replace", "merge"]
     assert rows(warehouse.read(GENRES)) == [(1, "3"), (2, "x"), (3, "x"), (4, "x"), (5, "x")]
 
 
-def test_clustering_keeps_the_rows_and_gives_each_file_its_own_films(spark, awkward_folder, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_appends_that_start_together_get_numbers_of_their_own(spark, warehouse):
+    start = Barrier(4)
+
+    def append(number):
+        own, added = Warehouse(spark, warehouse.location), genres(spark, (number, "x"))
+        start.wait()
+        own.append(GENRES, added)
+
+    run_together(spark, *(partial(append, number) for number in range(4)))
+    assert [write.number for write in warehouse.current_writes(GENRES)] == [1, 2, 3, 4]
+
+
+def test_fifty_appends_leave_few_live_folders_and_never_rewrite_the_base(spark, warehouse):
+    warehouse.create(GENRES, genres(spark, (-1, "base")), "base")
+    for number in range(50):
+        warehouse.append(GENRES, genres(spark, (number, "x")), f"load-{number}")
+        assert len(warehouse.current_writes(GENRES)) < warehouse_module.MAX_LIVE_WRITES
+    assert warehouse.current_writes(GENRES)[0].load == "base"
+    assert rows(warehouse.append(GENRES, genres(spark, (99, "again")), "load-3")) == [(3, "x")]
+    assert rows(warehouse.read(GENRES), "id") == list(zip(range(-1, 50)))
+    assert rows(warehouse.read(GENRES, before="load-20"), "id") == list(zip(range(-1, 20)))
+
+
+def test_packing_merges_deletes_and_appends_changes_no_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_LIVE_WRITES", 8)
+    monkeypatch.setattr(warehouse_module, "MERGED_SHARE_PER_REWRITE", 1)
+    rng, table = random.Random(0), dict.fromkeys(range(4), "base")
+    warehouse.create(GENRES, genres(spark, *table.items()))
+    for step in map(str, range(22)):
+        if (key := rng.randrange(6)) not in table:
+            table[key] = step
+            warehouse.append(GENRES, genres(spark, (key, step)))
+        else:
+            table[key] = rng.choice([step, None])
+            warehouse.merge(GENRES, genres(spark, (key, table[key])), deleted=F.col("name").isNull())
+        table = {key: name for key, name in table.items() if name}
+        assert rows(warehouse.read(GENRES)) == sorted(table.items()) and len(warehouse.current_writes(GENRES)) < 8
+
+
+def test_clustering_keeps_the_rows_and_lets_one_year_be_read_alone(spark, awkward_folder):
     warehouse = Warehouse.trial(spark, awkward_folder)
+    for share in range(3):
+        warehouse.append(REVENUE_REPORTS, warehouse.read(REVENUE_REPORTS).where(F.col("id") % 30 == 2 * share))
     before = rows(warehouse.read(REVENUE_REPORTS))
     warehouse.cluster(REVENUE_REPORTS)
-    assert rows(warehouse.read(REVENUE_REPORTS)) == before
-    paths = sorted(warehouse.read(REVENUE_REPORTS).inputFiles())
-    films = [report.film_id for path in paths for report in spark.read.parquet(path).collect()]
-    assert len(paths) > 1 and films == sorted(films)
+    reports = warehouse.read(REVENUE_REPORTS)
+    assert rows(reports) == before and len(reports.inputFiles()) == reports.select("year").distinct().count()
+    assert scanned(reports.where("year = 2024"), "revenue_reports", "numFiles") == 1
+    films = [report.film_id for report in reports.where("year = 2024").collect()]
+    assert films == sorted(films)
 
 
 def test_a_task_that_dies_halfway_leaves_no_double_rows_and_no_gaps(spark, warehouse):

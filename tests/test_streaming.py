@@ -1,13 +1,15 @@
 """The streams: their results, and that a crash or another cut into batches changes nothing."""
 
+import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from filmlake.expected import expected_sql
 from filmlake.plans.revenue import monthly_table
-from filmlake.plans.revenue.corrections import CORRECTED
+from filmlake.plans.revenue.corrections import CORRECTED, correct_reports
 from filmlake.plans.revenue.gross import MONTH
 from filmlake.plans.revenue.ingest import ADDED_COLUMNS
 from filmlake.schema import NOMINATIONS, QUARANTINE, REVENUE_REPORTS
@@ -16,7 +18,7 @@ from filmlake.sources.inputs import read_input
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming import awards, monitors, queries, ratings, revenue
 from filmlake.streaming.runner import replay
-from tests.support import assert_matches_sql, assert_same_rows, duck, ordered, rows
+from tests.support import assert_matches_sql, assert_same_rows, duck, frame, ordered, rows, scanned
 
 # Per stream: its feed, its target, the part of the target to compare, and the SQL for that part.
 STREAMS = {
@@ -105,6 +107,8 @@ def test_deliveries_that_wait_together_stay_apart_also_after_a_crash(spark, awkw
     warehouse = Warehouse.trial(spark, awkward_folder)
     inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
     write_csv(read_input(spark, awkward_folder, "awards"), inbox, by_delivery=True)
+    for folder in (tmp_path / "inbox").glob("delivered_on=*"):
+        (folder / awards.COMPLETE).touch()
     stop_at(NOMINATIONS, after=True)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         awards.start_import(warehouse, inbox, checkpoint).awaitTermination()
@@ -112,3 +116,77 @@ def test_deliveries_that_wait_together_stay_apart_also_after_a_crash(spark, awkw
     added, stored = imported_one_by_one(awkward_folder)
     assert rows(warehouse.read(NOMINATIONS)) == stored
     assert warehouse.read(awards.NOMINATION_DELIVERIES).count() == len(added)
+
+
+def test_a_delivery_in_two_parts_with_a_malformed_record_loads_like_a_whole_one(spark, awkward_folder, tmp_path):
+    warehouse, feed = Warehouse.trial(spark, awkward_folder), read_input(spark, awkward_folder, "awards")
+    inbox, first = tmp_path / "inbox", feed.where("delivered_on = '2026-10-05'")
+
+    def look():
+        awards.start_import(warehouse, str(inbox), str(tmp_path / "checkpoint")).awaitTermination()
+
+    folder = inbox / "delivered_on=2026-10-05"
+    write_csv(first.where("const LIKE 'zt%'"), str(folder))
+    awards.deliver(feed.where("delivered_on = '2026-11-05'"), str(inbox), "2026-11-05")
+    look()
+    write_csv(first.where("(const LIKE 'zt%') IS NOT TRUE").coalesce(1), str(tmp_path / "rest"))
+    # The last record is corrupted on purpose for the test.
+    rest = next((tmp_path / "rest").glob("*.csv")).read_bytes() + b"zv1,Harbour,Gull,n/a" + b"," * 17 + b"\n"
+    (folder / "rest.csv").write_bytes(rest)
+    look()
+    assert warehouse.current_writes(NOMINATIONS) == []
+    (folder / awards.COMPLETE).touch()
+    look()
+    assert rows(warehouse.read(NOMINATIONS)) == imported_one_by_one(awkward_folder)[1]
+    ((record,),) = rows(warehouse.read(QUARANTINE).where("reason = 'malformed'"), "record")
+    assert "n/a" in record
+
+
+def test_a_malformed_record_in_the_streamed_files_is_set_aside(spark, small_folder, tmp_path):
+    warehouse, folder = Warehouse.trial(spark, small_folder), tmp_path / "inbox" / "delivered_on=2026-10-05"
+    folder.mkdir(parents=True)
+    # The second record is corrupted on purpose for the test.
+    records = (f"zv1,Harbour,Gull,{year},,,Best Film,,,,,,,TRUE,TRUE,,,,,tt1," for year in ("year", 2024, "n/a"))
+    (folder / "awards.csv").write_text("\n".join(records))
+    (folder / awards.COMPLETE).touch()
+    awards.start_import(warehouse, str(folder.parent), str(tmp_path / "checkpoint")).awaitTermination()
+    assert rows(warehouse.read(NOMINATIONS), "film_id", "year") == [("ff00000001", 2024)]
+    assert rows(warehouse.read(QUARANTINE), "target", "reason") == [("awards", "malformed")]
+
+
+def test_state_is_kept_in_rocksdb_and_checkpointed_as_changes(spark, awkward_folder, warehouse, tmp_path):
+    feed = read_input(spark, awkward_folder, "revenue_feed")
+    feed.write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(feed.schema).parquet(str(tmp_path / "inbox"))
+    query = monitors.start_daily_arrivals(warehouse, stream, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert all("rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert list((tmp_path / "checkpoint").rglob("*.changelog"))
+
+
+@pytest.mark.parametrize(
+    ("table", "op", "load_batch"),
+    [
+        (REVENUE_REPORTS, "update", correct_reports),
+        (monthly_table.MONTHLY_TABLE, "insert", monthly_table.add_reports),
+        (monitors.SEEN_TOTALS, "insert", monitors.raise_alerts),
+    ],
+    ids=["corrections", "monthly_gross", "alerts"],
+)
+def test_a_small_batch_skips_the_files_of_other_keys(spark, warehouse, configure, monkeypatch, table, op, load_batch):
+    for first in range(0, 1000, 100):
+        keys = spark.range(first, first + 100, numPartitions=1).selectExpr("id", "printf('ff%03d', id) AS film_id")
+        warehouse.append(table, keys.selectExpr("*", "id AS line_id", "'X' AS country", "2024 AS year"))
+    line = dict(line_id=5000, op=op, id=250, film_id="ff250", country="X", year=2024, week=1, gross_profit=1)
+    batch = frame(spark, "revenue_feed", [dict(line, gross_up_to_date=1, date=datetime.date(2024, 1, 8))])
+    read, write = [], DataFrameWriter.parquet
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def counted_write(writer, path):
+        read.append(scanned(writer._df, table.name))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    load_batch(warehouse, batch, "small")
+    # One of the ten files, once. The few rows beyond it are the batch's own.
+    assert 100 <= sum(read) < 105
