@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.expressions import all_columns
 from filmlake.llm.hash_index import BUCKET_BYTES, HashIndex, write_index
-from filmlake.operators.joins import salted_lookup
+from filmlake.operators.joins import lookup, salted_lookup
 from filmlake.sources.scratch import materialize, scratch_path
 
 
@@ -39,7 +39,7 @@ def exact_duplicates(
     alone = pages.where("chain_length = 1").select("key", "keep_id", "group_size")
     chained = materialize(pages.where("chain_length > 1").select("key", "text", "keep_id", "group_size"), "chains")
     by_key = salted_lookup(probes, alone, "key", "inner").select("doc_id", "keep_id", "group_size", "text_sha256")
-    by_bytes = salted_lookup(texts, chained, ["key", "text"], "inner").select("doc_id", "keep_id", "group_size", digest)
+    by_bytes = lookup(texts, chained, ["key", "text"], "inner").select("doc_id", "keep_id", "group_size", digest)
 
     repeats = by_key.union(by_bytes).groupBy(by_key.columns).count()
     rows = repeats.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))

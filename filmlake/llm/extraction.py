@@ -8,13 +8,14 @@ data (Arasu and Garcia-Molina, "Extracting structured data from web pages", 2003
 A host's pages are never gathered: vectors and votes are sums, and the template is joined to the pages.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm import markup, slots
 from filmlake.llm.batches import valid_text, with_row_columns
+from filmlake.llm.expressions import let
 from filmlake.llm.urls import url_host
-from filmlake.operators.joins import salted_lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.sources.scratch import materialize
 
 # A class is valid if it lies in the same slot on this share of its pages.
@@ -35,7 +36,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     outlines = materialize(outlined.select("host", page, "keys", "weights", "topic"), "outlines")
     classes = materialize(_frequent_classes(outlines, min_pages, min_share), "classes")
 
-    def with_vote(members):
+    def with_vote(members: Column) -> Column:
         vote = F.col("votes")[members["tokens"][0]]
         return members.withField("slot", F.when(vote["pages"] >= _VALID_SHARE * members["pages"], vote["slot"]))
 
@@ -69,10 +70,13 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
     """Each ``host`` with its large and frequent ``classes``, the tokens of each in the order of the pages."""
     ordered = F.array_sort(F.transform("keys", lambda key, at: F.struct(key.alias("token"), at.alias("position"))))
 
-    def with_first(tokens):
-        return F.transform(tokens, lambda item, at: item.withField("first", ~item["token"].eqNullSafe(F.get(tokens, at - 1)["token"])))
+    def with_first(tokens: Column) -> Column:
+        def marked(item: Column, at: Column) -> Column:
+            return item.withField("first", ~item["token"].eqNullSafe(F.get(tokens, at - 1)["token"]))
 
-    occurrences = outlines.select("host", "page", "topic", F.inline(F.transform(F.array(ordered), with_first)[0]))
+        return F.transform(tokens, marked)
+
+    occurrences = outlines.select("host", "page", "topic", F.inline(let(ordered, with_first)))
     # The sum of its pages' hashes over all occurrences is a random projection of a token's occurrence vector.
     vectors = occurrences.groupBy("host", "token").agg(
         F.sum(F.hash("page")).alias("vector"),
@@ -83,9 +87,10 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
     )
     hosts = materialize(outlines.where(F.size("keys") > 0).groupBy("host").count(), "hosts")
     # What only the copies of one article share is not a template, and neither is text without markup.
-    shared = vectors.where(F.col("spans_topics") & (F.col("pages") >= min_pages)).join(hosts, "host")
+    shared = vectors.where(F.col("spans_topics") & (F.col("pages") >= min_pages))
     classes = (
-        shared.where(F.col("pages") >= min_share * F.col("count"))
+        lookup(shared, hosts, "host", "inner", hot=hot_keys(outlines, "host"))
+        .where(F.col("pages") >= min_share * F.col("count"))
         .groupBy("host", "vector", "occurrences", "pages")
         .agg(F.array_sort(F.collect_list(F.struct("position", "token")))["token"].alias("tokens"))
         .where(F.exists("tokens", lambda token: token % markup.KINDS != markup.TEXT))

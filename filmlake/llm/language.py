@@ -142,8 +142,8 @@ def _examples(usable: DataFrame, sizes: dict[str, int], quota: int) -> tuple[lis
     exploded = sample.select("lang", "draw", F.posexplode(pieces).alias("piece", "text"))
     featured = with_batch_columns(exploded, featurize, "hashes array<short>, values array<float>", valid_text("text"))
     table = featured.drop("text").toArrow().sort_by([(name, "ascending") for name in ("draw", "lang", "piece")])
-    vectors = zip(table["hashes"], table["values"])
-    return table["lang"].to_pylist(), [(hashes.values.to_numpy(), values.values.to_numpy()) for hashes, values in vectors]
+    columns = ([vector.values.to_numpy() for vector in table[name]] for name in ("hashes", "values"))
+    return table["lang"].to_pylist(), list(zip(*columns))
 
 
 def _fit_bits(examples: Sequence[Features], targets: np.ndarray) -> np.ndarray:

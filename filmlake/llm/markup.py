@@ -46,6 +46,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What of a class or id may differ from page to page: serial numbers, and all classes but the first.
+_PAGE_SPECIFIC = re.compile(r"\d{2,}|[-_]\d+|\s.*")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -129,7 +131,7 @@ class _Reader:
         while tag in _ENDED_BY.get(self._path[-1].tag, ()):
             self._close()
         parent = self._path[-1]
-        label = re.sub(r"\d{2,}|[-_]\d+|\s.*", "", attributes.get("class") or attributes.get("id", "")) if attributes else ""
+        label = _PAGE_SPECIFIC.sub("", attributes.get("class") or attributes.get("id", ""))
         if not label and tag in _CONTAINERS and not self._open_tags["article"]:
             # Only their places tell the nameless boxes of a layout apart.
             label = parent.children[tag] = parent.children.get(tag, 0) + 1
@@ -156,9 +158,11 @@ class _Reader:
         self._pieces, self._weight = [], 0
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in _FURNITURE_TAGS or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+        if tag in _FURNITURE_TAGS or not (attributes or tag == "header"):
+            return tag in _FURNITURE_TAGS
+        if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
             return True
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split() if attributes else []
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
         phrases = [{word.lower() for word in _WORD.findall(name)} for name in names]
         words = {tag}.union(*(phrase for phrase in phrases if not phrase & _LAYOUT_WORDS))
         is_page_header = "header" in words and not self._open_tags["article"]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.batches import valid_text, with_row_columns
+from filmlake.llm.expressions import uniform
 from filmlake.llm.pii import SAMPLE_SIZE, SPANS
 
 # Phrases that introduce a person in English, German, French and Spanish.
@@ -37,7 +38,9 @@ def planted_examples(documents: DataFrame, count: int = SAMPLE_SIZE, passage_cha
     seed = F.xxhash64("doc_id", "text")
     start = F.pmod(seed, F.greatest(F.length("text") - passage_chars, F.lit(1))).cast("int") + 1
     passage = F.substring(valid_text("text"), start, F.lit(passage_chars))
-    passages = documents.select(seed.alias("seed"), passage.alias("text")).orderBy("seed").limit(count)
+    # This leaves about twice the count, so that little is sorted however large the corpus is.
+    drawn = documents.where(uniform(seed) * documents.count() < 2 * count + 10)
+    passages = drawn.select(seed.alias("seed"), passage.alias("text")).orderBy("seed").limit(count)
     return with_row_columns(passages, plant, f"text string, spans {SPANS}", F.col("text"), F.col("seed")).drop("seed")
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +52,9 @@ def sign_documents(documents: DataFrame, similarity: Similarity, block_bytes: in
         levels = _joined(answers.sort_by("shard")["levels"])[0][asked]
         sizes = np.array([len(hashes) for hashes in sets], np.int64)
         signatures = list(map(similarity.signatures, sets, np.split(levels, np.cumsum(sizes))))
-        signed = pa.array([text.as_py() if len(own) else None for text, own in zip(block["text"], signatures)], "binary")
-        return pa.table(
-            {"doc_id": block["doc_id"], "n_shingles": sizes, "signatures": list_array(signatures, np.int64), "text": signed}
-        )
+        signed = pc.if_else(pa.array([len(own) > 0 for own in signatures]), block["text"], None)
+        found = {"n_shingles": sizes, "signatures": list_array(signatures, np.int64), "text": signed}
+        return pa.table({"doc_id": block["doc_id"], **found})
 
     # Both passes over the blocks read the same shuffle.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")

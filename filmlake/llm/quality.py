@@ -6,7 +6,7 @@ language's reference on both histograms by the Jensen-Shannon distance, which ru
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -182,16 +182,14 @@ def _repeated_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [F.get(words, start + offset) for offset in range(3)]
 
-    def with_twin(items: Column, key) -> Column:
-        def equals_neighbour(ordered: Column) -> Column:
-            return F.filter(
-                ordered,
-                lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
-            )
+    def with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(ordered: Column, item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        return let(F.sort_array(items), equals_neighbour)
+        return let(F.sort_array(items), lambda ordered: F.filter(ordered, lambda item, at: has_twin(ordered, item, at)))
 
-    tags = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
+    positions = F.sequence(F.lit(0), F.size(words) - 3)
+    tags = F.transform(positions, lambda at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
     starts = F.transform(with_twin(tags, lambda tag: F.shiftright(tag, 31)), lambda tag: F.pmod(tag, 2**31).cast("int"))
     spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("at")))
     repeated = with_twin(spelled, lambda item: item["window"])

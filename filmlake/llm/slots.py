@@ -58,7 +58,9 @@ def survey(keys: list[int], weights: list[int], classes: list[dict]) -> tuple[li
     return ([(key, parents.get(key), held.get(key, 0), total) for key in parents.keys() | held.keys()],)
 
 
-def article_blocks(tokens: Sequence[Token], template: Sequence[dict], holders: Collection[int]) -> tuple[list[str], bool]:
+def article_blocks(
+    tokens: Sequence[Token], template: Sequence[dict], holders: Collection[int]
+) -> tuple[list[str], bool]:
     """The blocks of text in the article's slots, and whether the template told where those are.
 
     The article is in the innermost of the elements that hold most of the text: on its host, as ``holders``
