@@ -10,8 +10,9 @@ A neighbourhood that is too large for a task is cut into chunks. After the links
 known, only its *strays*, the documents outside its main class, still have to meet the other chunks.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,13 @@ CHUNK_SHINGLES = 250_000
 
 # A chunk holds about this many documents at most, however short they are.
 _CHUNK_DOCUMENTS = 1000
+_TILE = ["pivot", "row", "column"]
 
 
 def near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
+    count_links: bool = False,
     chunk_shingles: int = CHUNK_SHINGLES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -39,24 +42,32 @@ def near_duplicates(
 
     The component is all that can be reached by links, and is named by its smallest ``doc_id``. A text
     that is null or has no word is linked with nothing. Rows with the same ``doc_id`` count as one
-    document with the links of them all; a row without one has no component. The last two arguments
-    bound a task's memory and don't change the result.
+    document with the links of them all; a row without one has no component.
+
+    ``count_links`` adds ``n_links``, the exact number of rows of other documents that a document is linked
+    with. No comparison can be skipped for that, so its time is quadratic in the size of a class. The last
+    two arguments bound a task's memory and don't change the result.
     """
     signed = materialize(sign_documents(documents, similarity, block_bytes), "signed")
     candidates = signed.where("text IS NOT NULL AND doc_id IS NOT NULL")
     members = materialize(_neighbourhoods(candidates, chunk_shingles), "neighbourhoods")
 
-    def verified(tiles: DataFrame) -> DataFrame:
-        with_text = lookup(tiles, candidates.select("doc_id", "text"), "doc_id", "inner")
-        link = partial(spanning_links, similarity=similarity)
-        return stream_groups(with_text, ["pivot", "row", "column"], ["probing", "doc_id"], link, "a long, b long")
+    def in_tiles(tiles: DataFrame, compare: Callable, columns: str = "a long, b long") -> DataFrame:
+        texts = lookup(tiles, candidates.select("doc_id", "text"), "doc_id", "inner")
+        compared = stream_groups(texts, _TILE, ["probing", "doc_id"], partial(compare, similarity=similarity), columns)
+        return materialize(compared, "links")
 
-    links = materialize(verified(_within_chunks(members)), "links")
+    links = in_tiles(_within_chunks(members), spanning_links)
     components = connected_components(links)
-    further = materialize(verified(_across_chunks(_with_component(members.where("chunks > 1"), components))), "links")
-    if not further.isEmpty():
+    strays = _with_strays(_with_component(members.where("chunks > 1"), components))
+    if not (further := in_tiles(_across_chunks(strays, "component_id"), spanning_links)).isEmpty():
         components = connected_components(links.union(further))
-    return _with_component(signed.select("doc_id", "n_shingles"), components)
+    classes = _with_component(signed.select("doc_id", "n_shingles"), components)
+    if not count_links:
+        return classes
+    counts = in_tiles(_across_chunks(_all_as_strays(members), "pivots"), _link_counts, "doc_id long, n_links long")
+    totals = counts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    return lookup(classes, totals, "doc_id").fillna(0, "n_links")
 
 
 def spanning_links(tile: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -81,6 +92,19 @@ def spanning_links(tile: Iterable[dict], similarity: Similarity) -> Iterator[tup
                 merged_into[smaller] = own
 
 
+def _link_counts(tile: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Each ``probing`` document's links to the others. A pair counts under the smallest pivot that it shares."""
+    shingles, others = cache(similarity.shingles), defaultdict(Counter)
+    for document in tile:
+        text, pivots = document["text"], frozenset(document["pivots"])
+        if not document["probing"]:
+            others[text, pivots][document["doc_id"]] += 1
+            continue
+        here = ((other, ids) for (other, theirs), ids in others.items() if min(pivots & theirs) == document["pivot"])
+        linked = (ids for other, ids in here if similarity.links(shingles(text), shingles(other)))
+        yield document["doc_id"], sum(ids.total() - ids[document["doc_id"]] for ids in linked)
+
+
 def _neighbourhoods(candidates: DataFrame, chunk_shingles: int) -> DataFrame:
     """Each ``pivot`` with its members, the ``load`` that each is on a chunk, and its number of ``chunks``."""
     postings = candidates.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
@@ -99,25 +123,34 @@ def _within_chunks(members: DataFrame) -> DataFrame:
     return dealt.select("pivot", "row", column, "doc_id", F.expr("doc_id AS component_id"), F.expr("true AS probing"))
 
 
-def _across_chunks(members: DataFrame) -> DataFrame:
-    """Tiles in which each chunk of a neighbourhood's strays probes each chunk of all its members."""
+def _with_strays(members: DataFrame) -> DataFrame:
+    """The neighbourhoods of several components, saying who ``is_stray`` and how many ``stray_chunks`` they fill."""
     classes = members.groupBy("pivot", "component_id").agg(F.sum(F.col("load").cast("decimal(20, 9)")).alias("load"))
     sizes = classes.groupBy("pivot").agg(
         F.max(F.struct("load", "component_id"))["component_id"].alias("main"),
         F.ceil(F.sum("load") - F.max("load")).cast("long").alias("stray_chunks"),
     )
     divided = lookup(members, sizes.where("stray_chunks > 0"), "pivot", "inner")
+    return divided.withColumn("is_stray", F.col("component_id") != F.col("main"))
 
-    def tiles(count: str, row, column, probing: bool) -> Column:
-        def tile(index: Column) -> Column:
-            return F.struct(row(index).alias("row"), column(index).alias("column"), F.lit(probing).alias("probing"))
 
-        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
+def _all_as_strays(members: DataFrame) -> DataFrame:
+    """Every member as a stray, with all the ``pivots`` of its document, which are no more than its signatures."""
+    own = members.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots"))
+    return members.join(own, "doc_id").withColumns({"is_stray": F.lit(True), "stray_chunks": F.col("chunks")})
+
+
+def _across_chunks(members: DataFrame, carried: str) -> DataFrame:
+    """Tiles in which each chunk of a neighbourhood's strays probes each chunk of all its members."""
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    probed = tiles("stray_chunks", lambda index: index, lambda _: _chunk("chunks", F.lit(0)), False)
-    probing = tiles("chunks", lambda _: _chunk("stray_chunks", F.lit(1)), lambda index: index, True)
-    own = F.when(F.col("component_id") == F.col("main"), probed).otherwise(F.concat(probed, probing))
-    return divided.select("pivot", "doc_id", "component_id", F.inline(own))
+    rest = ["doc_id", carried]
+    probed = members.select("pivot", every("stray_chunks"), _chunk("chunks", F.lit(0)), F.lit(False), *rest)
+    strays = members.where("is_stray")
+    probing = strays.select("pivot", _chunk("stray_chunks", F.lit(1)), every("chunks"), F.lit(True), *rest)
+    return probed.union(probing).toDF(*_TILE, "probing", *rest)
 
 
 def _chunk(count: str, seed: Column) -> Column:
