@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,10 @@ from pyspark.sql.types import StructType
 from filmlake.llm.batches import limit_batches
 from filmlake.sources import files
 
-# The directory is broadcast at a byte per slot. At this depth it is 4 MB and addresses 128 TB of texts
+# The directory is broadcast at a byte per slot. At this depth it is 16 MB and addresses 128 TB of texts
 # in buckets of the default size; beyond that the buckets grow.
-MAX_DEPTH = 22
-BUCKET_BYTES = 32 * 2**20
+MAX_DEPTH = 24
+BUCKET_BYTES = 8 * 2**20
 
 _ENTRIES = "bucket int, key long, text binary, keep_id long, group_size long"
 _PAGES = f"{_ENTRIES}, chain_length int"
@@ -48,10 +49,19 @@ class Directory:
     def depth(self) -> int:
         return len(self.local_depths).bit_length() - 1
 
+    @property
+    def size(self) -> int:
+        """The number of buckets."""
+        return int(self._slot_buckets[-1]) + 1
+
+    @cached_property
+    def _slot_buckets(self) -> np.ndarray:
+        widths = len(self.local_depths) >> self.local_depths.astype(np.int32)
+        return np.cumsum(np.arange(len(widths), dtype=np.int32) % widths == 0, dtype=np.int32) - 1
+
     def buckets(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's bucket, numbered by a 1 followed by the bits that all its keys start with."""
-        slots = (keys.view(np.uint64) >> 1 >> 63 - self.depth).astype(np.int32)
-        return (slots | 1 << self.depth) >> self.depth - self.local_depths[slots]
+        """Each key's bucket, numbered from 0 in the order of their key ranges."""
+        return self._slot_buckets[keys.view(np.uint64) >> 1 >> 63 - self.depth]
 
     def split(self, loads: np.ndarray, capacity: int) -> Directory:
         """Split buckets until each holds at most ``capacity`` or is one of the equal key ranges of ``loads``."""
@@ -107,10 +117,11 @@ def write_index(
     page_schema = to_arrow_schema(StructType.fromDDL(_PAGES))
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = Directory(local_depths.value)
         for batch in batches:
             copies = pa.table(batch).group_by(["key", "text"], use_threads=False)
             merged = copies.aggregate([("keep_id", "max"), ("group_size", "sum")])
-            buckets = Directory(local_depths.value).buckets(merged["key"].to_numpy())
+            buckets = shared.buckets(merged["key"].to_numpy())
             columns = [buckets, *merged.select(["key", "text", "keep_id_max", "group_size_sum"])]
             yield from pa.table(columns, names=page_schema.names[:-1]).to_batches()
 
@@ -119,7 +130,8 @@ def write_index(
         page = [{**entry, "chain_length": len(chains[key])} for key in sorted(chains) for entry in chains[key]]
         yield pa.RecordBatch.from_pylist(page, page_schema)
 
-    pages = entries.mapInArrow(address, _ENTRIES).groupBy("bucket").applyInArrow(own, _PAGES)
+    addressed = entries.mapInArrow(address, _ENTRIES).repartitionById(directory.size, "bucket")
+    pages = addressed.groupBy("bucket").applyInArrow(own, _PAGES)
     pages.write.parquet(f"{location}/pages", compression="zstd")
     stored = spark.createDataFrame(pa.table({"local_depths": [directory.local_depths.tobytes()]}))
     stored.write.parquet(f"{location}/directory")
