@@ -11,17 +11,17 @@ known, only its *strays*, the documents outside its main class, still have to me
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.batches import stream_groups
 from filmlake.llm.prefix_index import BLOCK_BYTES, sign_documents
 from filmlake.llm.shingles import Similarity
 from filmlake.operators.graph import connected_components
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.sources.scratch import materialize
 
 CHUNK_SHINGLES = 250_000
@@ -59,7 +59,7 @@ def near_duplicates(
 
     links = in_tiles(_within_chunks(members), spanning_links)
     components = connected_components(links)
-    strays = _with_strays(_with_component(members.where("chunks > 1"), components))
+    strays = _with_strays(_with_component(members.where("chunks > 1"), components), hot_keys(members, "pivot"))
     if not (further := in_tiles(_across_chunks(strays, "component_id"), spanning_links)).isEmpty():
         components = connected_components(links.union(further))
     classes = _with_component(signed.select("doc_id", "n_shingles"), components)
@@ -106,14 +106,23 @@ def _link_counts(tile: Iterable[dict], similarity: Similarity) -> Iterator[tuple
 
 
 def _neighbourhoods(candidates: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Each ``pivot`` with its members, the ``load`` that each is on a chunk, and its number of ``chunks``."""
+    """Each ``pivot`` with its members, the ``load`` that each is on a chunk, and its number of ``chunks``.
+
+    The signatures of frequent shingles are salted, so the window holds one row per salt at most.
+    """
+    salts = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod("signature", 2) * F.pmod(F.xxhash64("doc_id"), salts)
     postings = candidates.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
-    ends = postings.groupBy("signature").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    pivots = ends.where("pivot < last").drop("last")
+    postings, salted = postings.withColumn("salt", salt), ["signature", "salt"]
+    ends = postings.groupBy(salted).agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    all_salts = Window.partitionBy("signature")
+    pivots = ends.withColumns({"pivot": F.min("pivot").over(all_salts), "last": F.max("last").over(all_salts)})
+    shared = lookup(postings, pivots.where("pivot < last").drop("last"), salted, "inner")
+
     load = F.least(F.greatest(F.col("n_shingles") / chunk_shingles, F.lit(1 / _CHUNK_DOCUMENTS)), F.lit(0.25))
-    members = lookup(postings, pivots, "signature", "inner").groupBy("pivot", "doc_id").agg(F.max(load).alias("load"))
+    members = materialize(shared.groupBy("pivot", "doc_id").agg(F.max(load).alias("load")), "members")
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("chunks"))
-    return lookup(members, sizes, "pivot", "inner", match_nulls=True)
+    return salted_lookup(members, sizes, "pivot", "inner")
 
 
 def _within_chunks(members: DataFrame) -> DataFrame:
@@ -123,14 +132,14 @@ def _within_chunks(members: DataFrame) -> DataFrame:
     return dealt.select("pivot", "row", column, "doc_id", F.expr("doc_id AS component_id"), F.expr("true AS probing"))
 
 
-def _with_strays(members: DataFrame) -> DataFrame:
+def _with_strays(members: DataFrame, hot: Sequence[int]) -> DataFrame:
     """The neighbourhoods of several components, saying who ``is_stray`` and how many ``stray_chunks`` they fill."""
     classes = members.groupBy("pivot", "component_id").agg(F.sum(F.col("load").cast("decimal(20, 9)")).alias("load"))
     sizes = classes.groupBy("pivot").agg(
         F.max(F.struct("load", "component_id"))["component_id"].alias("main"),
         F.ceil(F.sum("load") - F.max("load")).cast("long").alias("stray_chunks"),
     )
-    divided = lookup(members, sizes.where("stray_chunks > 0"), "pivot", "inner")
+    divided = lookup(members, sizes.where("stray_chunks > 0"), "pivot", "inner", hot=hot)
     return divided.withColumn("is_stray", F.col("component_id") != F.col("main"))
 
 

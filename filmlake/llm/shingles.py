@@ -65,6 +65,7 @@ class Similarity:
 
         A linked set lacks at most ``slack`` of these shingles. Those of level 0 occur nowhere else, so
         they use up slack without being indexed, and most texts end here with no signature at all.
+        The signature of a rare shingle is even. An odd one may be shared by any number of texts.
         """
         size = len(hashes)
         unique = size - np.count_nonzero(levels)
@@ -75,10 +76,10 @@ class Similarity:
         hashes, widths = hashes[order], np.searchsorted(self.class_levels, levels[order]) + 1
         singles = np.count_nonzero(widths == 1)
         if singles > slack:
-            return hashes[: slack + 1]
+            return hashes[: slack + 1] << 1
 
         # Both sets must cut the same ranges, so each signs for every size that the larger one may have.
-        found = [hashes[:singles]]
+        found = []
         for size_bits in range(size.bit_length(), math.floor(size / self.threshold).bit_length() + 1):
             ranges = max(2 ** (size_bits - 1) // _SHINGLES_PER_RANGE, 1)
             combined, enough = _combined_prefix(hashes[singles:], widths[singles:], slack - singles, ranges)
@@ -86,7 +87,7 @@ class Similarity:
             if not enough:
                 # Two sets that both run out of combinations still meet in their plain prefixes.
                 found.append(hashes[singles : slack + 1])
-        return np.unique(np.concatenate(found))
+        return np.append(hashes[:singles] << 1, np.unique(np.concatenate(found) | 1))
 
 
 def first_of_runs(values: np.ndarray) -> np.ndarray:
