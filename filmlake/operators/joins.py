@@ -10,6 +10,7 @@
 Either way, a side that Spark measures as small is still broadcast.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
@@ -131,7 +132,8 @@ def _salted(rows: DataFrame, other: DataFrame, keys: list[str], hot: Sequence[in
     key = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in keys)
     is_hot = f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})"
     # The partition tells copies apart. Unlike a random salt, this is the same when a task runs again.
-    own_salt = f"pmod(xxhash64(*, spark_partition_id()), {salts})"
+    hashable = [f"`{name}`" for name, kind in types.items() if not re.search(r"\b(map<|variant\b)", kind)]
+    own_salt = f"pmod(xxhash64({', '.join(hashable)}, spark_partition_id()), {salts})"
     return (
         rows.withColumn("_salt", F.expr(f"if({is_hot}, {own_salt}, 0)")),
         other.withColumn("_salt", F.expr(f"explode(if({is_hot}, sequence(0L, {salts - 1}L), array(0L)))")),
