@@ -5,13 +5,15 @@ All but the last return whole rows of ``docs``, with any further columns that it
 passes through as an empty one.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm import dedup, jaccard, language, mixing, queries
 from filmlake.llm.expressions import all_columns
+from filmlake.session import build_session
 from filmlake.sources.scratch import materialize, scratch_path, temporary_scratch
 
 
@@ -69,9 +71,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training tokens.")
+    parser.add_argument("folder", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_scratch(spark):
+        run(spark, args.folder).write.parquet(args.output)
+
+
 def _decided(spark: SparkSession, decide: Callable[[], DataFrame]) -> DataFrame:
     """Write an operator's decisions and free its working files, which are far larger."""
     path = scratch_path(spark, "decisions")
     with temporary_scratch(spark):
         decide().write.parquet(path)
     return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    main()

@@ -103,8 +103,8 @@ def _votes(outlines: DataFrame, classes: DataFrame) -> DataFrame:
     """Per ``host``, the slot that most pages see each class in, and the elements that hold most varying text."""
     columns = "evidence array<struct<token long, slot long, held long, total long>>"
     laid_over = salted_lookup(outlines.select("host", "keys", "weights"), classes, "host", "inner")
-    surveyed = with_row_columns(laid_over, slots.survey, columns, F.col("keys"), F.col("weights"), F.col("classes"))
-    evidence = surveyed.select("host", F.inline_outer("evidence")).where("token IS NOT NULL")
+    examined = with_row_columns(laid_over, slots.evidence, columns, F.col("keys"), F.col("weights"), F.col("classes"))
+    evidence = examined.select("host", F.inline_outer("evidence")).where("token IS NOT NULL")
     tallies = evidence.groupBy("host", "token", "slot").agg(
         F.count("slot").alias("pages"), F.sum("held").alias("held"), F.sum("total").alias("total")
     )

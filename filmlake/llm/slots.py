@@ -46,7 +46,7 @@ def nest(keys: Sequence[int], classes: Sequence[dict]) -> tuple[list[int | None]
     return slots, parents
 
 
-def survey(keys: list[int], weights: list[int], classes: list[dict]) -> tuple[list[tuple]]:
+def evidence(keys: list[int], weights: list[int], classes: list[dict]) -> tuple[list[tuple]]:
     """A page's evidence on the template: (token, slot of the class it begins, text within it, all text)."""
     slots, parents = nest(keys, classes)
     in_records = _slots_within([members for members in classes if _is_record(members)], classes, parents)

@@ -64,6 +64,7 @@ def test_odd_rows_stay_whole_whatever_their_columns_are_called(spark):
     assert mixed.columns == odd.columns and set(rows(mixed)) == set(rows(odd))
     assert mixed.where("doc_id IS NULL").count() % 2 == 0
     assert mix_sources(odd, tempered(1)).columns == [*odd.columns, "shuffle_key"]
+    assert mix_sources(odd.withColumn("tags", F.expr("map(1, 2)")), tempered(1), epochs=20).count() == mixed.count()
     assert mix_sources(documents(spark, []), tempered(0.5)).collect() == []
 
 

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from filmlake.llm.__main__ import main
 from filmlake.sources.scratch import materialize
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, all_links, components_of, documents, prose, sample, shingles_of
 from tests.support import data_folder, frame, rows
@@ -20,7 +21,7 @@ def stage_results(spark, docs):
     return results
 
 
-def test_each_stage_does_its_work_on_what_the_one_before_kept(spark):
+def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, tmp_path):
     results = stage_results(spark, sample(spark, "documents", "sf0.001"))
     given, identified, distinct, unlike = (dict(rows(result, "doc_id", "text")) for result in results[:4])
     assert identified.items() <= given.items() and len(identified) >= 0.98 * len(given)
@@ -30,7 +31,14 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark):
     mixed, tokens = rows(results[4], "doc_id", "text"), results[5]
     assert set(mixed) < unlike.items() and len(set(mixed)) < len(mixed) == pytest.approx(len(unlike), rel=0.25)
     assert rows(tokens, "doc_id", "round_trips") == [(id, True) for id, _ in mixed]
-    assert rows(corpus_pipeline.run(spark, data_folder("sf0.001"))) == rows(tokens)
+    corpus_pipeline.main([data_folder("sf0.001"), f"{tmp_path}/tokens"])
+    assert rows(spark.read.parquet(f"{tmp_path}/tokens")) == rows(tokens)
+
+
+def test_one_operator_runs_from_the_command_line(spark, tmp_path):
+    main(["chat", data_folder("sf0.001"), f"{tmp_path}/formatted"])
+    turns = sum(count for (count,) in rows(spark.read.parquet(f"{tmp_path}/formatted"), "n_turns"))
+    assert turns == sample(spark, "conversations", "sf0.001").count()
 
 
 @pytest.mark.parametrize("lang", ["en", None])
