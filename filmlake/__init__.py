@@ -1,3 +1,3 @@
 """Film-market analytics on Spark: catalogue, takings and awards."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
