@@ -16,6 +16,7 @@ from filmlake.functions.parsing import parse
 from filmlake.functions.text import fold
 from filmlake.operators.joins import hot_keys, lookup, salted_lookup
 from filmlake.schema import Field
+from filmlake.session import run_together
 from filmlake.sources.scratch import materialize
 
 
@@ -84,30 +85,35 @@ def reject_duplicates(
     order_by: Sequence[str],
     rejected_claim: bool = False,
     is_primary: bool = False,
-    hot: Sequence[int] | None = None,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Reject as 'duplicate' the rows whose unique key is stored or belongs to an earlier row.
 
     A key with a null never collides. Rows that are already rejected don't hold on to their key,
     unless ``rejected_claim`` is set. Copies of a row share its place in the order and its fate.
 
-    Only keys are compared, and both steps are written so that Spark knows their size. Neither the
+    Only keys are compared, and each step is written so that Spark knows its size. Neither the
     table nor the rows are then shuffled for the sake of a few collisions. A key that ``is_primary``
-    cannot be hot in the table, and ``hot`` saves searching the rows for their hot keys.
+    cannot be hot in the table. Where the keys stand unchanged in a stored ``feed``, giving it saves a step.
     """
     keyed, names = _with_comparable_key(rows, key)
+    columns = [field.name for field in key]
     order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    claimants = keyed if rejected_claim else keyed.where("reason IS NULL")
-    by_key = claimants.dropna(subset=[field.name for field in key]).groupBy(names)
-    claims = materialize(by_key.agg(F.min(order).alias("_first"), F.count("*").alias("_claims")), "claims")
+    claimants = (keyed if rejected_claim else keyed.where("reason IS NULL")).dropna(subset=columns)
+    claims = claimants.groupBy(names).agg(F.min(order).alias("_first"), F.count("*").alias("_claims"))
+    if feed is None:
+        claims, hot = run_together(rows.sparkSession, lambda: materialize(claims), lambda: hot_keys(keyed, names))
+        wanted = claims.select(names)
+    else:
+        fed = _with_comparable_key(feed, key)[0]
+        wanted, hot = fed.select(names).distinct(), hot_keys(fed, names)
     rivals = claims.where("_claims > 1")
     if stored is not None:
-        held = _with_comparable_key(stored.dropna(subset=[field.name for field in key]), key)[0].select(names)
-        held = lookup(held, claims.select(names), names, "left_semi", hot=() if is_primary else hot_keys(held, names))
+        held = _with_comparable_key(stored.dropna(subset=columns), key)[0].select(names)
+        held = lookup(held, wanted, names, "left_semi", hot=() if is_primary else hot_keys(held, names))
         rivals = rivals.unionByName(held, allowMissingColumns=True)
     contested = rivals.groupBy(names).agg(F.min("_first").alias("_first"), F.expr("bool_or(_claims IS NULL) AS _held"))
     taken = F.col("_held") | (order > F.col("_first"))
-    hot = hot_keys(keyed, names) if hot is None else hot
     marked = lookup(keyed, materialize(contested, "contested"), names, match_nulls=True, hot=hot)
     return reject(marked, {"duplicate": taken}).drop(*names, "_first", "_held")
 

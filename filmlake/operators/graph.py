@@ -10,6 +10,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from filmlake.operators.joins import all_hot_keys, hot_keys, lookup, salted_lookup
 from filmlake.operators.ordering import with_surrogate
@@ -29,10 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     declares that vertex.
     """
     edges = materialize(edges, "edges")
-    labels, hubs = with_surrogate(_ends(edges).distinct(), "label"), hot_keys(_ends(edges), "vertex")
-    for end in ("a", "b"):
-        numbered = lookup(edges, labels.withColumnRenamed("vertex", end), end, "inner", hot=hubs)
-        edges = numbered.drop(end).withColumnRenamed("label", end)
+    labels = _ends(edges).distinct().withColumn("label", F.col("vertex"))
+    if not isinstance(edges.schema["a"].dataType, IntegralType):
+        labels, hubs = with_surrogate(labels, "label"), hot_keys(_ends(edges), "vertex")
+        for end in ("a", "b"):
+            numbered = lookup(edges, labels.withColumnRenamed("vertex", end), end, "inner", hot=hubs)
+            edges = numbered.drop(end).withColumnRenamed("label", end)
     moves = []
     while not (edges := _simplified(edges)).isEmpty():
         hubs = hot_keys(_ends(edges), "vertex")

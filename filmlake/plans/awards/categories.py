@@ -56,13 +56,13 @@ def with_stand_in_keys(spellings: DataFrame, categories: DataFrame) -> tuple[Dat
     return spellings.withColumn("event_id", F.coalesce("event_id", stand_in)), known
 
 
-def rekey(staging: DataFrame, spellings: DataFrame) -> DataFrame:
+def rekey(staging: DataFrame, spellings: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """Put the category's key in place of the feed's festival id, so that later joins need one column.
 
     A row whose category is not stored keeps its id and is not ``matched``.
     """
     keys = spellings.where("event_id IS NOT NULL").select(*NAMES, "event_id").toDF(*FED_NAMES, "category_id")
-    return update_from(with_festival(staging), keys, FED_NAMES, {"event_id": "category_id"})
+    return update_from(with_festival(staging), keys, FED_NAMES, {"event_id": "category_id"}, hot)
 
 
 def with_category_names(nominations: DataFrame, categories: DataFrame, hot: Sequence[int] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.operators.constraints import ConstraintError, reject, unscreened
-from filmlake.operators.joins import hot_keys, with_match, without_match
+from filmlake.operators.joins import all_hot_keys, hot_keys, with_match, without_match
 from filmlake.plans.awards import categories, nominations
 from filmlake.plans.awards.staging import normalize
 from filmlake.plans.inserts import insert_screened, quarantine, with_record
@@ -30,32 +30,36 @@ def import_awards(
 
 
 def import_staged(warehouse: Warehouse, load: str | None = None, match_year: bool = False) -> DataFrame:
-    """Add staging's new categories, then its new nominations, then empty it."""
+    """Add staging's new categories, then its new nominations, then empty it.
+
+    All that doesn't need the categories' keys is done while these are being added.
+    """
     load = load or new_load()
     staging = normalize(warehouse.read(schema.AWARDS))
-    _, spellings = categories.add_categories(warehouse, staging, load)
-    added = add_nominations(warehouse, staging, spellings, load, match_year)
-    warehouse.truncate(schema.AWARDS)
-    return added
+    undated = reject(unscreened(categories.with_festival(staging)), {"missing year": F.col("year").isNull()})
 
-
-def add_nominations(
-    warehouse: Warehouse, staging: DataFrame, spellings: DataFrame, load: str, match_year: bool = False
-) -> DataFrame:
-    """Append the new nominations of cleaned staging, given the keys of its categories' ``spellings``."""
+    def add_categories() -> tuple[DataFrame, list[int]]:
+        (_, spellings), (common_names, common_references) = run_together(
+            warehouse.spark,
+            lambda: categories.add_categories(warehouse, staging, load),
+            lambda: all_hot_keys((staging, categories.FED_NAMES), (staging, "const")),
+        )
+        return nominations.mentions(staging, spellings, common_names), common_references
 
     def screening() -> DataFrame:
         tables = map(warehouse.read, (schema.DETAILS, schema.NOMINATIONS, schema.FILMOGRAPHY, schema.PERSONS))
-        delivery = nominations.match_delivery(nominations.mentions(staging, spellings), *tables)
-        people = nominations.person_candidates(delivery, match_year)
-        return nominations.screen_candidates(nominations.film_candidates(delivery.titles), people, delivery.stored)
-
-    undated = reject(unscreened(categories.with_festival(staging)), {"missing year": F.col("year").isNull()})
-    added, _ = run_together(
-        warehouse.spark,
-        lambda: insert_screened(warehouse, schema.NOMINATIONS, screening, NOMINATION, load),
-        lambda: quarantine(warehouse, schema.NOMINATIONS, with_record(undated), f"{load}-undated"),
-    )
+        (mentioned, hot), stored, _ = run_together(
+            warehouse.spark,
+            add_categories,
+            lambda: nominations.narrow_tables(staging, *tables),
+            lambda: quarantine(warehouse, schema.NOMINATIONS, with_record(undated), f"{load}-undated"),
+        )
+        titles = nominations.open_titles(mentioned, stored.films, stored.nominations, hot)
+        people = nominations.person_candidates(titles, mentioned, stored.crews, match_year)
+        return nominations.screen_candidates(nominations.film_candidates(titles), people, stored.nominations)
+
+    added = insert_screened(warehouse, schema.NOMINATIONS, screening, NOMINATION, load)
+    warehouse.truncate(schema.AWARDS)
     return added
 
 

@@ -1,5 +1,6 @@
 """Finding the nominations that a batch of the awards feed adds."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import declared_spelling
 from filmlake.operators.constraints import reject, unscreened
-from filmlake.operators.joins import common_members, hot_keys, lookup, salted_lookup, with_match, without_match
+from filmlake.operators.joins import common_members, hot_keys, lookup, with_match, without_match
 from filmlake.plans.awards.categories import FED_NAMES, rekey
 from filmlake.plans.awards.staging import award_result
 from filmlake.schema import AWARD_RESULTS, NOMINATIONS
@@ -18,61 +19,52 @@ from filmlake.sources.scratch import materialize
 STANDING = ["film_id", "year", "award_id", "award_result"]
 
 
-class Delivery(NamedTuple):
-    """A batch's mentions with the little of the stored tables that they concern.
+class Concerned(NamedTuple):
+    """The little of the stored tables that a batch concerns: the known ``films`` that it names, by
+    their reference, and those films' ``nominations`` and ``crews``."""
 
-    ``titles`` are the mentions of known films whose standing is not stored: all that can lead to a
-    nomination. ``stored`` and ``crews`` are the nominations and credited people of the mentioned films.
-    """
-
-    mentioned: DataFrame
-    titles: DataFrame
-    stored: DataFrame
+    films: DataFrame
+    nominations: DataFrame
     crews: DataFrame
 
 
-def mentions(staging: DataFrame, spellings: DataFrame) -> DataFrame:
+def mentions(staging: DataFrame, spellings: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """All that the import needs of cleaned staging, re-keyed: who is named in which category and how, once."""
     needed = ["year", "is_winner", "is_primary", "const"]
-    rekeyed = rekey(staging.where("const IS NOT NULL").select("event_id", *FED_NAMES, *needed), spellings)
-    return rekeyed.where("matched").selectExpr("event_id AS award_id", *needed).distinct()
+    rekeyed = rekey(staging.where("const IS NOT NULL").select("event_id", *FED_NAMES, *needed), spellings, hot)
+    return materialize(rekeyed.where("matched").selectExpr("event_id AS award_id", *needed).distinct(), "mentions")
 
 
-def film_standings(mentioned: DataFrame, details: DataFrame) -> DataFrame:
-    """The mentions that have a year and name a known film, once for each film with that reference."""
-    dated = mentioned.where("year IS NOT NULL AND is_primary IS NOT NULL")
-    films = salted_lookup(dated, details.selectExpr("imdb_reference AS const", "film_id"), "const", "inner")
-    standings = films.withColumn("award_result", award_result("is_winner")).select(*STANDING, "is_winner", "is_primary")
-    return materialize(standings, "standings")
+def named_films(staging: DataFrame, details: DataFrame) -> DataFrame:
+    """The ``const`` and ``film_id`` of each known film that staging names."""
+    films = details.where("imdb_reference IS NOT NULL").selectExpr("imdb_reference AS const", "film_id")
+    return materialize(with_match(films, staging, "const", hot_keys(films, "const")), "films")
 
 
-def of_films(rows: DataFrame, standings: DataFrame) -> DataFrame:
-    """The rows of a stored table that concern the films of ``film_standings``.
+def of_films(rows: DataFrame, films: DataFrame) -> DataFrame:
+    """The rows of a stored table that concern the ``named_films``.
 
     Spark knows the size of those, so for a small delivery it narrows the table without shuffling it.
     """
-    return with_match(rows, standings, "film_id", hot_keys(rows, "film_id"))
+    return lookup(rows, films.select("film_id"), "film_id", "left_semi", hot=hot_keys(rows, "film_id"))
 
 
-def match_delivery(
-    mentioned: DataFrame, details: DataFrame, nominations: DataFrame, filmography: DataFrame, persons: DataFrame
-) -> Delivery:
-    """Read each stored table once, and keep of it what the mentions concern."""
-    mentioned = materialize(mentioned, "mentions")
-    standings = film_standings(mentioned, details)
+def narrow_tables(
+    staging: DataFrame, details: DataFrame, nominations: DataFrame, filmography: DataFrame, persons: DataFrame
+) -> Concerned:
+    """Read each stored table once, and keep of it what staging concerns."""
+    films = named_films(staging, details)
 
-    def open_titles() -> tuple[DataFrame, DataFrame]:
-        stored = materialize(of_films(nominations.select(*STANDING, "person_id"), standings), "nominations")
-        return materialize(not_loaded(standings, stored), "titles"), stored
+    def stored() -> DataFrame:
+        return materialize(of_films(nominations.select(*STANDING, "person_id"), films), "nominations")
 
     def crews() -> DataFrame:
         credits = filmography.select("film_id", "person_id")
         references = persons.where("imdb_reference IS NOT NULL").selectExpr("person_id", "imdb_reference AS const")
-        credited, prolific = of_films(credits, standings).distinct(), hot_keys(credits, "person_id")
+        credited, prolific = of_films(credits, films).distinct(), hot_keys(credits, "person_id")
         return materialize(lookup(credited, references, "person_id", "inner", hot=prolific), "crews")
 
-    (titles, stored), credited = run_together(mentioned.sparkSession, open_titles, crews)
-    return Delivery(mentioned, titles, stored, credited)
+    return Concerned(films, *run_together(staging.sparkSession, stored, crews))
 
 
 def not_loaded(standings: DataFrame, nominations: DataFrame) -> DataFrame:
@@ -87,22 +79,32 @@ def not_loaded(standings: DataFrame, nominations: DataFrame) -> DataFrame:
     return without_match(standings, nominations.withColumn("award_result", F.explode(results)), STANDING)
 
 
+def open_titles(mentioned: DataFrame, films: DataFrame, nominations: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """The mentions of ``named_films`` whose standing is not stored: all that can lead to a nomination.
+
+    ``hot`` are the references that staging names most.
+    """
+    dated = lookup(mentioned.where("year IS NOT NULL AND is_primary IS NOT NULL"), films, "const", "inner", hot=hot)
+    standings = dated.withColumn("award_result", award_result("is_winner")).select(*STANDING, "is_winner", "is_primary")
+    return materialize(not_loaded(standings, nominations), "titles")
+
+
 def film_candidates(titles: DataFrame) -> DataFrame:
-    """The new nominations among standings that are ``not_loaded`` whose nominee is the film itself."""
+    """The new nominations among ``open_titles`` whose nominee is the film itself."""
     return titles.where("is_primary = 'True'").select(STANDING).distinct()
 
 
-def person_candidates(delivery: Delivery, match_year: bool = False) -> DataFrame:
-    """The new nominations of people for their work on one of the delivery's titles.
+def person_candidates(titles: DataFrame, mentioned: DataFrame, crews: DataFrame, match_year: bool = False) -> DataFrame:
+    """The new nominations of people for their work on one of the ``open_titles``.
 
     No column of the feed ties a person to a title, so the credits have to: the nominees are those
     of the film's crew who are named in its category with the same result. Unless ``match_year`` is
     set, they may be named in any year.
     """
-    titles = delivery.titles.where("is_primary = 'False' AND is_winner IS NOT NULL")
+    titles = titles.where("is_primary = 'False' AND is_winner IS NOT NULL")
     contest = ["award_id", "is_winner", *(["year"] if match_year else [])]
-    named = delivery.mentioned.select(*contest, "const").dropna().distinct()
-    return common_members(titles, delivery.crews, ["film_id"], named, contest, "const").select(*STANDING, "person_id")
+    named = mentioned.select(*contest, "const").dropna().distinct()
+    return common_members(titles, crews, ["film_id"], named, contest, "const").select(*STANDING, "person_id")
 
 
 def screen_candidates(films: DataFrame, people: DataFrame, nominations: DataFrame) -> DataFrame:

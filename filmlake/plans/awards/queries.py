@@ -89,20 +89,21 @@ def fed_results_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def film_nominations(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's nominations of known films that are not loaded yet."""
-    mentioned, known = _dry_run(spark, folder)
+    cleaned, mentioned, known = _dry_run(spark, folder)
     details, stored = read_inputs(spark, folder, "details", "nominations")
-    standings = nominations.film_standings(materialize(mentioned, "mentions"), details)
-    titles = nominations.not_loaded(standings, nominations.of_films(stored, standings))
-    return categories.with_category_names(nominations.film_candidates(titles), known, hot_keys(standings, "award_id"))
+    films = nominations.named_films(cleaned, details)
+    titles = nominations.open_titles(mentioned, films, nominations.of_films(stored, films), hot_keys(cleaned, "const"))
+    return categories.with_category_names(nominations.film_candidates(titles), known, hot_keys(titles, "award_id"))
 
 
 def person_nominations(spark: SparkSession, folder: str, match_year: bool = False) -> DataFrame:
     """The feed's nominations of credited people that are not loaded yet."""
     tables = read_inputs(spark, folder, "details", "nominations", "filmography", "persons")
-    mentioned, known = _dry_run(spark, folder)
-    delivery = nominations.match_delivery(mentioned, *tables)
-    people = nominations.person_candidates(delivery, match_year)
-    return categories.with_category_names(people, known, hot_keys(delivery.titles, "award_id"))
+    cleaned, mentioned, known = _dry_run(spark, folder)
+    stored = nominations.narrow_tables(cleaned, *tables)
+    titles = nominations.open_titles(mentioned, stored.films, stored.nominations, hot_keys(cleaned, "const"))
+    people = nominations.person_candidates(titles, mentioned, stored.crews, match_year)
+    return categories.with_category_names(people, known, hot_keys(titles, "award_id"))
 
 
 def person_nominations_same_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,13 +136,13 @@ def restore_film_nominations(spark: SparkSession, folder: str, film_year: int =
     return _named(warehouse, load.import_awards(warehouse, batch), "id")
 
 
-def _dry_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The mentions and the categories that an import would work with, without writing a table."""
+def _dry_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cleaned feed, the mentions and the categories that an import would work with, without writing a table."""
     awards, stored = read_inputs(spark, folder, "awards", "award_categories")
     cleaned = staging.normalize(awards)
     spellings = materialize(categories.resolve_spellings(cleaned, stored), "spellings")
     spellings, known = categories.with_stand_in_keys(spellings, stored)
-    return nominations.mentions(cleaned, spellings), known
+    return cleaned, nominations.mentions(cleaned, spellings), known
 
 
 def _targets_and_delivery(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:

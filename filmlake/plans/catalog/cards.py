@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import fold
-from filmlake.operators.joins import all_hot_keys, hot_keys, lookup, with_match
+from filmlake.operators.joins import all_hot_keys, hot_keys, lookup
 from filmlake.schema import FILMOGRAPHY, FILMS, FILMS_GENRE, GENRES, PERSONS
 from filmlake.session import run_together
 
@@ -90,7 +90,8 @@ def _named_links(links: DataFrame, names: DataFrame, key: str, films: DataFrame
     if films is None:
         return lookup(links, names, key, "inner", hot=hot_keys(links, key))
     big_films, common = all_hot_keys((links, "film_id"), (links, key))
-    return lookup(with_match(links, films, "film_id", big_films), names, key, "inner", hot=common)
+    of_films = lookup(links, films.select("film_id"), "film_id", "left_semi", hot=big_films)
+    return lookup(of_films, names, key, "inner", hot=common)
 
 
 def _name_lists(named: DataFrame, column: str) -> DataFrame:

@@ -19,7 +19,7 @@ from filmlake.sources.warehouse import Warehouse
 def enforce_constraints(warehouse: Warehouse, tables: Mapping[Table, DataFrame], load: str) -> None:
     """Create ``tables``, which include all their parents, in the warehouse without the offending rows.
 
-    These go to the quarantine: as 'orphan' if a reference has no parent, else as 'parent_refused' if a
+    These go to a new quarantine: as 'orphan' if a reference has no parent, else as 'parent_refused' if a
     parent went there, else as 'duplicate' if a remaining row with a smaller first column has their
     natural key. The written tables are checked at the end.
     """
@@ -32,6 +32,7 @@ def enforce_constraints(warehouse: Warehouse, tables: Mapping[Table, DataFrame],
         if table is DETAILS and set(SCORES) <= set(rows.columns):
             warehouse.create(RATINGS, rows.where("reason IS NULL").dropna("all", subset=list(SCORES)), load)
 
+    warehouse.create(QUARANTINE, load=load)
     for generation in sorted(set(map(_generation, tables))):
         run_together(warehouse.spark, *(partial(copy, table) for table in tables if _generation(table) == generation))
     written = {table: warehouse.read(table) for table in tables}

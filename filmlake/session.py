@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose partitions are all measured to be this small hashes them instead of sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes the folders of this many years side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Streams and iterations run the same steps again and again; these two keep their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -73,11 +73,10 @@ def test_stored_nominations_are_read_once_and_narrowed_before_any_shuffle(spark,
     plans, materialize = [], nominations.materialize
     monkeypatch.setattr(nominations, "materialize", lambda rows, _: plans.append(final_plan(rows)) or materialize(rows))
     tables = read_inputs(spark, data_folder("sf0.01"), "details", "nominations", "filmography", "persons")
-    mention = "'ee00000001' AS award_id, 2024 AS year, 'True' AS is_winner, 'False' AS is_primary".split(", ")
-    delivery = nominations.match_delivery(tables[0].limit(20).selectExpr(*mention, "imdb_reference AS const"), *tables)
+    concerned = nominations.narrow_tables(tables[0].limit(20).selectExpr("imdb_reference AS const"), *tables)
     (plan,) = [plan for plan in plans if "/nominations.parquet" in plan]
     assert re.search(r"BroadcastHashJoin.*LeftSemi", stage_that_scans(plan, "award_result"))
-    assert 0 < delivery.stored.count() < tables[1].count() / 2
+    assert 0 < concerned.nominations.count() < tables[1].count() / 2
 
 
 def test_no_search_for_hot_keys_reads_the_revenue_table_in_an_ingest(spark, monkeypatch):
