@@ -89,7 +89,7 @@ def article_blocks(
         elif wanted[index]:
             if inside or (containers[-1].tag == "article" and containers[-1].key in chosen):
                 blocks[index] = token.text
-            if token.tag == "h1" and (inside or not reached):
+            if token.tag == "h1" and token.weight and (inside or not reached):
                 headline = {index: token.text}
     return [text for _, text in sorted((blocks | headline).items())], by_template
 
