@@ -59,9 +59,10 @@ def near_duplicates(
 
     links = in_tiles(_within_chunks(members), spanning_links)
     components = connected_components(links)
-    strays = _with_strays(_with_component(members.where("chunks > 1"), components), hot_keys(members, "pivot"))
-    if not (further := in_tiles(_across_chunks(strays, "component_id"), spanning_links)).isEmpty():
-        components = connected_components(links.union(further))
+    cut = _with_component(members.where("chunks > 1"), components)
+    if not (divided := materialize(_with_strays(cut, hot_keys(members, "pivot")), "divided")).isEmpty():
+        further = in_tiles(_across_chunks(divided, "component_id"), spanning_links)
+        components = components if further.isEmpty() else connected_components(links.union(further))
     classes = _with_component(signed.select("doc_id", "n_shingles"), components)
     if not count_links:
         return classes
@@ -106,25 +107,33 @@ def _link_counts(tile: Iterable[dict], similarity: Similarity) -> Iterator[tuple
 
 
 def _neighbourhoods(candidates: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Each ``pivot`` with its members, the ``load`` that each is on a chunk, and its number of ``chunks``.
-
-    The signatures of frequent shingles are salted, so the window holds one row per salt at most.
-    """
-    salts = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod("signature", 2) * F.pmod(F.xxhash64("doc_id"), salts)
+    """Each ``pivot`` with its members, the ``load`` that each is on a chunk, and its number of ``chunks``."""
     postings = candidates.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
-    postings, salted = postings.withColumn("salt", salt), ["signature", "salt"]
-    ends = postings.groupBy(salted).agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    all_salts = Window.partitionBy("signature")
-    pivots = ends.withColumns({"pivot": F.min("pivot").over(all_salts), "last": F.max("last").over(all_salts)})
-    shared = lookup(postings, pivots.where("pivot < last").drop("last"), salted, "inner")
-
+    shared = _with_pivot(postings)
     load = F.least(F.greatest(F.col("n_shingles") / chunk_shingles, F.lit(1 / _CHUNK_DOCUMENTS)), F.lit(0.25))
     members = materialize(shared.groupBy("pivot", "doc_id").agg(F.max(load).alias("load")), "members")
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("chunks"))
     return salted_lookup(members, sizes, "pivot", "inner")
 
 
+def _with_pivot(postings: DataFrame) -> DataFrame:
+    """The postings of the signatures that several documents have, each with the smallest of these.
+
+    A window holds the few postings of a rare signature, or one row per salt of a frequent one.
+    """
+
+    def with_ends(rows: DataFrame, first: str, last: str) -> DataFrame:
+        same = Window.partitionBy("signature")
+        ends = rows.withColumns({"pivot": F.min(first).over(same), "last": F.max(last).over(same)})
+        return ends.where("pivot < last").drop("last")
+
+    salts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = postings.where("signature % 2 <> 0").withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
+    by_salt = frequent.groupBy("signature", "salt").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    salted = lookup(frequent, with_ends(by_salt, "pivot", "last"), ["signature", "salt"], "inner").drop("salt")
+    return with_ends(postings.where("signature % 2 = 0"), "doc_id", "doc_id").unionByName(salted)
+
+
 def _within_chunks(members: DataFrame) -> DataFrame:
     """A tile per chunk. A cut neighbourhood is dealt out twice, so that a dense class connects across chunks."""
     dealt = members.withColumn("row", F.explode(F.sequence(F.lit(0), (F.col("chunks") > 1).cast("int"))))
