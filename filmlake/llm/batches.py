@@ -6,7 +6,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 * 2**20
 _OUTPUT_ROWS = 256
+_MOST_TASKS = 10_000
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -74,6 +75,15 @@ def stream_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order_by).mapInArrow(each_group, ddl)
 
 
+def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """The groups 0 to ``count`` - 1 of ``column``, dealt evenly to tasks, where hashing would put several in one.
+
+    Each has a task of its own, unless that makes more than both 10,000 and the session's shuffle partitions.
+    """
+    most = max(_MOST_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(count, most), column).groupBy(column)
+
+
 def list_array(parts: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     """An Arrow column with one list for each array, made without a Python object per element."""
     offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)

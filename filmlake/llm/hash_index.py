@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmlake.llm.batches import limit_batches
+from filmlake.llm.batches import limit_batches, numbered_groups
 from filmlake.sources import files
 
 # The directory is broadcast at a byte per slot. At this depth it is 16 MB and addresses 128 TB of texts
@@ -130,8 +130,7 @@ def write_index(
         page = [{**entry, "chain_length": len(chains[key])} for key in sorted(chains) for entry in chains[key]]
         yield pa.RecordBatch.from_pylist(page, page_schema)
 
-    addressed = entries.mapInArrow(address, _ENTRIES).repartitionById(directory.size, "bucket")
-    pages = addressed.groupBy("bucket").applyInArrow(own, _PAGES)
+    pages = numbered_groups(entries.mapInArrow(address, _ENTRIES), "bucket", directory.size).applyInArrow(own, _PAGES)
     pages.write.parquet(f"{location}/pages", compression="zstd")
     stored = spark.createDataFrame(pa.table({"local_depths": [directory.local_depths.tobytes()]}))
     stored.write.parquet(f"{location}/directory")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.batches import limit_batches, list_array
+from filmlake.llm.batches import limit_batches, list_array, numbered_groups
 from filmlake.llm.shingles import Similarity, first_of_runs
 
 BLOCK_BYTES = 8 * 2**20
@@ -58,12 +58,11 @@ def sign_documents(documents: DataFrame, similarity: Similarity, block_bytes: in
 
     # Both passes over the blocks read the same shuffle.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = texts.withColumn("block", block).repartitionById(count, "block").groupBy("block")
+    blocks = numbered_groups(texts.withColumn("block", block), "block", count)
     questions = blocks.applyInArrow(ask, "asker int, shard int, addresses binary, counts binary")
-    shards = questions.repartitionById(count, "shard").groupBy("shard")
-    answers = shards.applyInArrow(_answers, "asker int, shard int, levels binary").repartitionById(count, "asker")
+    answers = numbered_groups(questions, "shard", count).applyInArrow(_answers, "asker int, shard int, levels binary")
     columns = "doc_id long, n_shingles long, signatures array<long>, text binary"
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(sign, columns)
+    return blocks.cogroup(numbered_groups(answers, "asker", count)).applyInArrow(sign, columns)
 
 
 def _questions(block: int, counters: np.ndarray) -> pa.Table:
