@@ -6,7 +6,9 @@ Markup may be broken in any way: what is left open ends with its parent or the p
 
 import html
 import re
+import string
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -36,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as has-sidebar describes the layout around an element, not the element.
 _LAYOUT_WORDS = frozenset("has with without no tag category".split())
+# A header within one of these, or named after one, is the article's own.
+_ARTICLE_WORDS = frozenset("article main post entry story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -45,7 +49,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # What of a class or id may differ from page to page: serial numbers, and all classes but the first.
 _PAGE_SPECIFIC = re.compile(r"\d{2,}|[-_]\d+|\s.*")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -68,50 +72,69 @@ class _Element:
     key: int
     tag: str
     is_furniture: bool
+    weight_before: int = 0
+    headlines_before: int = 0
     children: dict[str, int] = field(default_factory=dict)
 
 
 def tokenize(page: str) -> list[Token]:
-    """The tokens of a page in order. Scripts, styles, comments and inline markup leave none."""
-    reader = _Reader()
-    position = 0
-    for markup in _MARKUP.finditer(page):
-        reader.text(page[position : markup.start()])
-        position = markup.end()
-        _, closing, tag, attributes = markup.groups()
-        if closing:
-            reader.end_tag(tag.lower())
-        elif tag:
-            reader.start_tag(tag.lower(), attributes)
-    reader.text(page[position:])
-    return reader.finish()
+    """The tokens of a page in order. Scripts, styles, comments and inline markup leave none.
+
+    What looks like furniture but holds a headline and most of the text, such as a form around the whole
+    page, is only a wrapper. A page that has one is read again with that in mind.
+    """
+    reader = _Reader(wrappers=())
+    tokens = reader.read(page)
+    return _Reader(wrappers).read(page) if (wrappers := reader.wrappers_found()) else tokens
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[int]) -> None:
+        self._wrappers = wrappers
         self._tokens: list[Token] = []
         self._path = [_Element(0, "", False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link, self._weight = False, 0
+        self._in_link = False
+        self._weight = self._page_weight = self._headlines = 0
+        self._headed_furniture: dict[int, int] = {}
+
+    def read(self, page: str) -> list[Token]:
+        position = 0
+        for markup in _MARKUP.finditer(page):
+            self._text(page[position : markup.start()])
+            position = markup.end()
+            _, closing, tag, attributes = markup.groups()
+            if closing:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+        self._text(page[position:])
+        self._end_block()
+        while len(self._path) > 1:
+            self._close()
+        return self._tokens
 
-    def text(self, raw: str) -> None:
+    def wrappers_found(self) -> set[int]:
+        return {key for key, weight in self._headed_furniture.items() if 2 * weight > self._page_weight}
+
+    def _text(self, raw: str) -> None:
         if raw:
             self._pieces.append(html.unescape(_HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw)
             self._weight += 0 if self._in_link else len(self._pieces[-1].strip(" \t\r\n\xa0|·»>"))
 
-    def start_tag(self, tag: str, source: str) -> None:
+    def _start_tag(self, tag: str, source: str) -> None:
         if tag == "a":
             self._in_link = "href" in source.lower()
         elif tag in _VOID:
-            self.text(" " if tag in ("br", "hr") else "")
+            self._text(" " if tag in ("br", "hr") else "")
         else:
             attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
             is_furniture = self._is_furniture(tag, attributes)
             if _is_block(tag) or (is_furniture and not source.endswith("/")):
                 self._open(tag, attributes, is_furniture)
 
-    def end_tag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
@@ -120,12 +143,6 @@ class _Reader:
         elif _is_block(tag) or tag == "br":
             self._end_block()
 
-    def finish(self) -> list[Token]:
-        self._end_block()
-        while len(self._path) > 1:
-            self._close()
-        return self._tokens
-
     def _open(self, tag: str, attributes: dict[str, str], is_furniture: bool) -> None:
         self._end_block()
         while tag in _ENDED_BY.get(self._path[-1].tag, ()):
@@ -136,16 +153,20 @@ class _Reader:
             # Only their places tell the nameless boxes of a layout apart.
             label = parent.children[tag] = parent.children.get(tag, 0) + 1
         kind = CONTAINER if tag in _CONTAINERS else HEADING if tag in _HEADINGS else BLOCK
-        inherited = parent.is_furniture and tag != "main"
-        self._path.append(_Element(_key(parent.key, f"{tag} {label}", kind), tag, is_furniture or inherited))
+        key = _key(parent.key, f"{tag} {label}", kind)
+        is_furniture = (is_furniture and key not in self._wrappers) or (parent.is_furniture and tag != "main")
+        self._path.append(_Element(key, tag, is_furniture, self._page_weight, self._headlines))
         self._open_tags[tag] += 1
-        self._tokens.append(Token(self._path[-1].key, tag))
+        self._tokens.append(Token(key, tag))
 
     def _close(self) -> str:
         self._end_block()
         element = self._path.pop()
         self._open_tags[element.tag] -= 1
         self._in_link = False
+        if element.is_furniture and self._headlines > element.headlines_before and element.tag != "header":
+            self._headed_furniture[element.key] = self._page_weight - element.weight_before
+        self._headlines += element.tag == "h1"
         self._tokens.append(Token(element.key // KINDS * KINDS + CLOSE, element.tag))
         return element.tag
 
@@ -155,6 +176,7 @@ class _Reader:
             is_menu = not self._weight and not self._open_tags["article"] and element.tag not in ("p", *_HEADINGS)
             content = () if element.is_furniture or is_menu else (text, self._weight)
             self._tokens.append(Token(_key(element.key, text, TEXT), element.tag, *content))
+        self._page_weight += self._weight
         self._pieces, self._weight = [], 0
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
@@ -163,9 +185,9 @@ class _Reader:
         if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
             return True
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-        phrases = [{word.lower() for word in _WORD.findall(name)} for name in names]
+        phrases = [{word.lower().rstrip(string.digits) for word in _WORD.findall(name)} for name in names]
         words = {tag}.union(*(phrase for phrase in phrases if not phrase & _LAYOUT_WORDS))
-        is_page_header = "header" in words and not self._open_tags["article"]
+        is_page_header = "header" in words and _ARTICLE_WORDS.isdisjoint([*words, *+self._open_tags])
         return tag not in ("html", "body", "main") and (is_page_header or bool(words & _FURNITURE_WORDS))
 
 

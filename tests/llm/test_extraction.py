@@ -98,6 +98,8 @@ def test_a_class_must_be_ordered_and_nested_in_one_slot():
         ),
         ("<div class='has-sidebar'><ul><li><a href=x>menu</a><li>item</ul><p><a href=y>link</a></div>", "item link"),
         ("<form><main><p>one</p><p>two</p></main><p>sign up here now</form>", "one two"),
+        ("<form><div class=content-sidebar><h1>T</h1><p>the story</p><div class=sidebar>s</div></div>", "T the story"),
+        ("<header><h1>Site</h1></header><div class=x3ad9f><div class=post-header>T</div><p>a<p class=ad1>b", "T a"),
         ("</div></p>a</p>b<p", "a b"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("&#" + "9" * 5000 + ";" + "<a x='" * 20_000, "\ufffd"),
