@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.expressions import all_columns, uniform
+from filmlake.llm.expressions import all_columns, let, uniform
 from filmlake.operators.joins import salted_lookup
 from filmlake.sources.scratch import materialize
 
@@ -56,9 +56,9 @@ def mix_sources(
     identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
     packed = documents.select("source", identity, F.struct(*all_columns(documents)).alias("document"))
     rated = salted_lookup(packed, rates, "source", "inner", match_nulls=True)
-    copies = F.transform(F.array(poisson_quantile(uniform("identity"), F.col("rate"))), _one_up_to)[0]
+    copies = let(poisson_quantile(uniform("identity"), F.col("rate")), _one_up_to)
     repeated = rated.select("document", "identity", F.explode(copies).alias("copy"))
-    shuffled = repeated.withColumn("shuffle_key", F.xxhash64("identity", "copy")).orderBy("shuffle_key")
+    shuffled = _sorted_by_key(repeated.withColumn("shuffle_key", uniform("identity", "copy")))
     document = F.col("document")
     if numbered:
         document = document.withField("copy", F.col("copy")).withField("shuffle_key", F.col("shuffle_key"))
@@ -87,6 +87,13 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return scan(probability * scan(F.lit(0.0))["reached"])["below"]
 
 
+def _sorted_by_key(rows: DataFrame) -> DataFrame:
+    """A global sort. The keys are uniform, so its ranges are known without the pass that would sample them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
+    return ranged.sortWithinPartitions("shuffle_key")
+
+
 def _state(mass: Column, reached: Column, below: Column, target: Column) -> Column:
     return F.struct(mass.alias("mass"), reached.alias("reached"), below.alias("below"), target.alias("target"))
 
