@@ -58,13 +58,13 @@ def fit_languages(labelled: DataFrame, sample_size: int = 2000) -> LanguageModel
     Rows without a ``lang`` or a letter teach nothing. ``doc_id`` only helps to pick the sample, and
     only the sample's feature vectors, of bounded length, are collected.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    labelled = labelled.where(F.col("lang").isNotNull())
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > min(MAX_LANGUAGES, sample_size):
         raise ValueError(f"The documents have more than {min(MAX_LANGUAGES, sample_size)} languages")
-    languages = sorted(sizes)
+    labels, examples = _examples(labelled, sizes, sample_size // len(sizes)) if sizes else ([], [])
+    languages = sorted(set(labels))
     codewords = codebook(len(languages))
-    labels, examples = _examples(usable, sizes, sample_size // len(sizes)) if sizes else ([], [])
     classes = np.array([languages.index(label) for label in labels], int)
     weights = _fit_bits(examples, codewords[classes])
 
@@ -126,12 +126,13 @@ def ngram_features(text: str) -> Features:
     return present, np.sqrt(counts[present] / len(hashes), dtype=np.float32)
 
 
-def _examples(usable: DataFrame, sizes: dict[str, int], quota: int) -> tuple[list[str], list[Features]]:
+def _examples(labelled: DataFrame, sizes: dict[str, int], quota: int) -> tuple[list[str], list[Features]]:
     """The label and features of each sampled text and of its excerpts, in a fixed order."""
-    drawn = usable.select("lang", "text", uniform("doc_id", "text").alias("draw"))
+    drawn = labelled.select("lang", "text", uniform("doc_id", "text").alias("draw"))
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    # The first filter leaves about twice the quota, so that hardly any text is shuffled.
-    sample = top_per_group(drawn.where(F.col("draw") * size < 2 * quota + 10), ["lang"], ["draw"], quota)
+    # This leaves about twice the quota, so that hardly any text is shuffled.
+    likely = drawn.where((F.col("draw") * size < 2 * quota + 10) & F.col("text").rlike(r"\p{L}"))
+    sample = top_per_group(likely, ["lang"], ["draw"], quota)
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - max(_EXCERPT_CHARS), F.lit(1))).cast("int") + 1
     pieces = F.array("text", *(F.substring("text", start, F.lit(length)) for length in _EXCERPT_CHARS))
 
