@@ -28,8 +28,9 @@ _LONGEST_GRAM = 4
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 # Besides each sampled text, excerpts of these lengths are learned from, so that short texts work too.
 _EXCERPT_CHARS = (24, 64, 200)
-_EPOCHS = 4
-_STEP = 2.0
+# A whole text is blended with up to this share of another, so that a foreign passage does not outvote the rest.
+_MOST_FOREIGN = 0.45
+_STEP_BY_EPOCH = (4.0, 1.5, 0.75, 0.5)
 
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -62,11 +63,11 @@ def fit_languages(labelled: DataFrame, sample_size: int = 2000) -> LanguageModel
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > min(MAX_LANGUAGES, sample_size):
         raise ValueError(f"The documents have more than {min(MAX_LANGUAGES, sample_size)} languages")
-    labels, examples = _examples(labelled, sizes, sample_size // len(sizes)) if sizes else ([], [])
+    labels, examples, whole = _examples(labelled, sizes, sample_size // len(sizes)) if sizes else ([], [], [])
     languages = sorted(set(labels))
     codewords = codebook(len(languages))
     classes = np.array([languages.index(label) for label in labels], int)
-    weights = _fit_bits(examples, codewords[classes])
+    weights = _fit_bits(examples, whole, codewords[classes])
 
     right = np.ones(codewords.shape)
     np.add.at(right, classes, _margins(weights, examples) * codewords[classes] > 0)
@@ -126,8 +127,8 @@ def ngram_features(text: str) -> Features:
     return present, np.sqrt(counts[present] / len(hashes), dtype=np.float32)
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], quota: int) -> tuple[list[str], list[Features]]:
-    """The label and features of each sampled text and of its excerpts, in a fixed order."""
+def _examples(labelled: DataFrame, sizes: dict[str, int], quota: int) -> tuple[list[str], list[Features], list[bool]]:
+    """The labels and features of the sampled texts and their excerpts in a fixed order, and which are whole."""
     drawn = labelled.select("lang", "text", uniform("doc_id", "text").alias("draw"))
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     # This leaves about twice the quota, so that hardly any text is shuffled.
@@ -144,21 +145,31 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], quota: int) -> tuple[l
     featured = with_batch_columns(exploded, featurize, "hashes array<short>, values array<float>", valid_text("text"))
     table = featured.drop("text").toArrow().sort_by([(name, "ascending") for name in ("draw", "lang", "piece")])
     columns = ([vector.values.to_numpy() for vector in table[name]] for name in ("hashes", "values"))
-    return table["lang"].to_pylist(), list(zip(*columns))
+    return table["lang"].to_pylist(), list(zip(*columns)), [piece == 0 for piece in table["piece"].to_pylist()]
 
 
-def _fit_bits(examples: Sequence[Features], targets: np.ndarray) -> np.ndarray:
+def _fit_bits(examples: Sequence[Features], whole: Sequence[bool], targets: np.ndarray) -> np.ndarray:
     """One logistic regression for each column of ``targets``, all in one run of stochastic gradient descent."""
     weights = np.zeros((2**_FEATURE_BITS, targets.shape[1]), np.float32)
-    random = np.random.default_rng(0)
-    for _ in range(_EPOCHS):
+    random, others = np.random.default_rng(0), np.flatnonzero(whole)
+    for step in _STEP_BY_EPOCH:
         for row in random.permutation(len(examples)):
             hashes, values = examples[row]
+            if whole[row]:
+                other = examples[random.choice(others)]
+                hashes, values = _blend(examples[row], other, random.uniform(0, _MOST_FOREIGN))
             wrongness = (1 - np.tanh(targets[row] * (values @ weights[hashes]) / 2)) / 2
-            weights[hashes] += np.outer(values, _STEP * targets[row] * wrongness)
+            weights[hashes] += np.outer(values, step * targets[row] * wrongness)
     return weights
 
 
+def _blend(one: Features, other: Features, share: float) -> Features:
+    """The features of a text that is like ``other`` for that share of its length, and like ``one`` for the rest."""
+    shares = np.bincount(np.append(one[0], other[0]), np.append((1 - share) * one[1] ** 2, share * other[1] ** 2))
+    present = np.flatnonzero(shares > 0)
+    return present, np.sqrt(shares[present])
+
+
 def _margins(weights: np.ndarray, examples: Sequence[Features]) -> np.ndarray:
     margins = [values @ weights.take(hashes, axis=0) for hashes, values in examples]
     return np.array(margins, float).reshape(len(examples), weights.shape[1])
