@@ -75,11 +75,12 @@ def test_the_reconciliation_matches_its_sql(request, spark, tables):
     assert_matches_sql(result, connection, expected_sql("reconciled_runs"))
 
 
-def test_nearly_all_of_a_partner_s_reports_find_a_stored_market(spark):
+def test_nearly_all_of_a_partner_s_reports_find_a_registered_country(spark):
     folder = data_folder("sf0.1")
     connection = duck(folder).register("names", queries.unify_country_names(spark, folder).toArrow())
-    markets = "SELECT unified_country FROM revenue_reports JOIN names USING (country)"
-    placed = f"SELECT avg((unified_country IN ({markets}))::INTEGER) FROM partner_reports JOIN names USING (country)"
+    registered = "unified_country IN (SELECT upper(name_eng) FROM countries)"
+    placed = f"SELECT avg(({registered})::INTEGER) FROM partner_reports JOIN names USING (country)"
     assert connection.execute(placed).fetchall()[0][0] > 0.95
-    assert connection.execute(f"{markets} WHERE unified_country <> upper(trim(country))").fetchall() == []
+    renamed = "FROM revenue_reports JOIN names USING (country) WHERE unified_country <> upper(trim(country))"
+    assert connection.execute(renamed).fetchall() == []
     assert connection.execute("FROM names WHERE country = 'Other Territories' AND match = 'unknown'").fetchall()
