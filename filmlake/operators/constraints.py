@@ -86,6 +86,7 @@ def reject_duplicates(
     rejected_claim: bool = False,
     is_primary: bool = False,
     feed: DataFrame | None = None,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Reject as 'duplicate' the rows whose unique key is stored or belongs to an earlier row.
 
@@ -94,7 +95,8 @@ def reject_duplicates(
 
     Only keys are compared, and each step is written so that Spark knows its size. Neither the
     table nor the rows are then shuffled for the sake of a few collisions. A key that ``is_primary``
-    cannot be hot in the table. Where the keys stand unchanged in a stored ``feed``, giving it saves a step.
+    cannot be hot in the table. Where the keys stand unchanged in a stored ``feed``, giving it and its
+    ``hot`` keys saves a step.
     """
     keyed, names = _with_comparable_key(rows, key)
     columns = [field.name for field in key]
@@ -105,8 +107,7 @@ def reject_duplicates(
         claims, hot = run_together(rows.sparkSession, lambda: materialize(claims), lambda: hot_keys(keyed, names))
         wanted = claims.select(names)
     else:
-        fed = _with_comparable_key(feed, key)[0]
-        wanted, hot = fed.select(names).distinct(), hot_keys(fed, names)
+        wanted = _with_comparable_key(feed, key)[0].select(names).distinct()
     rivals = claims.where("_claims > 1")
     if stored is not None:
         held = _with_comparable_key(stored.dropna(subset=columns), key)[0].select(names)

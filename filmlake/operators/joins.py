@@ -30,7 +30,7 @@ _TRACKED_KEYS = 768
 
 @dataclass(frozen=True)
 class _Probe:
-    """The key hashes of a table. Probes are equal if their plans are."""
+    """A table's hashes, in a column for each key. Probes are equal if their plans are."""
 
     application: str
     plan: int
@@ -44,15 +44,17 @@ def hot_keys(table: DataFrame, on: Keys) -> list[int]:
     a long plan, and no key that is unique. The answer is remembered for the next join on the same
     table and key. It only steers where rows go: a join gives the same result with any list.
     """
-    hashes = table.select(F.xxhash64(*_names(on)).alias("key"))
-    shares = _frequent_keys(_Probe(table.sparkSession.sparkContext.applicationId, hashes.semanticHash(), hashes))
-    least = max(HOT_SHARE, 1 / _shuffle_partitions(table))
-    return sorted(key for key, share in shares.items() if share >= least)
+    return _hot_keys_by(table, [on])[0]
 
 
 def all_hot_keys(*probes: tuple[DataFrame, Keys]) -> list[list[int]]:
-    """``hot_keys`` for several tables and keys, side by side."""
-    return run_together(probes[0][0].sparkSession, *(partial(hot_keys, *probe) for probe in probes))
+    """``hot_keys`` for several tables side by side. Each is read once, for all its keys."""
+    keys: dict[DataFrame, list[Keys]] = {}
+    for table, on in probes:
+        keys.setdefault(table, []).append(on)
+    found = run_together(probes[0][0].sparkSession, *(partial(_hot_keys_by, *probe) for probe in keys.items()))
+    answers = dict(zip(keys, map(iter, found)))
+    return [next(answers[table]) for table, _ in probes]
 
 
 def forget_hot_keys() -> None:
@@ -140,12 +142,19 @@ def _salted(rows: DataFrame, other: DataFrame, keys: list[str], hot: Sequence[in
     )
 
 
+def _hot_keys_by(table: DataFrame, keys: Sequence[Keys]) -> list[list[int]]:
+    hashes = table.select(*(F.xxhash64(*_names(on)).alias(f"key{index}") for index, on in enumerate(keys)))
+    frequent = _frequent_keys(_Probe(table.sparkSession.sparkContext.applicationId, hashes.semanticHash(), hashes))
+    least = max(HOT_SHARE, 1 / _shuffle_partitions(table))
+    return [sorted(key for key, share in shares.items() if share >= least) for shares in frequent]
+
+
 @lru_cache(maxsize=128)
-def _frequent_keys(probe: _Probe) -> dict[int, float]:
-    """The share of every key that may be hot."""
-    sketch = f"approx_top_k(key, {round(1 / HOT_SHARE)}, {_TRACKED_KEYS})"
-    ((frequent, total),) = probe.hashes.selectExpr(sketch, "count(*)").collect()
-    return {key: count / total for key, count in frequent}
+def _frequent_keys(probe: _Probe) -> list[dict[int, float]]:
+    """For each column, the share of every key that may be hot."""
+    sketches = (f"approx_top_k({key}, {round(1 / HOT_SHARE)}, {_TRACKED_KEYS})" for key in probe.hashes.columns)
+    ((total, *frequent),) = probe.hashes.selectExpr("count(*)", *sketches).collect()
+    return [{key: count / total for key, count in counts} for counts in frequent]
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -23,13 +23,18 @@ def occurrences(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     )
     # There are at most 32 widths, one per power of two.
     widths = [row.width for row in anchored.select("width").distinct().collect()]
-    positions = (
-        spread(texts, "text_id")
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .where("length(text) >= width")
-        .selectExpr("*", "explode(sequence(1, length(text) - width + 1)) AS start")
-        .selectExpr("text_id", "substr(text, start, width) AS anchor", "substr(text, start, 2 * width) AS ahead")
-    )
-    anchored_positions = lookup(positions, anchors, "anchor", "inner", hot=hot_keys(positions, "anchor"))
+
+    def positions(rows: DataFrame, start: str) -> DataFrame:
+        return (
+            rows.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+            .where("length(text) >= width")
+            .selectExpr("*", f"{start} AS start")
+            .selectExpr("text_id", "substr(text, start, width) AS anchor", "substr(text, start, 2 * width) AS ahead")
+        )
+
+    # One arbitrary position of each text shows which anchors are common, for a small part of the work.
+    common = hot_keys(positions(texts, "int(pmod(xxhash64(text_id, text), length(text) - width + 1)) + 1"), "anchor")
+    everywhere = positions(spread(texts, "text_id"), "explode(sequence(1, length(text) - width + 1))")
+    anchored_positions = lookup(everywhere, anchors, "anchor", "inner", hot=common)
     cuts = anchored_positions.selectExpr("text_id", "ahead", "explode(lengths) AS length")
     return lookup(cuts.selectExpr("text_id", "left(ahead, length) AS piece"), pieces, "piece", "left_semi").distinct()

@@ -1,12 +1,15 @@
 """One card per film: what a list of search results shows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import fold
-from filmlake.operators.joins import all_hot_keys, hot_keys, lookup
+from filmlake.operators.joins import all_hot_keys, lookup
 from filmlake.schema import FILMOGRAPHY, FILMS, FILMS_GENRE, GENRES, PERSONS
 from filmlake.session import run_together
+from filmlake.sources.scratch import materialize
 
 CARDS_VIEW = "film_general_info"
 CARD_TABLES = (FILMS, FILMOGRAPHY, PERSONS, FILMS_GENRE, GENRES)
@@ -27,35 +30,27 @@ def film_cards(
     minutes_suffix: str = MINUTES_SUFFIX,
 ) -> DataFrame:
     """Every film with its sorted genres (null if none) and directors ('' if none)."""
-    return with_lists(card_headings(films, minutes_suffix), filmography, persons, films_genre, genres, director_role)
+    credits = director_credits(filmography, director_role)
+    common, prolific = all_hot_keys((films_genre, "genre_id"), (credits, "person_id"))
+    lists = genre_lists(films_genre, genres, common), director_lists(credits, persons, prolific)
+    return _with_lists(card_headings(films, minutes_suffix), *lists)
 
 
-def with_lists(
-    headings: DataFrame,
-    filmography: DataFrame,
-    persons: DataFrame,
-    films_genre: DataFrame,
-    genres: DataFrame,
-    director_role: str = DIRECTOR_ROLE,
-    narrow: bool = False,
+def selected_cards(
+    headings: DataFrame, filmography: DataFrame, persons: DataFrame, films_genre: DataFrame, genres: DataFrame
 ) -> DataFrame:
-    """Complete ``card_headings`` into cards. Further columns stay, in front.
+    """Complete a selection of ``card_headings`` into cards. Further columns stay, in front.
 
-    Each list is built before it meets the films, so genres and directors never multiply. Where the
-    headings are a stored selection of the films, ``narrow`` builds the lists of only those.
+    The selection is written first, so that Spark knows its size when it narrows the links to those films.
     """
-    films = headings if narrow else None
-    genre_names, director_names = run_together(
-        headings.sparkSession,
-        lambda: genre_lists(films_genre, genres, films),
-        lambda: director_lists(filmography, persons, director_role, films),
-    )
-    return (
-        headings.join(genre_names, "film_id", "left")
-        .join(director_names, "film_id", "left")
-        .fillna({"directors": ""})
-        .select(*(column for column in headings.columns if column not in CARD_COLUMNS), *CARD_COLUMNS)
+    credits = director_credits(filmography)
+    probes = ((films_genre, "film_id"), (films_genre, "genre_id"), (credits, "film_id"), (credits, "person_id"))
+    selected, (many_genres, common, many_directors, prolific) = run_together(
+        headings.sparkSession, lambda: materialize(headings, "headings"), lambda: all_hot_keys(*probes)
     )
+    links = lookup(films_genre, selected.select("film_id"), "film_id", "left_semi", hot=many_genres)
+    credits = lookup(credits, selected.select("film_id"), "film_id", "left_semi", hot=many_directors)
+    return _with_lists(selected, genre_lists(links, genres, common), director_lists(credits, persons, prolific))
 
 
 def card_headings(films: DataFrame, minutes_suffix: str = MINUTES_SUFFIX) -> DataFrame:
@@ -71,27 +66,26 @@ def director_credits(filmography: DataFrame, role: str = DIRECTOR_ROLE) -> DataF
     return filmography.where(fold("role_in_team") == fold(F.lit(role))).select("film_id", "person_id")
 
 
-def genre_lists(films_genre: DataFrame, genres: DataFrame, films: DataFrame | None = None) -> DataFrame:
-    """The ``genres`` of each film, or each of ``films``, that has a named one."""
+def genre_lists(films_genre: DataFrame, genres: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """The ``genres`` of each film that has a named one. ``hot`` are the most common genres."""
     names = genres.where("name IS NOT NULL").select(F.col("id").alias("genre_id"), "name", fold("name").alias("key"))
-    return _name_lists(_named_links(films_genre, names, "genre_id", films), "genres")
+    return _name_lists(lookup(films_genre, names, "genre_id", "inner", hot=hot), "genres")
 
 
-def director_lists(
-    filmography: DataFrame, persons: DataFrame, role: str = DIRECTOR_ROLE, films: DataFrame | None = None
-) -> DataFrame:
-    """The ``directors`` of each film, or each of ``films``, that has a known one."""
-    names = persons.selectExpr("person_id", "name_rus AS name")
-    named = _named_links(director_credits(filmography, role), names, "person_id", films)
+def director_lists(credits: DataFrame, persons: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """The ``directors`` of each film that has a known one in ``director_credits``. ``hot`` are the most prolific."""
+    named = lookup(credits, persons.selectExpr("person_id", "name_rus AS name"), "person_id", "inner", hot=hot)
     return _name_lists(named.withColumn("key", fold("name")), "directors")
 
 
-def _named_links(links: DataFrame, names: DataFrame, key: str, films: DataFrame | None) -> DataFrame:
-    if films is None:
-        return lookup(links, names, key, "inner", hot=hot_keys(links, key))
-    big_films, common = all_hot_keys((links, "film_id"), (links, key))
-    of_films = lookup(links, films.select("film_id"), "film_id", "left_semi", hot=big_films)
-    return lookup(of_films, names, key, "inner", hot=common)
+def _with_lists(headings: DataFrame, genre_names: DataFrame, director_names: DataFrame) -> DataFrame:
+    """Each list is built before it meets the films, so genres and directors never multiply."""
+    return (
+        headings.join(genre_names, "film_id", "left")
+        .join(director_names, "film_id", "left")
+        .fillna({"directors": ""})
+        .select(*(column for column in headings.columns if column not in CARD_COLUMNS), *CARD_COLUMNS)
+    )
 
 
 def _name_lists(named: DataFrame, column: str) -> DataFrame:

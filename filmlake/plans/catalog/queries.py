@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schema
-from filmlake.operators.joins import salted_lookup
+from filmlake.operators.joins import hot_keys, salted_lookup
 from filmlake.plans.awards.staging import unknown_titles
 from filmlake.plans.catalog import cards, duplicates, keys, load, ratings, search
 from filmlake.sources.inputs import EXPORTED_TABLES, read_input, read_inputs
@@ -59,7 +59,8 @@ def search_from_sql(spark: SparkSession, folder: str, text: str = "dr_m%, %e") -
 
 def genre_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each film's genres as one sorted list."""
-    return cards.genre_lists(*read_inputs(spark, folder, "films_genre", "genres"))
+    links, genres = read_inputs(spark, folder, "films_genre", "genres")
+    return cards.genre_lists(links, genres, hot_keys(links, "genre_id"))
 
 
 def search_many_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ from filmlake.functions.text import fold, fold_sql, like_anywhere, like_anywhere
 from filmlake.operators.constraints import any_of
 from filmlake.operators.joins import lookup
 from filmlake.operators.substrings import occurrences
-from filmlake.plans.catalog.cards import CARD_COLUMNS, CARDS_VIEW, card_headings, with_lists
+from filmlake.plans.catalog.cards import CARD_COLUMNS, CARDS_VIEW, card_headings, selected_cards
+from filmlake.session import run_together
 from filmlake.sources.scratch import materialize
 
 MAX_TEXT_LENGTH = 100
@@ -44,8 +45,8 @@ def search_titles(
     wildcards: bool = True,
 ) -> DataFrame:
     """``search_each`` by title, which builds the cards of only those films that it finds."""
-    found = materialize(search_each(card_headings(films), texts, TITLE_FIELDS, wildcards), "found")
-    return with_lists(found, filmography, persons, films_genre, genres, narrow=True)
+    found = search_each(card_headings(films), texts, TITLE_FIELDS, wildcards)
+    return selected_cards(found, filmography, persons, films_genre, genres)
 
 
 def search_each(
@@ -61,11 +62,15 @@ def search_each(
 
 def count_title_matches(films: DataFrame, texts: DataFrame) -> DataFrame:
     """For each distinct ``search_text`` of a table of any size: how many films it finds, and the first."""
-    texts = materialize(texts.select("search_text").distinct().withColumn("piece", fold("search_text")), "texts")
+    pieces = texts.select("search_text").distinct().withColumn("piece", fold("search_text"))
     # Films with the same titles are searched as one, which stands for all of them.
     alike = films.groupBy("name", "original_name").agg(F.expr("struct(count(*) AS films, min(film_id) AS first) AS id"))
     titles = F.explode(F.array_distinct(F.array(fold("name"), fold("original_name"))))
-    searched = materialize(alike.select("id", titles).toDF("text_id", "text"), "titles")
+    texts, searched = run_together(
+        films.sparkSession,
+        lambda: materialize(pieces, "texts"),
+        lambda: materialize(alike.select("id", titles).toDF("text_id", "text"), "titles"),
+    )
     found = occurrences(searched, texts).groupBy("piece")
     matches = found.agg(F.sum("text_id.films").alias("match_count"), F.min("text_id.first").alias("first_film_id"))
     return lookup(texts, matches, "piece").fillna({"match_count": 0}).drop("piece")

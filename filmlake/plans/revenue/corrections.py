@@ -10,6 +10,7 @@ from filmlake.operators.pruning import near_keys_of
 from filmlake.plans.inserts import quarantine, with_record
 from filmlake.plans.revenue.ingest import ANY_SCREENS, with_weekday
 from filmlake.schema import REVENUE_REPORTS
+from filmlake.session import run_together
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
@@ -25,10 +26,14 @@ def screen_corrections(feed: DataFrame, reports: DataFrame) -> DataFrame:
     """The feed's update lines, checked, each with the ``stored`` report that it corrects."""
     updates = feed.where("op = 'update'")
     lines = screen(updates.distinct(), _CHECKED)
+    is_near, often_corrected = run_together(
+        feed.sparkSession,
+        lambda: near_keys_of(updates, "id", F.shiftright("id", _NEARBY_ID_BITS)),
+        lambda: hot_keys(updates, "id"),
+    )
     # Narrowing the table to the named ids first lets a small feed skip most files and shuffle none.
-    nearby = reports.where(near_keys_of(updates, "id", F.shiftright("id", _NEARBY_ID_BITS)))
-    stored = with_match(nearby, updates, "id").selectExpr("id", "struct(*) AS stored")
-    matched = lookup(lines, stored, "id", hot=hot_keys(updates, "id"))
+    stored = with_match(reports.where(is_near), updates, "id").selectExpr("id", "struct(*) AS stored")
+    matched = lookup(lines, stored, "id", hot=often_corrected)
     screened = with_record(with_weekday(reject(matched, {"unknown id": F.col("stored").isNull()})))
     return screened.select(
         "line_id", "received_at", "id", F.struct(*CORRECTED).alias("values"), "stored", "reason", "record"

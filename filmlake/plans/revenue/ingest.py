@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import monday_week, weekday_name
 from filmlake.operators.constraints import reject_duplicates, reject_unknown, screen
-from filmlake.operators.joins import hot_keys, with_match
+from filmlake.operators.joins import all_hot_keys, with_match
 from filmlake.plans.inserts import insert_screened
 from filmlake.schema import AMOUNT, FEED_LINEAGE, FILMS, REVENUE_REPORTS
 from filmlake.session import run_together
@@ -55,17 +55,18 @@ def screen_reports(
     """The completed insert lines that ``reports`` doesn't hold yet, checked."""
     # Parquet's statistics let this skip all reports from before the feed's first line.
     recent = reports.select("line_id").where(F.col("line_id") >= feed.agg(F.min("line_id")).scalar())
-    loaded, big_films = run_together(
+    loaded, (big_films, repeated_ids) = run_together(
         feed.sparkSession,
         lambda: materialize(with_match(recent, feed, "line_id"), "loaded"),
-        lambda: hot_keys(feed, "film_id"),
+        lambda: all_hot_keys((feed, "film_id"), (feed, "id")),
     )
     lines = complete_lines(feed).join(loaded, "line_id", "left_anti")
     screened = screen(lines, _CHECKED + (_WITHIN_LIMITS if limits else _AT_ANY_SIZE))
     screened = reject_unknown(screened, REVENUE_REPORTS.field("film_id"), films, big_films)
     if not keep_ids:
         return screened.drop("id")
-    return reject_duplicates(screened, reports, REVENUE_REPORTS.pick("id"), ["line_id"], is_primary=True, feed=feed)
+    key = REVENUE_REPORTS.pick("id")
+    return reject_duplicates(screened, reports, key, ["line_id"], is_primary=True, feed=feed, hot=repeated_ids)
 
 
 def ingest_reports(

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from filmlake.operators import graph
+from filmlake.operators import graph, joins
 from filmlake.operators.changes import delete_where, to_table, update_from, update_where
 from filmlake.operators.graph import connected_components, distances
 from filmlake.operators.joins import common_members, hot_keys, lookup, salted_lookup, with_match, without_match
@@ -65,6 +65,17 @@ def test_hot_keys_are_found_in_a_sliver_of_a_large_table_and_then_remembered(spa
     assert len(found) == 1 and hot_keys(sliver(), "key") == found and last_job() == job
 
 
+def test_one_pass_finds_the_hot_keys_of_all_columns_of_a_table(spark, many_partitions, monkeypatch):
+    wide = spark.range(900).selectExpr("id", "id % 2 AS half", "if(id < 300, -1, id) AS third")
+    narrow = spark.range(900).selectExpr("id % 3 AS half")
+    probes = [(wide, "half"), (narrow, "half"), (wide, "id"), (wide, ["half", "third"]), (wide, "third")]
+    one_by_one = [hot_keys(*probe) for probe in probes]
+    passes, frequent_keys = [], joins._frequent_keys
+    monkeypatch.setattr(joins, "_frequent_keys", lambda probe: passes.append(probe) or frequent_keys(probe))
+    assert joins.all_hot_keys(*probes) == one_by_one
+    assert list(map(len, one_by_one)) == [2, 3, 0, 2, 1] and len(passes) == 2
+
+
 @pytest.mark.parametrize("size", [0, 3, 400])
 def test_key_ranges_cover_the_batch(spark, size):
     keys = random.Random(size).sample(range(2000), size)
