@@ -4,7 +4,7 @@ Documents that share a signature are candidates, but they are never written out
 signature goes to the smallest document that has it, its *pivot*, and all documents with a signature of
 one pivot are its *neighbourhood*. Any two linked documents thus meet in a neighbourhood, where a task
 compares their real shingles and skips what is connected already. A thousand near copies take about a
-thousand comparisons.
+thousand comparisons. Exact copies that are signed in one block take none: one stands for them all.
 
 A neighbourhood that is too large for a task is cut into chunks. After the links within chunks are
 known, only its *strays*, the documents outside its main class, still have to meet the other chunks.
@@ -48,7 +48,7 @@ def near_duplicates(
     with. No comparison can be skipped for that, so its time is quadratic in the size of a class. The last
     two arguments bound a task's memory and don't change the result.
     """
-    signed = materialize(sign_documents(documents, similarity, block_bytes), "signed")
+    signed = materialize(sign_documents(documents, similarity, block_bytes, merge_copies=not count_links), "signed")
     candidates = signed.where("text IS NOT NULL AND doc_id IS NOT NULL")
     members = materialize(_neighbourhoods(candidates, chunk_shingles), "neighbourhoods")
 
@@ -57,7 +57,8 @@ def near_duplicates(
         compared = stream_groups(texts, _TILE, ["probing", "doc_id"], partial(compare, similarity=similarity), columns)
         return materialize(compared, "links")
 
-    links = in_tiles(_within_chunks(members), spanning_links)
+    copies = signed.where("copy_of <> doc_id").select("copy_of", "doc_id")
+    links = in_tiles(_within_chunks(members), spanning_links).union(copies)
     components = connected_components(links)
     cut = _with_component(members.where("chunks > 1"), components)
     if not (divided := materialize(_with_strays(cut, hot_keys(members, "pivot")), "divided")).isEmpty():

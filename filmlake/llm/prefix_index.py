@@ -27,11 +27,14 @@ _SHARD_COUNTERS = 256**_ADDRESS_BYTES
 _ROW_BYTES = 100
 
 
-def sign_documents(documents: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def sign_documents(
+    documents: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES, merge_copies: bool = True
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, its ``signatures``, and its binary ``text`` if it has any.
 
-    A row without signatures is linked with nothing. A task holds one block of about ``block_bytes`` or
-    one shard, in which a shingle takes one entry per block however frequent it is.
+    With ``merge_copies``, of a block's equal texts only that with the smallest id is signed, and the others
+    name it as ``copy_of``. A row with neither is linked with nothing. A task holds one block of about
+    ``block_bytes`` or one shard, in which a shingle takes one entry per block however frequent it is.
     """
     spark = documents.sparkSession
     limit_batches(spark)
@@ -42,26 +45,41 @@ def sign_documents(documents: DataFrame, similarity: Similarity, block_bytes: in
     def counters_of(sets: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate(sets) % np.uint64(count * _SHARD_COUNTERS)
 
+    def shingled(block: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+        """The hashes of each distinct text, and which of these each row has."""
+        encoded = block["text"].combine_chunks().dictionary_encode()
+        return [similarity.hashes(text.as_py()) for text in encoded.dictionary], encoded.indices.to_numpy()
+
     def ask(block: pa.Table) -> pa.Table:
-        counters = np.sort(counters_of([similarity.hashes(text.as_py()) for text in block["text"]]))
-        return _questions(block["block"][0].as_py(), counters)
+        sets, of_row = shingled(block)
+        return _questions(block["block"][0].as_py(), np.sort(counters_of([sets[index] for index in of_row])))
 
     def sign(block: pa.Table, answers: pa.Table) -> pa.Table:
-        sets = [similarity.hashes(text.as_py()) for text in block["text"]]
+        block = block.sort_by("doc_id")
+        sets, of_row = shingled(block)
         asked = np.unique(counters_of(sets), return_inverse=True)[1]
         levels = _joined(answers.sort_by("shard")["levels"])[0][asked]
         sizes = np.array([len(hashes) for hashes in sets], np.int64)
-        signatures = list(map(similarity.signatures, sets, np.split(levels, np.cumsum(sizes))))
-        signed = pc.if_else(pa.array([len(own) > 0 for own in signatures]), block["text"], None)
-        found = {"n_shingles": sizes, "signatures": list_array(signatures, np.int64), "text": signed}
-        return pa.table({"doc_id": block["doc_id"], **found})
+        by_text = list(map(similarity.signatures, sets, np.split(levels, np.cumsum(sizes))))
+        originals = np.unique(of_row, return_index=True)[1][of_row]
+        is_copy = (originals < np.arange(len(block))) & (sizes[of_row] > 0) & merge_copies
+        signatures = [by_text[index][: 0 if merged else None] for index, merged in zip(of_row, is_copy)]
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "n_shingles": sizes[of_row],
+                "signatures": list_array(signatures, np.int64),
+                "text": pc.if_else(pa.array([len(own) > 0 for own in signatures]), block["text"], None),
+                "copy_of": pc.if_else(is_copy, block["doc_id"].take(originals), None),
+            }
+        )
 
     # Both passes over the blocks read the same shuffle.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     blocks = numbered_groups(texts.withColumn("block", block), "block", count)
     questions = blocks.applyInArrow(ask, "asker int, shard int, addresses binary, counts binary")
     answers = numbered_groups(questions, "shard", count).applyInArrow(_answers, "asker int, shard int, levels binary")
-    columns = "doc_id long, n_shingles long, signatures array<long>, text binary"
+    columns = "doc_id long, n_shingles long, signatures array<long>, text binary, copy_of long"
     return blocks.cogroup(numbered_groups(answers, "asker", count)).applyInArrow(sign, columns)
 
 

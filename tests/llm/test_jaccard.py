@@ -85,8 +85,18 @@ def test_crowds_chains_and_strays_equal_all_pairs_however_they_are_cut(spark, co
     texts += [edited(rng, prose(1, 50), rng.randint(1, 9)) for _ in range(150)]
     texts += [" ".join(prose(4, 20).split()[:count]) for count in (7, 8, 10, 12, 15)]
     rng.shuffle(texts)
-    found = near_duplicates(documents(spark, texts), similarity, True, chunk_shingles, block_bytes=100_000)
-    assert rows(found, *RESULT, "n_links") == expected(enumerate(texts), similarity)
+    wanted, corpus = expected(enumerate(texts), similarity), documents(spark, texts)
+    counted = near_duplicates(corpus, similarity, True, chunk_shingles, block_bytes=100_000)
+    assert rows(counted, *RESULT, "n_links") == wanted
+    merged = near_duplicates(corpus, similarity, False, chunk_shingles, block_bytes=100_000)
+    assert rows(merged, *RESULT) == [row[:3] for row in wanted]
+
+
+def test_a_crowd_of_exact_copies_is_signed_once_per_block(spark):
+    signed = sign_documents(documents(spark, [prose(0, 60)] * 2000 + [""] * 100), Similarity()).collect()
+    originals = {row.doc_id for row in signed if row.signatures}
+    assert 0 in originals and len(originals) <= spark.sparkContext.defaultParallelism
+    assert {row.doc_id for row in signed if row.copy_of in originals} == set(range(2000)) - originals
 
 
 def test_a_shared_passage_alone_makes_no_candidates(spark):
