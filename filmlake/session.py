@@ -1,7 +1,10 @@
 """Session settings that the jobs are tuned for, and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -10,6 +13,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+HASH_JOINS = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+OPEN_FOLDERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,9 +23,9 @@ SETTINGS = {
     # Splitting a hot join partition is worth the further shuffle that it may cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose partitions are all measured to be this small hashes them instead of sorting.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    HASH_JOINS: "64m",
     # A task writes the folders of this many years side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    OPEN_FOLDERS: "12",
     # Streams and iterations run the same steps again and again; these two keep their code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -27,6 +33,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_tuned_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_tuning_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the launcher decides where it runs."""
@@ -34,6 +43,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Apply one of ``SETTINGS`` within the block, also in a session that was started elsewhere.
+
+    A value that the session's owner chose is respected. Blocks may overlap; the last to end takes it back.
+    """
+    key = (spark, setting)
+    with _tuning_lock:
+        if is_ours := key in _tuned_blocks or spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, SETTINGS[setting])
+            _tuned_blocks[key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _tuning_lock:
+                _tuned_blocks[key] -= 1
+                if not _tuned_blocks[key]:
+                    del _tuned_blocks[key]
+                    spark.conf.unset(setting)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.changes import to_table, upsert
 from filmlake.schema import Table
-from filmlake.session import run_together
+from filmlake.session import OPEN_FOLDERS, run_together, tuned
 from filmlake.sources import files
 from filmlake.sources.inputs import exported_rows, is_exported
 from filmlake.sources.scratch import scratch_path
@@ -217,7 +217,9 @@ class Warehouse:
         marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         if write.is_whole and table.partitioned_by:
             divided = rows.withColumn(_PARTITION, F.col(table.partitioned_by))
-            divided.write.partitionBy(_PARTITION).options(**marker).parquet(write.path)
+            # By default each task would hold all its rows, to sort them by folder.
+            with tuned(rows.sparkSession, OPEN_FOLDERS):
+                divided.write.partitionBy(_PARTITION).options(**marker).parquet(write.path)
             return self._scan_partitions(table, write)
         rows.write.options(**marker).parquet(write.path)
         return self.spark.read.schema(rows.schema).parquet(files.literal(write.path)).drop(_DELETED)
