@@ -72,3 +72,8 @@ def test_an_owner_who_asks_for_sorted_writes_gets_them(plain, folder, last_write
     plain.conf.set(TUNED[0], "0")
     revenue.backfill_weekdays(plain, folder)
     assert "Sort [part" in last_write(".replace.") and plain.conf.get(TUNED[0], None) == "0"
+
+
+def test_refiled_reports_are_written_unsorted(plain, folder, last_write):
+    assert rows(revenue.refile_report_weeks(plain, folder), "id", "week") == [(1, 2), (2, 1), (3, 1)]
+    assert is_written_unsorted(last_write(".replace."))
