@@ -11,6 +11,7 @@ from filmlake.operators.constraints import any_of, first_broken
 from filmlake.operators.joins import salted_lookup
 from filmlake.plans.revenue.gross import by_market
 from filmlake.schema import REVENUE_REPORTS, YEARS
+from filmlake.session import HASH_JOINS, tuned
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
@@ -78,7 +79,9 @@ def deduplicate_reports(warehouse: Warehouse) -> DataFrame:
     """Remove the ``superseded_reports`` from the revenue table and return their list."""
     reports = warehouse.read(REVENUE_REPORTS)
     removed = materialize(superseded_reports(reports), "superseded")
-    warehouse.replace(REVENUE_REPORTS, reports.join(removed, "id", "left_anti"))
+    # A list too long to broadcast is hashed by partition, so the table's rows are not sorted.
+    with tuned(warehouse.spark, HASH_JOINS):
+        warehouse.replace(REVENUE_REPORTS, reports.join(removed, "id", "left_anti"))
     return removed
 
 

@@ -77,3 +77,8 @@ def test_an_owner_who_asks_for_sorted_writes_gets_them(plain, folder, last_write
 def test_refiled_reports_are_written_unsorted(plain, folder, last_write):
     assert rows(revenue.refile_report_weeks(plain, folder), "id", "week") == [(1, 2), (2, 1), (3, 1)]
     assert is_written_unsorted(last_write(".replace."))
+
+
+def test_repeated_reports_are_removed_without_sorting_the_table(plain, folder, last_write):
+    assert rows(revenue.deduplicate_reports(plain, folder)) == [(2, 3, True)]
+    assert is_written_unsorted(last_write(".replace."))
