@@ -3,6 +3,7 @@
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[.,;:!?。，、]")
 
 
+class _Encodings:
+    """Ranks that become tiktoken's much larger tables on first use, so only in the workers that need them."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks = ranks
+
+    @cached_property
+    def by_pattern(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("by pattern", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
+
 class Tokenizer:
     """Encodes and decodes columns by the ranks of one file, which is read once and broadcast.
 
@@ -29,22 +45,19 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | Path, chunk_chars: int = 16_384) -> None:
-        ranks = read_ranks(rank_file)
-        by_pattern = tiktoken.Encoding("by pattern", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self._by_pattern, self._unsplit = map(spark.sparkContext.broadcast, (by_pattern, unsplit))
+        self._encodings = spark.sparkContext.broadcast(_Encodings(read_ranks(rank_file)))
         self._chunk_chars = chunk_chars
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``ids``, the tokens of each whole ``text``. A null or empty text has none."""
-        by_pattern, unsplit, chunk_chars = self._by_pattern, self._unsplit, self._chunk_chars
+        encodings, chunk_chars = self._encodings, self._chunk_chars
 
         def encode_chunk(chunk: str) -> np.ndarray:
             if len(chunk) <= 2 * chunk_chars:
-                return by_pattern.value.encode_to_numpy(chunk, disallowed_special=())
+                return encodings.value.by_pattern.encode_to_numpy(chunk, disallowed_special=())
             # No boundary was near, as in a very long run of blanks, which overflows tiktoken's own matcher.
-            pieces = regex.findall(SPLIT_PATTERN, chunk)
-            return np.concatenate([unsplit.value.encode_to_numpy(piece, disallowed_special=()) for piece in pieces])
+            pieces, unsplit = regex.findall(SPLIT_PATTERN, chunk), encodings.value.unsplit
+            return np.concatenate([unsplit.encode_to_numpy(piece, disallowed_special=()) for piece in pieces])
 
         def encode_text(text: str) -> np.ndarray:
             return np.concatenate([np.empty(0, np.uint32), *map(encode_chunk, safe_chunks(text, chunk_chars))])
@@ -60,13 +73,13 @@ class Tokenizer:
         They are bytes because a slice of a text's tokens may end within a character. A null list, or
         one with a null or unknown id, gives null.
         """
-        by_pattern = self._by_pattern
+        encodings = self._encodings
 
         def decode_ids(ids: pa.ListScalar) -> bytes | None:
             if not ids.is_valid or ids.values.null_count:
                 return None
             try:
-                return by_pattern.value.decode_bytes(ids.values.to_numpy().tolist())
+                return encodings.value.by_pattern.decode_bytes(ids.values.to_numpy().tolist())
             except (KeyError, OverflowError):
                 return None
 

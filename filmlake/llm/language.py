@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.batches import list_array, valid_text, with_batch_columns
+from filmlake.llm.batches import valid_text, with_batch_columns, with_row_columns
 from filmlake.llm.expressions import uniform
 from filmlake.operators.ordering import top_per_group
 
@@ -137,15 +137,16 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], quota: int) -> tuple[l
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - max(_EXCERPT_CHARS), F.lit(1))).cast("int") + 1
     pieces = F.array("text", *(F.substring("text", start, F.lit(length)) for length in _EXCERPT_CHARS))
 
-    def featurize(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        hashes, values = zip(*map(ngram_features, texts.to_pylist()))
-        return list_array(hashes, np.int16), list_array(values, np.float32)
+    def featurize(text: str) -> tuple[bytes, bytes]:
+        hashes, values = ngram_features(text)
+        return hashes.astype("<i2").tobytes(), values.astype("<f4").tobytes()
 
     exploded = sample.select("lang", "draw", F.posexplode(pieces).alias("piece", "text"))
-    featured = with_batch_columns(exploded, featurize, "hashes array<short>, values array<float>", valid_text("text"))
-    table = featured.drop("text").toArrow().sort_by([(name, "ascending") for name in ("draw", "lang", "piece")])
-    columns = ([vector.values.to_numpy() for vector in table[name]] for name in ("hashes", "values"))
-    return table["lang"].to_pylist(), list(zip(*columns)), [piece == 0 for piece in table["piece"].to_pylist()]
+    featured = with_row_columns(exploded, featurize, "hashes binary, values binary", valid_text("text"))
+    # The vectors are views of the collected bytes, so the sample is held once and ordering it copies nothing.
+    rows = sorted(featured.drop("text").collect(), key=lambda row: (row.draw, row.lang, row.piece))
+    features = [(np.frombuffer(row.hashes, "<i2"), np.frombuffer(row.values, "<f4")) for row in rows]
+    return [row.lang for row in rows], features, [row.piece == 0 for row in rows]
 
 
 def _fit_bits(examples: Sequence[Features], whole: Sequence[bool], targets: np.ndarray) -> np.ndarray:

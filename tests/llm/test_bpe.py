@@ -65,3 +65,10 @@ def test_no_rows_repeats_broken_utf8_and_clashing_columns(spark, rank_file, enco
     # These bytes are corrupted on purpose for the test.
     broken = spark.range(2).select(F.lit(b"a\xff").cast("string").alias("text"), F.lit("mine").alias("ids"))
     assert rows(tokenizer.encode(broken), "ids") == [(encode_whole("a\ufffd"),)] * 2
+
+
+def test_only_the_workers_build_the_encoding_tables(spark, rank_file, encode_whole, monkeypatch):
+    built = []
+    monkeypatch.setattr(tiktoken.Encoding, "__init__", lambda *arguments, **_: built.append(arguments))
+    encoded = Tokenizer(spark, rank_file).encode(documents(spark, ["a few words"]))
+    assert column(encoded, "ids") == [encode_whole("a few words")] and not built

@@ -4,9 +4,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from filmlake.llm import language as language_module
 from filmlake.llm import queries
 from filmlake.llm.language import LanguageModel, codebook, fit_languages, identify_languages
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, column, documents, plan_of, prose, sample
@@ -75,3 +77,12 @@ def test_odd_texts_one_language_none_and_clashing_columns(spark):
     untaught = fit_languages(documents(spark, [prose(0, 50)]))
     assert set(rows(identify_languages(odd, untaught), "lang_pred", "score", "ambiguous")) == {("und", 0.0, True)}
     assert identify_languages(documents(spark, []), fit_languages(documents(spark, []))).collect() == []
+
+
+def test_training_holds_no_arrow_copy_of_its_sample(spark, monkeypatch):
+    corpus = frame(spark, DOCUMENTS, [(seed, invented(seed % 2, seed, 200), f"l{seed % 2}") for seed in range(100)])
+    held, before, fit_bits = [], pa.total_allocated_bytes(), language_module._fit_bits
+    monkeypatch.setattr(
+        language_module, "_fit_bits", lambda *sample: held.append(pa.total_allocated_bytes()) or fit_bits(*sample)
+    )
+    assert fit_languages(corpus).languages == ["l0", "l1"] and held[0] <= before
