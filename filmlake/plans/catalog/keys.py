@@ -15,7 +15,7 @@ from filmlake.operators.constraints import ConstraintError, orphans
 from filmlake.operators.joins import hot_keys, lookup
 from filmlake.operators.ordering import with_position
 from filmlake.schema import Table, references_to
-from filmlake.session import run_together
+from filmlake.session import HASH_JOINS, run_together, tuned
 from filmlake.sources.scratch import materialize
 from filmlake.sources.warehouse import Warehouse
 
@@ -102,7 +102,9 @@ def _rewrite(warehouse: Warehouse, changes: list[tuple[Table, str, DataFrame]],
             rows = _rekeyed(rows, column, mapping, () if (column,) == table.primary_key else hot_keys(stored, column))
         warehouse.replace(table, rows, load)
 
-    run_together(warehouse.spark, *(partial(rewrite, table) for table in {table for table, _, _ in changes}))
+    # A mapping too large to broadcast is hashed by partition, so the tables' rows are not sorted.
+    with tuned(warehouse.spark, HASH_JOINS):
+        run_together(warehouse.spark, *(partial(rewrite, table) for table in {table for table, _, _ in changes}))
 
 
 def _rekeyed(rows: DataFrame, column: str, mapping: DataFrame, hot: Sequence[int] = ()) -> DataFrame:

@@ -7,7 +7,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from filmlake import schema
+from filmlake.plans.catalog import keys
 from filmlake.plans.revenue import queries as revenue
+from filmlake.sources.warehouse import Warehouse
 from tests.catalogue import SMALL_CATALOGUE
 from tests.support import frame, input_folder, rows
 from tests.test_plans import final_plan
@@ -74,6 +77,18 @@ def test_an_owner_who_asks_for_sorted_writes_gets_them(plain, folder, last_write
     assert "Sort [part" in last_write(".replace.") and plain.conf.get(TUNED[0], None) == "0"
 
 
+def swap_first_films(warehouse: Warehouse, *further: tuple[str, str]) -> None:
+    moves = [("ff00000001", "ff00000002"), ("ff00000002", "ff00000001"), *further]
+    mapping = frame(warehouse.spark, "old_key string, new_key string", moves)
+    keys.redirect_references(warehouse, schema.FILMS, mapping, "swap")
+    assert rows(warehouse.read(schema.REVENUE_REPORTS), "film_id") == [("ff00000002",)] * 3
+
+
+def test_reports_take_new_keys_without_being_sorted(plain, folder, last_write):
+    swap_first_films(Warehouse.trial(plain, folder))
+    assert is_written_unsorted(last_write(".replace."))
+
+
 def test_refiled_reports_are_written_unsorted(plain, folder, last_write):
     assert rows(revenue.refile_report_weeks(plain, folder), "id", "week") == [(1, 2), (2, 1), (3, 1)]
     assert is_written_unsorted(last_write(".replace."))
