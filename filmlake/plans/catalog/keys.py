@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.changes import update_from
 from filmlake.operators.constraints import ConstraintError, orphans
-from filmlake.operators.joins import hot_keys, lookup
+from filmlake.operators.joins import hot_keys, lookup, with_match
 from filmlake.operators.ordering import with_position
 from filmlake.schema import Table, references_to
 from filmlake.session import HASH_JOINS, run_together, tuned
@@ -99,6 +99,9 @@ def _rewrite(warehouse: Warehouse, changes: list[tuple[Table, str, DataFrame]],
     def rewrite(table: Table) -> None:
         rows = stored = warehouse.read(table, before=load)
         for _, column, mapping in (change for change in changes if change[0] is table):
+            if table.partitioned_by:
+                # Such a table dwarfs its parent. If the keys that it uses can be broadcast, it is not shuffled.
+                mapping = _moves_within(stored, column, mapping)
             rows = _rekeyed(rows, column, mapping, () if (column,) == table.primary_key else hot_keys(stored, column))
         warehouse.replace(table, rows, load)
 
@@ -112,6 +115,12 @@ def _rekeyed(rows: DataFrame, column: str, mapping: DataFrame, hot: Sequence[int
     return update_from(rows, moves, [column], {column: "new_key"}, hot).drop("matched")
 
 
+def _moves_within(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """The part of ``mapping`` that changes a value of ``column``, written so that Spark knows its size."""
+    moves = mapping.where("old_key IS DISTINCT FROM new_key")
+    return materialize(with_match(moves, rows.selectExpr(f"{column} AS old_key"), "old_key"), "moves")
+
+
 def _check_mapping(rows: DataFrame, parent: Table, mapping: DataFrame) -> None:
     keys = rows.select(F.col(parent.key).alias("old_key"))
     faults = {

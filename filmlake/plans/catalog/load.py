@@ -70,7 +70,8 @@ def insert_films(warehouse: Warehouse, feed: DataFrame, load: str, strict: bool
 
 def lines_of(added_films: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed lines that added a film, each once however often it was sent, with that ``film_id``."""
-    return materialize(feed.distinct().join(added_films.select("line_id", "film_id"), "line_id"), "lines")
+    # The join's shuffle brings the copies of a line together, so dropping them takes no second one.
+    return materialize(feed.join(added_films.select("line_id", "film_id"), "line_id").distinct(), "lines")
 
 
 def insert_details(warehouse: Warehouse, film_lines: DataFrame, load: str, strict: bool = False) -> DataFrame:

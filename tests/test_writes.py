@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from filmlake import schema
 from filmlake.plans.catalog import keys
+from filmlake.plans.catalog.load import lines_of
 from filmlake.plans.revenue import queries as revenue
 from filmlake.sources.warehouse import Warehouse
 from tests.catalogue import SMALL_CATALOGUE
@@ -89,6 +90,19 @@ def test_reports_take_new_keys_without_being_sorted(plain, folder, last_write):
     assert is_written_unsorted(last_write(".replace."))
 
 
+def test_reports_that_use_little_of_a_large_mapping_are_not_shuffled(plain, folder, last_write):
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    swap_first_films(Warehouse.trial(plain, folder), *((f"old{number}", f"new{number}") for number in range(5000)))
+    plan = last_write(".replace.")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_the_lines_of_new_films_are_shuffled_once(plain, last_write):
+    feed = frame(plain, "line_id long, name string", [(1, "Salt"), (1, "Salt"), (2, "Reef")])
+    assert rows(lines_of(frame(plain, "line_id long, film_id string", [(1, "f")]), feed)) == [(1, "Salt", "f")]
+    assert last_write("/lines-").count("Exchange") == 2
+
+
 def test_refiled_reports_are_written_unsorted(plain, folder, last_write):
     assert rows(revenue.refile_report_weeks(plain, folder), "id", "week") == [(1, 2), (2, 1), (3, 1)]
     assert is_written_unsorted(last_write(".replace."))
