@@ -11,7 +11,7 @@ from filmlake.plans.database.publish import DEFAULT_DATABASE, publish
 from filmlake.plans.revenue.corrections import correct_reports
 from filmlake.plans.revenue.gross import SEASONAL_VIEW
 from filmlake.plans.revenue.ingest import ingest_reports
-from filmlake.session import run_together
+from filmlake.session import HASH_JOINS, run_together, tuned
 from filmlake.sources.awards_csv import as_delivered
 from filmlake.sources.inputs import (
     COLLECTION_TABLES,
@@ -63,11 +63,16 @@ def run_all_loads(
     warehouse = Warehouse(spark, location)
     run = fingerprint(spark, folder, *(table.name for table in (*EXPORTED_TABLES, *COLLECTION_TABLES)), *FEEDS)
     film_feed, revenue_feed, awards = read_inputs(spark, folder, "film_feed", "revenue_feed", "awards")
-    with temporary_scratch(spark):
+    with temporary_scratch(spark), tuned(spark, HASH_JOINS):
         create_tables(warehouse, folder, f"create-{run}")
         load_catalog(warehouse, film_feed, f"catalog-{run}")
         correct_reports(warehouse, revenue_feed, f"correct-{run}")
         ingest_reports(warehouse, revenue_feed, f"ingest-{run}")
-        import_awards(warehouse, as_delivered(awards), f"awards-{run}")
+        # Publishing needs the corrections folded into the revenue table, which the last load doesn't touch.
+        run_together(
+            spark,
+            lambda: import_awards(warehouse, as_delivered(awards), f"awards-{run}"),
+            lambda: warehouse.compact(schema.REVENUE_REPORTS),
+        )
     publish(warehouse, database, report_year)
     return spark.table(f"{database}.{SEASONAL_VIEW}")

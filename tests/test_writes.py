@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from filmlake import schema
 from filmlake.plans.catalog import keys
 from filmlake.plans.catalog.load import lines_of
+from filmlake.plans.database import build
 from filmlake.plans.revenue import queries as revenue
 from filmlake.sources.warehouse import Warehouse
 from tests.catalogue import SMALL_CATALOGUE
@@ -103,6 +104,22 @@ def test_the_lines_of_new_films_are_shuffled_once(plain, last_write):
     assert last_write("/lines-").count("Exchange") == 2
 
 
+def test_corrections_are_folded_in_unsorted_before_the_database_is_published(
+    plain, folder, last_write, tmp_path, monkeypatch
+):
+    modes, publish = [], build.publish
+
+    def note_and_publish(warehouse: Warehouse, *arguments: object) -> None:
+        modes.extend(write.mode for write in warehouse.current_writes(schema.REVENUE_REPORTS))
+        publish(warehouse, *arguments)
+
+    monkeypatch.setattr(build, "publish", note_and_publish)
+    build.run_all_loads(plain, folder, str(tmp_path), 2026, "folded")
+    assert modes == ["replace"] and is_written_unsorted(last_write(".replace."))
+    stored = Warehouse(plain, str(tmp_path)).read(schema.REVENUE_REPORTS)
+    assert rows(stored, "id", "year") == [(1, 2022), (2, 2024), (3, 2024), (4, 2025)]
+
+
 def test_refiled_reports_are_written_unsorted(plain, folder, last_write):
     assert rows(revenue.refile_report_weeks(plain, folder), "id", "week") == [(1, 2), (2, 1), (3, 1)]
     assert is_written_unsorted(last_write(".replace."))
