@@ -120,6 +120,13 @@ def test_corrections_are_folded_in_unsorted_before_the_database_is_published(
     assert rows(stored, "id", "year") == [(1, 2022), (2, 2024), (3, 2024), (4, 2025)]
 
 
+def test_a_new_database_takes_its_reports_unsorted(plain, folder, last_write, tmp_path):
+    warehouse = Warehouse(plain, str(tmp_path))
+    build.create_tables(warehouse, folder)
+    assert is_written_unsorted(last_write(".create."))
+    assert rows(warehouse.read(schema.REVENUE_REPORTS), "id", "year") == [(1, 2023), (2, 2024), (3, 2024)]
+
+
 def test_refiled_reports_are_written_unsorted(plain, folder, last_write):
     assert rows(revenue.refile_report_weeks(plain, folder), "id", "week") == [(1, 2), (2, 1), (3, 1)]
     assert is_written_unsorted(last_write(".replace."))
