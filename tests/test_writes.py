@@ -13,6 +13,7 @@ from filmlake.plans.catalog.load import lines_of
 from filmlake.plans.database import build
 from filmlake.plans.revenue import queries as revenue
 from filmlake.sources.warehouse import Warehouse
+from filmlake.streaming import queries as streaming
 from tests.catalogue import SMALL_CATALOGUE
 from tests.support import frame, input_folder, rows
 from tests.test_plans import final_plan
@@ -132,6 +133,11 @@ def test_refiled_reports_are_written_unsorted(plain, folder, last_write):
     assert is_written_unsorted(last_write(".replace."))
 
 
+def test_the_table_that_a_stream_appends_to_is_written_unsorted(plain, folder, last_write):
+    assert rows(streaming.stream_revenue_ingest(plain, folder), "line_id", "id") == [(1, 4)]
+    assert is_written_unsorted(last_write(".create."))
+
+
 def test_repeated_reports_are_removed_without_sorting_the_table(plain, folder, last_write):
     assert rows(revenue.deduplicate_reports(plain, folder)) == [(2, 3, True)]
     assert is_written_unsorted(last_write(".replace."))
