@@ -104,10 +104,12 @@ def common_members(
 
     This is a cyclic three-way join. In a fixed order it would multiply every pair by one of its groups,
     so each pair walks whichever of its groups is smaller and probes the other. ``right`` must be
-    distinct; further columns of ``left`` come along. All three are read several times.
+    distinct; further columns of ``left`` come along. All three are read several times. None is broadcast,
+    since it would be collected anew for each of the six joins.
     """
     probes = ((pairs, left_on), (pairs, right_on), (left, left_on), (right, right_on))
     often_left, often_right, large_left, large_right = all_hot_keys(*probes)
+    left, right = left.hint("merge"), right.hint("merge")
 
     def with_size(rows: DataFrame, groups: DataFrame, on: Sequence[str], name: str, hot: Sequence[int]) -> DataFrame:
         return lookup(rows, groups.groupBy(*on).agg(F.count("*").alias(name)), on, "inner", hot=hot)

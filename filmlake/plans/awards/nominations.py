@@ -1,4 +1,8 @@
-"""Finding the nominations that a batch of the awards feed adds."""
+"""Finding the nominations that a batch of the awards feed adds.
+
+A broadcast is collected in one place, which pays only where it spares a stored table its shuffle. Joins
+whose sides both grow with the batch ask for a merge instead.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -76,7 +80,7 @@ def not_loaded(standings: DataFrame, nominations: DataFrame) -> DataFrame:
     results = F.when(result.isNull(), F.lit(list(AWARD_RESULTS))).otherwise(
         F.array(declared_spelling(result, AWARD_RESULTS))
     )
-    return without_match(standings, nominations.withColumn("award_result", F.explode(results)), STANDING)
+    return without_match(standings.hint("merge"), nominations.withColumn("award_result", F.explode(results)), STANDING)
 
 
 def open_titles(mentioned: DataFrame, films: DataFrame, nominations: DataFrame, hot: Sequence[int]) -> DataFrame:
@@ -84,7 +88,8 @@ def open_titles(mentioned: DataFrame, films: DataFrame, nominations: DataFrame,
 
     ``hot`` are the references that staging names most.
     """
-    dated = lookup(mentioned.where("year IS NOT NULL AND is_primary IS NOT NULL"), films, "const", "inner", hot=hot)
+    complete = mentioned.where("year IS NOT NULL AND is_primary IS NOT NULL")
+    dated = lookup(complete, films.hint("merge"), "const", "inner", hot=hot)
     standings = dated.withColumn("award_result", award_result("is_winner")).select(*STANDING, "is_winner", "is_primary")
     return materialize(not_loaded(standings, nominations), "titles")
 
@@ -117,7 +122,7 @@ def screen_candidates(films: DataFrame, people: DataFrame, nominations: DataFram
     stored = nominations.select(key).dropna().distinct().withColumn("_stored", F.lit(True))
     # The window holds two rows at most, one per result.
     also_won = F.bool_or(F.col("award_result") == "Winner").over(Window.partitionBy(key))
-    flagged = lookup(unscreened(people).withColumn("_won", also_won), stored, key)
+    flagged = lookup(unscreened(people).withColumn("_won", also_won), stored.hint("merge"), key)
     rules = {"duplicate": F.col("_stored"), "duplicate of a win": F.expr("_won AND award_result = 'Nominee'")}
     own = unscreened(films.withColumn("person_id", F.lit(None).cast("string")))
     return own.unionByName(reject(flagged, rules).drop("_won", "_stored"))

@@ -14,7 +14,7 @@ from filmlake.plans.market import queries as market
 from filmlake.plans.revenue import queries as revenue
 from filmlake.plans.revenue.corrections import screen_corrections
 from filmlake.sources.inputs import read_inputs
-from tests.support import data_folder
+from tests.support import data_folder, frame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -110,3 +110,18 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark, configure
     facts = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
     joined = join(facts, facts.groupBy("key").agg(F.max("id").alias("last")).where("last % 2 = 0"), "key")
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
+
+
+def test_the_awards_import_broadcasts_nothing_once_the_stored_tables_are_narrowed(spark, monkeypatch):
+    plans, materialize = [], nominations.materialize
+    monkeypatch.setattr(nominations, "materialize", lambda rows, _: plans.append(final_plan(rows)) or materialize(rows))
+    columns = "award_id string, year int, is_winner string, is_primary string, const string"
+    mentioned = frame(spark, columns, [("e", 2024, "True", "False", "tt1"), ("e", 2024, "True", "True", "nm1")])
+    stored = frame(spark, "nominations", [dict(film_id="f", year=2023, award_id="e", person_id="p")])
+    films = frame(spark, "const string, film_id string", [("tt1", "f")])
+    titles = nominations.open_titles(mentioned, films, stored, [])
+    crews = frame(spark, "film_id string, person_id string, const string", [("f", "p", "nm1")])
+    people = nominations.person_candidates(titles, mentioned, crews)
+    screened = nominations.screen_candidates(nominations.film_candidates(titles), people, stored)
+    assert "Broadcast" not in "".join([*plans, final_plan(screened)])
+    assert screened.select("film_id", "person_id", "reason").collect() == [("f", "p", None)]
