@@ -80,6 +80,17 @@ def in_declared_order(rows: DataFrame, table: Table) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
 
 
+def _with_few_folders_per_task(rows: DataFrame) -> DataFrame:
+    """Rows dealt out so that no task has to sort many of them by folder.
+
+    A task that opens as many folders as the session allows sorts all its further rows. So if there are
+    that many, the rows are shuffled by folder into tasks of bounded size, which share a large folder.
+    """
+    allowed = int(rows.sparkSession.conf.get(OPEN_FOLDERS))
+    folders = rows.select(_PARTITION).distinct().take(allowed)
+    return rows if len(folders) < allowed else rows.hint("rebalance", _PARTITION)
+
+
 class Warehouse:
     """The tables under one location.
 
@@ -219,6 +230,8 @@ class Warehouse:
             divided = rows.withColumn(_PARTITION, F.col(table.partitioned_by))
             # By default each task would hold all its rows, to sort them by folder.
             with tuned(rows.sparkSession, OPEN_FOLDERS):
+                if write.mode == "create":
+                    divided = _with_few_folders_per_task(divided)
                 divided.write.partitionBy(_PARTITION).options(**marker).parquet(write.path)
             return self._scan_partitions(table, write)
         rows.write.options(**marker).parquet(write.path)

@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -12,6 +13,7 @@ from filmlake.plans.catalog import keys
 from filmlake.plans.catalog.load import lines_of
 from filmlake.plans.database import build
 from filmlake.plans.revenue import queries as revenue
+from filmlake.session import OPEN_FOLDERS, SETTINGS
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming import queries as streaming
 from tests.catalogue import SMALL_CATALOGUE
@@ -21,6 +23,8 @@ from tests.test_plans import final_plan
 TUNED = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold")
 REPORT = dict(film_id="ff00000001", country="UK", week=9, gross_profit=5, gross_up_to_date=7)
 ARRIVAL = datetime.datetime(2026, 1, 1)
+# A task that has opened this many folders sorts the rest of its rows.
+SORTS_AT = int(SETTINGS[OPEN_FOLDERS])
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +145,43 @@ def test_the_table_that_a_stream_appends_to_is_written_unsorted(plain, folder, l
 def test_repeated_reports_are_removed_without_sorting_the_table(plain, folder, last_write):
     assert rows(revenue.deduplicate_reports(plain, folder)) == [(2, 3, True)]
     assert is_written_unsorted(last_write(".replace."))
+
+
+@pytest.fixture
+def small_tasks(plain: SparkSession) -> SparkSession:
+    """A plain session in which a few hundred shuffled reports fill several tasks."""
+    plain.conf.set("spark.sql.shuffle.partitions", "16")
+    plain.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return plain
+
+
+def reports_over(years: int) -> list[dict]:
+    """Reports whose years alternate, so that any stretch of them holds all years."""
+    dates = {id: datetime.date(2025 - id % years, 6, 10) for id in range(1, 601)}
+    return [dict(REPORT, id=id, year=date.year, date=date) for id, date in dates.items()]
+
+
+def stored_years(warehouse: Warehouse) -> list[tuple[int, int]]:
+    return rows(warehouse.read(schema.REVENUE_REPORTS), "id", "year")
+
+
+def most_folders_of_a_task(warehouse: Warehouse) -> int:
+    paths = " ".join(warehouse.read(schema.REVENUE_REPORTS).inputFiles())
+    return max(Counter(re.findall(r"/part=\w+/part-(\d+)", paths)).values())
+
+
+@pytest.mark.parametrize("years", [SORTS_AT - 1, SORTS_AT, 40])
+def test_a_new_database_shuffles_its_reports_only_if_tasks_would_sort_them(small_tasks, last_write, tmp_path, years):
+    reports, warehouse = reports_over(years), Warehouse(small_tasks, str(tmp_path / "warehouse"))
+    build.create_tables(warehouse, input_folder(tmp_path, revenue_reports=reports))
+    assert most_folders_of_a_task(warehouse) < SORTS_AT
+    assert ("Exchange" in last_write(".create.")) == (years >= SORTS_AT)
+    assert stored_years(warehouse) == [(report["id"], report["year"]) for report in reports]
+
+
+def test_a_year_with_most_of_the_reports_is_written_by_several_tasks(small_tasks, tmp_path):
+    reports = small_tasks.range(0, 4000, 1, 4).selectExpr("id", "if(id % 100 < 20, 1990 + id % 100, 2025) AS year")
+    stored = Warehouse(small_tasks, str(tmp_path)).create(schema.REVENUE_REPORTS, reports)
+    assert sum("/part=2025/" in path for path in stored.inputFiles()) == 4
+    assert rows(stored, "id", "year") == rows(reports)
