@@ -177,7 +177,7 @@ class Warehouse:
         A filter on those columns then skips most of the data, and an aggregation by them shrinks
         before its shuffle. The number of files follows the table's size, not its history.
         """
-        self.replace(table, in_declared_order(self.read(table), table))
+        self._write(table, "replace", in_declared_order(self.read(table), table), None, is_ordered=True)
 
     def current_writes(self, table: Table, before: str | None = None) -> list[Write]:
         """The writes that make up the table: the latest whole one and those after it that were not packed."""
@@ -206,7 +206,15 @@ class Warehouse:
             self._finished.add(write)
         return write in self._finished
 
-    def _write(self, table: Table, mode: str, rows: DataFrame, load: str | None, keep: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self,
+        table: Table,
+        mode: str,
+        rows: DataFrame,
+        load: str | None,
+        keep: Sequence[str] = (),
+        is_ordered: bool = False,
+    ) -> DataFrame:
         load = new_load() if load is None else load
         if not re.fullmatch(_LOAD_NAME, load):
             raise ValueError(f"A load name has only letters, digits, - and _, unlike {load!r}")
@@ -214,14 +222,16 @@ class Warehouse:
             attempts = self._attempts(table)
             if self._write_of(attempts, load):
                 return self.written(table, load)
-            written = self._add_folder(table, f"{mode}.{load}", to_table(rows, table, keep), attempts)
+            written = self._add_folder(table, f"{mode}.{load}", to_table(rows, table, keep), attempts, is_ordered)
             if len(attempts) + 1 >= MAX_LIVE_WRITES:
                 self._keep_few_folders(table)
             for follow in self.followers.values():
                 follow(table)
         return written
 
-    def _add_folder(self, table: Table, name: str, rows: DataFrame, attempts: list[Write]) -> DataFrame:
+    def _add_folder(
+        self, table: Table, name: str, rows: DataFrame, attempts: list[Write], is_ordered: bool = False
+    ) -> DataFrame:
         # Unfinished folders count too, so that a second attempt never meets the files of the first.
         number = max((write.number for write in attempts), default=0) + 1
         write = Write.at(f"{self.location}/{table.name}/{number:08d}.{name}")
@@ -230,8 +240,7 @@ class Warehouse:
             divided = rows.withColumn(_PARTITION, F.col(table.partitioned_by))
             # By default each task would hold all its rows, to sort them by folder.
             with tuned(rows.sparkSession, OPEN_FOLDERS):
-                if write.mode == "create":
-                    divided = _with_few_folders_per_task(divided)
+                divided = divided if is_ordered else _with_few_folders_per_task(divided)
                 divided.write.partitionBy(_PARTITION).options(**marker).parquet(write.path)
             return self._scan_partitions(table, write)
         rows.write.options(**marker).parquet(write.path)

@@ -13,6 +13,7 @@ from filmlake.plans.catalog import keys
 from filmlake.plans.catalog.load import lines_of
 from filmlake.plans.database import build
 from filmlake.plans.revenue import queries as revenue
+from filmlake.plans.revenue.quality import refile_weeks
 from filmlake.session import OPEN_FOLDERS, SETTINGS
 from filmlake.sources.warehouse import Warehouse
 from filmlake.streaming import queries as streaming
@@ -185,3 +186,19 @@ def test_a_year_with_most_of_the_reports_is_written_by_several_tasks(small_tasks
     stored = Warehouse(small_tasks, str(tmp_path)).create(schema.REVENUE_REPORTS, reports)
     assert sum("/part=2025/" in path for path in stored.inputFiles()) == 4
     assert rows(stored, "id", "year") == rows(reports)
+
+
+def test_reports_that_are_refiled_into_many_years_are_written_unsorted(small_tasks, tmp_path):
+    reports = [dict(report, year=2025) for report in reports_over(40)]
+    warehouse = Warehouse.trial(small_tasks, input_folder(tmp_path, revenue_reports=reports))
+    assert rows(refile_weeks(warehouse), "outcome") == [("changed",)] * len(reports)
+    assert most_folders_of_a_task(warehouse) < SORTS_AT
+    assert stored_years(warehouse) == [(report["id"], report["date"].year) for report in reports]
+
+
+def test_a_table_of_many_years_is_clustered_in_one_shuffle(small_tasks, last_write, tmp_path):
+    reports = [dict(report, film_id=f"ff{report['id'] % 7:08d}") for report in reports_over(40)]
+    warehouse = Warehouse.trial(small_tasks, input_folder(tmp_path, revenue_reports=reports))
+    warehouse.cluster(schema.REVENUE_REPORTS)
+    assert re.findall(r"Exchange (\w+)", last_write(".replace.")) == ["rangepartitioning"]
+    assert stored_years(warehouse) == [(report["id"], report["year"]) for report in reports]
