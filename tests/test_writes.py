@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from filmlake import schema
 from filmlake.plans.catalog import keys
@@ -167,8 +167,8 @@ def stored_years(warehouse: Warehouse) -> list[tuple[int, int]]:
     return rows(warehouse.read(schema.REVENUE_REPORTS), "id", "year")
 
 
-def most_folders_of_a_task(warehouse: Warehouse) -> int:
-    paths = " ".join(warehouse.read(schema.REVENUE_REPORTS).inputFiles())
+def most_folders_of_a_task(stored: DataFrame) -> int:
+    paths = " ".join(stored.inputFiles())
     return max(Counter(re.findall(r"/part=\w+/part-(\d+)", paths)).values())
 
 
@@ -176,7 +176,7 @@ def most_folders_of_a_task(warehouse: Warehouse) -> int:
 def test_a_new_database_shuffles_its_reports_only_if_tasks_would_sort_them(small_tasks, last_write, tmp_path, years):
     reports, warehouse = reports_over(years), Warehouse(small_tasks, str(tmp_path / "warehouse"))
     build.create_tables(warehouse, input_folder(tmp_path, revenue_reports=reports))
-    assert most_folders_of_a_task(warehouse) < SORTS_AT
+    assert most_folders_of_a_task(warehouse.read(schema.REVENUE_REPORTS)) < SORTS_AT
     assert ("Exchange" in last_write(".create.")) == (years >= SORTS_AT)
     assert stored_years(warehouse) == [(report["id"], report["year"]) for report in reports]
 
@@ -192,7 +192,7 @@ def test_reports_that_are_refiled_into_many_years_are_written_unsorted(small_tas
     reports = [dict(report, year=2025) for report in reports_over(40)]
     warehouse = Warehouse.trial(small_tasks, input_folder(tmp_path, revenue_reports=reports))
     assert rows(refile_weeks(warehouse), "outcome") == [("changed",)] * len(reports)
-    assert most_folders_of_a_task(warehouse) < SORTS_AT
+    assert most_folders_of_a_task(warehouse.read(schema.REVENUE_REPORTS)) < SORTS_AT
     assert stored_years(warehouse) == [(report["id"], report["date"].year) for report in reports]
 
 
@@ -202,3 +202,11 @@ def test_a_table_of_many_years_is_clustered_in_one_shuffle(small_tasks, last_wri
     warehouse.cluster(schema.REVENUE_REPORTS)
     assert re.findall(r"Exchange (\w+)", last_write(".replace.")) == ["rangepartitioning"]
     assert stored_years(warehouse) == [(report["id"], report["year"]) for report in reports]
+
+
+def test_a_stream_appends_to_a_table_of_many_years_that_was_written_unsorted(small_tasks, tmp_path):
+    reports, feed = reports_over(40), [dict(REPORT, line_id=1, received_at=ARRIVAL, op="insert", year=1950)]
+    folder = input_folder(tmp_path, **SMALL_CATALOGUE, revenue_reports=reports, revenue_feed=feed)
+    added = streaming.stream_revenue_ingest(small_tasks, folder)
+    assert rows(added, "line_id", "id", "year") == [(1, len(reports) + 1, 1950)]
+    assert most_folders_of_a_task(added) < SORTS_AT
