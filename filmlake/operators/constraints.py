@@ -71,11 +71,22 @@ def screen(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return reject(unscreened(rows), rules).withColumns(values)
 
 
-def reject_unknown(rows: DataFrame, field: Field, parent: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
-    """Reject the rows whose ``field`` refers to no row of ``parent``. A null reference passes."""
-    keys = parent.select(F.col(field.references.key).alias(field.name), F.lit(True).alias("_known"))
-    unknown = F.expr(f"{field.name} IS NOT NULL AND _known IS NULL")
-    return reject(lookup(rows, keys, field.name, hot=hot), {f"unknown {field.name}": unknown}).drop("_known")
+def reject_unknown(
+    rows: DataFrame, field: Field, parent: DataFrame, hot: Sequence[int] = (), feed: DataFrame | None = None
+) -> DataFrame:
+    """Reject the rows whose ``field`` refers to no row of ``parent``. A null reference passes.
+
+    Where the references stand unchanged in a stored ``feed``, give it. The rows are then joined only to
+    the keys that ``parent`` lacks, and no task holds all the keys that it has.
+    """
+    if feed is None:
+        keys = parent.select(field.references.key)
+        unknown = F.expr(f"{field.name} IS NOT NULL AND _listed IS NULL")
+    else:
+        keys = materialize(_unknown_keys(feed, field, parent), "unknown")
+        unknown = F.expr("_listed IS NOT NULL")
+    marked = lookup(rows, keys.toDF(field.name).withColumn("_listed", F.lit(True)), field.name, hot=hot)
+    return reject(marked, {f"unknown {field.name}": unknown}).drop("_listed")
 
 
 def reject_duplicates(
@@ -141,6 +152,13 @@ def missing_values(rows: DataFrame, row_key: str, columns: Sequence[str]) -> Dat
     return incomplete.select(row_key, F.explode(gaps).alias("column_name")).dropna().distinct()
 
 
+def _unknown_keys(feed: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
+    """The values of ``field`` that ``parent`` lacks, by grouping: a join would broadcast or sort its keys."""
+    fed = feed.select(field.name, F.lit(False).alias("_known"))
+    keys = fed.union(parent.select(field.references.key, F.lit(True)))
+    return keys.groupBy(field.name).agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known")
+
+
 def _with_comparable_key(rows: DataFrame, key: Sequence[Field]) -> tuple[DataFrame, list[str]]:
     """Add the key's columns in the form in which they compare, and return their names."""
     parts = {f"_key_{field.name}": fold(field.name) if field.is_name else F.col(field.name) for field in key}

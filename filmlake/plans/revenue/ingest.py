@@ -57,12 +57,13 @@ def screen_reports(
     recent = reports.select("line_id").where(F.col("line_id") >= feed.agg(F.min("line_id")).scalar())
     loaded, (big_films, repeated_ids) = run_together(
         feed.sparkSession,
-        lambda: materialize(with_match(recent, feed, "line_id"), "loaded"),
+        # Spark takes one column of a compressed file for so small that it would broadcast millions of ids.
+        lambda: materialize(with_match(recent, feed.hint("merge"), "line_id"), "loaded"),
         lambda: all_hot_keys((feed, "film_id"), (feed, "id")),
     )
     lines = complete_lines(feed).join(loaded, "line_id", "left_anti")
     screened = screen(lines, _CHECKED + (_WITHIN_LIMITS if limits else _AT_ANY_SIZE))
-    screened = reject_unknown(screened, REVENUE_REPORTS.field("film_id"), films, big_films)
+    screened = reject_unknown(screened, REVENUE_REPORTS.field("film_id"), films, big_films, feed=feed)
     if not keep_ids:
         return screened.drop("id")
     key = REVENUE_REPORTS.pick("id")

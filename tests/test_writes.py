@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from filmlake import schema
@@ -210,3 +211,34 @@ def test_a_stream_appends_to_a_table_of_many_years_that_was_written_unsorted(sma
     added = streaming.stream_revenue_ingest(small_tasks, folder)
     assert rows(added, "line_id", "id", "year") == [(1, len(reports) + 1, 1950)]
     assert most_folders_of_a_task(added) < SORTS_AT
+
+
+def broadcast_sizes(plan: JavaObject) -> Iterator[int]:
+    """The number of rows in each broadcast of an adaptive plan that has run."""
+    leaves = plan.collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "BroadcastQueryStage":
+            yield leaf.broadcast().metrics().apply("numOutputRows").value()
+        if leaf.nodeName().endswith("QueryStage"):
+            yield from broadcast_sizes(leaf.plan())
+        elif leaf.nodeName() == "AdaptiveSparkPlan":
+            yield from broadcast_sizes(leaf.executedPlan())
+
+
+def test_a_stream_broadcasts_neither_all_films_nor_all_lines_of_a_batch(spark, tmp_path, monkeypatch):
+    sizes, parquet = set(), DataFrameWriter.parquet
+
+    def measure_and_write(writer: DataFrameWriter, path: str) -> None:
+        written = writer._df.select("*")
+        written.collect()
+        sizes.update(broadcast_sizes(written._jdf.queryExecution().executedPlan()))
+        parquet(writer, path)
+
+    films = [dict(film_id=f"ff{id:08d}", id=id) for id in range(2, 202)]
+    line = dict(REPORT, received_at=ARRIVAL, op="insert")
+    feed = [dict(line, line_id=id, film_id=f"ff{id:08d}") for id in range(1, 101)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    added = streaming.stream_revenue_ingest(spark, input_folder(tmp_path, films=films, revenue_feed=feed * 2))
+    assert rows(added, "line_id", "id") == [(id + 1, id) for id in range(1, 100)]
+    # Only the first line's film, which the catalogue lacks.
+    assert sizes == {1}
